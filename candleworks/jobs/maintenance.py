@@ -42,10 +42,10 @@ def compact_bars(store: Store, run: Run, grain: Grain = DAILY) -> None:
     call, or by the next load.
     """
     table = store.bar_table(grain)
-
-    def repair(stored: DataFrame) -> DataFrame:
-        keyless_bars(store, grain).write(run, stored.where(~filled(*grain.key)))
-        return one_row_per_key(stored, grain)
-
     table.recover()
-    table.rewrite(run.id, table.dates(), repair)
+    table.rewrite(
+        run.id,
+        table.dates(),
+        change=lambda stored: one_row_per_key(stored, grain),
+        inspect=lambda stored: keyless_bars(store, grain).write(run, stored.where(~filled(*grain.key))),
+    )

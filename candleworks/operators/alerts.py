@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.numbers import at_or_below
-from candleworks.operators.joins import join_summary
-from candleworks.schemas import DAILY, DATE, DOUBLE, LONG, STRING, SYMBOL, struct_of
+from candleworks.schemas import DATE, DOUBLE, LONG, STRING, SYMBOL, struct_of
 
 # The status labels that recipients see.
 ABOVE_LIMIT = "Por encima del límite"
@@ -26,31 +25,22 @@ def at_floor(price: str = "close_price") -> Column:
     return F.coalesce(at_or_below(F.col(price), F.col("min_price")), F.lit(False))
 
 
+def alert_status(close: Column) -> Column:
+    """An alert's label. It goes by `max_price` alone, so a rule with swapped limits can call a low close "above"."""
+    return F.when(at_or_below(F.col("max_price"), close), ABOVE_LIMIT).otherwise(BELOW_LIMIT)
+
+
 def price_alerts(bars: DataFrame, rules: DataFrame, mode: str = "low") -> DataFrame:
     """The bars that alert, with their rule's columns and a `status`.
 
-    In mode 'low' a bar alerts if it closes at or below the floor; in mode 'band' also at or above the ceiling. The
-    status goes by the ceiling alone, so a rule with swapped limits can report "above" even in mode 'low'.
+    In mode 'low' a bar alerts if it closes at or below the floor; in mode 'band' also at or above the ceiling.
     """
     if mode not in ALERT_MODES:
         raise ValueError(f"unknown alert mode {mode!r}; choose from {', '.join(ALERT_MODES)}")
     close = F.col("close_price")
     low, high = at_or_below(close, F.col("min_price")), at_or_below(F.col("max_price"), close)
     alerts = bars.join(rules, SYMBOL).where(low if mode == "low" else low | high)
-    return alerts.withColumn("status", F.when(high, ABOVE_LIMIT).otherwise(BELOW_LIMIT))
-
-
-def config_alerts(bars: DataFrame, config_rules: DataFrame) -> DataFrame:
-    """Floor alerts for many configurations at once. Equal alerts come as one row that counts them in `copies`.
-
-    A popular symbol has many rules, so its bars are thinned before they meet those: copies are folded, and closes
-    above the symbol's highest floor are dropped.
-    """
-    rules = config_rules.where("watched AND NOT isnan(min_price)")
-    highest_floors = rules.groupBy(SYMBOL).agg(F.max("min_price").alias("min_price"))
-    closes = bars.groupBy(*DAILY.key, "close_price").agg(F.count("*").alias("copies"))
-    candidates = join_summary(closes, highest_floors, [SYMBOL]).where(at_floor()).drop("min_price")
-    return price_alerts(candidates, rules)
+    return alerts.withColumn("status", alert_status(close))
 
 
 def first_alerts(alerts: DataFrame) -> DataFrame:

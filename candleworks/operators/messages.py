@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.operators.alerts import ALERTS
+from candleworks.operators.alerts import ALERTS, alert_status, at_floor
+from candleworks.operators.joins import join_summary
+from candleworks.runtime import checkpointed
 from candleworks.schemas import LONG, STRING, SYMBOL, struct_of
 
 # The subject, introduction and table headings that recipients see.
@@ -19,7 +21,7 @@ ALERT_MESSAGES = struct_of(part_no=LONG, subject=STRING, body=STRING, n_alerts=L
 DIGESTS = struct_of(config_id=LONG, subject=STRING, body=STRING, n_alerts=LONG)
 
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-_ROW_FORMAT = "<tr><td>%s</td><td>%s</td><td>%.4f</td><td>%s</td></tr>"
+_CELLS_FORMAT = "<td>%s</td><td>%s</td><td>%.4f</td>"
 
 
 def alert_messages(numbered_alerts: DataFrame, alerts_per_message: int = ALERTS_PER_MESSAGE) -> DataFrame:
@@ -31,17 +33,60 @@ def alert_messages(numbered_alerts: DataFrame, alerts_per_message: int = ALERTS_
         F.sort_array(F.collect_list(F.struct(*NUMBERED_ALERT.names))).alias("alerts"),
         F.count("*").alias("n_alerts"),
     )
-    return _with_text(parts, F.transform("alerts", _table_row)).select(ALERT_MESSAGES.names)
 
+    def table_row(alert: Column) -> Column:
+        return _table_row(_cells(alert["event_date"], alert[SYMBOL], alert["close_price"]), alert["status"])
 
-def config_digests(config_alerts: DataFrame) -> DataFrame:
-    """One message per configuration with alerts, listed by rule position, date (missing last) and close."""
-    in_order = F.struct("rule_pos", F.isnull("event_date"), "event_date", "close_price", SYMBOL, "status", "copies")
-    digests = config_alerts.groupBy("config_id").agg(
-        F.sort_array(F.collect_list(in_order)).alias("alerts"), F.sum("copies").alias("n_alerts")
+    return _with_text(parts, F.transform("alerts", table_row)).select(ALERT_MESSAGES.names)
+
+
+def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64) -> DataFrame:
+    """One message per configuration with floor alerts, listed by rule position, date (missing last) and close.
+
+    A popular symbol has many rules and may have many bars, so the two are not joined row by row. Each rule picks its
+    section of the message from one list per symbol, and the rules of a symbol are salted over `n_salts` tasks. No list
+    is longer than the message of the rule with the highest floor.
+    """
+    salt = F.pmod(F.xxhash64("config_id"), F.lit(n_salts))
+    rules = checkpointed(config_rules.where("watched AND NOT isnan(min_price)").withColumn("salt", salt))
+    alerts = F.filter("closes", lambda bar: bar["close_price"] <= F.col("min_price"))
+
+    def table_rows(bar: Column) -> Column:
+        return F.repeat(_table_row(bar["cells"], alert_status(bar["close_price"])), bar["copies"].cast("int"))
+
+    # The text is far larger than the rows it comes from, so the tasks are not left to be merged by input size.
+    n_tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sections = (
+        rules.repartition(n_tasks, SYMBOL, "salt")
+        .join(_alerting_closes(bars, rules), [SYMBOL, "salt"])
+        .where("lowest_close <= min_price")
+        .withColumn("alerts", alerts)
+        .select(
+            "config_id",
+            F.struct("rule_pos", F.array_join(F.transform("alerts", table_rows), "").alias("text")).alias("section"),
+            F.expr("aggregate(alerts, 0L, (n, bar) -> n + bar.copies) AS n_alerts"),
+        )
+    )
+    digests = sections.groupBy("config_id").agg(
+        F.sort_array(F.collect_list("section")).alias("sections"), F.sum("n_alerts").alias("n_alerts")
+    )
+    return _with_text(digests, F.col("sections.text")).select(DIGESTS.names)
+
+
+def _alerting_closes(bars: DataFrame, salted_rules: DataFrame) -> DataFrame:
+    """Per symbol and salt in use, the ordered list of distinct closes that reach any floor, each rendered once."""
+    demand = salted_rules.groupBy(SYMBOL).agg(F.max("min_price").alias("min_price"), F.collect_set("salt").alias("salts"))
+    closes = bars.groupBy(SYMBOL, "event_date", "close_price").agg(F.count("*").alias("copies"))
+    cells = _cells(F.col("event_date"), F.col(SYMBOL), F.col("close_price")).alias("cells")
+    entry = F.struct(F.isnull("event_date"), "event_date", "close_price", "copies", cells)
+    return (
+        join_summary(closes, demand.drop("salts"), [SYMBOL])
+        .where(at_floor())
+        .groupBy(SYMBOL)
+        .agg(F.sort_array(F.collect_list(entry)).alias("closes"), F.min("close_price").alias("lowest_close"))
+        .join(demand.drop("min_price"), SYMBOL)
+        .select(SYMBOL, F.explode("salts").alias("salt"), "closes", "lowest_close")
     )
-    table_rows = F.transform("alerts", lambda alert: F.repeat(_table_row(alert), alert["copies"].cast("int")))
-    return _with_text(digests, table_rows).select(DIGESTS.names)
 
 
 def _with_text(messages: DataFrame, table_rows: Column) -> DataFrame:
@@ -50,9 +95,11 @@ def _with_text(messages: DataFrame, table_rows: Column) -> DataFrame:
     return messages.withColumns({"subject": F.lit(ALERT_SUBJECT), "body": body})
 
 
-def _table_row(alert: Column) -> Column:
-    symbol = alert[SYMBOL]
+def _cells(day: Column, symbol: Column, close: Column) -> Column:
     for character, entity in _HTML_ESCAPES.items():
         symbol = F.replace(symbol, F.lit(character), F.lit(entity))
-    day = F.coalesce(alert["event_date"].cast("string"), F.lit(""))
-    return F.format_string(_ROW_FORMAT, day, symbol, alert["close_price"], alert["status"])
+    return F.format_string(_CELLS_FORMAT, F.coalesce(day.cast("string"), F.lit("")), symbol, close)
+
+
+def _table_row(cells: Column, status: Column) -> Column:
+    return F.concat(F.lit("<tr>"), cells, F.lit("<td>"), status, F.lit("</td></tr>"))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.logic import all_of, filled
 from candleworks.functions.numbers import is_positive, nearest_bigint
-from candleworks.operators.joins import join_summary
 from candleworks.operators.series import by_date
 from candleworks.schemas import DAILY, PRICES, SYMBOL
 
@@ -71,15 +70,14 @@ def adjust_for_splits(bars: DataFrame, splits: DataFrame, rules: DataFrame) -> D
     factor = F.col("split_factor")
     volume = F.when(factor == 1, F.col("trading_volume")).otherwise(nearest_bigint(F.col("trading_volume") * factor))
     return (
-        join_summary(bars, histories, [SYMBOL], "left")
+        bars.join(_with_restated_limits(histories, rules), SYMBOL, "left")
         .withColumn("split_factor", _factor_after(F.col("event_date")))
         .withColumns({"trading_volume": volume, **{price: F.col(price) / factor for price in PRICES}})
-        .join(_restated_limits(rules, histories), SYMBOL, "left")
         .select(*DAILY.columns, "split_factor", "min_price", "max_price", "limit_factor")
     )
 
 
-def _restated_limits(rules: DataFrame, histories: DataFrame) -> DataFrame:
+def _with_restated_limits(histories: DataFrame, rules: DataFrame) -> DataFrame:
     floor, ceiling = (F.when(is_positive(F.col(limit)), F.col(limit)) for limit in ("min_price", "max_price"))
     middle = F.coalesce(F.sqrt(floor * ceiling), floor, ceiling, "level")
 
@@ -89,11 +87,9 @@ def _restated_limits(rules: DataFrame, histories: DataFrame) -> DataFrame:
     factors = F.transform("splits", lambda split: _factor_after(F.date_sub(split["event_date"], 1)))
     best = F.array_min(F.transform(F.array_append(factors, 1.0), fit))["factor"]
     return (
-        rules.join(histories, SYMBOL, "left")
+        histories.join(rules, SYMBOL, "full")
         .withColumn("limit_factor", F.coalesce(best, F.lit(1.0)))
-        .selectExpr(
-            SYMBOL, "min_price / limit_factor AS min_price", "max_price / limit_factor AS max_price", "limit_factor"
-        )
+        .withColumns({limit: F.col(limit) / F.col("limit_factor") for limit in ("min_price", "max_price")})
     )
 
 

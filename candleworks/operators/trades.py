@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.logic import filled
 from candleworks.functions.numbers import is_positive
-from candleworks.functions.times import TIMESPANS, period_start, periods_holding
+from candleworks.functions.times import period_start, periods_holding
 from candleworks.operators.normalize import grain_for
 from candleworks.schemas import DOUBLE, LONG, MEASURE_FIELDS, MEASURES, SYMBOL, TIME, struct_of
 
@@ -76,11 +76,9 @@ def bars_at_timespans(trades: DataFrame, timespans: Sequence[str]) -> DataFrame:
     if len(grains) != 1:
         raise ValueError("the timespans must be all shorter than a day, or all a day or longer")
     (grain,) = grains
-    finest = min([*timespans, "day"], key=TIMESPANS.index)
-    fine_bars = combine_bars(
-        one_bar_per_trade(usable_trades(trades)), [SYMBOL, period_start(F.col("ts"), finest).alias("start")]
+    periods = one_bar_per_trade(usable_trades(trades)).select(
+        "*", periods_holding(F.col("ts"), timespans, grain.time_column)
     )
-    periods = fine_bars.select("*", periods_holding(F.col("start"), timespans, grain.time_column))
     return combine_bars(periods, ["timespan", *grain.key]).select("timespan", *grain.key, *MEASURES)
 
 

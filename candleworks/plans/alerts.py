@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candleworks.functions.times import on_dates
 from candleworks.jobs.refresh import alert_outbox, raise_alerts
 from candleworks.jobs.staging import responses_of_run, stage_responses
-from candleworks.operators.alerts import ALERT_COLUMNS, config_alerts, price_alerts
+from candleworks.operators.alerts import ALERT_COLUMNS, price_alerts
 from candleworks.operators.messages import DIGESTS, config_digests
 from candleworks.operators.normalize import RESPONSE_ORDER, normalize
 from candleworks.operators.revisions import alert_histories
@@ -21,7 +21,7 @@ from candleworks.sinks.store import Store
 from candleworks.sources.configs import rules_from_configs
 from candleworks.sources.request_plans import lookback_range
 from candleworks.sources.responses import decode_responses
-from candleworks.sources.tables import read_responses, read_table
+from candleworks.sources.tables import read_configs, read_responses, read_table
 
 
 def daily_alert_run(
@@ -54,14 +54,13 @@ def trades_to_alerts(spark: SparkSession, tables: str, run_date: date = LATEST_R
 
 def config_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Users' JSON configurations as an ordered table of price limits."""
-    return rules_from_configs(read_table(spark, tables, "watch_configs"))
+    return rules_from_configs(read_configs(spark, tables))
 
 
 def alert_digest(spark: SparkSession, tables: str, run_id: str = "digest", output: str | None = None) -> DataFrame:
     """Check the staged batch against every user's configuration and put one HTML message per user in the outbox."""
     outbox, run = Store(spark, output).outbox("digests", DIGESTS), Run(run_id)
-    alerts = config_alerts(read_table(spark, tables, "staged_bars"), config_rules(spark, tables))
-    outbox.write(run, config_digests(alerts))
+    outbox.write(run, config_digests(read_table(spark, tables, "staged_bars"), config_rules(spark, tables)))
     return outbox.read_run(run)
 
 

@@ -92,17 +92,27 @@ class DatedTable:
         return self.folder.read_note(_done_note(change_id)) is not None
 
     def rewrite(
-        self, change_id: str, dates: Iterable[str | None], change: Callable[[DataFrame], DataFrame]
+        self,
+        change_id: str,
+        dates: Iterable[str | None],
+        change: Callable[[DataFrame], DataFrame],
+        inspect: Callable[[DataFrame], None] = lambda stored: None,
     ) -> Counter[str]:
         """Replace the rows of `dates` by `change(those rows)`, exactly once per `change_id`.
 
+        `inspect` may run actions of its own on the old rows; nothing is overwritten before it has succeeded.
+
         Returns how many of the table's rows have each value in the result's `action` column, where those of other
         dates count as 'kept'. A repeated call returns the same.
         """
         self.recover()
         if not self.is_done(change_id):
-            aside = f"_new_rows/{uuid.uuid4().hex}"
-            note = {"id": change_id, "rows": aside, **self._prepare(set(dates), change, self.folder.path_of(aside))}
+            dates, aside = set(dates), f"_new_rows/{uuid.uuid4().hex}"
+            stored = self.read(dates)
+            outcome, _ = side_by_side(
+                self.spark, lambda: self._prepare(change(stored), dates, aside), lambda: inspect(stored)
+            )
+            note = {"id": change_id, "rows": aside, **outcome}
             self.folder.write_note(_LATEST_NOTE, note)
             self._publish(note)
             self.folder.discard(aside)
@@ -132,9 +142,9 @@ class DatedTable:
             per_action[label] += size
         return per_partition, per_action
 
-    def _prepare(self, dates: set[str | None], change: Callable[[DataFrame], DataFrame], path: str) -> dict:
-        """Write the changed rows to `path` and describe the table as it will be with them."""
-        rows = change(self.read(dates))
+    def _prepare(self, rows: DataFrame, dates: set[str | None], aside: str) -> dict:
+        """Write the new rows of `dates` aside and describe the table as it will be with them."""
+        path = self.folder.path_of(aside)
         schema = struct_of(self.schema, **{ACTION: STRING}) if ACTION in rows.columns else self.schema
         conform(rows, schema).write.parquet(path)
         sizes, counts = self._count(self.spark.read.schema(schema).parquet(path))

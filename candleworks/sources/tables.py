@@ -26,3 +26,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of raw responses, ready for decoding on all cores."""
     return spread(read_table(spark, folder, "bar_responses"), "response_id")
+
+
+def read_configs(spark: SparkSession, folder: str) -> DataFrame:
+    """The users' configurations, ready for decoding on all cores."""
+    return spread(read_table(spark, folder, "watch_configs"), "config_id")
