@@ -45,7 +45,7 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from `start` to `end`, negative if `end` is earlier."""
-    return ((end - start).cast("decimal(20, 6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", end - start, F.lit(timedelta(microseconds=1)))
 
 
 def epoch_micros(time: Column) -> Column:

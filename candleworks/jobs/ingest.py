@@ -1,6 +1,4 @@
-"""Getting responses in: fetching them into the landing area, classifying them and ingesting landed files."""
-
-from datetime import date, datetime
+"""Working off the responses that have landed: classifying them, and ingesting new files as typed bars."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,51 +7,14 @@ from candleworks.jobs.staging import response_quarantine
 from candleworks.operators.normalize import normalize
 from candleworks.runtime import cached, side_by_side
 from candleworks.schemas import DAILY, DATE, LONG, STRING, struct_of
-from candleworks.sinks.files import Folder
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
-from candleworks.sources.fetch import FetchPolicy, Transport, fetch
-from candleworks.sources.landing import LANDED_RESPONSES, landing_writer, read_landed
+from candleworks.sources.landing import stream_landed
 from candleworks.sources.responses import decode_responses, rejected_responses, without_good_bodies
 from candleworks.streaming.batches import start_batches
 
 RESPONSE_OUTCOMES = struct_of(response_id=LONG, ticker=STRING, run_date=DATE, outcome=STRING, n_bars=LONG)
 
-# Response ids start with the run's day number; the lower bits number the responses of up to 2048 workers.
-_RESPONSE_ID_BITS = 44
-
-
-def fetch_run(
-    requests: DataFrame,
-    transport: Transport,
-    access_key: str,
-    landing: str,
-    run_date: date,
-    run_ts: datetime,
-    policy: FetchPolicy = FetchPolicy(),
-) -> DataFrame:
-    """Send a run's requests and land all responses, failures too. Returns them as read back.
-
-    A run that has landed is not fetched again. `run_ts` is the run's clock in UTC, without a zone.
-    """
-    responses = fetch(requests, transport, access_key, policy).withColumns(
-        {
-            "response_id": F.shiftleft(F.unix_date(F.lit(run_date)).cast("bigint"), _RESPONSE_ID_BITS)
-            + F.monotonically_increasing_id(),
-            "run_ts": F.lit(run_ts.isoformat()).cast("timestamp_ntz"),
-        }
-    )
-    landed_columns = [name for name in LANDED_RESPONSES.names if name in responses.columns and name != "run_date"]
-    spark = requests.sparkSession
-    Folder(spark, landing).write_once(f"run_date={run_date}", landing_writer(responses.select(landed_columns)))
-    return read_landed(spark, landing).where(F.col("run_date") == run_date)
-
-
-def fetched_outcomes(landed: DataFrame) -> DataFrame:
-    """How each request of a `fetch_run` fared."""
-    n_bars = F.array_size("bars").cast("bigint").alias("n_bars")
-    return decode_responses(landed).select("list_pos", "ticker", "http_status", "outcome", n_bars)
-
 
 def classify_responses(store: Store, run: Run, responses: DataFrame) -> DataFrame:
     """Record each response's outcome and number of bars, quarantine the rejected ones, and return the record."""
@@ -88,7 +49,7 @@ def ingest_new_files(store: Store, landing: str) -> None:
             lambda: _receipts(store).write(run, receipts),
         )
 
-    decoded_files = without_good_bodies(decode_responses(read_landed(store.spark, landing, streaming=True)))
+    decoded_files = without_good_bodies(decode_responses(stream_landed(store.spark, landing)))
     start_batches(store, "ingest", decoded_files, ingest).awaitTermination()
 
 

@@ -1,11 +1,11 @@
 """Checking and repairing stored bars."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candleworks.functions.logic import filled
-from candleworks.operators.quality import one_row_per_key, with_faults
-from candleworks.runtime import cached, side_by_side
-from candleworks.schemas import DAILY, STRING, Grain, struct_of
+from candleworks.operators.quality import one_row_per_key, with_faults, without_faulty
+from candleworks.schemas import ACTION, DAILY, KEPT, SET_ASIDE, STRING, Grain, struct_of
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 
@@ -27,12 +27,9 @@ def keyless_bars(store: Store, grain: Grain = DAILY) -> RunOutput:
 
 def validate_bars(store: Store, run: Run, bars: DataFrame, grain: Grain = DAILY) -> None:
     """Split bars into `sound_bars` and `faulty_bars`; every row ends up in exactly one of them."""
-    with cached(with_faults(bars, grain)) as checked:
-        side_by_side(
-            store.spark,
-            lambda: sound_bars(store, grain).write(run, checked.where("faults = ''")),
-            lambda: faulty_bars(store, grain).write(run, checked.where("faults != ''")),
-        )
+    quarantine = faulty_bars(store, grain)
+    quarantine.write(run, with_faults(bars, grain).where("faults != ''"))
+    sound_bars(store, grain).write(run, without_faulty(bars, quarantine.read_run(run), grain))
 
 
 def compact_bars(store: Store, run: Run, grain: Grain = DAILY) -> None:
@@ -41,11 +38,11 @@ def compact_bars(store: Store, run: Run, grain: Grain = DAILY) -> None:
     Loads never deduplicate, so both kinds of row pile up. A compaction that is stopped midway is finished by the next
     call, or by the next load.
     """
+
+    def compact(stored: DataFrame) -> DataFrame:
+        keyless = stored.where(~filled(*grain.key)).withColumn(ACTION, F.lit(SET_ASIDE))
+        return one_row_per_key(stored, grain).withColumn(ACTION, F.lit(KEPT)).unionByName(keyless)
+
     table = store.bar_table(grain)
     table.recover()
-    table.rewrite(
-        run.id,
-        table.dates(),
-        change=lambda stored: one_row_per_key(stored, grain),
-        inspect=lambda stored: keyless_bars(store, grain).write(run, stored.where(~filled(*grain.key))),
-    )
+    table.rewrite(run.id, table.dates(), compact, set_aside=lambda rows: keyless_bars(store, grain).replace(run, rows))

@@ -1,25 +1,21 @@
 """The daily run: stage its responses, then load the bars and raise the alerts side by side."""
 
-import logging
-import time
-from datetime import date
-
 from pyspark.sql import DataFrame
 
-from candleworks.jobs.load import load_batch
-from candleworks.jobs.staging import responses_of_run, stage_responses, staged_batches
+from candleworks.jobs.load import load_batch, load_warehouse
+from candleworks.jobs.staging import stage_responses, staged_batches
 from candleworks.operators.alerts import ALERT_COLUMNS, price_alerts
 from candleworks.operators.messages import ALERT_MESSAGES, alert_messages
 from candleworks.operators.numbering import number_rows
-from candleworks.runtime import side_by_side
+from candleworks.runtime import keep_trying, side_by_side
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
+from candleworks.sinks.warehouse import WarehouseTable
 
 RETRIES = 5
 RETRY_PAUSE_SECONDS = 5 * 60
 
 _ALERT_ORDER = ("rule_pos", "response_id", "bar_pos")
-_log = logging.getLogger(__name__)
 
 
 def alert_outbox(store: Store) -> RunOutput:
@@ -28,31 +24,36 @@ def alert_outbox(store: Store) -> RunOutput:
 
 
 def refresh(
-    store: Store, responses: DataFrame, rules: DataFrame, run_date: date, watchlist: DataFrame | None = None
+    store: Store, run: Run, responses: DataFrame, rules: DataFrame, warehouse: WarehouseTable | None = None
 ) -> None:
-    """Run one day from raw responses to merged bars, alert message and load status."""
-    stage_responses(store, Run.on(run_date), responses_of_run(responses, run_date, watchlist))
-    finish_refresh(store, rules, run_date)
+    """Take one run from its raw responses to merged bars, alert message and load status.
+
+    The bars go to the `warehouse` table if one is given, else to the store's bar table.
+    """
+    stage_responses(store, run, responses)
+    finish_refresh(store, run, rules, warehouse)
 
 
-def finish_refresh(store: Store, rules: DataFrame, run_date: date) -> None:
+def finish_refresh(store: Store, run: Run, rules: DataFrame, warehouse: WarehouseTable | None = None) -> None:
     """Do whatever a staged run has left to do. Neither the load nor the alerts wait for, or fail with, the other."""
-    run = Run.on(run_date)
     batch = staged_batches(store).read_run(run)
-    side_by_side(store.spark, lambda: load_batch(store, run, batch), lambda: raise_alerts(store, run, batch, rules))
+    side_by_side(
+        store.spark,
+        lambda: load_warehouse(store, run, batch, warehouse) if warehouse else load_batch(store, run, batch),
+        lambda: raise_alerts(store, run, batch, rules),
+    )
 
 
 def retry_refresh(
-    store: Store, rules: DataFrame, run_date: date, retries: int = RETRIES, pause_seconds: float = RETRY_PAUSE_SECONDS
+    store: Store,
+    run: Run,
+    rules: DataFrame,
+    warehouse: WarehouseTable | None = None,
+    retries: int = RETRIES,
+    pause_seconds: float = RETRY_PAUSE_SECONDS,
 ) -> None:
     """Try up to `retries` times to finish a failed run from what it stored. The last failure is raised."""
-    for _ in range(retries - 1):
-        try:
-            return finish_refresh(store, rules, run_date)
-        except Exception as error:
-            _log.warning("The run of %s failed again and is retried in %s s: %s", run_date, pause_seconds, error)
-            time.sleep(pause_seconds)
-    return finish_refresh(store, rules, run_date)
+    keep_trying(lambda: finish_refresh(store, run, rules, warehouse), retries, pause_seconds)
 
 
 def raise_alerts(store: Store, run: Run, batch: DataFrame, rules: DataFrame) -> None:

@@ -4,17 +4,21 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candleworks.operators.joins import join_summary
 from candleworks.operators.normalize import RESPONSE_ORDER, normalize
 from candleworks.runtime import cached, side_by_side
-from candleworks.schemas import DAILY, DATE, INT, LONG, struct_of
+from candleworks.schemas import DAILY, DATE, INT, LONG, Grain, struct_of
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.sources.request_plans import watched_tickers
 from candleworks.sources.responses import REJECTED_RESPONSES, decode_responses, rejected_responses, without_good_bodies
 
-DELIVERED_BARS = struct_of(DAILY.schema, run_date=DATE, response_id=LONG, bar_pos=INT)
+
+def delivered_schema(grain: Grain = DAILY) -> T.StructType:
+    """The ten columns, followed by the run, response and position that a bar came from."""
+    return struct_of(grain.schema, run_date=DATE, response_id=LONG, bar_pos=INT)
 
 
 def response_quarantine(store: Store) -> RunOutput:
@@ -22,20 +26,24 @@ def response_quarantine(store: Store) -> RunOutput:
     return store.quarantine("responses", REJECTED_RESPONSES)
 
 
-def staged_batches(store: Store) -> RunOutput:
-    """Each run's daily bars, with the response and position that they came from."""
-    return store.staging("daily_bars", DELIVERED_BARS)
+def staged_batches(store: Store, grain: Grain = DAILY) -> RunOutput:
+    """Each run's bars as its responses delivered them."""
+    return store.staging(f"{grain.name}_bars", delivered_schema(grain))
 
 
 def responses_of_run(responses: DataFrame, run_date: date, watchlist: DataFrame | None = None) -> DataFrame:
     """The responses of one run, only those for watched tickers if a watch list is given."""
     of_run = responses.where(F.col("run_date") == run_date)
-    return of_run if watchlist is None else join_summary(of_run, watched_tickers(watchlist), ["ticker"], "left_semi")
+    if watchlist is None:
+        return of_run
+    # Bodies are large and one ticker may have many, so only ids are matched by ticker.
+    unwatched = join_summary(of_run, watched_tickers(watchlist), ["ticker"], "left_anti").select("response_id")
+    return of_run.join(unwatched, "response_id", "left_anti")
 
 
-def stage_responses(store: Store, run: Run, responses: DataFrame) -> DataFrame:
+def stage_responses(store: Store, run: Run, responses: DataFrame, grain: Grain = DAILY) -> DataFrame:
     """Stage the bars of the good responses and quarantine the others, unless that is done. Returns the staged batch."""
-    staging, quarantine = staged_batches(store), response_quarantine(store)
+    staging, quarantine = staged_batches(store, grain), response_quarantine(store)
     if not (staging.has(run) and quarantine.has(run)):
         with (
             store.run_log.failures_of(run, "stage"),
@@ -43,7 +51,7 @@ def stage_responses(store: Store, run: Run, responses: DataFrame) -> DataFrame:
         ):
             side_by_side(
                 store.spark,
-                lambda: staging.write(run, normalize(decoded, keep=RESPONSE_ORDER)),
+                lambda: staging.write(run, normalize(decoded, grain, keep=RESPONSE_ORDER)),
                 lambda: quarantine.write(run, rejected_responses(decoded)),
             )
     return staging.read_run(run)

@@ -49,4 +49,5 @@ def _examples(volumes: DataFrame) -> DataFrame:
         "before_previous": F.lag("log_volume", 2).over(by_date()),
         "previous_date": F.lag("event_date").over(by_date()),
     }
-    return volumes.withColumn("log_volume", F.ln("trading_volume")).withColumns(earlier).where(F.col("entry_no") > _WEEK)
+    entries = volumes.withColumn("log_volume", F.ln("trading_volume")).withColumns(earlier)
+    return entries.where(F.col("entry_no") > _WEEK)

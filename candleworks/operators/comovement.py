@@ -107,7 +107,8 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     return (
         join_summary(members, crowded, ["band", "bucket"], "left")
         .fillna(1, ["n_blocks"])
-        .selectExpr("*", f"pmod(xxhash64({SYMBOL}), n_blocks) AS block", "explode(sequence(0, n_blocks - 1)) AS partner")
+        .withColumn("block", F.pmod(F.xxhash64(SYMBOL), "n_blocks"))
+        .withColumn("partner", F.expr("explode(sequence(0, n_blocks - 1))"))
         .selectExpr("*", "least(block, partner) AS low_block", "greatest(block, partner) AS high_block")
     )
 

@@ -1,28 +1,37 @@
 """Trades at which a symbol's price falls to its floor, judged in feed order."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks.operators.alerts import at_floor
+from candleworks.operators.joins import join_summary
 from candleworks.operators.trades import usable_trades
 from candleworks.schemas import DOUBLE, LONG, STRING, SYMBOL, TIME, struct_of
 
 CROSSINGS = struct_of(event_id=LONG, exchange_symbol=STRING, ts=TIME, price=DOUBLE, min_price=DOUBLE)
 LAST_TRADES = struct_of(exchange_symbol=STRING, last_id=LONG, was_low=T.BooleanType())
 
-IDS_PER_BLOCK = 2**16
+_LEAST_BLOCKS = 8
 
 
 def judge_trades(trades: DataFrame, rules: DataFrame, last_trades: DataFrame) -> DataFrame:
     """The usable trades that have a rule and come after their symbol's row in `last_trades`, marked as `low` or not."""
     watched = rules.select(SYMBOL, "min_price").join(last_trades, SYMBOL, "left")
-    unseen = trades.join(watched, SYMBOL).where("last_id IS NULL OR event_id > last_id")
+    unseen = join_summary(trades, watched, [SYMBOL]).where("last_id IS NULL OR event_id > last_id")
     return usable_trades(unseen, keep=["min_price", "was_low"]).withColumn("low", at_floor("price"))
 
 
-def floor_crossings(judged: DataFrame, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
-    """The low trades whose predecessor was not low.
+def balanced_block_width(trades: DataFrame) -> int:
+    """A range of ids that holds about the square root of the number of trades, however sparse the ids are."""
+    n_trades, quartiles = trades.agg(F.count("*"), F.percentile_approx("event_id", [0.25, 0.75], 100)).first()
+    return 2 * (quartiles[1] - quartiles[0]) // max(math.isqrt(n_trades), _LEAST_BLOCKS) + 1 if n_trades else 1
+
+
+def floor_crossings(judged: DataFrame, ids_per_block: int) -> DataFrame:
+    """The low trades whose predecessor was not low. The result is the same for every `ids_per_block`.
 
     One symbol may hold much of the feed, so trades are ordered only within blocks of consecutive ids. Just the two
     ends of each block are then ordered per symbol, to give each block's first trade its predecessor.

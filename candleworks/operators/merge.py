@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.logic import filled, labels_that_apply
 from candleworks.operators.joins import join_summary, on_dates_of
-from candleworks.schemas import ACTION, DAILY, INSERTED, KEPT, MEASURES, STAMP, SYMBOL, UPDATED, Grain
+from candleworks.schemas import ACTION, DAILY, INSERTED, KEPT, MEASURES, SET_ASIDE, STAMP, SYMBOL, UPDATED, Grain
 
 _AGREED = " AND ".join(f"min({m}) <=> max({m}) AND count({m}) IN (0, count(1))" for m in MEASURES)
 
@@ -37,8 +37,20 @@ def insert_unmatched(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """All rows after the merge, each with the `action` that produced it."""
-    return update_matched(stored, batch, grain).unionByName(insert_unmatched(stored, batch, grain))
+    """All rows after the merge, each with the `action` that produced it, and the `ambiguous_rows` as 'set_aside'.
+
+    The fate of each batch key is decided once, and a single join then applies it to the rows of both sides.
+    """
+    stored_keys = _keys(stored, grain).withColumn("matched", F.lit(True))
+    decisions = proposals(batch, grain.key).join(stored_keys, grain.key, "left")
+    # Batch rows that agree about a stored key get no action: they live on in the rows that they update.
+    action = (
+        F.when(F.col("stored"), F.when(F.col("agreed"), UPDATED).otherwise(KEPT))
+        .when(F.isnull("matched"), INSERTED)
+        .when(~F.col("agreed"), SET_ASIDE)
+    )
+    rows = join_summary(_both_sides(stored, batch, grain.columns), decisions, grain.key, "left")
+    return _take_agreed(rows.withColumn(ACTION, action).where(filled(ACTION)), grain)
 
 
 def upsert_runs(stored: DataFrame, batches: DataFrame, grain: Grain = DAILY) -> DataFrame:
@@ -65,8 +77,7 @@ def upsert_newest(stored: DataFrame, batch: DataFrame, grain: Grain, order: Sequ
     Both sides carry the `order` columns, so the result does not depend on how deliveries were cut into batches, in
     which order those came, or whether one came twice.
     """
-    columns = [*grain.columns, *order]
-    both = stored.selectExpr(*columns, "true AS stored").unionByName(batch.selectExpr(*columns, "false AS stored"))
+    both = _both_sides(stored, batch, [*grain.columns, *order])
     merged = both.groupBy(*grain.key).agg(
         F.min(STAMP).alias(STAMP),
         F.bool_or("stored").alias("was_stored"),
@@ -144,6 +155,10 @@ def change_feed(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> Da
     return updates.unionByName(inserts, allowMissingColumns=True)
 
 
+def _both_sides(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stored.selectExpr(*columns, "true AS stored").union(batch.selectExpr(*columns, "false AS stored"))
+
+
 def _keys(rows: DataFrame, grain: Grain) -> DataFrame:
     return rows.select(*grain.key).distinct()
 

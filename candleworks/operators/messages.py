@@ -75,7 +75,9 @@ def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64)
 
 def _alerting_closes(bars: DataFrame, salted_rules: DataFrame) -> DataFrame:
     """Per symbol and salt in use, the ordered list of distinct closes that reach any floor, each rendered once."""
-    demand = salted_rules.groupBy(SYMBOL).agg(F.max("min_price").alias("min_price"), F.collect_set("salt").alias("salts"))
+    demand = salted_rules.groupBy(SYMBOL).agg(
+        F.max("min_price").alias("min_price"), F.collect_set("salt").alias("salts")
+    )
     closes = bars.groupBy(SYMBOL, "event_date", "close_price").agg(F.count("*").alias("copies"))
     cells = _cells(F.col("event_date"), F.col(SYMBOL), F.col("close_price")).alias("cells")
     entry = F.struct(F.isnull("event_date"), "event_date", "close_price", "copies", cells)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from candleworks.runtime import checkpointed
 
 # `monotonically_increasing_id` counts a partition's rows in its lower 33 bits and names the partition above them.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
@@ -19,7 +19,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     count per partition is collected, to find where each partition's numbers start.
     """
     placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition, position = F.shiftright(name, _ROW_BITS).cast("int"), F.col(name).bitwiseAND(2**_ROW_BITS - 1)
+    partition, position = F.shiftright(name, ROW_BITS).cast("int"), F.col(name).bitwiseAND(2**ROW_BITS - 1)
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     first_numbers = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")

@@ -16,7 +16,7 @@ def with_faults(bars: DataFrame, grain: Grain = DAILY) -> DataFrame:
     """Every bar with `faults`: the names of the checks that it fails, joined by commas; empty if it is sound."""
     repeated = bars.where(filled(*grain.key)).groupBy(*grain.key).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
     high, low = F.col("highest_price"), F.col("lowest_price")
-    prices = [F.col(name) for name in PRICES]
+    prices, ends = [F.col(name) for name in PRICES], [F.col("open_price"), F.col("close_price")]
     checks = {
         "null_key": ~filled(*grain.key),
         "repeated_key": filled("n_rows"),
@@ -25,12 +25,17 @@ def with_faults(bars: DataFrame, grain: Grain = DAILY) -> DataFrame:
         "bad_price": F.least(*prices) <= 0,
         "negative_count": F.least("trading_volume", "number_of_transactions") < 0,
         "high_below_low": below(high, low),
-        "outside_range": any_of(below(high, end) | below(end, low) for end in map(F.col, ["open_price", "close_price"])),
+        "outside_range": any_of(below(high, end) | below(end, low) for end in ends),
     }
     counted = join_summary(bars, repeated, grain.key, "left")
     return counted.select(*grain.columns, labels_that_apply(checks).alias("faults"))
 
 
+def without_faulty(bars: DataFrame, faulty: DataFrame, grain: Grain = DAILY) -> DataFrame:
+    """The sound bars, given all faulty ones. Sharing a key is itself a fault, so keys suffice to tell them apart."""
+    return join_summary(bars.where(filled(*grain.key)), faulty.select(*grain.key).distinct(), grain.key, "left_anti")
+
+
 def one_row_per_key(bars: DataFrame, grain: Grain = DAILY) -> DataFrame:
     """Each complete key once, with its earliest stamp and the measures of its row with the greatest volume.
 

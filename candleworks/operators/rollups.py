@@ -41,6 +41,9 @@ def roll_up(bars: DataFrame, grain: Grain, timespans: Sequence[str]) -> DataFram
             F.col("new_number_of_transactions").alias("number_of_transactions"),
         )
     )
+    if grain == DAILY:
+        # The calendar now bounds a symbol's rows, so one shuffle by symbol can serve all timespans.
+        undisputed = undisputed.repartition(SYMBOL)
     weight = F.expr("if(trading_volume > 0 AND volume_weighted_average_price IS NOT NULL, trading_volume, NULL)")
     return (
         undisputed.select("*", weight.alias("weight"), periods_holding(F.col("bar_time"), timespans, "period_start"))

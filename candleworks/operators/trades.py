@@ -8,16 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candleworks.functions.logic import filled
 from candleworks.functions.numbers import is_positive
-from candleworks.functions.times import period_start, periods_holding
+from candleworks.functions.times import epoch_micros, period_start, periods_holding
 from candleworks.operators.normalize import grain_for
-from candleworks.schemas import DOUBLE, LONG, MEASURE_FIELDS, MEASURES, SYMBOL, TIME, struct_of
+from candleworks.schemas import DOUBLE, MEASURE_FIELDS, MEASURES, SYMBOL, struct_of
 
 TRADE_COLUMNS = ("event_id", SYMBOL, "ts", "price", "qty")
 
-_TRADE_ORDER = struct_of(ts=TIME, event_id=LONG)
+_TRADE_ORDER = T.DecimalType(38, 0)
 # The measures, plus what `combine_bars` needs in order to add more trades to a bar.
 OPEN_BAR_FIELDS = struct_of(MEASURE_FIELDS, turnover=DOUBLE, first_trade=_TRADE_ORDER, last_trade=_TRADE_ORDER)
 
@@ -32,17 +33,24 @@ def usable_trades(trades: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return trades.where(is_usable_trade()).select(*TRADE_COLUMNS, *keep).distinct()
 
 
+def trade_order() -> Column:
+    """One number that orders trades by `ts` and then by `event_id`.
+
+    A struct would order them too, but Spark can only aggregate over structs by sorting, which takes twice as long.
+    """
+    return epoch_micros(F.col("ts")) * F.expr(f"{2**64}BD") + F.col("event_id")
+
+
 def one_bar_per_trade(trades: DataFrame) -> DataFrame:
     """Each trade as a bar of its own, ready for `combine_bars`."""
     prices = (f"price AS {name}_price" for name in ("volume_weighted_average", "open", "close", "highest", "lowest"))
-    return trades.selectExpr(
+    return trades.withColumn("first_trade", trade_order()).selectExpr(
         "*",
         "qty AS trading_volume",
         *prices,
         "1L AS number_of_transactions",
         "price * qty AS turnover",
-        "struct(ts, event_id) AS first_trade",
-        "struct(ts, event_id) AS last_trade",
+        "first_trade AS last_trade",
     )
 
 

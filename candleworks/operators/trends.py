@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from candleworks.operators.series import by_date, entries_in_order
 from candleworks.schemas import DAILY, SYMBOL
 
+_ENTRY = "struct<event_date: date, close_price: double>"
+
 
 def rolling_bands(series: DataFrame, length: int = 20, width: float = 2.0) -> DataFrame:
     """Place each close against the mean of the `length` closes before it, give or take `width` standard deviations."""
@@ -31,7 +33,7 @@ def rolling_bands(series: DataFrame, length: int = 20, width: float = 2.0) -> Da
 
 
 def exponential_averages(series: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
-    """Add `ema_<span>` for each span: an exponential moving average over the whole history, seeded by the first close."""
+    """Add `ema_<span>` for each span: an exponential moving average that starts at the symbol's first close."""
     names = [f"ema_{span}" for span in spans]
     histories = series.groupBy(SYMBOL).agg(entries_in_order("close_price").alias("entry"))
     averages = {name: _smoothed(F.col("entry.close_price"), span) for name, span in zip(names, spans)}
@@ -42,20 +44,19 @@ def exponential_averages(series: DataFrame, spans: Sequence[int] = (12, 26)) ->
 def trailing_floor_hits(series: DataFrame, floor_ratio: float = 0.9) -> DataFrame:
     """The closes at or below `floor_ratio` times the running peak. Each of them becomes the new peak."""
 
+    def tracking(peak: Column, hits: Column) -> Column:
+        return F.struct(peak.alias("peak"), hits.alias("hits"))
+
     def advance(state: Column, entry: Column) -> Column:
-        peak, hits = state["peak"], state["hits"]
+        peak, hits, close = state["peak"], state["hits"], entry["close_price"]
         hit = F.struct(entry.alias("entry"), peak.alias("peak"))
         return (
-            F.when(entry["close_price"] <= floor_ratio * peak["close_price"], tracking(entry, F.array_append(hits, hit)))
-            .when(entry["close_price"] <= peak["close_price"], state)
+            F.when(close <= floor_ratio * peak["close_price"], tracking(entry, F.array_append(hits, hit)))
+            .when(close <= peak["close_price"], state)
             .otherwise(tracking(entry, hits))
         )
 
-    def tracking(peak: Column, hits: Column) -> Column:
-        return F.struct(peak.alias("peak"), hits.alias("hits"))
-
-    entry_type = "struct<event_date: date, close_price: double>"
-    start = tracking(F.lit(None).cast(entry_type), F.array().cast(f"array<struct<entry: {entry_type}, peak: {entry_type}>>"))
+    start = tracking(F.lit(None).cast(_ENTRY), F.array().cast(f"array<struct<entry: {_ENTRY}, peak: {_ENTRY}>>"))
     histories = series.groupBy(SYMBOL).agg(entries_in_order("close_price").alias("entries"))
     hits = histories.select(SYMBOL, F.posexplode(F.aggregate("entries", start, advance)["hits"]).alias("pos", "hit"))
     return hits.selectExpr(

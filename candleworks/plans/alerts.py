@@ -18,7 +18,7 @@ from candleworks.operators.trades import bars_from_trades
 from candleworks.plans.dates import LATEST_RUN
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
-from candleworks.sources.configs import rules_from_configs
+from candleworks.sources.configs import rules_from_configs, watchlists_from_configs
 from candleworks.sources.request_plans import lookback_range
 from candleworks.sources.responses import decode_responses
 from candleworks.sources.tables import read_configs, read_responses, read_table
@@ -57,6 +57,11 @@ def config_rules(spark: SparkSession, tables: str) -> DataFrame:
     return rules_from_configs(read_configs(spark, tables))
 
 
+def config_watchlists(spark: SparkSession, tables: str) -> DataFrame:
+    """Users' JSON configurations as ordered watch lists."""
+    return watchlists_from_configs(read_configs(spark, tables))
+
+
 def alert_digest(spark: SparkSession, tables: str, run_id: str = "digest", output: str | None = None) -> DataFrame:
     """Check the staged batch against every user's configuration and put one HTML message per user in the outbox."""
     outbox, run = Store(spark, output).outbox("digests", DIGESTS), Run(run_id)

@@ -38,7 +38,8 @@ def rollup_minute_bars(spark: SparkSession, tables: str) -> DataFrame:
 
 def union_bar_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The stored, staged and minute bars stacked by column name."""
-    stacked = union_sources({name: read_table(spark, tables, name) for name in ("daily_bars", "staged_bars", "minute_bars")})
+    names = ("daily_bars", "staged_bars", "minute_bars")
+    stacked = union_sources({name: read_table(spark, tables, name) for name in names})
     return stacked.select("source_table", STAMP, SYMBOL, DAILY.time_column, INTRADAY.time_column, *MEASURES)
 
 

@@ -37,7 +37,9 @@ def gap_refetch_plan(spark: SparkSession, tables: str, as_of: date = LAST_LOADED
     return missing_weekdays(read_table(spark, tables, "watchlist"), read_table(spark, tables, "daily_bars"), as_of)
 
 
-def response_outcomes(spark: SparkSession, tables: str, run_id: str = "classify", output: str | None = None) -> DataFrame:
+def response_outcomes(
+    spark: SparkSession, tables: str, run_id: str = "classify", output: str | None = None
+) -> DataFrame:
     """Each response's outcome and number of bars. Rejected responses are quarantined."""
     return classify_responses(Store(spark, output), Run(run_id), read_responses(spark, tables))
 

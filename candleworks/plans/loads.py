@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.functions.times import on_dates
 from candleworks.jobs.backfill import backfill, catch_up
-from candleworks.jobs.load import load_batch, load_intraday_run, load_warehouse, seed_warehouse
-from candleworks.jobs.refresh import refresh
+from candleworks.jobs.load import load_batch, load_payloads, load_warehouse, seed_warehouse
+from candleworks.jobs.refresh import finish_refresh
+from candleworks.jobs.staging import responses_of_run, stage_responses
 from candleworks.operators import merge
 from candleworks.plans.dates import FIRST_RUN, LAST_LOADED_RUN, LATEST_RUN
-from candleworks.runtime import checkpointed
+from candleworks.runtime import checkpointed, side_by_side
 from candleworks.schemas import ACTION, DAILY, INTRADAY, STAMP, SYMBOL, Grain
 from candleworks.sinks.database import Database, embedded_database
 from candleworks.sinks.run_log import SUCCESS
@@ -22,10 +24,9 @@ from candleworks.sources.tables import read_responses, read_table
 _HISTORY_TABLES = {DAILY: "daily_bars", INTRADAY: "minute_bars"}
 
 
-def store_with_history(spark: SparkSession, tables: str, output: str | None = None, grain: Grain = DAILY) -> Store:
-    """The store at `output`. If its bar table is new, it starts as a copy of the stored history."""
-    store = Store(spark, output)
-    store.bar_table(grain).seed(read_table(spark, tables, _HISTORY_TABLES[grain]))
+def import_history(store: Store, tables: str, grain: Grain = DAILY) -> Store:
+    """Start the store's bar table as a copy of the history among the input tables, if it is new. Returns the store."""
+    store.bar_table(grain).seed(read_table(store.spark, tables, _HISTORY_TABLES[grain]))
     return store
 
 
@@ -34,7 +35,7 @@ def create_bar_table(spark: SparkSession, tables: str, output: str | None = None
 
     The table is read through a second set-up, which leaves an existing table and its rows alone.
     """
-    store = store_with_history(spark, tables, output)
+    store = import_history(Store(spark, output), tables)
     return (
         store.bar_table()
         .read()
@@ -48,24 +49,30 @@ def create_bar_table(spark: SparkSession, tables: str, output: str | None = None
     )
 
 
-def daily_refresh(spark: SparkSession, tables: str, run_date: date = LATEST_RUN, output: str | None = None) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, tables: str, run_date: date = LATEST_RUN, output: str | None = None
+) -> DataFrame:
     """The scheduled daily run for the watch list, with alerts and load status. Returns the merged bar table."""
-    store = store_with_history(spark, tables, output)
-    rules, watchlist = (read_table(spark, tables, name) for name in ("price_rules", "watchlist"))
-    refresh(store, read_responses(spark, tables), rules, run_date, watchlist)
+    store, run = Store(spark, output), Run.on(run_date)
+    responses = responses_of_run(read_responses(spark, tables), run_date, read_table(spark, tables, "watchlist"))
+    side_by_side(spark, lambda: import_history(store, tables), lambda: stage_responses(store, run, responses))
+    finish_refresh(store, run, read_table(spark, tables, "price_rules"))
     return store.bar_table().read()
 
 
-def intraday_load(spark: SparkSession, tables: str, run_date: date = LATEST_RUN, output: str | None = None) -> DataFrame:
+def intraday_load(
+    spark: SparkSession, tables: str, run_date: date = LATEST_RUN, output: str | None = None
+) -> DataFrame:
     """Upsert the minute payloads fetched on one day. Returns the merged table of minute bars."""
-    store = store_with_history(spark, tables, output, INTRADAY)
-    load_intraday_run(store, read_table(spark, tables, "minute_payloads"), run_date)
+    store = import_history(Store(spark, output), tables, INTRADAY)
+    payloads = read_table(spark, tables, "minute_payloads").where(on_dates(F.col("run_ts"), run_date, run_date))
+    load_payloads(store, Run.on(run_date, "intraday"), payloads)
     return store.bar_table(INTRADAY).read()
 
 
 def upsert_bar_table(spark: SparkSession, tables: str, run_id: str = "reload", output: str | None = None) -> DataFrame:
     """Merge the staged batch into the file-based bar table, once per `run_id`. Returns the merged table."""
-    store = store_with_history(spark, tables, output)
+    store = import_history(Store(spark, output), tables)
     load_batch(store, Run(run_id), read_table(spark, tables, "staged_bars"))
     return store.bar_table().read()
 
@@ -112,7 +119,7 @@ def catchup_resume(
     output: str | None = None,
 ) -> DataFrame:
     """Load missed runs a few at a time, each start knowing only what is stored. Returns the run log."""
-    store, responses = store_with_history(spark, tables, output), read_responses(spark, tables)
+    store, responses = import_history(Store(spark, output), tables), read_responses(spark, tables)
     while catch_up(store, responses, first_run, last_run, max_runs=runs_per_start):
         store = Store(spark, store.root)
     finished = store.run_log.read().where((F.col("status") == SUCCESS) & F.col("run_date").between(first_run, last_run))

@@ -1,6 +1,8 @@
-"""Session-level helpers: shared scratch space, lineage cuts, caching and concurrent actions."""
+"""Session-level helpers: shared scratch space, lineage cuts, caching, concurrent actions and retries."""
 
+import logging
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_ROW_GROUP_BYTES = 128 * 2**20
+
+_log = logging.getLogger(__name__)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="candleworks-")
     if context.getCheckpointDir() is None:
@@ -44,11 +52,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<{schema.simpleString()}>)) LIMIT 0")
 
 
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Share a scan among all cores if it is too small to split by itself. Worth it only before costly row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores, unique_column) if size < cores * _ROW_GROUP_BYTES else rows
+def spread(scan: DataFrame, unique_column: str) -> DataFrame:
+    """Share a small scan among all cores, which its few row groups may not. Worth it only before costly row work."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager
@@ -72,3 +79,16 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     for other in errors[1:]:
         errors[0].add_note(f"Another step failed too: {other!r}")
     return [future.result() for future in futures]
+
+
+def keep_trying(step: Callable[[], Any], attempts: int, pause_seconds: float) -> Any:
+    """Call `step` until it succeeds, at most `attempts` times and with a pause in between. Raises the last failure."""
+    if attempts < 1:
+        raise ValueError("attempts must be at least 1")
+    for attempt in range(1, attempts):
+        try:
+            return step()
+        except Exception as error:
+            _log.warning("Attempt %s of %s failed, next in %s s: %s", attempt, attempts, pause_seconds, error)
+            time.sleep(pause_seconds)
+    return step()

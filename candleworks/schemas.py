@@ -18,9 +18,10 @@ def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
 SYMBOL = "exchange_symbol"
 STAMP = "aud_ins_dttm"
 
-# Merges tag each resulting row with what happened to it.
+# Merges tag each resulting row with what happened to it. A row that is set aside does not reach the table.
 ACTION = "action"
 UPDATED, INSERTED, KEPT = ACTIONS = ("updated", "inserted", "kept")
+SET_ASIDE = "set_aside"
 
 MEASURE_FIELDS = struct_of(
     trading_volume=LONG,

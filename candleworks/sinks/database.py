@@ -9,6 +9,8 @@ from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from candleworks.runtime import is_local
+
 _BATCH_ROWS = "10000"
 
 
@@ -118,6 +120,8 @@ class Database:
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A new in-memory Derby database that ends with the block. Only tasks of a local session can reach it."""
+    if not is_local(spark):
+        raise ValueError("executors cannot reach an embedded database; on a cluster, pass a Database with a JDBC URL")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     try:

@@ -2,7 +2,8 @@
 
 Parquet has no UPDATE, so a change reads the dates that it touches and replaces them by dynamic partition overwrite. Its
 cost follows those dates, not the length of the history. The overwrite is not atomic across dates, so the new rows are
-first written aside and noted. Whoever opens the table next for a change finishes an interrupted one from that copy.
+first written to a draft and noted. Until an interrupted overwrite has been finished, which the next change does, `read`
+takes those dates from the draft.
 
 A table takes one writer at a time. Any Parquet reader can read it.
 """
@@ -10,28 +11,38 @@ A table takes one writer at a time. Any Parquet reader can read it.
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable
-from typing import Self
+from typing import Self, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks.runtime import no_rows, side_by_side
-from candleworks.schemas import ACTION, DATE, KEPT, STRING, SchemaMismatchError, conform, struct_of
+from candleworks.schemas import ACTION, DATE, KEPT, SET_ASIDE, STRING, UPDATED, SchemaMismatchError, conform, struct_of
 from candleworks.sinks.files import Folder
 
 PARTITION = "event_date"
+# Dates are passed around as ISO strings. This one stands for the rows without a date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 _SCHEMA_NOTE = "_schema.json"
-_LATEST_NOTE = "_latest_change.json"
+_SEEDING_NOTE = "_seeding.json"
+_SIZES_NOTE = "_rows_per_date.json"
+_DRAFT_NOTE = "_latest_draft.json"
 
 
-class DatedTable:
-    """Rows of a declared schema, partitioned by the date of `time_column`.
+class _Draft(TypedDict):
+    """A change whose new rows have been written: the dates they replace, and their numbers by date and by action."""
+
+    change_id: str
+    folder: str
+    dates: list[str]
+    sizes: dict[str, int]
+    counts: dict[str, int]
+
 
-    Dates are passed as ISO strings, with None for the partition of undated rows.
-    """
+class DatedTable:
+    """Rows of a declared schema, partitioned by the date of `time_column`."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType, time_column: str = PARTITION) -> None:
         self.spark = spark
@@ -39,6 +50,7 @@ class DatedTable:
         self.folder = Folder(spark, path)
         self._time_column = time_column
         self._stored_schema = schema if PARTITION in schema.names else struct_of(schema, event_date=DATE)
+        self._draft_schema = struct_of(schema, **{ACTION: STRING})
 
     def create(self) -> Self:
         """Set the table up if it is missing. An existing one is left alone but must have the same schema."""
@@ -60,114 +72,133 @@ class DatedTable:
 
     def seed(self, rows: DataFrame) -> bool:
         """Give a new table its first rows, bound by name. Returns False, and writes nothing, if it is not new."""
-        if self.folder.has(_LATEST_NOTE):
+        if self.folder.has(_SIZES_NOTE) or (self.dates() and not self.folder.has(_SEEDING_NOTE)):
             return False
         rows = conform(rows, self.schema)
-        _, sizes = side_by_side(self.spark, lambda: self.overwrite_dates(rows), lambda: self._count(rows)[0])
-        self.folder.write_note(_LATEST_NOTE, {"sizes": sizes})
+        self.folder.write_note(_SEEDING_NOTE, True)
+        _, sizes = side_by_side(self.spark, lambda: self.overwrite_dates(rows), lambda: self._sizes_of(rows))
+        self.folder.write_note(_SIZES_NOTE, sizes)
         return True
 
-    def read(self, dates: Iterable[str | None] | None = None) -> DataFrame:
-        """All rows, or those of the given dates; other dates are then not even listed."""
-        if dates is None:
-            paths = [self.folder.path]
-        else:
-            paths = [self.folder.path_of(name) for name in map(_partition_name, dates) if self.folder.has(name)]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(self.schema.names)
+    def read(self) -> DataFrame:
+        """All rows."""
+        draft = self._unfinished_draft()
+        if draft is None:
+            return self._scan([self.folder.path])
+        return self._read_dates(set(self.dates()) - set(draft["dates"])).union(self._new_rows(draft))
 
-    def dates(self) -> list[str | None]:
+    def dates(self) -> list[str]:
         """The dates that have a partition."""
-        values = (name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{PARTITION}="))
-        return [None if value == _UNDATED else value for value in values]
+        return [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{PARTITION}=")]
 
-    def dates_of(self, rows: DataFrame) -> list[str | None]:
+    def dates_of(self, rows: DataFrame) -> list[str]:
         """The dates that these rows would be stored under. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self._date().cast("string")).distinct().collect()]
-
-    def is_done(self, change_id: str) -> bool:
-        """Whether this change has been applied in full."""
-        return self.folder.read_note(_done_note(change_id)) is not None
+        return sorted(self._sizes_of(rows))
 
     def rewrite(
         self,
         change_id: str,
-        dates: Iterable[str | None],
+        dates: Iterable[str],
         change: Callable[[DataFrame], DataFrame],
-        inspect: Callable[[DataFrame], None] = lambda stored: None,
+        set_aside: Callable[[DataFrame], None] = lambda rows: None,
     ) -> Counter[str]:
         """Replace the rows of `dates` by `change(those rows)`, exactly once per `change_id`.
 
-        `inspect` may run actions of its own on the old rows; nothing is overwritten before it has succeeded.
+        The change may tag its rows with an `action`. Those tagged 'set_aside' are handed to `set_aside` instead of
+        being stored, and nothing is overwritten before that has succeeded.
 
-        Returns how many of the table's rows have each value in the result's `action` column, where those of other
-        dates count as 'kept'. A repeated call returns the same.
+        Returns the number of rows per action, where those of other dates count as 'kept'. So does a repeated call.
         """
         self.recover()
-        if not self.is_done(change_id):
-            dates, aside = set(dates), f"_new_rows/{uuid.uuid4().hex}"
-            stored = self.read(dates)
-            outcome, _ = side_by_side(
-                self.spark, lambda: self._prepare(change(stored), dates, aside), lambda: inspect(stored)
-            )
-            note = {"id": change_id, "rows": aside, **outcome}
-            self.folder.write_note(_LATEST_NOTE, note)
-            self._publish(note)
-            self.folder.discard(aside)
-        return Counter(self.folder.read_note(_done_note(change_id)))
+        if self._counts_of(change_id) is None:
+            draft = self._write_draft(change_id, set(dates), change, set_aside)
+            self.folder.write_note(_DRAFT_NOTE, draft)
+            self._publish(draft)
+            self.folder.discard(draft["folder"])
+        return self._counts_of(change_id)
 
     def recover(self) -> None:
         """Finish the latest change if it was interrupted while its dates were being overwritten."""
-        latest = self.folder.read_note(_LATEST_NOTE) or {}
-        if "id" in latest and not self.is_done(latest["id"]):
-            self._publish(latest)
+        if draft := self._unfinished_draft():
+            self._publish(draft)
 
     def overwrite_dates(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall into. Rebalancing shares a crowded date among many tasks."""
-        placed = rows.withColumn(PARTITION, self._date()).hint("rebalance", PARTITION)
+        placed = rows.withColumn(PARTITION, F.col(self._time_column).cast("date")).hint("rebalance", PARTITION)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PARTITION).parquet(self.folder.path)
 
-    def _date(self) -> Column:
-        return F.col(self._time_column).cast("date")
-
-    def _count(self, rows: DataFrame) -> tuple[Counter[str], Counter[str]]:
-        """The numbers of rows per partition and per action."""
-        action = F.col(ACTION) if ACTION in rows.columns else F.lit("written")
-        per_partition, per_action = Counter(), Counter()
-        for day, label, size in rows.groupBy(self._date().cast("string"), action).count().collect():
-            per_partition[_partition_name(day)] += size
-            per_action[label] += size
-        return per_partition, per_action
-
-    def _prepare(self, rows: DataFrame, dates: set[str | None], aside: str) -> dict:
-        """Write the new rows of `dates` aside and describe the table as it will be with them."""
-        path = self.folder.path_of(aside)
-        schema = struct_of(self.schema, **{ACTION: STRING}) if ACTION in rows.columns else self.schema
-        conform(rows, schema).write.parquet(path)
-        sizes, counts = self._count(self.spark.read.schema(schema).parquet(path))
-
-        replaced = set(map(_partition_name, dates))
-        if not sizes.keys() <= replaced:
-            raise ValueError(f"the change would overwrite what it has not read: {sorted(sizes.keys() - replaced)}")
+    def _write_draft(
+        self,
+        change_id: str,
+        dates: set[str],
+        change: Callable[[DataFrame], DataFrame],
+        set_aside: Callable[[DataFrame], None],
+    ) -> _Draft:
+        folder, rows = f"_drafts/{uuid.uuid4().hex}", change(self._read_dates(dates))
+        tagged = rows if ACTION in rows.columns else rows.withColumn(ACTION, F.lit(UPDATED))
+        conform(tagged, self._draft_schema).write.parquet(self.folder.path_of(folder))
+
+        written = self._read_draft(folder)
+        tally, _ = side_by_side(
+            self.spark,
+            written.groupBy(self._date(), ACTION).count().collect,
+            lambda: set_aside(written.where(F.col(ACTION) == SET_ASIDE)),
+        )
+        sizes, counts = Counter(), Counter()
+        for day, action, n_rows in tally:
+            counts[action] += n_rows
+            if action != SET_ASIDE:
+                sizes[day] += n_rows
+        if not sizes.keys() <= dates:
+            raise ValueError(f"the change would overwrite dates that it has not read: {sorted(sizes.keys() - dates)}")
+
         # Sizes are handed on from change to change, so that the untouched dates need not be counted again.
-        latest = self.folder.read_note(_LATEST_NOTE)
-        earlier_sizes = latest["sizes"] if latest else self._count(self.read(self.dates()))[0]
-        untouched = {name: size for name, size in earlier_sizes.items() if name not in replaced}
+        earlier_sizes = self.folder.read_note(_SIZES_NOTE) or self._sizes_of(self._read_dates(self.dates()))
+        untouched = {day: n_rows for day, n_rows in earlier_sizes.items() if day not in dates}
         counts[KEPT] += sum(untouched.values())
-        return {"sizes": untouched | sizes, "emptied": sorted(replaced - sizes.keys()), "counts": counts}
+        return _Draft(change_id=change_id, folder=folder, dates=sorted(dates), sizes=untouched | sizes, counts=counts)
+
+    def _publish(self, draft: _Draft) -> None:
+        self.overwrite_dates(self._new_rows(draft))
+        # A dynamic overwrite passes over the dates that are left without rows.
+        for path in self._paths_of(draft["dates"] - draft["sizes"].keys()):
+            no_rows(self.spark, self.schema).drop(PARTITION).write.mode("overwrite").parquet(path)
+        self.folder.write_note(_SIZES_NOTE, draft["sizes"])
+        self.folder.write_note(_done_note(draft["change_id"]), draft["counts"])
+
+    def _counts_of(self, change_id: str) -> Counter[str] | None:
+        counts = self.folder.read_note(_done_note(change_id))
+        return None if counts is None else Counter(counts)
+
+    def _unfinished_draft(self) -> _Draft | None:
+        draft = self.folder.read_note(_DRAFT_NOTE)
+        return draft if draft and self._counts_of(draft["change_id"]) is None else None
+
+    def _read_draft(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(self._draft_schema).parquet(self.folder.path_of(folder))
+
+    def _new_rows(self, draft: _Draft) -> DataFrame:
+        return self._read_draft(draft["folder"]).where(F.col(ACTION) != SET_ASIDE).drop(ACTION)
 
-    def _publish(self, note: dict) -> None:
-        self.overwrite_dates(self.spark.read.schema(self.schema).parquet(self.folder.path_of(note["rows"])))
-        for name in filter(self.folder.has, note["emptied"]):
-            no_rows(self.spark, self.schema).drop(PARTITION).write.mode("overwrite").parquet(self.folder.path_of(name))
-        self.folder.write_note(_done_note(note["id"]), note["counts"])
+    def _read_dates(self, dates: Iterable[str]) -> DataFrame:
+        """The files of other dates are not even listed."""
+        paths = self._paths_of(dates)
+        return self._scan(paths) if paths else no_rows(self.spark, self.schema)
 
+    def _paths_of(self, dates: Iterable[str]) -> list[str]:
+        names = (f"{PARTITION}={day}" for day in dates)
+        return [self.folder.path_of(name) for name in names if self.folder.has(name)]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).select(self.schema.names)
+
+    def _date(self) -> Column:
+        return F.coalesce(F.col(self._time_column).cast("date").cast("string"), F.lit(UNDATED))
 
-def _partition_name(day: str | None) -> str:
-    return f"{PARTITION}={day or _UNDATED}"
+    def _sizes_of(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._date()).count().collect())
 
 
 def _done_note(change_id: str) -> str:

@@ -52,14 +52,18 @@ class Folder:
             stream.close()
 
     def is_written(self, name: str) -> bool:
-        """Whether a `write_once` to this entry has finished."""
+        """Whether a `write` to this entry has finished."""
         return self.has(f"{name}/_SUCCESS")
 
+    def write(self, name: str, writer: DataFrameWriter) -> None:
+        """Save to the entry, superseding an earlier attempt."""
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").save(self.path_of(name))
+
     def write_once(self, name: str, writer: DataFrameWriter) -> None:
-        """Save to the entry unless an earlier attempt has finished doing so. An unfinished attempt is superseded."""
+        """Save to the entry unless an earlier attempt has finished doing so."""
         if not self.is_written(name):
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.mode("overwrite").save(self.path_of(name))
+            self.write(name, writer)
 
     def discard(self, name: str) -> None:
         """Remove a working folder that the caller has just made."""

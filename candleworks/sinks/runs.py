@@ -12,6 +12,8 @@ from candleworks.runtime import no_rows
 from candleworks.schemas import STRING, conform, struct_of
 from candleworks.sinks.files import Folder
 
+DAILY_LABEL = "daily"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -26,9 +28,9 @@ class Run:
             raise ValueError(f"a run id names folders and tables; use up to 64 of a-z, 0-9 and '-', not {self.id!r}")
 
     @classmethod
-    def on(cls, run_date: date, kind: str = "daily") -> Self:
-        """The run of this kind for a date."""
-        return cls(f"{kind}-{run_date}", run_date)
+    def on(cls, run_date: date, label: str = DAILY_LABEL) -> Self:
+        """The run with this label for a date."""
+        return cls(f"{label}-{run_date}", run_date)
 
     @classmethod
     def of_batch(cls, stream_name: str, batch_id: int) -> Self:
@@ -51,7 +53,12 @@ class RunOutput:
 
     def write(self, run: Run, rows: DataFrame) -> None:
         """Add the run's rows, bound by name, unless an earlier attempt has."""
-        self.folder.write_once(f"run_id={run.id}", conform(rows, self.schema).write.format("parquet"))
+        if not self.has(run):
+            self.replace(run, rows)
+
+    def replace(self, run: Run, rows: DataFrame) -> None:
+        """Write the run's rows, bound by name, in place of those of an earlier attempt."""
+        self.folder.write(f"run_id={run.id}", conform(rows, self.schema).write.format("parquet"))
 
     def read_run(self, run: Run) -> DataFrame:
         """The rows of a run that has written them."""

@@ -5,13 +5,29 @@ text is one JSON object. Its stocks are the strings in the list `stocks`. Its ru
 order; a repeated key has its first position and its last value. A limit that is no JSON number is null.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions import json_values
 from candleworks.functions.logic import computed_here
 from candleworks.functions.numbers import at_or_below
-from candleworks.schemas import SYMBOL
+from candleworks.schemas import PRICE_RULES, SYMBOL, WATCHLIST
+
+
+def read_config(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The watch list and the price rules of one configuration file."""
+    configs = spark.read.text(path, wholetext=True).selectExpr("0L AS config_id", "value AS config_json")
+    if [row["readable"] for row in _sections(configs).select("readable").take(2)] != [True]:
+        raise ValueError(f"{path} must be one file that holds one JSON object")
+    watchlist, rules = watchlists_from_configs(configs), rules_from_configs(configs)
+    return watchlist.select(WATCHLIST.names), rules.select(PRICE_RULES.names)
+
+
+def watchlists_from_configs(configs: DataFrame) -> DataFrame:
+    """Each configuration's stocks as a watch list: numbered from 1 by `list_pos`, repeats included."""
+    tickers = F.array_compact(F.transform(json_values.elements(F.col("section.stocks")), json_values.as_string))
+    entries = _sections(configs).select("config_id", F.posexplode(tickers).alias("position", "ticker"))
+    return entries.selectExpr("config_id", "position + 1L AS list_pos", "ticker")
 
 
 def config_symbols(configs: DataFrame) -> DataFrame:
@@ -20,13 +36,6 @@ def config_symbols(configs: DataFrame) -> DataFrame:
     `text_pos` orders a configuration's rules and is null without a rule. A configuration that names nothing keeps one
     row with a null symbol, so that `readable` can be reported for it.
     """
-    document = F.col("document")
-    sections = configs.select("config_id", computed_here(json_values.whole_object(F.col("config_json"))).alias("document"))
-    sections = sections.select(
-        "config_id",
-        document.isNotNull().alias("readable"),
-        json_values.fields(document, ["stocks", "thresholds"]).alias("section"),
-    )
     stocks = F.transform(
         json_values.elements(F.col("section.stocks")),
         lambda stock: F.struct(stock.alias("key"), F.lit(None).alias("value"), F.lit(False).alias("is_rule")),
@@ -34,9 +43,11 @@ def config_symbols(configs: DataFrame) -> DataFrame:
     rules = F.transform(
         json_values.members(F.col("section.thresholds")), lambda rule: rule.withField("is_rule", F.lit(True))
     )
-    mentions = sections.select(
-        "config_id", "readable", F.posexplode_outer(F.concat(rules, stocks)).alias("text_pos", "mention")
-    ).withColumn("limits", json_values.fields(F.col("mention.value"), ["min", "max"]))
+    mentions = (
+        _sections(configs)
+        .select("config_id", "readable", F.posexplode_outer(F.concat(rules, stocks)).alias("text_pos", "mention"))
+        .withColumn("limits", json_values.fields(F.col("mention.value"), ["min", "max"]))
+    )
 
     rule_pos = F.when(F.col("mention.is_rule"), F.col("text_pos"))
     return mentions.groupBy("config_id", "readable", json_values.as_string(F.col("mention.key")).alias(SYMBOL)).agg(
@@ -72,3 +83,12 @@ def audit_configs(configs: DataFrame) -> DataFrame:
     }
     findings = F.array_compact(F.array(*(F.when(applies, finding) for finding, applies in checks.items())))
     return config_symbols(configs).select("config_id", F.explode(findings).alias("finding"), SYMBOL)
+
+
+def _sections(configs: DataFrame) -> DataFrame:
+    document = F.col("document")
+    return configs.withColumn("document", computed_here(json_values.whole_object(F.col("config_json")))).select(
+        "config_id",
+        document.isNotNull().alias("readable"),
+        json_values.fields(document, ["stocks", "thresholds"]).alias("section"),
+    )

@@ -3,7 +3,7 @@
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import quote, quote_plus
 
@@ -18,6 +18,8 @@ from candleworks.sources.responses import TOO_MANY_REQUESTS
 # Takes a request's columns and the access key, and returns status and body. It raises if no answer comes.
 Transport = Callable[[Mapping[str, Any], str], tuple[int, str | None]]
 
+MAX_WORKERS = 2048
+
 _ANSWERS_PER_BATCH = 256
 
 
@@ -35,61 +37,73 @@ class FetchPolicy:
     max_retries: int = 0
 
     def __post_init__(self) -> None:
-        if self.workers < 1 or min(self.pause_seconds, self.max_retries) < 0:
-            raise ValueError("workers must be at least 1, and pause_seconds and max_retries at least 0")
+        if not 1 <= self.workers <= MAX_WORKERS:
+            raise ValueError(f"workers must be from 1 to {MAX_WORKERS}")
+        if min(self.pause_seconds, self.max_retries) < 0:
+            raise ValueError("pause_seconds and max_retries must be at least 0")
         if self.calls_per_second is not None and self.calls_per_second <= 0:
             raise ValueError("calls_per_second must be above 0, or None for no budget")
 
 
+@dataclass(frozen=True)
+class Provider:
+    """How to reach the provider. The access key is held in memory only."""
+
+    transport: Transport
+    access_key: str = field(repr=False)
+    policy: FetchPolicy = FetchPolicy()
+
+    def scrub(self, text: str) -> str:
+        """The text without the access key, which errors and bodies may quote as part of a URL."""
+        for spelling in filter(None, (self.access_key, quote(self.access_key), quote_plus(self.access_key))):
+            text = text.replace(spelling, "***")
+        return text
+
+
 class Worker:
     """One task's way of calling the provider.
 
-    The call budget cuts the clock into slots, and worker `number` uses only every `workers`-th of them. The workers thus
-    share the budget without talking to each other, and a restarted task falls back into its own slots.
+    The call budget cuts the clock into slots, and worker `number` uses only every `workers`-th of them. The workers
+    thus share the budget without talking to each other, and a restarted task falls back into its own slots.
     """
 
-    def __init__(self, number: int, transport: Transport, access_key: str, policy: FetchPolicy, clock: Any = time):
+    def __init__(self, number: int, provider: Provider, clock: Any = time) -> None:
         self._number = number
-        self._transport = transport
-        self._access_key = access_key
-        self._policy = policy
+        self._provider = provider
         self._clock = clock
         self._next_turn = 0
 
     def answer(self, request: Mapping[str, Any]) -> dict[str, Any]:
         """The `http_status`, `body` and `error_text` for a request. A failure is an answer too."""
-        for _ in range(self._policy.max_retries + 1):
+        provider = self._provider
+        for _ in range(provider.policy.max_retries + 1):
             self._await_slot()
             try:
-                status, body = self._transport(request, self._access_key)
+                status, body = provider.transport(request, provider.access_key)
             except Exception as error:
-                return {"http_status": None, "body": None, "error_text": self._scrub(f"{type(error).__name__}: {error}")}
+                error_text = provider.scrub(f"{type(error).__name__}: {error}")
+                return {"http_status": None, "body": None, "error_text": error_text}
             if status != TOO_MANY_REQUESTS:
                 break
-            self._clock.sleep(self._policy.pause_seconds)
-        return {"http_status": status, "body": body and self._scrub(body), "error_text": None}
+            self._clock.sleep(provider.policy.pause_seconds)
+        return {"http_status": status, "body": body and provider.scrub(body), "error_text": None}
 
     def _await_slot(self) -> None:
-        rate, workers = self._policy.calls_per_second, self._policy.workers
+        rate, workers = self._provider.policy.calls_per_second, self._provider.policy.workers
         if rate is not None:
             now = self._clock.time()
             turn = max(self._next_turn, math.ceil((now * rate - self._number) / workers))
             self._next_turn = turn + 1
             self._clock.sleep(max(0.0, (turn * workers + self._number) / rate - now))
 
-    def _scrub(self, text: str) -> str:
-        for spelling in filter(None, (self._access_key, quote(self._access_key), quote_plus(self._access_key))):
-            text = text.replace(spelling, "***")
-        return text
-
 
-def fetch(requests: DataFrame, transport: Transport, access_key: str, policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+def fetch(requests: DataFrame, provider: Provider) -> DataFrame:
     """Each request with its answer. Every action on the result calls the provider again, so write it out once."""
     schema = struct_of(requests.schema, ANSWER)
     answer_schema = to_arrow_schema(ANSWER)
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        worker = Worker(TaskContext.get().partitionId(), transport, access_key, policy)
+        worker = Worker(TaskContext.get().partitionId(), provider)
         for batch in batches:
             # Answers are far larger than requests, so they are handed on in small batches.
             for start in range(0, len(batch), _ANSWERS_PER_BATCH):
@@ -97,4 +111,4 @@ def fetch(requests: DataFrame, transport: Transport, access_key: str, policy: Fe
                 answers = pa.RecordBatch.from_pylist([worker.answer(row) for row in asked.to_pylist()], answer_schema)
                 yield pa.record_batch(asked.columns + answers.columns, names=schema.names)
 
-    return requests.repartition(policy.workers).mapInArrow(answer_all, schema)
+    return requests.repartition(provider.policy.workers).mapInArrow(answer_all, schema)

@@ -10,12 +10,15 @@ from candleworks.sources.request_plans import PATH_FORMAT
 
 # The query parameter in which the provider expects the access key.
 ACCESS_KEY_PARAMETER = "apiKey"
+TIMEOUT_SECONDS = 30
 
 
 class HttpTransport:
     """GETs each request from `base_url`. Every task gets its own copy of the session and reuses its connections."""
 
-    def __init__(self, base_url: str, timeout_seconds: float = 30, session: requests.Session | None = None) -> None:
+    def __init__(
+        self, base_url: str, timeout_seconds: float = TIMEOUT_SECONDS, session: requests.Session | None = None
+    ) -> None:
         self._base_url = base_url.rstrip("/")
         self._timeout_seconds = timeout_seconds
         self._session = session or requests.Session()

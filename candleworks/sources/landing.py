@@ -1,4 +1,9 @@
-"""The landing area: raw responses as JSON lines, in one `run_date=<date>` folder per run."""
+"""The landing area: raw responses as JSON lines, in one `run_date=<date>` folder per run.
+
+A line that cannot be read becomes a failed response with that line as its body, so it ends up in a quarantine.
+"""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +29,18 @@ def land_responses(responses: DataFrame, folder: str) -> None:
     landing_writer(responses.hint("rebalance", "run_date")).partitionBy("run_date").save(folder, mode="append")
 
 
-def read_landed(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The landed responses. A line that cannot be read becomes a failed response with that line as its body."""
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.schema(_LINES).options(**_OPTIONS).json(folder)
+def read_landed(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
+    """The landed responses of all runs, or of one without listing the others."""
+    path = folder if run_date is None else f"{folder}/run_date={run_date}"
+    return _as_responses(spark.read.schema(_LINES).options(basePath=folder, **_OPTIONS).json(path))
+
+
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses as a stream."""
+    return _as_responses(spark.readStream.schema(_LINES).options(**_OPTIONS).json(folder))
+
+
+def _as_responses(lines: DataFrame) -> DataFrame:
     failure = {
         "http_status": F.expr("if(broken_line IS NULL, http_status, NULL)"),
         "body": F.coalesce("broken_line", "body"),

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.operators.alerts import DELIVERED_ALERTS, first_alerts, price_alerts
-from candleworks.operators.crossings import CROSSINGS, LAST_TRADES, advance_last_trades, floor_crossings, judge_trades
+from candleworks.operators.crossings import (
+    CROSSINGS,
+    LAST_TRADES,
+    advance_last_trades,
+    balanced_block_width,
+    floor_crossings,
+    judge_trades,
+)
 from candleworks.operators.normalize import normalize
 from candleworks.runtime import cached, side_by_side
 from candleworks.schemas import DAILY
@@ -25,7 +32,9 @@ def crossing_outbox(store: Store) -> RunOutput:
     return store.outbox("floor_crossings", CROSSINGS)
 
 
-def start_first_alerts(store: Store, responses: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_first_alerts(
+    store: Store, responses: DataFrame, rules: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Alert on each symbol and date once, for responses that arrive in `response_id` order.
 
     The outbox is its own memory: a batch's alerts are checked against the earlier ones for the same dates.
@@ -42,7 +51,9 @@ def start_first_alerts(store: Store, responses: DataFrame, rules: DataFrame, eve
     return start_batches(store, "first-alerts", all_alerts, handle, every)
 
 
-def start_floor_crossings(store: Store, trades: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_floor_crossings(
+    store: Store, trades: DataFrame, rules: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Alert when a price falls to its floor, and not again until it has recovered. Trades arrive in `event_id` order.
 
     Per-key state would send all trades of a busy symbol through one task. Instead each batch is judged in parallel and
@@ -53,10 +64,11 @@ def start_floor_crossings(store: Store, trades: DataFrame, rules: DataFrame, eve
     def handle(batch: DataFrame, run: Run) -> None:
         last_trades = memory.read_previous(run)
         with cached(judge_trades(batch, rules, last_trades)) as judged:
+            crossings = floor_crossings(judged, balanced_block_width(judged))
             side_by_side(
                 store.spark,
-                lambda: crossing_outbox(store).write(run, floor_crossings(judged)),
+                lambda: crossing_outbox(store).write(run, crossings),
                 lambda: memory.write(run, advance_last_trades(last_trades, judged)),
             )
 
-    return start_batches(store, "floor-crossings", trades, handle, every)
+    return start_batches(store, "floor-crossings", trades, handle, every, cache=False)

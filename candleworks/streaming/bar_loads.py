@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions.logic import filled
 from candleworks.jobs.maintenance import keyless_bars
-from candleworks.jobs.staging import DELIVERED_BARS, response_quarantine
+from candleworks.jobs.staging import delivered_schema, response_quarantine
 from candleworks.operators.alerts import DELIVERED_ALERTS, price_alerts
 from candleworks.operators.merge import upsert_newest
 from candleworks.operators.normalize import PAYLOAD_ORDER, RESPONSE_ORDER, normalize
@@ -27,7 +27,7 @@ from candleworks.streaming.batches import start_batches
 
 def live_daily_bars(store: Store) -> DatedTable:
     """The table that `start_refresh` keeps."""
-    return store.table("live_daily_bars", DELIVERED_BARS, DAILY.time_column)
+    return store.table("live_daily_bars", delivered_schema(), DAILY.time_column)
 
 
 def live_intraday_bars(store: Store) -> DatedTable:
@@ -68,7 +68,7 @@ def start_intraday_load(store: Store, payloads: DataFrame, every: str | None = N
             lambda: keyless_bars(store, INTRADAY).write(run, bars.where(~filled(*INTRADAY.key))),
         )
 
-    return start_batches(store, "intraday-load", payloads, handle, every)
+    return start_batches(store, "intraday-load", payloads, handle, every, cache=False)
 
 
 def _merge(store: Store, run: Run, bars: DataFrame, table: DatedTable, grain: Grain, order: Sequence[str]) -> None:

@@ -10,7 +10,15 @@ from candleworks.runtime import cached
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STREAM_DEFAULTS = {
+    # State lives off the heap, a commit uploads only what changed, and no lookup is spent on counting its rows.
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    # No job here emits on a watermark, so old state can wait for the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 def start_batches(
@@ -20,25 +28,26 @@ def start_batches(
     handle: Callable[[DataFrame, Run], None],
     every: str | None = None,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch, cached, and the run that stands for it in every replay."""
+    """Call `handle` with each micro-batch and the run that stands for it in every replay.
+
+    The batch is computed once and cached. Only a stream without state may do without that, if it is cheap to reread.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        run = Run.of_batch(name, batch_id)
+        if not cache:
+            handle(batch, run)
+            return
         with cached(batch):
             # Spark commits a batch's state as it is read, and a replayed `handle` may find nothing left to read it for.
             batch.write.format("noop").save(mode="append")
-            handle(batch, Run.of_batch(name, batch_id))
-
-    defaults = {
-        # State lives off the heap, and a commit uploads only what changed.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # No job here emits on a watermark, so old state can wait for the next batch that has data.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
+            handle(batch, run)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", store.progress(name))
-    with _unless_set(stream.sparkSession, defaults):
+    with _unless_set(stream.sparkSession, _STREAM_DEFAULTS):
         return writer.foreachBatch(on_batch).trigger(**trigger).start()
 
 

@@ -1,10 +1,12 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with DuckDB's and with expected rows."""
 
-import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from candleworks.sources.tables import INPUT_SCHEMAS
@@ -13,37 +15,43 @@ from candleworks.sources.tables import INPUT_SCHEMAS
 def run_sql(query: str, tables: str | Path) -> pa.Table:
     """Run DuckDB SQL over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(tables, f"{name}.parquet")
-            if path.exists():
-                connection.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for name in filter(query.__contains__, INPUT_SCHEMAS):
+            connection.execute(f"CREATE TABLE {name} AS FROM '{Path(tables, name)}.parquet'")
         return pa.table(connection.sql(query))
 
 
-def as_tuples(table: pa.Table) -> list[tuple]:
-    """The rows in a fixed order that tiny differences between doubles do not disturb."""
+def sql_rows(query: str, tables: str | Path) -> list[tuple]:
+    """The rows of a DuckDB query."""
+    return list(zip(*(column.to_pylist() for column in run_sql(query, tables).columns)))
 
-    def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
-        return exact, [f"{value + 0.0:.7e}" for value in row if isinstance(value, float)], [v is None for v in row]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=order)
-
-
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """All or the named columns of a result, ordered as by `as_tuples`."""
-    return as_tuples((frame.select(*columns) if columns else frame).toArrow())
+def rows_of(frame: DataFrame, *columns: str) -> Counter[tuple]:
+    """All or the named columns of a result, as a multiset of rows."""
+    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Same column names and types, and the same rows in any order."""
+    """Same column names and types, and the same rows in any order. Doubles may differ by rounding."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
-    for got, wanted in zip(as_tuples(actual), as_tuples(expected)):
-        assert all(map(_same_value, got, wanted)), f"{got} != {wanted}"
-
-
-def _same_value(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
-    return one == other
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        for row in np.flatnonzero(~_same_values(actual[name], expected[name]))[:1]:
+            raise AssertionError(f"{actual.slice(row, 1).to_pylist()} != {expected.slice(row, 1).to_pylist()}")
+
+
+def _in_order(table: pa.Table) -> pa.Table:
+    """Doubles are sorted last and at single precision, so that rounding does not disturb the order."""
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    keys = table.drop_columns(doubles)
+    for name in doubles:
+        keys = keys.append_column(name, table[name].cast(pa.float32()))
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _same_values(one: pa.ChunkedArray, other: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(one.type):
+        same = np.isclose(one.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+    else:
+        same = pc.equal(one, other).fill_null(True).to_numpy()
+    return same & pc.equal(one.is_null(), other.is_null()).to_numpy()

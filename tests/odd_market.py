@@ -43,7 +43,8 @@ class OddMarket:
         tables = {
             "watchlist": list(enumerate([*SYMBOLS[:-2], "AAA", None, "UNKNOWN"])),
             "price_rules": [
-                (100 - 3 * n, symbol, *self.random.choices(limits, k=2)) for n, symbol in enumerate([*SYMBOLS[1:], "NONE"])
+                (100 - 3 * n, symbol, *self.random.choices(limits, k=2))
+                for n, symbol in enumerate([*SYMBOLS[1:], "NONE"])
             ],
             "watch_configs": [(n, self._config()) for n in range(60)],
             "bar_responses": self._responses(),
@@ -126,7 +127,8 @@ class OddMarket:
         trades = []
         for number in self.random.sample(range(-(2**17), 2**19), 1200):
             day = self.random.choice([datetime(2024, 1, n, 22) for n in (7, 11, 16, 20, 26)] + [datetime(2024, 3, 10)])
-            ts = day + timedelta(minutes=30 * self.random.randrange(9), microseconds=self._mostly(0, [1, -1, 10**8], 0.4))
+            jitter = timedelta(microseconds=self._mostly(0, [1, -1, 10**8], 0.4))
+            ts = day + timedelta(minutes=30 * self.random.randrange(9)) + jitter
             delay = timedelta(seconds=self._mostly(1, [600, 600.000001, -5, -86_400, 3 * 86_400], 0.3))
             trade = (
                 number,
@@ -148,4 +150,5 @@ class OddMarket:
         rules = ",\n".join(f"{json.dumps(symbol)}: {rule()}" for symbol in self.random.choices(SYMBOLS, k=6))
         thresholds = self._mostly(f"{{{rules}}}", ["null", "[1]", '"x"', "{}", f"[{{{rules}}}]"], 0.15)
         stocks = self._mostly(stocks, [None, "AAA", {"AAA": 1}, '["AAA"]'], 0.15)
-        return self._mostly(f'{{"stocks": {json.dumps(stocks)}, "thresholds": {thresholds}}}', [*BROKEN_TEXTS, "{}"], 0.2)
+        text = f'{{"stocks": {json.dumps(stocks)}, "thresholds": {thresholds}}}'
+        return self._mostly(text, [*BROKEN_TEXTS, "{}"], 0.2)
