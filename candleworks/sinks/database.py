@@ -3,6 +3,8 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
+from datetime import date, datetime
+from itertools import pairwise
 from typing import Any
 
 from py4j.java_gateway import is_instance_of
@@ -59,7 +61,7 @@ class Database:
         self.spark = spark
         self._url = url
         self._properties = dict(properties or {})
-        self._options = {"url": url, "numPartitions": str(max_connections), **self._properties}
+        self._max_connections = max_connections
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -78,18 +80,18 @@ class Database:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows by column name from parallel tasks, each in a transaction of its own."""
+        properties = {"batchsize": _BATCH_ROWS, **self._properties}
         with self._database_errors():
-            rows.write.format("jdbc").options(dbtable=table, batchsize=_BATCH_ROWS, **self._options).save(mode="append")
+            rows.repartition(self._max_connections).write.jdbc(self._url, table, "append", properties)
 
     def read(self, table: str, split_column: str) -> DataFrame:
         """A table, read by parallel tasks over ranges of a date or time column. Filters are pushed to the database."""
         with self.transaction() as transaction:
             lowest, highest = transaction.first_row(f"SELECT MIN({split_column}), MAX({split_column}) FROM {table}")
-        options = {"dbtable": table, "fetchsize": _BATCH_ROWS, "preferTimestampNTZ": "true", **self._options}
-        if lowest != highest:
-            options |= {"partitionColumn": split_column, "lowerBound": lowest, "upperBound": highest}
+        ranges = _time_ranges(split_column, lowest, highest, self._max_connections)
+        properties = {"fetchsize": _BATCH_ROWS, "preferTimestampNTZ": "true", **self._properties}
         with self._database_errors():
-            rows = self.spark.read.format("jdbc").options(**options).load()
+            rows = self.spark.read.jdbc(self._url, table, predicates=ranges, properties=properties)
         return rows.toDF(*(name.lower() for name in rows.columns))
 
     def _connect(self) -> Any:
@@ -130,3 +132,13 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
         # Derby reports a successful drop as an error.
         with suppress(DatabaseError), Database(spark, f"{url};drop=true").transaction():
             pass
+
+
+def _time_ranges(column: str, lowest: str | None, highest: str | None, n_ranges: int) -> list[str]:
+    """Conditions that cut a date or time column into ranges of equal length. Every row meets exactly one."""
+    if lowest == highest or n_ranges == 1:
+        return ["1 = 1"]
+    start, end = map((datetime if ":" in lowest else date).fromisoformat, (lowest, highest))
+    cuts = sorted({start + (end - start) * number // n_ranges for number in range(1, n_ranges)})
+    inner = (f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(cuts))
+    return [f"{column} < '{cuts[0]}' OR {column} IS NULL", *inner, f"{column} >= '{cuts[-1]}'"]
