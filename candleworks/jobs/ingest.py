@@ -11,7 +11,7 @@ from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.sources.landing import stream_landed
 from candleworks.sources.responses import decode_responses, rejected_responses, without_good_bodies
-from candleworks.streaming.batches import start_batches
+from candleworks.streaming.batches import on_cached_batch, start_batches
 
 RESPONSE_OUTCOMES = struct_of(response_id=LONG, ticker=STRING, run_date=DATE, outcome=STRING, n_bars=LONG)
 
@@ -40,6 +40,7 @@ def ingest_new_files(store: Store, landing: str) -> None:
     The files are read as a stream that stops when it has caught up; its checkpoint is the record of what was taken.
     """
 
+    @on_cached_batch
     def ingest(decoded: DataFrame, run: Run) -> None:
         receipts = decoded.groupBy("run_date").agg(F.count("*").alias("n_responses"))
         side_by_side(

@@ -4,23 +4,33 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from candleworks.operators.alerts import at_floor
 from candleworks.operators.joins import join_summary
 from candleworks.operators.trades import usable_trades
-from candleworks.schemas import DOUBLE, LONG, STRING, SYMBOL, TIME, struct_of
+from candleworks.schemas import BOOLEAN, DOUBLE, LONG, STRING, SYMBOL, TIME, struct_of
 
 CROSSINGS = struct_of(event_id=LONG, exchange_symbol=STRING, ts=TIME, price=DOUBLE, min_price=DOUBLE)
-LAST_TRADES = struct_of(exchange_symbol=STRING, last_id=LONG, was_low=T.BooleanType())
+LAST_TRADES = struct_of(exchange_symbol=STRING, last_id=LONG, was_low=BOOLEAN)
 
 _LEAST_BLOCKS = 8
 
 
 def judge_trades(trades: DataFrame, rules: DataFrame, last_trades: DataFrame) -> DataFrame:
-    """The usable trades that have a rule and come after their symbol's row in `last_trades`, marked as `low` or not."""
-    watched = rules.select(SYMBOL, "min_price").join(last_trades, SYMBOL, "left")
-    unseen = join_summary(trades, watched, [SYMBOL]).where("last_id IS NULL OR event_id > last_id")
+    """The usable trades that come after their symbol's row in `last_trades`, marked as `low` or not.
+
+    Most symbols stay on one side of their floor. They cannot cross it and are left out before anything is sorted.
+    """
+    ranges = trades.where(is_usable_trade()).groupBy(SYMBOL).agg(
+        F.min("price").alias("lowest_price"), F.max("price").alias("highest_price")
+    )
+    may_cross = (
+        ranges.join(rules, SYMBOL)
+        .join(last_trades, SYMBOL, "left")
+        .fillna(False, ["was_low"])
+        .where(at_floor("lowest_price") & ~(at_floor("highest_price") & F.col("was_low")))
+    )
+    unseen = join_summary(trades, may_cross, [SYMBOL]).where("last_id IS NULL OR event_id > last_id")
     return usable_trades(unseen, keep=["min_price", "was_low"]).withColumn("low", at_floor("price"))
 
 
@@ -43,16 +53,23 @@ def floor_crossings(judged: DataFrame, ids_per_block: int) -> DataFrame:
     previous_end = F.lag("low").over(Window.partitionBy(SYMBOL).orderBy("event_id"))
     at_starts = (
         ordered.where("before IS NULL OR after IS NULL")
-        .withColumn("carried", F.coalesce(previous_end, "was_low", F.lit(False)))
+        .withColumn("carried", F.coalesce(previous_end, "was_low"))
         .where("before IS NULL AND low AND NOT carried")
     )
     return inside.select(CROSSINGS.names).union(at_starts.select(CROSSINGS.names))
 
 
-def advance_last_trades(last_trades: DataFrame, judged: DataFrame) -> DataFrame:
-    """Each symbol's latest trade once the `judged` ones have been seen."""
+def advance_last_trades(trades: DataFrame, rules: DataFrame, last_trades: DataFrame) -> DataFrame:
+    """The latest trade of each symbol that has a rule, once these trades have been seen."""
+    latest = (
+        trades.where(is_usable_trade())
+        .groupBy(SYMBOL)
+        .agg(F.max("event_id").alias("last_id"), F.max_by("price", "event_id").alias("price"))
+        .join(rules, SYMBOL)
+        .select(SYMBOL, "last_id", at_floor("price").alias("was_low"))
+    )
     return (
-        last_trades.unionByName(judged.selectExpr(SYMBOL, "event_id AS last_id", "low AS was_low"))
+        last_trades.unionByName(latest)
         .groupBy(SYMBOL)
         .agg(F.max("last_id").alias("last_id"), F.max_by("was_low", "last_id").alias("was_low"))
     )

@@ -4,10 +4,8 @@ A replay takes several batches, and the job is stopped and resumed from its chec
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candleworks.functions.times import epoch_micros
-from candleworks.schemas import DAILY, INTRADAY, MEASURES
+from candleworks.schemas import DAILY, INTRADAY
 from candleworks.sinks.store import Store
 from candleworks.sources.tables import read_responses, read_table
 from candleworks.streaming import alerts, bar_loads, fetch_health, trade_feed
@@ -26,7 +24,7 @@ def stream_intraday_load(spark: SparkSession, tables: str, output: str | None =
     store, payloads = Store(spark, output), read_table(spark, tables, "minute_payloads")
     replay(
         payloads,
-        F.col("payload_id"),
+        "payload_id",
         store.landing("replayed_payloads"),
         lambda stream: bar_loads.start_intraday_load(store, stream),
     )
@@ -52,7 +50,7 @@ def stream_floor_crossings(spark: SparkSession, tables: str, output: str | None
     store, rules = Store(spark, output), read_table(spark, tables, "price_rules")
     replay(
         read_table(spark, tables, "trades"),
-        F.col("event_id"),
+        "event_id",
         store.landing("replayed_trades_by_id"),
         lambda trades: alerts.start_floor_crossings(store, trades, rules),
     )
@@ -63,7 +61,7 @@ def stream_minute_bars(spark: SparkSession, tables: str, output: str | None = No
     """Live minute bars from the trade feed, without redeliveries and trades reported too late. Returns the table."""
     store = Store(spark, output)
     _replay_reported_trades(store, tables, lambda trades: trade_feed.start_minute_bars(store, trades))
-    return trade_feed.live_minute_bars(store).read().select(*INTRADAY.key, *MEASURES)
+    return trade_feed.live_minute_bars(store).drop("final")
 
 
 def stream_trading_spells(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -74,9 +72,9 @@ def stream_trading_spells(spark: SparkSession, tables: str, output: str | None =
 
 
 def _replay_responses(store: Store, tables: str, start: StartJob) -> None:
-    replay(read_responses(store.spark, tables), F.col("response_id"), store.landing("replayed_responses"), start)
+    replay(read_responses(store.spark, tables), "response_id", store.landing("replayed_responses"), start)
 
 
 def _replay_reported_trades(store: Store, tables: str, start: StartJob) -> None:
     trades = read_table(store.spark, tables, "trades")
-    replay(trades, epoch_micros(F.col("reported_ts")), store.landing("replayed_trades_by_report"), start)
+    replay(trades, "reported_ts", store.landing("replayed_trades_by_report"), start)

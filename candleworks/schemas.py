@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 INT, LONG, DOUBLE, STRING = T.IntegerType(), T.LongType(), T.DoubleType(), T.StringType()
-DATE, TIME = T.DateType(), T.TimestampNTZType()
+BOOLEAN, DATE, TIME = T.BooleanType(), T.DateType(), T.TimestampNTZType()
 
 
 def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:

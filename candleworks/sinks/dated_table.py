@@ -10,7 +10,7 @@ A table takes one writer at a time. Any Parquet reader can read it.
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import Self, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,8 @@ _SCHEMA_NOTE = "_schema.json"
 _SEEDING_NOTE = "_seeding.json"
 _SIZES_NOTE = "_rows_per_date.json"
 _DRAFT_NOTE = "_latest_draft.json"
+# Up to this size, opening a date's file takes longer than filling it.
+_SMALL_DATE_ROWS = 20_000
 
 
 class _Draft(TypedDict):
@@ -75,8 +77,9 @@ class DatedTable:
         if self.folder.has(_SIZES_NOTE) or (self.dates() and not self.folder.has(_SEEDING_NOTE)):
             return False
         rows = conform(rows, self.schema)
+        sizes = self._sizes_of(rows)
         self.folder.write_note(_SEEDING_NOTE, True)
-        _, sizes = side_by_side(self.spark, lambda: self.overwrite_dates(rows), lambda: self._sizes_of(rows))
+        self.overwrite_dates(rows, sizes)
         self.folder.write_note(_SIZES_NOTE, sizes)
         return True
 
@@ -122,9 +125,16 @@ class DatedTable:
         if draft := self._unfinished_draft():
             self._publish(draft)
 
-    def overwrite_dates(self, rows: DataFrame) -> None:
-        """Replace the partitions that these rows fall into. Rebalancing shares a crowded date among many tasks."""
-        placed = rows.withColumn(PARTITION, F.col(self._time_column).cast("date")).hint("rebalance", PARTITION)
+    def overwrite_dates(self, rows: DataFrame, sizes: Mapping[str, int]) -> None:
+        """Replace the partitions that these rows fall into, given their number per date.
+
+        Rebalancing shares a crowded date among many tasks, but would leave many small dates to a single one.
+        """
+        placed = rows.withColumn(PARTITION, F.col(self._time_column).cast("date"))
+        if max(sizes.values(), default=0) <= _SMALL_DATE_ROWS:
+            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
+        else:
+            placed = placed.hint("rebalance", PARTITION)
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PARTITION).parquet(self.folder.path)
 
@@ -160,9 +170,10 @@ class DatedTable:
         return _Draft(change_id=change_id, folder=folder, dates=sorted(dates), sizes=untouched | sizes, counts=counts)
 
     def _publish(self, draft: _Draft) -> None:
-        self.overwrite_dates(self._new_rows(draft))
+        new_sizes = {day: draft["sizes"][day] for day in draft["dates"] if day in draft["sizes"]}
+        self.overwrite_dates(self._new_rows(draft), new_sizes)
         # A dynamic overwrite passes over the dates that are left without rows.
-        for path in self._paths_of(draft["dates"] - draft["sizes"].keys()):
+        for path in self._paths_of(draft["dates"] - new_sizes.keys()):
             no_rows(self.spark, self.schema).drop(PARTITION).write.mode("overwrite").parquet(path)
         self.folder.write_note(_SIZES_NOTE, draft["sizes"])
         self.folder.write_note(_done_note(draft["change_id"]), draft["counts"])

@@ -1,6 +1,7 @@
 """Runs, and the outputs that each run adds to exactly once however often it is retried."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -21,7 +22,7 @@ class Run:
 
     id: str
     run_date: date | None = None
-    previous_id: str | None = None
+    batch_no: int | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[a-z0-9][a-z0-9-]{0,63}", self.id):
@@ -33,10 +34,14 @@ class Run:
         return cls(f"{label}-{run_date}", run_date)
 
     @classmethod
-    def of_batch(cls, stream_name: str, batch_id: int) -> Self:
+    def of_batch(cls, stream_name: str, batch_no: int) -> Self:
         """The run for one micro-batch of a stream. Such ids sort in batch order."""
-        this, previous = (f"{stream_name}-{number:010d}" for number in (batch_id, batch_id - 1))
-        return cls(this, previous_id=previous if batch_id else None)
+        return cls(f"{stream_name}-{batch_no:010d}", batch_no=batch_no)
+
+    @property
+    def previous(self) -> Self | None:
+        """The run of the micro-batch before this one, if there is one."""
+        return self.of_batch(self.id.rpartition("-")[0], self.batch_no - 1) if self.batch_no else None
 
 
 class RunOutput:
@@ -60,20 +65,30 @@ class RunOutput:
         """Write the run's rows, bound by name, in place of those of an earlier attempt."""
         self.folder.write(f"run_id={run.id}", conform(rows, self.schema).write.format("parquet"))
 
+    def latest_run_id(self) -> str | None:
+        """The greatest id among the runs that have written their rows."""
+        latest = next(filter(self.folder.is_written, reversed(self.folder.names())), None)
+        return latest and latest.partition("=")[2]
+
     def read_run(self, run: Run) -> DataFrame:
         """The rows of a run that has written them."""
-        if not self.has(run):
-            raise FileNotFoundError(f"run {run.id} has not written to {self.folder.path}")
-        return self.spark.read.schema(self.schema).parquet(self.folder.path_of(f"run_id={run.id}"))
+        return self.read_runs([run])
+
+    def read_runs(self, runs: Sequence[Run]) -> DataFrame:
+        """The rows of any number of runs that have written them. The files of other runs are not even listed."""
+        if missing := [run.id for run in runs if not self.has(run)]:
+            raise FileNotFoundError(f"{self.folder.path} lacks the rows of {', '.join(missing)}")
+        paths = [self.folder.path_of(f"run_id={run.id}") for run in runs]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def read_latest(self) -> DataFrame:
-        """The rows of the finished run with the greatest id, for outputs in which each run writes a snapshot."""
-        latest = next(filter(self.folder.is_written, reversed(self.folder.names())), None)
-        return self.read_run(Run(latest.partition("=")[2])) if latest else no_rows(self.spark, self.schema)
+        """The rows of the run with the `latest_run_id`, for outputs in which each run writes a snapshot."""
+        latest = self.latest_run_id()
+        return self.read_runs([Run(latest)] if latest else [])
 
     def read_previous(self, run: Run) -> DataFrame:
         """The rows of the micro-batch before this one; none for the first."""
-        return self.read_run(Run(run.previous_id)) if run.previous_id else no_rows(self.spark, self.schema)
+        return self.read_runs([run.previous] if run.previous else [])
 
     def read(self) -> DataFrame:
         """The rows of all runs, with their `run_id`."""

@@ -1,7 +1,6 @@
 """Alerts raised once, as soon as a stream shows their cause."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.operators.alerts import DELIVERED_ALERTS, first_alerts, price_alerts
@@ -19,7 +18,8 @@ from candleworks.schemas import DAILY
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.sources.responses import decode_responses
-from candleworks.streaming.batches import start_batches
+from candleworks.streaming.batches import on_cached_batch, start_batches
+from candleworks.streaming.ledger import Ledger
 
 
 def first_alert_outbox(store: Store) -> RunOutput:
@@ -39,12 +39,11 @@ def start_first_alerts(
 
     The outbox is its own memory: a batch's alerts are checked against the earlier ones for the same dates.
     """
-    outbox = first_alert_outbox(store)
+    ledger = Ledger(first_alert_outbox(store), DAILY.key, "event_date")
 
+    @on_cached_batch
     def handle(alerts: DataFrame, run: Run) -> None:
-        first_date, last_date = alerts.agg(F.min("event_date"), F.max("event_date")).first()
-        raised = outbox.read().where((F.col("run_id") < run.id) & F.col("event_date").between(first_date, last_date))
-        outbox.write(run, first_alerts(alerts).join(raised, DAILY.key, "left_anti"))
+        ledger.admit(run, first_alerts(alerts))
 
     bars = normalize(decode_responses(responses), keep=["response_id", "bar_pos"]).where("event_date IS NOT NULL")
     all_alerts = price_alerts(bars, rules).select(*DELIVERED_ALERTS.names, "bar_pos")
@@ -61,14 +60,15 @@ def start_floor_crossings(
     """
     memory = store.results("last_trades", LAST_TRADES)
 
+    def raise_crossings(batch: DataFrame, run: Run) -> None:
+        with cached(judge_trades(batch, rules, memory.read_previous(run))) as judged:
+            crossing_outbox(store).write(run, floor_crossings(judged, balanced_block_width(judged)))
+
     def handle(batch: DataFrame, run: Run) -> None:
-        last_trades = memory.read_previous(run)
-        with cached(judge_trades(batch, rules, last_trades)) as judged:
-            crossings = floor_crossings(judged, balanced_block_width(judged))
-            side_by_side(
-                store.spark,
-                lambda: crossing_outbox(store).write(run, crossings),
-                lambda: memory.write(run, advance_last_trades(last_trades, judged)),
-            )
-
-    return start_batches(store, "floor-crossings", trades, handle, every, cache=False)
+        side_by_side(
+            store.spark,
+            lambda: raise_crossings(batch, run),
+            lambda: memory.write(run, advance_last_trades(batch, rules, memory.read_previous(run))),
+        )
+
+    return start_batches(store, "floor-crossings", trades, handle, every)

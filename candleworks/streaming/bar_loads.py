@@ -22,7 +22,7 @@ from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.sources.responses import decode_responses, rejected_responses, without_good_bodies
-from candleworks.streaming.batches import start_batches
+from candleworks.streaming.batches import on_cached_batch, start_batches
 
 
 def live_daily_bars(store: Store) -> DatedTable:
@@ -44,6 +44,7 @@ def live_alerts(store: Store) -> RunOutput:
 def start_refresh(store: Store, responses: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge the daily bars of arriving responses and raise their alerts. Each batch gets one entry in the run log."""
 
+    @on_cached_batch
     def handle(decoded: DataFrame, run: Run) -> None:
         bars = normalize(decoded, keep=RESPONSE_ORDER)
         side_by_side(
@@ -68,7 +69,7 @@ def start_intraday_load(store: Store, payloads: DataFrame, every: str | None = N
             lambda: keyless_bars(store, INTRADAY).write(run, bars.where(~filled(*INTRADAY.key))),
         )
 
-    return start_batches(store, "intraday-load", payloads, handle, every, cache=False)
+    return start_batches(store, "intraday-load", payloads, handle, every)
 
 
 def _merge(store: Store, run: Run, bars: DataFrame, table: DatedTable, grain: Grain, order: Sequence[str]) -> None:

@@ -1,64 +1,41 @@
 """Starting a stream whose micro-batches are handled as runs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.runtime import cached
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STREAM_DEFAULTS = {
-    # State lives off the heap, a commit uploads only what changed, and no lookup is spent on counting its rows.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
-    # No job here emits on a watermark, so old state can wait for the next batch that has data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+BatchHandler = Callable[[DataFrame, Run], None]
 
 
 def start_batches(
     store: Store,
     name: str,
     stream: DataFrame,
-    handle: Callable[[DataFrame, Run], None],
+    handle: BatchHandler,
     every: str | None = None,
     output_mode: str = "append",
-    cache: bool = True,
 ) -> StreamingQuery:
-    """Call `handle` with each micro-batch and the run that stands for it in every replay.
+    """Call `handle` with each micro-batch and the run that stands for it in every replay."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", store.progress(name))
+        .foreachBatch(lambda batch, batch_no: handle(batch, Run.of_batch(name, batch_no)))
+        .trigger(**trigger)
+        .start()
+    )
 
-    The batch is computed once and cached. Only a stream without state may do without that, if it is cheap to reread.
-    """
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        run = Run.of_batch(name, batch_id)
-        if not cache:
-            handle(batch, run)
-            return
+def on_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """For a handler that reads a costly batch, such as decoded responses, several times."""
+
+    def handle_cached(batch: DataFrame, run: Run) -> None:
         with cached(batch):
-            # Spark commits a batch's state as it is read, and a replayed `handle` may find nothing left to read it for.
-            batch.write.format("noop").save(mode="append")
             handle(batch, run)
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", store.progress(name))
-    with _unless_set(stream.sparkSession, _STREAM_DEFAULTS):
-        return writer.foreachBatch(on_batch).trigger(**trigger).start()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session settings that it has not chosen itself. A query copies its settings when it starts."""
-    lent = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+    return handle_cached

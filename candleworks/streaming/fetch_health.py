@@ -24,7 +24,8 @@ def start_fetch_health(store: Store, responses: DataFrame, every: str | None = N
     """
 
     def handle(counts: DataFrame, run: Run) -> None:
-        _snapshots(store).write(run, counts.repartition(1))
+        # Spark commits a batch's state as the batch is read, so a replay must write its snapshot again.
+        _snapshots(store).replace(run, counts.repartition(1))
 
     return start_batches(store, "fetch-health", outcome_counts(decode_responses(responses)), handle, every, "complete")
 

@@ -1,0 +1,66 @@
+"""Letting each key of a stream through only once.
+
+`dropDuplicates` on a stream would send all copies of a row to one task, and would need a watermark that drops whatever
+comes after it. Here each batch is reduced by an ordinary aggregation and anti-joined to what earlier batches wrote,
+which is exact in any order of arrival.
+"""
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from candleworks.sinks.runs import Run, RunOutput
+
+
+class _Span(NamedTuple):
+    """A batch's first and last time, and the latest of all batches up to it, as ISO text; empty without rows."""
+
+    first: str = ""
+    last: str = ""
+    clock: str = ""
+
+
+class Ledger:
+    """An output that holds each `key` once. Rows that share a key must share the non-null `time_column` too.
+
+    A batch is compared only with the earlier ones whose times overlap its own. In an orderly stream those are the last
+    few, so the cost of a batch does not grow with the age of the stream.
+    """
+
+    def __init__(self, output: RunOutput, key: Sequence[str], time_column: str) -> None:
+        self._output = output
+        self._key = list(key)
+        self._time_column = time_column
+
+    def admit(self, run: Run, rows: DataFrame) -> DataFrame:
+        """Of a batch with one row per key, write and return the rows whose key is new. A replay returns the same."""
+        if not self._output.has(run):
+            time = F.col(self._time_column)
+            ends = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+            first, last = (end or "" for end in ends)
+            self._output.folder.write_note(_note(run), _Span(first, last, max(last, self._span(run.previous).clock)))
+            overlapping = list(self._overlapping(run.previous, first, last)) if first else []
+            if overlapping:
+                seen = self._output.read_runs(overlapping).where(time.between(first, last))
+                rows = rows.join(seen, self._key, "left_anti")
+            self._output.write(run, rows)
+        return self._output.read_run(run)
+
+    def clock(self, run: Run | None) -> str | None:
+        """The latest time that the batches up to this one have brought, as ISO text."""
+        return self._span(run).clock or None
+
+    def _overlapping(self, run: Run | None, first: str, last: str) -> Iterator[Run]:
+        while (span := self._span(run)).clock >= first:
+            if span.first <= last and span.last >= first:
+                yield run
+            run = run.previous
+
+    def _span(self, run: Run | None) -> _Span:
+        return _Span(*self._output.folder.read_note(_note(run))) if run else _Span()
+
+
+def _note(run: Run) -> str:
+    return f"_spans/{run.id}.json"

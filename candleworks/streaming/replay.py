@@ -1,31 +1,43 @@
 """Feeding an archive through a streaming job, to rebuild its outputs or to try it on known data."""
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.runtime import side_by_side
 from candleworks.sinks.files import Folder
 
 StartJob = Callable[[DataFrame], StreamingQuery]
 
+_CUTS_NOTE = "_cuts.json"
 
-def replay(archive: DataFrame, arrival: Column, folder: str, start: StartJob, n_batches: int = 3) -> None:
-    """Land the archive in `folder` slice by slice, in the order of the non-null bigint `arrival`.
 
-    After each slice, `start` is given the folder as a stream and runs until it has caught up, so every slice but the
-    first is read by a job that resumes from its checkpoint. An interrupted replay can be called again.
+def replay(archive: DataFrame, arrival: str, folder: str, start: StartJob, n_batches: int = 3) -> None:
+    """Cut the archive into slices by the non-null column `arrival`, and show them to a job one after another.
+
+    For each slice, `start` is given a stream that reaches up to it and runs until it has caught up, so every slice but
+    the first is read by a job that resumes from its checkpoint. An interrupted replay can be called again.
     """
     spark = archive.sparkSession
     landing = Folder(spark, folder)
-    cuts = landing.read_note("_cuts.json")
+    slices = _slices(archive, arrival, landing, n_batches)
+    side_by_side(spark, *(partial(landing.write_once, name, slices[name].write.format("parquet")) for name in slices))
+    for n_arrived in range(1, len(slices) + 1):
+        arrived = "{" + ",".join(list(slices)[:n_arrived]) + "}"
+        start(spark.readStream.schema(archive.schema).parquet(landing.path_of(arrived))).awaitTermination()
+
+
+def _slices(archive: DataFrame, arrival: str, landing: Folder, n_slices: int) -> dict[str, DataFrame]:
+    """Slices of about equal size. The cuts are approximate, so they are noted for a repeated call to use the same."""
+    cuts = landing.read_note(_CUTS_NOTE)
     if cuts is None:
-        shares = [number / n_batches for number in range(1, n_batches + 1)]
-        cuts = (archive.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]
-        landing.write_note("_cuts.json", cuts)
-    for number, (after, up_to) in enumerate(zip([None, *cuts], [*cuts, None])):
-        rows = archive if after is None else archive.where(arrival > after)
-        rows = rows if up_to is None else rows.where(arrival <= up_to)
-        landing.write_once(f"slice-{number}", rows.write.format("parquet"))
-        start(spark.readStream.schema(archive.schema).parquet(landing.path_of("slice-*"))).awaitTermination()
+        ends = F.percentile_approx(arrival, [number / n_slices for number in range(1, n_slices + 1)], 100)
+        cuts = (archive.agg(ends.cast("array<string>")).first()[0] or [])[:-1]
+        landing.write_note(_CUTS_NOTE, cuts)
+    beyond = [F.col(arrival) > F.lit(cut).cast(archive.schema[arrival].dataType) for cut in cuts]
+    bounds = pairwise([F.lit(True), *beyond, F.lit(False)])
+    return {f"slice-{number}": archive.where(lower & ~upper) for number, (lower, upper) in enumerate(bounds)}

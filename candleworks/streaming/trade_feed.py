@@ -1,39 +1,43 @@
 """Minute bars and trading spells kept current from a trade feed that arrives in `reported_ts` order.
 
-Spark's state only removes redeliveries. Its watermark follows the reporting clock, which never runs backwards, rather
-than the trades' own times, which may be days old or wrongly in the future. Each batch is then summed up and merged into
-the dates of the table that it touches, so the latest minutes are visible at once and late trades still count.
+Progress is measured on the reporting clock rather than by the trades' own times, which may be days old or wrongly in
+the future. Each batch is summed up before it meets earlier results, so no task has to take all of a busy symbol.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candleworks.functions.times import as_instant, period_start
+from candleworks.functions.times import CLOCK_TIMESPANS, period_start
 from candleworks.operators.spells import SPELL_GAP, SPELLS, join_pieces, spell_pieces
 from candleworks.operators.trades import OPEN_BAR_FIELDS, combine_bars, is_usable_trade, one_bar_per_trade
 from candleworks.runtime import side_by_side
-from candleworks.schemas import INTRADAY, STRING, TIME, TRADES, struct_of
+from candleworks.schemas import BOOLEAN, INTRADAY, MEASURES, STRING, TIME, TRADES, struct_of
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.streaming.batches import start_batches
+from candleworks.streaming.ledger import Ledger
 
 MAX_REPORT_DELAY = timedelta(minutes=10)
-# How far a first delivery may lag behind the feed's order. Older rows are taken for redeliveries.
-FEED_DISORDER = "10 minutes"
+# How far a trade may lag behind the feed's order and still find its minute open.
+FEED_DISORDER = timedelta(minutes=10)
 
+_MINUTE_BARS = struct_of(struct_of(exchange_symbol=STRING, event_datetime=TIME), OPEN_BAR_FIELDS)
 
-def live_minute_bars(store: Store) -> DatedTable:
-    """The table that `start_minute_bars` keeps."""
-    schema = struct_of(struct_of(exchange_symbol=STRING, event_datetime=TIME), OPEN_BAR_FIELDS)
-    return store.table("live_minute_bars", schema, "event_datetime")
+
+def live_minute_bars(store: Store) -> DataFrame:
+    """The bars that `start_minute_bars` has written: all that are `final`, and the latest state of the others."""
+    table = _minute_bar_table(store)
+    latest, run_id = F.lit(table.latest_run_id()), F.col("run_id")
+    current = table.read().where((run_id == latest) | (F.col("final") & (run_id < latest)))
+    return current.select(*INTRADAY.key, *MEASURES, "final")
 
 
 def set_aside_trades(store: Store) -> RunOutput:
-    """The trades left out of the minute bars, with the `reason` 'unusable' or 'too_late'."""
+    """The trades left out of the minute bars, with the `reason` 'unusable', 'too_late' or 'out_of_order'."""
     return store.quarantine("trades", struct_of(TRADES, reason=STRING))
 
 
@@ -45,46 +49,59 @@ def trading_spells(store: Store) -> DatedTable:
 def start_minute_bars(
     store: Store, trades: DataFrame, max_delay: timedelta = MAX_REPORT_DELAY, every: str | None = None
 ) -> StreamingQuery:
-    """Build minute bars from the usable trades that were reported within `max_delay`."""
-    table = live_minute_bars(store)
+    """Build minute bars from the usable trades that were reported within `max_delay`.
 
-    def handle(batch: DataFrame, run: Run) -> None:
-        counted = batch.where("reason IS NULL").withColumn("event_datetime", period_start(F.col("ts"), "minute"))
-        arrivals = one_bar_per_trade(counted).select(table.schema.names)
+    A bar is final once no such trade can come any more. It is written once; only the open bars pass to the next batch.
+    """
+    table, ledger = _minute_bar_table(store), _trade_ledger(store, "minute_bar_trades")
 
-        def merge(stored: DataFrame) -> DataFrame:
-            return combine_bars(stored.unionByName(arrivals), INTRADAY.key)
+    def is_final_after(run: Run | None) -> Column:
+        final_from = F.col("event_datetime") + F.lit(CLOCK_TIMESPANS["minute"] + max_delay + FEED_DISORDER)
+        return final_from <= F.lit(ledger.clock(run)).cast(TIME)
 
+    def handle(batch: DataFrame, run: Run) -> None:
+        too_late = F.col("reported_ts") - F.col("ts") > F.lit(max_delay)
+        lateness = F.when(too_late, "too_late").when(is_final_after(run.previous), "out_of_order")
+        judged = (
+            ledger.admit(run, batch.distinct())
+            .withColumn("event_datetime", period_start(F.col("ts"), "minute"))
+            .withColumn("reason", F.when(is_usable_trade(), lateness).otherwise("unusable"))
+        )
+        arrivals = one_bar_per_trade(judged.where("reason IS NULL")).select(_MINUTE_BARS.names)
+        still_open = table.read_previous(run).where("NOT final").drop("final")
+        bars = combine_bars(still_open.unionByName(arrivals), INTRADAY.key).withColumn("final", is_final_after(run))
         side_by_side(
             store.spark,
-            lambda: table.rewrite(run.id, table.dates_of(arrivals), merge),
-            lambda: set_aside_trades(store).write(run, batch.where("reason IS NOT NULL")),
+            lambda: table.write(run, bars),
+            lambda: set_aside_trades(store).write(run, judged.where("reason IS NOT NULL")),
         )
 
-    too_late = F.col("reported_ts") - F.col("ts") > F.lit(max_delay)
-    reason = F.when(is_usable_trade(), F.when(too_late, "too_late")).otherwise("unusable")
-    return start_batches(store, "minute-bars", _first_deliveries(trades).withColumn("reason", reason), handle, every)
+    return start_batches(store, "minute-bars", trades.select(TRADES.names), handle, every)
 
 
 def start_trading_spells(
     store: Store, trades: DataFrame, gap: timedelta = SPELL_GAP, every: str | None = None
 ) -> StreamingQuery:
     """Cut each symbol's usable trades into spells. A late trade may extend a stored spell or join two."""
-    table = trading_spells(store)
+    table, ledger = trading_spells(store), _trade_ledger(store, "spell_trades")
 
     def handle(batch: DataFrame, run: Run) -> None:
+        new = ledger.admit(run, batch.distinct())
         reach = F.min(F.col("ts") - F.lit(gap)).cast("date").cast("string")
-        reach_by_date = dict(batch.groupBy(F.col("ts").cast("date").cast("string")).agg(reach).collect())
+        reach_by_date = dict(new.groupBy(F.col("ts").cast("date").cast("string")).agg(reach).collect())
         if reach_by_date:
             # A spell that ended more than a gap before the batch's earliest trade cannot change.
             earliest = min(reach_by_date.values())
             dates = {*reach_by_date, *(day for day in table.dates() if day >= earliest)}
-            table.rewrite(run.id, dates, lambda stored: join_pieces(stored.unionByName(spell_pieces(batch, gap)), gap))
+            table.rewrite(run.id, dates, lambda stored: join_pieces(stored.unionByName(spell_pieces(new, gap)), gap))
+
+    return start_batches(store, "trading-spells", trades.select(TRADES.names).where(is_usable_trade()), handle, every)
+
 
-    return start_batches(store, "trading-spells", _first_deliveries(trades.where(is_usable_trade())), handle, every)
+def _minute_bar_table(store: Store) -> RunOutput:
+    return store.results("minute_bars", struct_of(_MINUTE_BARS, final=BOOLEAN))
 
 
-def _first_deliveries(trades: DataFrame) -> DataFrame:
+def _trade_ledger(store: Store, name: str) -> Ledger:
     """A redelivered row is an exact copy, so it has its original's reporting time."""
-    clocked = trades.withColumn("reported_at", as_instant(F.col("reported_ts")))
-    return clocked.withWatermark("reported_at", FEED_DISORDER).dropDuplicates(["event_id", "reported_at"])
+    return Ledger(store.staging(name, TRADES), ["event_id"], "reported_ts")

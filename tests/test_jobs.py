@@ -50,7 +50,7 @@ def floors(spark):
 def fail_table_writes(patch) -> list:
     attempts = []
 
-    def fail(table, rows):
+    def fail(table, rows, sizes):
         attempts.append(table)
         raise OSError("machine lost")
 

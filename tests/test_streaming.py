@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 
 from candleworks.jobs.maintenance import keyless_bars
 from candleworks.jobs.staging import response_quarantine
-from candleworks.schemas import INTRADAY, MEASURES, PAYLOADS
+from candleworks.schemas import INTRADAY, MEASURES, PAYLOADS, TRADES
 from candleworks.sinks.dated_table import DatedTable
+from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.streaming import alerts, bar_loads, fetch_health, trade_feed
-from candleworks.streaming.replay import StartJob
+from candleworks.streaming.ledger import Ledger
+from candleworks.streaming.replay import StartJob, replay
 from tests.building import EARLIER, LATER, at, day, frame, response, responses, rules, run_clock, trade, trades
 from tests.comparing import rows_of
 
@@ -29,8 +31,8 @@ class Feed:
         self.resume()
 
     def resume(self) -> None:
-        spark = self.store.spark
-        self.start(spark.readStream.schema(spark.read.parquet(self.folder).schema).parquet(self.folder)).awaitTermination()
+        schema = self.store.spark.read.parquet(self.folder).schema
+        self.start(self.store.spark.readStream.schema(schema).parquet(self.folder)).awaitTermination()
 
     def repeat_last_batch(self) -> None:
         """As after a crash between a batch's writes and its commit."""
@@ -57,7 +59,7 @@ def test_a_late_old_run_neither_overwrites_nor_alerts_twice(spark, store):
 
 
 def test_a_stream_that_died_while_writing_resumes(spark, store, monkeypatch):
-    def fail(table, rows):
+    def fail(table, rows, sizes):
         raise OSError("machine lost")
 
     feed = Feed(store, lambda stream: bar_loads.start_intraday_load(store, stream))
@@ -105,12 +107,23 @@ def test_a_minute_bar_grows_across_batches_without_redelivered_or_late_trades(sp
     feed.deliver(trades(spark, first, just_in_time, too_late, trade(4, "A", 0.5, 5.0, reported=1)))
     feed.repeat_last_batch()
 
-    stored = rows_of(trade_feed.live_minute_bars(store).read(), "event_datetime", *MEASURES)
+    stored = rows_of(trade_feed.live_minute_bars(store), "event_datetime", *MEASURES)
     assert stored == {(at(0), 5, 5, 8, 4, 8, 4, 3): 1}
     set_aside = rows_of(trade_feed.set_aside_trades(store).read(), "event_id", "reason")
     assert set_aside == Counter([(6, "unusable"), (8, "too_late")])
 
 
+def test_a_final_minute_bar_is_written_once_and_never_changes(spark, store):
+    feed = Feed(store, lambda stream: trade_feed.start_minute_bars(store, stream))
+    feed.deliver(trades(spark, trade(1, "A", 0, 1.0), trade(2, "A", 1, 2.0), trade(3, "A", 21, 3.0)))
+    feed.deliver(trades(spark, trade(4, "A", 0, 4.0), trade(5, "A", 1, 5.0), trade(6, "A", 22, 6.0)))
+
+    assert rows_of(trade_feed.live_minute_bars(store), "event_datetime", "close_price", "final") == Counter(
+        [(at(0), 1, True), (at(1), 5, True), (at(21), 3, False), (at(22), 6, False)]
+    )
+    assert rows_of(trade_feed.set_aside_trades(store).read(), "event_id", "reason") == {(4, "out_of_order"): 1}
+
+
 def test_a_trade_reported_days_late_joins_two_spells_across_midnight(spark, store):
     feed, midnight = Feed(store, lambda stream: trade_feed.start_trading_spells(store, stream)), 9 * 60
     feed.deliver(trades(spark, *(trade(n, "A", midnight + after, 1.0) for n, after in enumerate([-40, 20, 50.001]))))
@@ -122,7 +135,26 @@ def test_a_trade_reported_days_late_joins_two_spells_across_midnight(spark, stor
     )
 
 
-def test_starting_a_stream_leaves_the_session_settings_as_they_were(spark, store):
-    before = spark.conf.getAll
-    Feed(store, lambda stream: fetch_health.start_fetch_health(store, stream)).deliver(responses(spark))
-    assert spark.conf.getAll == before
+def test_a_ledger_knows_old_rows_but_reads_only_the_batches_that_overlap(spark, store, monkeypatch):
+    output, read = store.staging("trades", TRADES), []
+    read_runs, ledger = output.read_runs, Ledger(output, ["event_id"], "reported_ts")
+    monkeypatch.setattr(output, "read_runs", lambda runs: read.extend(runs) or read_runs(runs))
+
+    def admit(batch_no: int, *ids: int) -> tuple[list[int], set[int]]:
+        read.clear()
+        new = ledger.admit(Run.of_batch("feed", batch_no), trades(spark, *(trade(n, "A", n, 1.0) for n in ids)))
+        return sorted(row.event_id for row in new.collect()), {run.batch_no for run in read} - {batch_no}
+
+    assert admit(0, 1, 3) == ([1, 3], set())
+    assert admit(1, 3, 9) == ([9], {0})
+    assert admit(2) == ([], set())
+    assert admit(3, 1, 2) == ([2], {0})
+    assert admit(4, 9, 10) == ([10], {1})
+
+
+def test_a_replay_takes_several_batches_and_can_be_repeated(spark, store):
+    archive = responses(spark, *(response(n, "A", 10) for n in range(9)))
+    for _ in range(2):
+        replay(archive, "response_id", store.landing("all"), lambda rows: fetch_health.start_fetch_health(store, rows))
+    assert len(list(Path(store.root).glob("progress/*/commits/[0-9]*"))) == 3
+    assert rows_of(fetch_health.fetch_health(store), "n_ok") == {(9,): 1}
