@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candleworks.operators.alerts import at_floor
 from candleworks.operators.joins import join_summary
-from candleworks.operators.trades import usable_trades
+from candleworks.operators.trades import is_usable_trade, usable_trades
 from candleworks.schemas import BOOLEAN, DOUBLE, LONG, STRING, SYMBOL, TIME, struct_of
 
 CROSSINGS = struct_of(event_id=LONG, exchange_symbol=STRING, ts=TIME, price=DOUBLE, min_price=DOUBLE)
@@ -21,8 +21,10 @@ def judge_trades(trades: DataFrame, rules: DataFrame, last_trades: DataFrame) ->
 
     Most symbols stay on one side of their floor. They cannot cross it and are left out before anything is sorted.
     """
-    ranges = trades.where(is_usable_trade()).groupBy(SYMBOL).agg(
-        F.min("price").alias("lowest_price"), F.max("price").alias("highest_price")
+    ranges = (
+        trades.where(is_usable_trade())
+        .groupBy(SYMBOL)
+        .agg(F.min("price").alias("lowest_price"), F.max("price").alias("highest_price"))
     )
     may_cross = (
         ranges.join(rules, SYMBOL)
