@@ -5,6 +5,8 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import filterfalse
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +48,7 @@ def _daily(options: Namespace) -> None:
     """Fetch the last nine days of the watch list, load them and put price alerts in the outbox."""
     store, provider = _store(options), _provider(options)
     watchlist, rules = read_config(store.spark, options.config)
-    choices = {"run_mode": options.mode, "label": options.label, "warehouse": _warehouse(options, DAILY)}
+    choices = {"run_mode": options.mode, "timespan": options.timespan, **_destination(options, DAILY)}
     _run(store, options, lambda: fetch_daily(store, provider, watchlist, rules, options.run_date, **choices))
 
 
@@ -54,7 +56,7 @@ def _intraday(options: Namespace) -> None:
     """Fetch bars shorter than a day for the eight days before the run date, and load them."""
     store, provider = _store(options), _provider(options)
     watchlist, _ = read_config(store.spark, options.config)
-    choices = {"timespan": options.timespan, "label": options.label, "warehouse": _warehouse(options, INTRADAY)}
+    choices = {"timespan": options.timespan, **_destination(options, INTRADAY)}
     _run(store, options, lambda: fetch_intraday(store, provider, watchlist, options.run_date, **choices))
 
 
@@ -62,7 +64,7 @@ def _history(options: Namespace) -> None:
     """Fetch and load the daily bars of a range of past runs, each symbol and date once."""
     store, provider, runs = _store(options), _provider(options), (options.first_run, options.last_run)
     watchlist, _ = read_config(store.spark, options.config)
-    choices = {"label": options.label, "warehouse": _warehouse(options, DAILY)}
+    choices = _destination(options, DAILY)
     _run(store, options, lambda: fetch_history(store, provider, watchlist, *runs, **choices))
 
 
@@ -143,9 +145,11 @@ def _provider(options: Namespace) -> Provider:
     return Provider(HttpTransport(options.provider_url, options.timeout), os.environ[ACCESS_KEY_VARIABLE], policy)
 
 
-def _warehouse(options: Namespace, grain: Grain) -> WarehouseTable | None:
-    if not options.warehouse_url:
-        return None
+def _destination(options: Namespace, grain: Grain) -> dict[str, Any]:
+    return {"label": options.label, "warehouse": _warehouse(options, grain) if options.warehouse_url else None}
+
+
+def _warehouse(options: Namespace, grain: Grain) -> WarehouseTable:
     login = {key: os.environ[variable] for key, variable in WAREHOUSE_VARIABLES.items() if variable in os.environ}
     database = Database(_session(), options.warehouse_url, login)
     return WarehouseTable(database, options.warehouse_table or f"{grain.name}_bars", grain)
@@ -170,6 +174,7 @@ def _parser() -> ArgumentParser:
 
     daily = add("daily", _daily, store, config, run_date, fetching)
     daily.add_argument("--mode", choices=END_LAG_DAYS, default="scheduled", help="'manual' leaves out the run date")
+    daily.add_argument("--timespan", choices=list(filterfalse(is_sub_day, TIMESPANS)), default="day")
     intraday = add("intraday", _intraday, store, config, run_date, fetching)
     intraday.add_argument("--timespan", choices=list(filter(is_sub_day, TIMESPANS)), default="minute")
     history = add("history", _history, store, config, run_range, fetching)

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks.functions.logic import once
-from candleworks.functions.numbers import exact_bigint
+from candleworks.functions.numbers import exact_bigint, finite
 from candleworks.schemas import STRING, struct_of
 
 STANDARD_JSON = {"allowSingleQuotes": "false"}
 
 _MARK = "$"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
+# No marked string starts with a colon, so an unescaped quote before one always ends a key.
+_MEMBER_NUMBER = r'"(?<!\\"):-?\d[\d.eE+-]*+'
 _LIST = T.ArrayType(STRING)
 _TYPE_BY_INITIAL = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
@@ -37,6 +39,11 @@ def whole_object(text: Column) -> Column:
     return once(items, only_object)
 
 
+def zero_numbers(value: Column) -> Column:
+    """A marked value with its members' numbers set to 0, which makes most objects of the same shape equal."""
+    return F.regexp_replace(value, _MEMBER_NUMBER, '":0')
+
+
 def is_object(value: Column) -> Column:
     """Whether a marked value is a JSON object."""
     return value.startswith("{")
@@ -82,8 +89,8 @@ def as_string(value: Column) -> Column:
 
 
 def as_double(value: Column) -> Column:
-    """A marked number as a double; null for other types."""
-    return value.try_cast("double")
+    """A marked number as a double; null for other types, and for the NaN and Infinity that some writers emit."""
+    return finite(value.try_cast("double"))
 
 
 def as_bigint(value: Column) -> Column:

@@ -1,7 +1,7 @@
 """Runs that start at the provider: their responses are landed once and then loaded.
 
 A run is named by its `label` and date. Calling it again finishes what is left and fetches nothing twice; to fetch a
-date anew, give another label.
+date anew, give another label. A table does not record the size of its bars, so keep to one timespan per table.
 """
 
 from datetime import UTC, date, datetime
@@ -62,13 +62,15 @@ def fetch_daily(
     run_date: date,
     *,
     run_mode: str = "scheduled",
+    timespan: str = "day",
     label: str = DAILY_LABEL,
     warehouse: WarehouseTable | None = None,
 ) -> Run:
-    """Fetch the daily bars of a run's look-back range, load them and raise their alerts."""
-    run = Run.on(run_date, label)
-    responses = fetch_run(plan_requests(watchlist, run_date, run_mode), provider, store.landing(label), run_date)
-    refresh(store, run, responses, rules, warehouse)
+    """Fetch the bars of a run's look-back range, load them on symbol and date, and raise their alerts."""
+    if is_sub_day(timespan):
+        raise ValueError(f"bars of timespan {timespan!r} would collide on their date; use an intraday run")
+    run, requests = Run.on(run_date, label), plan_requests(watchlist, run_date, run_mode, timespan)
+    refresh(store, run, fetch_run(requests, provider, store.landing(label), run_date), rules, warehouse)
     return run
 
 
@@ -82,7 +84,7 @@ def fetch_intraday(
     label: str = "intraday",
     warehouse: WarehouseTable | None = None,
 ) -> Run:
-    """Fetch the bars of the days before `run_date` and load them on symbol and time. Keep one timespan per table."""
+    """Fetch the bars of the days before `run_date` and load them on symbol and time."""
     if not is_sub_day(timespan):
         raise ValueError(f"an intraday run needs a timespan shorter than a day, not {timespan!r}")
     requests = plan_requests(watchlist, run_date, "manual", timespan)

@@ -33,8 +33,8 @@ def score_bars(history: DataFrame, batch: DataFrame, usual_share: float = 0.995)
     'normal'.
     """
     entries = checkpointed(_entries_with_baselines(history))
-    past = _with_deviations(entries.withColumn("baseline", F.lag("baseline").over(by_date()))).where(filled("baseline"))
-    spreads = checkpointed(_learn_spreads(past))
+    past = _with_deviations(entries.where(filled("baseline")))
+    spreads = _learn_spreads(past)
     cutoff = _scored(past, spreads).agg(F.percentile_approx("score", usual_share)).first()[0]
 
     compared = join_summary(batch.withColumns(_aspects()), _baselines_for(batch, entries), DAILY.key, "left")
@@ -58,7 +58,7 @@ def _aspects() -> dict[str, Column]:
 
 
 def _entries_with_baselines(history: DataFrame) -> DataFrame:
-    """One entry per symbol and date, with the `baseline` that holds once that date is known."""
+    """One entry per symbol and date, with the `baseline` that held before it and the one that holds after it."""
 
     def recent_median(aspect: str) -> Column:
         recent = F.sort_array(F.collect_list(aspect).over(by_date().rowsBetween(1 - _BASELINE_ENTRIES[aspect], 0)))
@@ -68,16 +68,17 @@ def _entries_with_baselines(history: DataFrame) -> DataFrame:
         history.where(filled(*DAILY.key))
         .groupBy(*DAILY.key)
         .agg(*(F.max(value).alias(aspect) for aspect, value in _aspects().items()))
-        .withColumn("baseline", F.struct("event_date", *map(recent_median, _ASPECTS)))
+        .withColumn("next_baseline", F.struct("event_date", *map(recent_median, _ASPECTS)))
+        .withColumn("baseline", F.lag("next_baseline").over(by_date()))
     )
 
 
 def _baselines_for(batch: DataFrame, entries: DataFrame) -> DataFrame:
     """For each key of the batch, the latest baseline from before its date."""
-    asked = batch.where(filled(*DAILY.key)).select(*DAILY.key).distinct().withColumn("known", F.lit(False))
-    timeline = entries.selectExpr(*DAILY.key, "true AS known", "baseline").unionByName(asked, allowMissingColumns=True)
-    latest = F.last("baseline", ignorenulls=True).over(Window.partitionBy(SYMBOL).orderBy("event_date", "known"))
-    return timeline.withColumn("baseline", latest).where("NOT known").drop("known")
+    asked = batch.where(filled(*DAILY.key)).selectExpr(*DAILY.key, "false AS known").distinct()
+    timeline = entries.withColumn("known", F.lit(True)).unionByName(asked, allowMissingColumns=True)
+    latest = F.last("next_baseline", ignorenulls=True).over(Window.partitionBy(SYMBOL).orderBy("event_date", "known"))
+    return timeline.withColumn("baseline", latest).where("NOT known").select(*DAILY.key, "baseline")
 
 
 def _with_deviations(rows: DataFrame) -> DataFrame:
@@ -89,14 +90,23 @@ def _with_deviations(rows: DataFrame) -> DataFrame:
 
 def _learn_spreads(past: DataFrame) -> DataFrame:
     """Per symbol and aspect, a robust standard deviation around the baseline."""
-    spreads = {a: F.percentile_approx(F.abs(f"{a}_deviation"), 0.5, 1000) / _MEDIAN_DEVIATION for a in _ASPECTS}
-    market = past.agg(*(spread.alias(aspect) for aspect, spread in spreads.items())).first()
+    own = checkpointed(
+        past.groupBy(SYMBOL).agg(
+            *((_median(F.abs(f"{aspect}_deviation")) / _MEDIAN_DEVIATION).alias(aspect) for aspect in _ASPECTS),
+            *(F.count(f"{aspect}_deviation").alias(f"n_{aspect}") for aspect in _ASPECTS),
+        )
+    )
+    market = own.agg(*(_median(F.col(aspect)).alias(aspect) for aspect in _ASPECTS)).first()
 
     def blended(aspect: str) -> Column:
-        n, prior = F.count(f"{aspect}_deviation"), max(market[aspect] or 0, _LEAST_SPREAD)
-        return (F.coalesce(spreads[aspect] * n, F.lit(0)) + prior * _MARKET_WEIGHT) / (n + _MARKET_WEIGHT)
+        n, prior = F.col(f"n_{aspect}"), max(market[aspect] or 0, _LEAST_SPREAD)
+        return (F.coalesce(F.col(aspect) * n, F.lit(0)) + prior * _MARKET_WEIGHT) / (n + _MARKET_WEIGHT)
+
+    return own.select(SYMBOL, *(blended(aspect).alias(f"{aspect}_spread") for aspect in _ASPECTS))
+
 
-    return past.groupBy(SYMBOL).agg(*(blended(aspect).alias(f"{aspect}_spread") for aspect in _ASPECTS))
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, accuracy=1000)
 
 
 def _scored(deviations: DataFrame, spreads: DataFrame) -> DataFrame:

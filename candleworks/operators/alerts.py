@@ -25,13 +25,15 @@ def at_floor(price: str = "close_price") -> Column:
     return F.coalesce(at_or_below(F.col(price), F.col("min_price")), F.lit(False))
 
 
-def alert_status(close: Column) -> Column:
+def alert_status(close: Column, above: str = ABOVE_LIMIT, below: str = BELOW_LIMIT) -> Column:
     """An alert's label. It goes by `max_price` alone, so a rule with swapped limits can call a low close "above"."""
-    return F.when(at_or_below(F.col("max_price"), close), ABOVE_LIMIT).otherwise(BELOW_LIMIT)
+    return F.when(at_or_below(F.col("max_price"), close), above).otherwise(below)
 
 
-def price_alerts(bars: DataFrame, rules: DataFrame, mode: str = "low") -> DataFrame:
-    """The bars that alert, with their rule's columns and a `status`.
+def price_alerts(
+    bars: DataFrame, rules: DataFrame, mode: str = "low", above: str = ABOVE_LIMIT, below: str = BELOW_LIMIT
+) -> DataFrame:
+    """The bars that alert, with their rule's columns and the label `above` or `below` as `status`.
 
     In mode 'low' a bar alerts if it closes at or below the floor; in mode 'band' also at or above the ceiling.
     """
@@ -40,7 +42,7 @@ def price_alerts(bars: DataFrame, rules: DataFrame, mode: str = "low") -> DataFr
     close = F.col("close_price")
     low, high = at_or_below(close, F.col("min_price")), at_or_below(F.col("max_price"), close)
     alerts = bars.join(rules, SYMBOL).where(low if mode == "low" else low | high)
-    return alerts.withColumn("status", alert_status(close))
+    return alerts.withColumn("status", alert_status(close, above, below))
 
 
 def first_alerts(alerts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions import json_values
-from candleworks.functions.logic import any_of, filled, labels_that_apply
+from candleworks.functions.logic import any_of, filled, labels_that_apply, once
 from candleworks.functions.numbers import below, finite
 from candleworks.functions.times import is_weekend
 from candleworks.operators.joins import join_summary
@@ -51,20 +51,21 @@ def one_row_per_key(bars: DataFrame, grain: Grain = DAILY) -> DataFrame:
 
 def bar_key_profile(responses: DataFrame) -> DataFrame:
     """Per run, the keys and JSON types that occur in the provider's bars, and the share of bars that has each."""
-    objects = responses.select("run_date", F.explode(bar_objects(json_values.whole_object(accepted_body()))).alias("bar"))
-    shape = F.transform(
-        json_values.members(F.col("bar")),
-        lambda member: F.struct(member["key"].alias("key"), F.left(member["value"], F.lit(1)).alias("initial")),
+    document = json_values.zero_numbers(json_values.whole_object(accepted_body()))
+    # Bars come in few shapes, so counting shapes first leaves little to take apart.
+    shapes = (
+        responses.select("run_date", F.explode(bar_objects(document)).alias("shape"))
+        .groupBy("run_date", "shape")
+        .agg(F.count("*").alias("n_bars"))
     )
-    # Bars come in few shapes, so counting shapes first leaves little to explode.
-    shapes = objects.groupBy("run_date", shape.alias("shape")).agg(F.count("*").alias("n_bars"))
     totals = shapes.groupBy("run_date").agg(F.sum("n_bars").alias("run_bars"))
+    members = once(json_values.members(F.col("shape")), json_values.last_per_key)
     counts = (
-        shapes.select("run_date", "n_bars", F.inline(json_values.last_per_key(F.col("shape"))))
+        shapes.select("run_date", "n_bars", F.inline(members))
         .groupBy(
             "run_date",
             json_values.as_string(F.col("key")).alias("bar_key"),
-            json_values.type_name(F.col("initial")).alias("json_type"),
+            json_values.type_name(F.col("value")).alias("json_type"),
         )
         .agg(F.sum("n_bars").alias("n_bars"))
     )

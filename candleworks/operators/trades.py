@@ -5,6 +5,7 @@ that dominates the feed costs no more than its share of the scan.
 """
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,18 +34,10 @@ def usable_trades(trades: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return trades.where(is_usable_trade()).select(*TRADE_COLUMNS, *keep).distinct()
 
 
-def trade_order() -> Column:
-    """One number that orders trades by `ts` and then by `event_id`.
-
-    A struct would order them too, but Spark can only aggregate over structs by sorting, which takes twice as long.
-    """
-    return epoch_micros(F.col("ts")) * F.expr(f"{2**64}BD") + F.col("event_id")
-
-
 def one_bar_per_trade(trades: DataFrame) -> DataFrame:
     """Each trade as a bar of its own, ready for `combine_bars`."""
     prices = (f"price AS {name}_price" for name in ("volume_weighted_average", "open", "close", "highest", "lowest"))
-    return trades.withColumn("first_trade", trade_order()).selectExpr(
+    return trades.withColumn("first_trade", _trade_order()).selectExpr(
         "*",
         "qty AS trading_volume",
         *prices,
@@ -78,6 +71,12 @@ def bars_from_trades(trades: DataFrame, timespan: str = "day") -> DataFrame:
     return combine_bars(one_bar_per_trade(usable_trades(trades)), [SYMBOL, period]).select(*grain.key, *MEASURES)
 
 
+def closes_from_trades(trades: DataFrame) -> DataFrame:
+    """Only the closes of the daily `bars_from_trades`. Redeliveries cannot change them, so no trade is shuffled."""
+    days = trades.where(is_usable_trade()).groupBy(SYMBOL, F.col("ts").cast("date").alias("event_date"))
+    return days.agg(F.max_by("price", _trade_order()).alias("close_price"))
+
+
 def bars_at_timespans(trades: DataFrame, timespans: Sequence[str]) -> DataFrame:
     """`bars_from_trades` for several timespans of one grain, labelled by `timespan`, from one pass over the trades."""
     grains = {grain_for(timespan) for timespan in timespans}
@@ -103,3 +102,11 @@ def restate_late_bars(trades: DataFrame) -> DataFrame:
         F.expr("max_by(price, last_trade) FILTER (WHERE NOT late) AS old_close"),
     )
     return restated.where("n_late > 0").select(SYMBOL, "event_date", "n_late", "old_volume", "old_close", *MEASURES)
+
+
+def _trade_order() -> Column:
+    """One number that orders trades by `ts` and then by `event_id`.
+
+    A struct would order them too, but Spark can only aggregate over structs by sorting, which is much slower.
+    """
+    return epoch_micros(F.col("ts")) * F.lit(Decimal(2**64)) + F.col("event_id")

@@ -14,7 +14,7 @@ from candleworks.operators.normalize import RESPONSE_ORDER, normalize
 from candleworks.operators.revisions import alert_histories
 from candleworks.operators.rule_history import backtest_floors, floor_episodes, rule_hit_rates
 from candleworks.operators.series import close_series
-from candleworks.operators.trades import bars_from_trades
+from candleworks.operators.trades import closes_from_trades
 from candleworks.plans.dates import LATEST_RUN
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
@@ -49,7 +49,7 @@ def alerts_band(spark: SparkSession, tables: str) -> DataFrame:
 def trades_to_alerts(spark: SparkSession, tables: str, run_date: date = LATEST_RUN) -> DataFrame:
     """From raw trades to the symbols that closed at or below their floor in a run's look-back range."""
     recent = read_table(spark, tables, "trades").where(on_dates(F.col("ts"), *lookback_range(run_date)))
-    return price_alerts(bars_from_trades(recent), _rules(spark, tables)).select(*ALERT_COLUMNS)
+    return price_alerts(closes_from_trades(recent), _rules(spark, tables)).select(*ALERT_COLUMNS)
 
 
 def config_rules(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,8 @@ delivered AS (
     UNION ALL
     SELECT r.run_date, exchange_symbol, event_date FROM runs r JOIN inserted i ON i.run_date < r.run_date
 ), agreed AS (
-    SELECT run_date, exchange_symbol, event_date FROM (SELECT DISTINCT * FROM delivered) GROUP BY ALL HAVING count(*) = 1
+    SELECT run_date, exchange_symbol, event_date FROM (SELECT DISTINCT * FROM delivered)
+    GROUP BY ALL HAVING count(*) = 1
 ), actions AS (
     SELECT run_date, 'updated' AS action FROM existing SEMI JOIN agreed USING (run_date, exchange_symbol, event_date)
     UNION ALL

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT ticker, run_date, count(*) FILTER (outcome = 'ok') AS n_good, count(*) FILTER (http_status = 429) AS n_limited
+    SELECT ticker, run_date, count(*) FILTER (outcome = 'ok') AS n_good,
+           count(*) FILTER (http_status = 429) AS n_limited
     FROM (
         SELECT DISTINCT ticker, range::DATE AS run_date
         FROM bar_responses, range(DATE '2024-01-01', DATE '2024-01-21', INTERVAL 1 DAY)

@@ -8,7 +8,6 @@ takes those dates from the draft.
 A table takes one writer at a time. Any Parquet reader can read it.
 """
 
-import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from typing import Self, TypedDict
@@ -145,7 +144,7 @@ class DatedTable:
         change: Callable[[DataFrame], DataFrame],
         set_aside: Callable[[DataFrame], None],
     ) -> _Draft:
-        folder, rows = f"_drafts/{uuid.uuid4().hex}", change(self._read_dates(dates))
+        folder, rows = self.folder.new_working_folder("_drafts"), change(self._read_dates(dates))
         tagged = rows if ACTION in rows.columns else rows.withColumn(ACTION, F.lit(UPDATED))
         conform(tagged, self._draft_schema).write.parquet(self.folder.path_of(folder))
 

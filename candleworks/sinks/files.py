@@ -1,6 +1,7 @@
 """Small files and folder listings on whatever file system Spark is configured for."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -13,6 +14,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._working_folders: set[str] = set()
 
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
@@ -65,8 +67,16 @@ class Folder:
         if not self.is_written(name):
             self.write(name, writer)
 
+    def new_working_folder(self, parent: str) -> str:
+        """An unused name below `parent`."""
+        name = f"{parent}/{uuid.uuid4().hex}"
+        self._working_folders.add(name)
+        return name
+
     def discard(self, name: str) -> None:
-        """Remove a working folder that the caller has just made."""
+        """Remove a folder that this object's `new_working_folder` named. Any other is refused."""
+        if name not in self._working_folders:
+            raise ValueError(f"{name} is not a working folder of this run")
         self._fs.delete(self._entry(name), True)
 
     def _entry(self, name: str) -> Any:

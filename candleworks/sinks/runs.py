@@ -96,3 +96,10 @@ class RunOutput:
         if not self.folder.exists():
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.folder.path)
+
+
+class Quarantine(RunOutput):
+    """An output for the few rows that many tasks set aside. They are gathered, so that they make few files."""
+
+    def replace(self, run: Run, rows: DataFrame) -> None:
+        super().replace(run, conform(rows, self.schema).hint("rebalance"))

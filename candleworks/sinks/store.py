@@ -7,7 +7,7 @@ from candleworks.runtime import scratch_folder
 from candleworks.schemas import DAILY, Grain
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.run_log import RunLog
-from candleworks.sinks.runs import RunOutput
+from candleworks.sinks.runs import Quarantine, RunOutput
 
 
 class Store:
@@ -35,7 +35,7 @@ class Store:
 
     def quarantine(self, name: str, schema: T.StructType) -> RunOutput:
         """Rows that a job has set aside for inspection."""
-        return RunOutput(self.spark, f"{self.root}/quarantine/{name}", schema)
+        return Quarantine(self.spark, f"{self.root}/quarantine/{name}", schema)
 
     def outbox(self, name: str, schema: T.StructType) -> RunOutput:
         """Alerts and messages waiting to be delivered."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.runtime import settings
 from candleworks.schemas import DATE, LONG, struct_of
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
@@ -11,6 +12,9 @@ from candleworks.streaming.batches import start_batches
 
 FETCH_HEALTH = struct_of(run_date=DATE, **{f"n_{outcome}": LONG for outcome in OUTCOMES}, n_empty=LONG)
 
+# A query copies its settings when it starts. So little state does not need one store per shuffle partition.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
+
 
 def fetch_health(store: Store) -> DataFrame:
     """The counts as of the last finished batch."""
@@ -25,9 +29,11 @@ def start_fetch_health(store: Store, responses: DataFrame, every: str | None = N
 
     def handle(counts: DataFrame, run: Run) -> None:
         # Spark commits a batch's state as the batch is read, so a replay must write its snapshot again.
-        _snapshots(store).replace(run, counts.repartition(1))
+        _snapshots(store).replace(run, counts)
 
-    return start_batches(store, "fetch-health", outcome_counts(decode_responses(responses)), handle, every, "complete")
+    live_counts = outcome_counts(decode_responses(responses))
+    with settings(responses.sparkSession, _FEW_STATE_STORES):
+        return start_batches(store, "fetch-health", live_counts, handle, every, "complete")
 
 
 def _snapshots(store: Store) -> RunOutput:

@@ -1,8 +1,7 @@
 """Short ways to write down the few rows that a test is about. All symbols and prices are made up."""
 
 import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -70,25 +69,11 @@ def at(minutes: float) -> datetime:
     return datetime(2024, 1, 8, 15) + timedelta(minutes=minutes)
 
 
-def trade(event_id: int, symbol: str, minute: float, price: float, qty: int = 1, reported: float | None = None) -> tuple:
+def trade(
+    event_id: int, symbol: str | None, minute: float, price: float, qty: int = 1, reported: float | None = None
+) -> tuple:
     return event_id, symbol, at(minute), price, qty, at(minute if reported is None else reported)
 
 
 def trades(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, TRADES, rows)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings that last for the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

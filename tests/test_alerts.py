@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from candleworks.operators.alerts import ABOVE_LIMIT, BELOW_LIMIT, price_alerts
 from candleworks.operators.messages import NUMBERED_ALERT, alert_messages, config_digests
 from candleworks.operators.numbering import number_rows
+from candleworks.runtime import settings
 from candleworks.schemas import LONG, WATCH_CONFIGS, struct_of
 from candleworks.sources.configs import rules_from_configs
-from tests.building import bar, bars, day, frame, rules, settings
+from tests.building import bar, bars, day, frame, rules
 from tests.comparing import rows_of
 
 HEAD = (
@@ -45,6 +46,12 @@ def test_which_closes_alert(spark, mode, column):
     assert rows_of(alerts, "exchange_symbol", "close_price", "status") == expected
 
 
+def test_the_labels_can_be_chosen(spark):
+    closes = bars(spark, bar("A", 1, 1.0), bar("A", 2, 9.0))
+    alerts = price_alerts(closes, rules(spark, A=(2, 8)), "band", above="high", below="low")
+    assert rows_of(alerts, "close_price", "status") == Counter([(1, "low"), (9, "high")])
+
+
 def test_an_unknown_mode_is_refused(spark):
     with pytest.raises(ValueError, match="alert mode"):
         price_alerts(bars(spark), rules(spark), "high")

@@ -22,9 +22,10 @@ def test_a_repeated_rule_has_its_first_position_and_its_last_value(spark):
 
 
 def test_only_numbers_are_limits_and_only_strings_are_stocks(spark):
-    text = '{"stocks": [7, null, ["8"]], "thresholds": {"7": {"min": "1", "max": 2e1}, "8": null, "9": [{"min": 1}]}}'
+    text = '{"stocks": [7, null, ["8"]], "thresholds": {"7": {"min": "1", "max": 2e1}, "8": null, "9": [{"min": 1}], '
+    text += '"10": {"min": NaN, "max": Infinity}}}'
     assert rows_of(rules_from_configs(configs(spark, text)).drop("config_id")) == Counter(
-        [(1, "7", None, 20, False), (2, "8", None, None, False), (3, "9", None, None, False)]
+        [(1, "7", None, 20, False), *((n, symbol, None, None, False) for n, symbol in [(2, "8"), (3, "9"), (4, "10")])]
     )
 
 

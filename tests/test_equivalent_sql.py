@@ -1,5 +1,9 @@
 """Every query that SQL can state returns what DuckDB computes from that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from candleworks.plans.catalog import ready_made_queries
@@ -9,13 +13,27 @@ from tests.comparing import assert_same_table, run_sql
 QUERIES, SQL = ready_made_queries(), equivalent_sql()
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future[pa.Table]]]:
+    """The results that the selected tests need. Small queries leave most cores idle, so several run at a time."""
+
+    def run(name: str, tables: str) -> pa.Table:
+        return QUERIES[name](spark, tables).toArrow()
+
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], params["folder"]) for params in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, folder): pool.submit(run, name, request.getfixturevalue(folder)) for name, folder in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("folder", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("name", SQL)
-def test_query_equals_its_sql(spark, request, name, folder):
-    tables = request.getfixturevalue(folder)
-    assert_same_table(QUERIES[name](spark, tables).toArrow(), run_sql(SQL[name], tables))
+def test_query_equals_its_sql(results, request, name, folder):
+    assert_same_table(results[name, folder].result(), run_sql(SQL[name], request.getfixturevalue(folder)))
 
 
+@pytest.mark.parametrize("folder", ["empty_tables"])
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))
-def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty_tables, name):
-    assert QUERIES[name](spark, empty_tables).collect() == []
+def test_query_without_sql_returns_nothing_for_no_input(results, name, folder):
+    assert results[name, folder].result().num_rows == 0

@@ -10,7 +10,7 @@ from types import SimpleNamespace
 import pytest
 
 from candleworks import cli
-from candleworks.jobs.fetching import fetch_run, fetched_outcomes
+from candleworks.jobs.fetching import fetch_daily, fetch_intraday, fetch_run, fetched_outcomes
 from candleworks.jobs.ingest import ingested_bars
 from candleworks.jobs.refresh import alert_outbox
 from candleworks.schemas import INTRADAY, WATCHLIST
@@ -21,7 +21,7 @@ from candleworks.sources.http import HttpTransport
 from candleworks.sources.landing import land_responses
 from candleworks.sources.request_plans import lookback_range, plan_backfill, plan_requests
 from candleworks.streaming.bar_loads import live_daily_bars
-from tests.building import LATER, day, frame, response, responses
+from tests.building import LATER, day, frame, response, responses, rules
 from tests.comparing import rows_of
 
 KEY = "made up/key"
@@ -97,6 +97,14 @@ def test_a_failure_drops_only_its_own_ticker_and_never_stores_the_key(spark, sto
     assert rows_of(again, "run_date", "run_ts") == {(day(20), LATER): 6}
 
 
+def test_a_timespan_that_does_not_fit_the_table_is_refused(spark, store):
+    provider, watchlist = Provider(made_up_provider(), KEY), frame(spark, WATCHLIST, [(1, "A")])
+    with pytest.raises(ValueError, match="collide"):
+        fetch_daily(store, provider, watchlist, rules(spark), day(20), timespan="hour")
+    with pytest.raises(ValueError, match="shorter than a day"):
+        fetch_intraday(store, provider, watchlist, day(20), timespan="week")
+
+
 def test_the_key_is_scrubbed_in_its_url_spellings_too():
     assert Provider(made_up_provider(), KEY).scrub("made%20up/key or made+up%2Fkey") == "*** or ***"
 

@@ -183,7 +183,8 @@ def test_ingestion_takes_each_landed_file_once_and_quarantines_unreadable_lines(
         [(day(10), 4, 1, 6, day(8), day(10)), (day(11), 2, 1, 3, day(10), day(11))]
     )
     assert ingested_bars(store).read().count() == 9
-    assert ('{"response_id": 9, "tick', "request_error") in rows_of(response_quarantine(store).read(), "body", "outcome")
+    quarantined = rows_of(response_quarantine(store).read(), "body", "outcome")
+    assert ('{"response_id": 9, "tick', "request_error") in quarantined
 
 
 def test_classifying_quarantines_rejected_responses_with_their_error_text(spark, store):

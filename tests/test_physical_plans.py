@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from candleworks.operators.joins import join_summary
 from candleworks.plans.catalog import ready_made_queries
-from tests.building import settings
+from candleworks.runtime import settings
 
 # The queries that are one lazy plan, without a write or a checkpoint on the way.
 LAZY_QUERIES = """

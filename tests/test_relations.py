@@ -92,8 +92,8 @@ def test_renamed_symbols_when_many_hold_the_same_bars(spark, n_closes, n_rows):
 
 def test_components_of_a_long_chain_a_star_and_a_triangle(spark):
     chain = random.Random(0).sample(range(200), 200)
-    links = [*pairwise(chain), *((399, leaf) for leaf in range(300, 399)), (501, 500), (501, 502), (502, 500), (500, 501)]
-    found = connected_components(frame(spark, struct_of(one=LONG, other=LONG), links))
+    star, triangle = [(399, leaf) for leaf in range(300, 399)], [(501, 500), (501, 502), (502, 500), (500, 501)]
+    found = connected_components(frame(spark, struct_of(one=LONG, other=LONG), [*pairwise(chain), *star, *triangle]))
     groups = (range(200), range(300, 400), range(500, 503))
     assert rows_of(found) == Counter((node, group[0]) for group in groups for node in group)
 

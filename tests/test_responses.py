@@ -121,6 +121,14 @@ def test_the_key_profile_counts_a_repeated_key_once_with_its_last_value(spark):
     )
 
 
+def test_the_key_profile_keeps_keys_that_look_like_members(spark):
+    keys = ['":12', ":12", "a\\", "12"]
+    body = json.dumps({"results": [dict.fromkeys(keys, -1.5e-9)]})
+    assert rows_of(bar_key_profile(answered(spark, (200, body))), "bar_key", "json_type") == Counter(
+        (key, "number") for key in keys
+    )
+
+
 _SCALARS = st.none() | st.booleans() | st.integers(-9, 9) | st.floats(-9, 9) | st.text('"\\{}[],$1é', max_size=4)
 _VALUES = st.recursive(
     _SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("cvx"), inner), max_leaves=6

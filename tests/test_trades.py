@@ -29,7 +29,8 @@ def test_open_and_close_go_by_time_and_then_by_id_over_the_whole_range_of_both(s
 
 def test_unusable_and_redelivered_trades_do_not_count(spark):
     usable = [trade(1, "A", 0, 2.0, 3), trade(2, "A", 1, 6.0)]
-    unusable = [trade(3, "A", 0, math.nan), trade(4, "A", 0, math.inf), trade(5, "A", 0, 9.0, 0), trade(6, None, 0, 9.0)]
+    unusable = [trade(3, "A", 0, math.nan), trade(4, "A", 0, math.inf), trade(5, "A", 0, 9.0, qty=0)]
+    unusable += [trade(6, None, 0, 9.0)]
     built = bars_from_trades(trades(spark, *usable, *usable, *unusable))
     assert rows_of(built, *MEASURES) == {(4, 3, 2, 6, 6, 2, 2): 1}
 
