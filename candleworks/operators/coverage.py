@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import is_weekend, weekday_date, weekday_number
+from candleworks.operators.joins import join_summary
 from candleworks.schemas import STAMP, SYMBOL
-from candleworks.sources.request_plans import LOOKBACK_DAYS, request_path, watched_tickers
+from candleworks.sources.request_plans import LOOKBACK_DAYS, plan_requests, request_path, watched_tickers
 from candleworks.sources.responses import OK, RATE_LIMITED
 
 
@@ -38,6 +39,18 @@ def missing_weekdays(watchlist: DataFrame, bars: DataFrame, as_of: date) -> Data
     ).select("*", request_path())
 
 
+def unanswered_requests(watchlist: DataFrame, decoded: DataFrame, run_date: date) -> DataFrame:
+    """A scheduled run's requests that got no good response, with the `last_outcome` of any that they did get."""
+    answers = (
+        decoded.where(F.col("run_date") == run_date)
+        .groupBy("ticker")
+        .agg(F.bool_or(F.col("outcome") == OK).alias("good"), F.max_by("outcome", "response_id").alias("last_outcome"))
+    )
+    requests = join_summary(plan_requests(watchlist, run_date), answers, ["ticker"], "left")
+    unanswered = requests.where("good IS NOT TRUE")
+    return unanswered.select("list_pos", "ticker", "from_date", "to_date", "path", "last_outcome")
+
+
 def missed_runs(decoded: DataFrame, first_run: date, last_run: date) -> DataFrame:
     """One row per ticker and stretch of daily runs without a good response.
 

@@ -21,5 +21,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: s
 
 
 def on_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
-    """The rows whose `event_date` occurs in `other`. The dates can be broadcast because the calendar bounds them."""
-    return rows.join(F.broadcast(other.select("event_date").distinct()), "event_date", "left_semi")
+    """The rows whose `event_date` occurs in `other`. A table partitioned by date is then read only on those dates."""
+    return rows.join(_dates(other), "event_date", "left_semi")
+
+
+def off_dates_of(rows: DataFrame, other: DataFrame) -> DataFrame:
+    """The rows that `on_dates_of` leaves out."""
+    return rows.join(_dates(other), "event_date", "left_anti")
+
+
+def _dates(rows: DataFrame) -> DataFrame:
+    """The calendar bounds the number of dates, so they can be broadcast at any scale."""
+    return F.broadcast(rows.select("event_date").distinct())

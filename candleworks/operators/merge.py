@@ -4,7 +4,8 @@ Rows match on symbol and time. Symbols compare exactly and null keys never match
 seven measures, nulls too, and keeps its stamp, which therefore means "first inserted". If a key's batch rows disagree
 there is no right answer, so its stored rows stay as they are. All unmatched batch rows are inserted, repeats included.
 
-Each join has one side reduced to one row per key, so repeated keys cannot multiply rows.
+Each join has one side reduced to one row per key, so repeated keys cannot multiply rows. The `upsert` functions expect
+only the stored rows of the batch's dates; the previews take a whole daily history and shuffle only those dates.
 """
 
 from collections.abc import Sequence
@@ -13,9 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.logic import filled, labels_that_apply
-from candleworks.operators.joins import join_summary, on_dates_of
+from candleworks.operators.joins import join_summary, off_dates_of, on_dates_of
 from candleworks.schemas import ACTION, DAILY, INSERTED, KEPT, MEASURES, SET_ASIDE, STAMP, SYMBOL, UPDATED, Grain
 
+# What a staged row is good for in a merge that a database carries out.
+ROLE = "merge_role"
+CORRECTION, CANDIDATE, DISPUTED = "correction", "candidate", "disputed"
+
 _AGREED = " AND ".join(f"min({m}) <=> max({m}) AND count({m}) IN (0, count(1))" for m in MEASURES)
 
 
@@ -25,21 +30,11 @@ def proposals(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return batch.where(filled(*key)).groupBy(*key).agg(F.expr(f"{_AGREED} AS agreed"), *new_measures)
 
 
-def update_matched(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """Every stored row after the merge, with `action` 'updated' or 'kept'."""
-    rows = join_summary(stored, proposals(batch, grain.key), grain.key, "left")
-    return _take_agreed(rows.withColumn(ACTION, F.when(F.col("agreed"), UPDATED).otherwise(KEPT)), grain)
-
-
-def insert_unmatched(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """The batch rows whose key is not stored, with `action` 'inserted'."""
-    return _unmatched(stored, batch, grain).select(*grain.columns, F.lit(INSERTED).alias(ACTION))
-
-
 def upsert(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """All rows after the merge, each with the `action` that produced it, and the `ambiguous_rows` as 'set_aside'.
+    """All rows after the merge, each with the `action` that produced it.
 
-    The fate of each batch key is decided once, and a single join then applies it to the rows of both sides.
+    Batch rows that disagree about a stored key are included as 'set_aside'. The fate of each batch key is decided once,
+    and a single join then applies it to the rows of both sides.
     """
     stored_keys = _keys(stored, grain).withColumn("matched", F.lit(True))
     decisions = proposals(batch, grain.key).join(stored_keys, grain.key, "left")
@@ -87,10 +82,31 @@ def upsert_newest(stored: DataFrame, batch: DataFrame, grain: Grain, order: Sequ
     return merged.selectExpr(STAMP, *grain.key, *(f"newest.{c}" for c in (*MEASURES, *order)), f"{action} AS {ACTION}")
 
 
-def ambiguous_rows(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """The batch rows that a merge ignores because they disagree about a stored key."""
-    disputed = proposals(batch, grain.key).where("NOT agreed").select(*grain.key)
-    return join_summary(batch, disputed.join(_keys(stored, grain), grain.key, "left_semi"), grain.key, "left_semi")
+def with_merge_roles(batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
+    """A batch prepared for a database to merge, without looking at the stored rows.
+
+    Every row is a 'candidate' for insertion, or 'disputed' if its key's rows disagree. Each other key also gets one
+    'correction' row, so that no stored row is matched twice.
+    """
+    proposed = proposals(batch, grain.key)
+    corrections = proposed.where("agreed").selectExpr(
+        *grain.key, *(f"new_{m} AS {m}" for m in MEASURES), f"'{CORRECTION}' AS {ROLE}"
+    )
+    role = F.when(~F.col("agreed"), DISPUTED).otherwise(CANDIDATE).alias(ROLE)
+    rows = join_summary(batch, proposed.where("NOT agreed"), grain.key, "left").select(*grain.columns, role)
+    return rows.unionByName(corrections, allowMissingColumns=True)
+
+
+def update_matched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every stored row after merging a daily batch, with `action` 'updated' or 'kept'."""
+    rows = join_summary(on_dates_of(stored, batch), proposals(batch, DAILY.key), DAILY.key, "left")
+    touched = _take_agreed(rows.withColumn(ACTION, F.when(F.col("agreed"), UPDATED).otherwise(KEPT)), DAILY)
+    return touched.union(off_dates_of(stored, batch).select(*DAILY.columns, F.lit(KEPT)))
+
+
+def insert_unmatched(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows of a daily batch whose key is not stored, with `action` 'inserted'."""
+    return _unmatched(on_dates_of(stored, batch), batch, DAILY).select(*DAILY.columns, F.lit(INSERTED).alias(ACTION))
 
 
 def repeated_batch_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -131,17 +147,17 @@ def merge_counts_by_date(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def change_feed(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """The inserts of a merge and those updates that change a value, with old and new close and volume."""
+def change_feed(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The inserts of a daily batch and those updates that change a value, with old and new close and volume."""
     changed = labels_that_apply({m: F.expr(f"NOT ({m} <=> new_{m})") for m in MEASURES})
     updates = (
-        join_summary(stored, proposals(batch, grain.key).where("agreed"), grain.key)
+        join_summary(on_dates_of(stored, batch), proposals(batch, DAILY.key).where("agreed"), DAILY.key)
         .withColumn("changed_measures", changed)
         .where("changed_measures != ''")
         .selectExpr(
             "'update' AS change_type",
             STAMP,
-            *grain.key,
+            *DAILY.key,
             "changed_measures",
             "close_price AS old_close",
             "new_close_price AS new_close",
@@ -149,8 +165,8 @@ def change_feed(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> Da
             "new_trading_volume AS new_volume",
         )
     )
-    inserts = _unmatched(stored, batch, grain).selectExpr(
-        "'insert' AS change_type", STAMP, *grain.key, "close_price AS new_close", "trading_volume AS new_volume"
+    inserts = insert_unmatched(stored, batch).selectExpr(
+        "'insert' AS change_type", STAMP, *DAILY.key, "close_price AS new_close", "trading_volume AS new_volume"
     )
     return updates.unionByName(inserts, allowMissingColumns=True)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.jobs.ingest import classify_responses, ingest_new_files, ingest_summary
-from candleworks.operators.coverage import missing_weekdays
+from candleworks.operators.coverage import missing_weekdays, unanswered_requests
 from candleworks.operators.normalize import normalize
 from candleworks.plans.dates import FIRST_RUN, LAST_LOADED_RUN, LATEST_RUN
 from candleworks.schemas import INTRADAY
@@ -37,6 +37,12 @@ def gap_refetch_plan(spark: SparkSession, tables: str, as_of: date = LAST_LOADED
     return missing_weekdays(read_table(spark, tables, "watchlist"), read_table(spark, tables, "daily_bars"), as_of)
 
 
+def retry_request_plan(spark: SparkSession, tables: str, run_date: date = LATEST_RUN) -> DataFrame:
+    """The requests that a run skipped after a failure, to send again rather than wait for the next run's alerts."""
+    decoded = decode_responses(read_responses(spark, tables))
+    return unanswered_requests(read_table(spark, tables, "watchlist"), decoded, run_date)
+
+
 def response_outcomes(
     spark: SparkSession, tables: str, run_id: str = "classify", output: str | None = None
 ) -> DataFrame:

@@ -38,6 +38,10 @@ class Transaction:
         finally:
             rows.close()
 
+    def count_rows(self, table: str) -> int:
+        """The number of rows in a table."""
+        return int(self.first_row(f"SELECT COUNT(*) FROM {table}")[0])
+
     def has_table(self, name: str) -> bool:
         """Whether the connection's schema has a table of this unquoted name."""
         catalog = self._connection.getMetaData()
@@ -78,6 +82,11 @@ class Database:
             finally:
                 connection.close()
 
+    def execute(self, statement: str) -> None:
+        """Run a statement in a transaction of its own."""
+        with self.transaction() as transaction:
+            transaction.execute(statement)
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows by column name from parallel tasks, each in a transaction of its own."""
         properties = {"batchsize": _BATCH_ROWS, **self._properties}
@@ -85,7 +94,7 @@ class Database:
             rows.repartition(self._max_connections).write.jdbc(self._url, table, "append", properties)
 
     def read(self, table: str, split_column: str) -> DataFrame:
-        """A table, read by parallel tasks over ranges of a date or time column. Filters are pushed to the database."""
+        """A table or a named subquery, read by parallel tasks over ranges of a date or time column."""
         with self.transaction() as transaction:
             lowest, highest = transaction.first_row(f"SELECT MIN({split_column}), MAX({split_column}) FROM {table}")
         ranges = _time_ranges(split_column, lowest, highest, self._max_connections)

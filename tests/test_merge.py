@@ -4,7 +4,6 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from candleworks.operators import merge
 from candleworks.schemas import DAILY, DATE, LONG, struct_of
@@ -55,9 +54,11 @@ def test_the_merge_equals_its_restatement_and_its_parts(spark, seed):
 
     table = Counter(row[:-1] for row in merged.elements() if row[-1] != "set_aside")
     assert table == Counter(merged_row_by_row(stored_rows, batch_rows))
-    ambiguous = merge.ambiguous_rows(stored, batch).select(*DAILY.columns, F.lit("set_aside"))
-    parts = (merge.update_matched(stored, batch), merge.insert_unmatched(stored, batch), ambiguous)
-    assert merged == sum(map(rows_of, parts), Counter())
+    stored_keys = {row[1:3] for row in stored_rows if None not in row[1:3]}
+    n_versions = Counter(row[1:3] for row in set(batch_rows) if row[1:3] in stored_keys)
+    ambiguous = Counter((*row, "set_aside") for row in batch_rows if n_versions[row[1:3]] > 1)
+    parts = (merge.update_matched(stored, batch), merge.insert_unmatched(stored, batch))
+    assert merged == sum(map(rows_of, parts), ambiguous)
 
 
 def test_merging_a_batch_with_complete_keys_twice_equals_merging_it_once(spark):

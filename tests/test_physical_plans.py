@@ -19,7 +19,7 @@ LAZY_QUERIES = """
     rollup_calendar_bars rollup_minute_bars detected_splits split_adjusted_history bar_revisions response_schema_drift
     fetch_outages symbol_freshness reconcile_trades_with_bars trade_price_check top_movers rolling_price_bands
     filled_daily_closes max_drawdown market_beta trailing_floor_alerts suggested_thresholds active_symbols_estimate
-    report_delay_quantiles busiest_symbols
+    report_delay_quantiles busiest_symbols retry_request_plan lookback_yield
 """.split()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
