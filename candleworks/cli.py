@@ -17,6 +17,7 @@ from candleworks.jobs.fetching import fetch_daily, fetch_history, fetch_intraday
 from candleworks.jobs.ingest import ingest_new_files, ingest_summary
 from candleworks.jobs.maintenance import compact_bars
 from candleworks.jobs.refresh import RETRIES, RETRY_PAUSE_SECONDS
+from candleworks.jobs.staging import response_quarantine
 from candleworks.plans.catalog import ready_made_queries
 from candleworks.runtime import keep_trying
 from candleworks.schemas import DAILY, INTRADAY, Grain
@@ -124,6 +125,7 @@ def _queries(options: Namespace) -> None:
 def _run(store: Store, options: Namespace, job: Callable[[], Run]) -> None:
     run = keep_trying(job, options.retries + 1, options.retry_pause)
     store.run_log.read().where(F.col("run_id") == run.id).drop("subject", "body").show(truncate=60)
+    response_quarantine(store).read_run(run).groupBy("outcome").agg(F.count("*").alias("n_rejected")).show()
 
 
 def _session() -> SparkSession:

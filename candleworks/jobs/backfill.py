@@ -36,6 +36,7 @@ def catch_up(
     """Load the runs that the log does not show as finished, in date order, and return their dates.
 
     Each run gets its own log entry, so the job can stop anywhere, or after `max_runs`, and simply be started again.
+    A run without responses counts as finished too, so give only dates whose responses have landed.
     """
     _check_range(first_run, last_run)
     runs = (Run.on(first_run + timedelta(days)) for days in range((last_run - first_run).days + 1))

@@ -15,13 +15,13 @@ from candleworks.functions.logic import filled
 from candleworks.functions.numbers import is_positive
 from candleworks.functions.times import epoch_micros, period_start, periods_holding
 from candleworks.operators.normalize import grain_for
-from candleworks.schemas import DOUBLE, MEASURE_FIELDS, MEASURES, SYMBOL, struct_of
+from candleworks.schemas import DOUBLE, MEASURES, SYMBOL, struct_of
 
 TRADE_COLUMNS = ("event_id", SYMBOL, "ts", "price", "qty")
 
 _TRADE_ORDER = T.DecimalType(38, 0)
-# The measures, plus what `combine_bars` needs in order to add more trades to a bar.
-OPEN_BAR_FIELDS = struct_of(MEASURE_FIELDS, turnover=DOUBLE, first_trade=_TRADE_ORDER, last_trade=_TRADE_ORDER)
+# What `combine_bars` needs beside the measures in order to add more trades to a bar.
+OPEN_BAR_FIELDS = struct_of(turnover=DOUBLE, first_trade=_TRADE_ORDER, last_trade=_TRADE_ORDER)
 
 
 def is_usable_trade() -> Column:

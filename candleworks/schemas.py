@@ -1,5 +1,6 @@
 """Declared schemas of everything the jobs read and store. All times are UTC without a zone."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ INT, LONG, DOUBLE, STRING = T.IntegerType(), T.LongType(), T.DoubleType(), T.Str
 BOOLEAN, DATE, TIME = T.BooleanType(), T.DateType(), T.TimestampNTZType()
 
 
-def struct_of(*bases: T.StructType, **columns: T.DataType) -> T.StructType:
+def struct_of(*bases: Iterable[T.StructField], **columns: T.DataType) -> T.StructType:
     """A schema with the fields of `bases` followed by the named columns, all nullable."""
     inherited = [field for base in bases for field in base]
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])

@@ -8,14 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.schemas import LONG, RESPONSES, STRING, struct_of
+from candleworks.schemas import DATE, LONG, RESPONSES, STRING, struct_of
 
 LANDED_RESPONSES = struct_of(RESPONSES, list_pos=LONG, path=STRING)
 
-_LINES = struct_of(LANDED_RESPONSES, broken_line=STRING)
+# Spark puts partition columns last. A stream that starts on an empty folder fails later unless its schema does too.
+_LINES = struct_of((field for field in LANDED_RESPONSES if field.name != "run_date"), broken_line=STRING, run_date=DATE)
 _OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
     "columnNameOfCorruptRecord": "broken_line",
+    # By default a stream passes over files that are a week older than its newest, such as restored ones.
+    "maxFileAge": "36500d",
 }
 
 

@@ -14,7 +14,7 @@ from candleworks.functions.times import CLOCK_TIMESPANS, period_start
 from candleworks.operators.spells import SPELL_GAP, SPELLS, join_pieces, spell_pieces
 from candleworks.operators.trades import OPEN_BAR_FIELDS, combine_bars, is_usable_trade, one_bar_per_trade
 from candleworks.runtime import side_by_side
-from candleworks.schemas import BOOLEAN, INTRADAY, MEASURES, STRING, TIME, TRADES, struct_of
+from candleworks.schemas import BOOLEAN, INTRADAY, MEASURE_FIELDS, MEASURES, STRING, TIME, TRADES, struct_of
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
@@ -25,7 +25,7 @@ MAX_REPORT_DELAY = timedelta(minutes=10)
 # How far a trade may lag behind the feed's order and still find its minute open.
 FEED_DISORDER = timedelta(minutes=10)
 
-_MINUTE_BARS = struct_of(struct_of(exchange_symbol=STRING, event_datetime=TIME), OPEN_BAR_FIELDS)
+_MINUTE_BARS = struct_of(struct_of(exchange_symbol=STRING, event_datetime=TIME), MEASURE_FIELDS, OPEN_BAR_FIELDS)
 
 
 def live_minute_bars(store: Store) -> DataFrame:
@@ -70,9 +70,10 @@ def start_minute_bars(
         arrivals = one_bar_per_trade(judged.where("reason IS NULL")).select(_MINUTE_BARS.names)
         still_open = table.read_previous(run).where("NOT final").drop("final")
         bars = combine_bars(still_open.unionByName(arrivals), INTRADAY.key).withColumn("final", is_final_after(run))
+        only_while_open = {name: F.when(~F.col("final"), F.col(name)) for name in OPEN_BAR_FIELDS.names}
         side_by_side(
             store.spark,
-            lambda: table.write(run, bars),
+            lambda: table.write(run, bars.withColumns(only_while_open)),
             lambda: set_aside_trades(store).write(run, judged.where("reason IS NOT NULL")),
         )
 

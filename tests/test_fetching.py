@@ -1,5 +1,6 @@
 """Requests, the calls to the provider and the command line. The provider, its address and the key are made up."""
 
+import io
 import json
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -8,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+import requests
 
 from candleworks import cli
 from candleworks.jobs.fetching import fetch_daily, fetch_intraday, fetch_run, fetched_outcomes
@@ -16,7 +18,7 @@ from candleworks.jobs.refresh import alert_outbox
 from candleworks.schemas import INTRADAY, WATCHLIST
 from candleworks.sinks.database import embedded_database
 from candleworks.sinks.warehouse import WarehouseTable
-from candleworks.sources.fetch import FetchPolicy, Provider, Transport, Worker
+from candleworks.sources.fetch import FetchPolicy, Provider, Transport, Worker, fetch
 from candleworks.sources.http import HttpTransport
 from candleworks.sources.landing import land_responses
 from candleworks.sources.request_plans import lookback_range, plan_backfill, plan_requests
@@ -66,10 +68,10 @@ def test_a_run_looks_back_eight_days(run_date, mode, expected):
 
 @pytest.mark.parametrize("last_run", [1, 10, 11])
 def test_a_backfill_asks_for_each_ticker_and_date_once(spark, last_run):
-    requests = plan_backfill(frame(spark, WATCHLIST, enumerate(["A", "A", None, ""])), day(1), day(last_run)).collect()
+    planned = plan_backfill(frame(spark, WATCHLIST, enumerate(["A", "A", None, ""])), day(1), day(last_run)).collect()
     asked = Counter(
         (row.ticker, row.from_date + timedelta(n))
-        for row in requests
+        for row in planned
         for n in range((row.to_date - row.from_date).days + 1)
     )
     assert asked == Counter((ticker, day(n)) for ticker in ("A", "") for n in range(-7, last_run + 1))
@@ -159,6 +161,24 @@ def test_the_http_transport_quotes_the_ticker_and_sets_key_and_timeout():
     assert calls == [(url, {"params": {"apiKey": KEY}, "timeout": 7})]
 
 
+def test_the_http_transport_works_on_the_executors(spark):
+    class EchoingAdapter(requests.adapters.BaseAdapter):
+        """Answers with the URL that it was asked for, without opening a connection."""
+
+        def send(self, request, **options):
+            answer = requests.Response()
+            answer.status_code, answer.raw = 200, io.BytesIO(request.url.encode())
+            return answer
+
+    session = requests.Session()
+    session.mount("https://", EchoingAdapter())
+    provider = Provider(HttpTransport("https://provider.example", session=session), KEY, FetchPolicy(workers=1))
+
+    (answer,) = fetch(plan_requests(frame(spark, WATCHLIST, [(1, "É?")]), day(20)), provider).collect()
+
+    assert answer.body.endswith("/v2/aggs/ticker/%C3%89%3F/range/1/day/2024-01-12/2024-01-20?apiKey=***")
+
+
 @pytest.fixture
 def config(tmp_path) -> str:
     path = tmp_path / "config.json"

@@ -1,5 +1,6 @@
 """Streams give the same outputs across batch boundaries, restarts and replayed batches."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from candleworks.schemas import INTRADAY, MEASURES, PAYLOADS, TRADES
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
+from candleworks.sources.landing import land_responses, stream_landed
 from candleworks.streaming import alerts, bar_loads, fetch_health, trade_feed
 from candleworks.streaming.ledger import Ledger
 from candleworks.streaming.replay import StartJob, replay
@@ -100,6 +102,25 @@ def test_fetch_health_is_current_after_each_batch(spark, store):
     assert rows_of(fetch_health.fetch_health(store)) == Counter([(day(10), 2, 0, 1, 0, 1), (day(11), 0, 1, 0, 0, 0)])
 
 
+def test_a_running_stream_takes_files_from_a_folder_that_began_empty_however_old_they_are(spark, store, tmp_path):
+    landing, elsewhere = tmp_path / "landing", tmp_path / "elsewhere"
+    landing.mkdir()
+    land_responses(responses(spark, *(response(run, "A", run) for run in (10, 11))), str(elsewhere))
+    for path in elsewhere.glob("run_date=2024-01-10/*"):
+        os.utime(path, (1e9, 1e9))
+
+    query = fetch_health.start_fetch_health(store, stream_landed(spark, str(landing)), every="100 milliseconds")
+    try:
+        for run in ("run_date=2024-01-11", "run_date=2024-01-10"):
+            (elsewhere / run).rename(landing / run)
+            # The first wait can end with a listing that began before the files were there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(fetch_health.fetch_health(store), "run_date", "n_ok") == Counter([(day(10), 1), (day(11), 1)])
+
+
 def test_a_minute_bar_grows_across_batches_without_redelivered_or_late_trades(spark, store):
     feed, first = Feed(store, lambda stream: trade_feed.start_minute_bars(store, stream)), trade(5, "A", 0.5, 4.0, 3)
     feed.deliver(trades(spark, first, trade(6, "A", 0.5, 0.0)))
