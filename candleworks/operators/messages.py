@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from candleworks.operators.alerts import ALERTS, alert_status, at_floor
 from candleworks.operators.joins import join_summary
-from candleworks.runtime import checkpointed
+from candleworks.runtime import checkpointed, fan_out
 from candleworks.schemas import LONG, STRING, SYMBOL, struct_of
 
 # The subject, introduction and table headings that recipients see.
@@ -54,10 +54,8 @@ def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64)
     def table_rows(bar: Column) -> Column:
         return F.repeat(_table_row(bar["cells"], alert_status(bar["close_price"])), bar["copies"].cast("int"))
 
-    # The text is far larger than the rows it comes from, so the tasks are not left to be merged by input size.
-    n_tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sections = (
-        rules.repartition(n_tasks, SYMBOL, "salt")
+        fan_out(rules, SYMBOL, "salt")
         .join(_alerting_closes(bars, rules), [SYMBOL, "salt"])
         .where("lowest_close <= min_price")
         .withColumn("alerts", alerts)

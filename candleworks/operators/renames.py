@@ -17,7 +17,7 @@ from candleworks.functions.logic import all_of, filled
 from candleworks.functions.numbers import finite
 from candleworks.operators.components import connected_components
 from candleworks.operators.joins import join_summary
-from candleworks.runtime import checkpointed
+from candleworks.runtime import checkpointed, fan_out
 from candleworks.schemas import DAILY, SYMBOL
 
 _PRICES = ("open_price", "close_price", "highest_price", "lowest_price")
@@ -43,9 +43,7 @@ def _repeated_bars(bars: DataFrame) -> DataFrame:
 def _spanning_links(holdings: DataFrame, min_dates: int) -> DataFrame:
     """True links that connect the same groups as all true links would."""
     weights = holdings.groupBy("holder").agg(F.count("*").alias("weight")).where(F.col("weight") >= min_dates)
-    members = join_summary(holdings, weights, ["holder"]).selectExpr(
-        "array(bar) AS bucket", "holder", "weight", "true AS stray"
-    )
+    members = join_summary(holdings, weights, ["holder"]).selectExpr("array(bar) AS bucket", "holder", "weight")
     found = []
     for n_bars in range(1, min_dates + 1):
         spokes = _spokes(members)
@@ -53,17 +51,14 @@ def _spanning_links(holdings: DataFrame, min_dates: int) -> DataFrame:
         found.append(links)
         if n_bars == min_dates or (unsettled := checkpointed(_unsettled(spokes, links))).isEmpty():
             break
-        members = _split_by_a_later_bar(unsettled, holdings)
+        members = checkpointed(_split_by_a_later_bar(unsettled, holdings))
     return reduce(DataFrame.union, found)
 
 
 def _spokes(members: DataFrame) -> DataFrame:
-    """The members of the buckets that have a stray, each beside the bucket's `hub`: its member with the most bars."""
-    hubs = members.groupBy("bucket").agg(
-        F.expr("max(struct(weight, holder)).holder AS hub"), F.expr("bool_or(stray) AND count(1) > 1 AS open")
-    )
-    spokes = join_summary(members, hubs.where("open"), ["bucket"]).where("holder != hub")
-    return spokes.select("bucket", "holder", "weight", "hub")
+    """Each bucket's other members beside its `hub`, the member with the most bars."""
+    hubs = members.groupBy("bucket").agg(F.expr("max(struct(weight, holder)).holder AS hub"))
+    return join_summary(members, hubs, ["bucket"]).where("holder != hub")
 
 
 def _true_links(candidates: DataFrame, holdings: DataFrame, min_dates: int) -> DataFrame:
@@ -85,5 +80,11 @@ def _unsettled(spokes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _split_by_a_later_bar(members: DataFrame, holdings: DataFrame) -> DataFrame:
-    later = members.join(holdings, "holder").where("bar.event_date > element_at(bucket, -1).event_date")
-    return later.selectExpr("array_append(bucket, bar) AS bucket", "holder", "weight", "stray")
+    """The members of each finer bucket that has a stray. Those without one are connected through the hub already."""
+    split = (
+        fan_out(members, "holder")
+        .join(holdings, "holder")
+        .where("bar.event_date > element_at(bucket, -1).event_date")
+        .selectExpr("array_append(bucket, bar) AS bucket", "holder", "weight", "stray")
+    )
+    return join_summary(split, split.where("stray").select("bucket").distinct(), ["bucket"], "left_semi").drop("stray")

@@ -6,7 +6,10 @@ FIRST_RUN = date(2024, 1, 1)
 LATEST_RUN = date(2024, 1, 20)
 # The last run that the stored history contains.
 LAST_LOADED_RUN = date(2024, 1, 16)
+# The last run in the first of two deliveries of landed files.
+FIRST_DELIVERY_END = date(2024, 1, 10)
 FIRST_TRADE_DATE = date(2024, 1, 8)
 # Models learn up to this day and predict after it.
 LEARN_UNTIL = date(2023, 12, 15)
+# The period over which symbols' returns are compared with each other.
 COMPARE_FROM, COMPARE_TO = date(2023, 11, 1), date(2023, 12, 29)

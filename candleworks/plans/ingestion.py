@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from candleworks.jobs.ingest import classify_responses, ingest_new_files, ingest_summary
 from candleworks.operators.coverage import missing_weekdays, unanswered_requests
 from candleworks.operators.normalize import normalize
-from candleworks.plans.dates import FIRST_RUN, LAST_LOADED_RUN, LATEST_RUN
+from candleworks.plans.dates import FIRST_DELIVERY_END, FIRST_RUN, LAST_LOADED_RUN, LATEST_RUN
 from candleworks.schemas import INTRADAY
+from candleworks.sinks.files import Folder
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.sources.landing import land_responses
@@ -60,11 +61,15 @@ def normalize_intraday(spark: SparkSession, tables: str) -> DataFrame:
     return normalize(read_table(spark, tables, "minute_payloads"), INTRADAY)
 
 
-def ingest_landed_files(spark: SparkSession, tables: str, first_call_until: date = date(2024, 1, 10)) -> DataFrame:
+def ingest_landed_files(
+    spark: SparkSession, tables: str, first_call_until: date = FIRST_DELIVERY_END, output: str | None = None
+) -> DataFrame:
     """Land the response archive as files in two deliveries, ingest after each, and summarise per run what was taken."""
-    store, responses = Store(spark), read_table(spark, tables, "bar_responses")
-    landing, is_early = store.landing("responses"), F.col("run_date") <= first_call_until
-    for delivery in (responses.where(is_early), responses.where(~is_early)):
-        land_responses(delivery, landing)
+    store = Store(spark, output)
+    landing, run_date = store.landing("archive"), F.col("run_date")
+    is_landed = run_date.cast("string").isin(Folder(spark, landing).partitions("run_date"))
+    responses = read_table(spark, tables, "bar_responses").where(~is_landed)
+    for delivery in (run_date <= first_call_until, run_date > first_call_until):
+        land_responses(responses.where(delivery), landing)
         ingest_new_files(store, landing)
     return ingest_summary(store)

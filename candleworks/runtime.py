@@ -58,11 +58,18 @@ def spread(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fan_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Partition rows that are about to multiply. Adaptive execution would merge their tasks by their present size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. Lost blocks are recomputed from their lineage."""
     rows.persist()
     try:
+        # Concurrent actions on an unfilled cache would each compute it, on different executors.
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -91,7 +91,7 @@ class DatedTable:
 
     def dates(self) -> list[str]:
         """The dates that have a partition."""
-        return [name.partition("=")[2] for name in self.folder.names() if name.startswith(f"{PARTITION}=")]
+        return self.folder.partitions(PARTITION)
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The dates that these rows would be stored under. The calendar bounds their number."""

@@ -28,10 +28,11 @@ class Folder:
         """Whether the folder itself exists."""
         return self.has("")
 
-    def names(self) -> list[str]:
-        """The names of the folder's own entries, sorted."""
+    def partitions(self, column: str) -> list[str]:
+        """The values of the folder's `<column>=<value>` entries, sorted."""
         listing = self._fs.listStatus(self._entry("")) if self.exists() else []
-        return sorted(status.getPath().getName() for status in listing)
+        names = (status.getPath().getName() for status in listing)
+        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
     def write_note(self, name: str, note: Any) -> None:
         """Store a small JSON value."""

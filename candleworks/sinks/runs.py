@@ -65,10 +65,9 @@ class RunOutput:
         """Write the run's rows, bound by name, in place of those of an earlier attempt."""
         self.folder.write(f"run_id={run.id}", conform(rows, self.schema).write.format("parquet"))
 
-    def latest_run_id(self) -> str | None:
-        """The greatest id among the runs that have written their rows."""
-        latest = next(filter(self.folder.is_written, reversed(self.folder.names())), None)
-        return latest and latest.partition("=")[2]
+    def latest_run(self) -> Run | None:
+        """The run with the greatest id among those that have written their rows."""
+        return next(filter(self.has, map(Run, reversed(self.folder.partitions("run_id")))), None)
 
     def read_run(self, run: Run) -> DataFrame:
         """The rows of a run that has written them."""
@@ -82,9 +81,9 @@ class RunOutput:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
     def read_latest(self) -> DataFrame:
-        """The rows of the run with the `latest_run_id`, for outputs in which each run writes a snapshot."""
-        latest = self.latest_run_id()
-        return self.read_runs([Run(latest)] if latest else [])
+        """The rows of the `latest_run`, for outputs in which each run writes a snapshot."""
+        latest = self.latest_run()
+        return self.read_runs([latest] if latest else [])
 
     def read_previous(self, run: Run) -> DataFrame:
         """The rows of the micro-batch before this one; none for the first."""

@@ -31,8 +31,9 @@ _MINUTE_BARS = struct_of(struct_of(exchange_symbol=STRING, event_datetime=TIME),
 def live_minute_bars(store: Store) -> DataFrame:
     """The bars that `start_minute_bars` has written: all that are `final`, and the latest state of the others."""
     table = _minute_bar_table(store)
-    latest, run_id = F.lit(table.latest_run_id()), F.col("run_id")
-    current = table.read().where((run_id == latest) | (F.col("final") & (run_id < latest)))
+    latest = table.latest_run()
+    run_id, latest_id = F.col("run_id"), latest.id if latest else ""
+    current = table.read().where((run_id == latest_id) | (F.col("final") & (run_id < latest_id)))
     return current.select(*INTRADAY.key, *MEASURES, "final")
 
 
