@@ -2,7 +2,8 @@
 
 from collections import Counter
 from datetime import date, timedelta
-from itertools import islice
+from functools import partial
+from itertools import islice, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from candleworks.jobs.load import load_batch
 from candleworks.jobs.staging import responses_of_run, stage_responses
 from candleworks.operators.merge import upsert_runs
+from candleworks.runtime import side_by_side
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 
@@ -41,8 +43,18 @@ def catch_up(
     _check_range(first_run, last_run)
     runs = (Run.on(first_run + timedelta(days)) for days in range((last_run - first_run).days + 1))
     missed = list(islice((run for run in runs if not store.run_log.is_loaded(run)), max_runs))
-    for run in missed:
-        load_batch(store, run, stage_responses(store, run, responses_of_run(responses, run.run_date)))
+
+    def stage(run: Run) -> DataFrame:
+        return stage_responses(store, run, responses_of_run(responses, run.run_date))
+
+    def load(run: Run) -> None:
+        load_batch(store, run, stage(run))
+
+    # Loads must follow each other, but the next run can be staged meanwhile.
+    for run, following in pairwise(missed):
+        side_by_side(store.spark, partial(load, run), partial(stage, following))
+    if missed:
+        load(missed[-1])
     return [run.run_date for run in missed]
 
 

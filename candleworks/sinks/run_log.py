@@ -49,12 +49,16 @@ class RunLog:
         return self.folder.is_written(_partition(run, SUCCESS))
 
     def load_once(self, run: Run, load: Callable[[], Counter[str]]) -> None:
-        """Call `load` unless the run has succeeded before. Log its row counts, or log its failure and raise it."""
+        """`record` the load, unless the run has succeeded before."""
         if not self.is_loaded(run):
-            with self.failures_of(run, "load"):
-                counts = load()
-            entry = self._entry(run, SUCCESS, step="load", **{f"n_{action}": counts[action] for action in ACTIONS})
-            self.folder.write_once(_partition(run, SUCCESS), entry.write.format("parquet"))
+            self.record(run, load)
+
+    def record(self, run: Run, load: Callable[[], Counter[str]]) -> None:
+        """Call `load`. Log its row counts if it is the run's first success, or log its failure and raise it."""
+        with self.failures_of(run, "load"):
+            counts = load()
+        entry = self._entry(run, SUCCESS, step="load", **{f"n_{action}": counts[action] for action in ACTIONS})
+        self.folder.write_once(_partition(run, SUCCESS), entry.write.format("parquet"))
 
     @contextmanager
     def failures_of(self, run: Run, step: str) -> Iterator[None]:

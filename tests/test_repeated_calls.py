@@ -7,9 +7,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from candleworks.plans.catalog import ready_made_queries
+from candleworks.sinks.database import embedded_database
 from tests.comparing import assert_same_table
 
 
+def takes(query, argument: str) -> bool:
+    return argument in inspect.signature(query).parameters
+
+
 def stored_rows(output: Path) -> dict[Path, int]:
     return {path: pq.read_metadata(path).num_rows for path in output.rglob("*.parquet")}
 
@@ -17,10 +22,11 @@ def stored_rows(output: Path) -> dict[Path, int]:
 def test_a_second_call_returns_the_same_and_writes_no_further_rows(spark, odd_tables, tmp_path):
     def call_twice(query) -> None:
         output = tmp_path / query.__name__
-        result, files = query(spark, odd_tables, output=str(output)).toArrow(), stored_rows(output)
-        assert_same_table(query(spark, odd_tables, output=str(output)).toArrow(), result)
+        destination = {"output": str(output)} | ({"database": database} if takes(query, "database") else {})
+        result, files = query(spark, odd_tables, **destination).toArrow(), stored_rows(output)
+        assert_same_table(query(spark, odd_tables, **destination).toArrow(), result)
         assert stored_rows(output) == files != {}, query.__name__
 
-    writing = [query for query in ready_made_queries().values() if "output" in inspect.signature(query).parameters]
-    with ThreadPoolExecutor(4) as pool:
+    writing = [query for query in ready_made_queries().values() if takes(query, "output")]
+    with embedded_database(spark) as database, ThreadPoolExecutor(4) as pool:
         assert list(pool.map(call_twice, writing))
