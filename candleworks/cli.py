@@ -124,8 +124,12 @@ def _queries(options: Namespace) -> None:
 
 def _run(store: Store, options: Namespace, job: Callable[[], Run]) -> None:
     run = keep_trying(job, options.retries + 1, options.retry_pause)
-    store.run_log.read().where(F.col("run_id") == run.id).drop("subject", "body").show(truncate=60)
-    response_quarantine(store).read_run(run).groupBy("outcome").agg(F.count("*").alias("n_rejected")).show()
+    entries = store.run_log.read().where(F.col("run_id") == run.id).drop("subject", "body")
+    rejected = response_quarantine(store).read_run(run).groupBy("outcome").agg(F.count("*").alias("n_rejected"))
+    entries.show(truncate=60)
+    rejected.show()
+    if entries.where("n_updated + n_inserted > 0").isEmpty() and not rejected.isEmpty():
+        raise SystemExit("requests failed and no bar was loaded; once the cause is gone, run again with a new --label")
 
 
 def _session() -> SparkSession:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +36,8 @@ def forecast_volumes(bars: DataFrame, learn_until: date) -> DataFrame:
     if n_rows < _LEAST_TRAINING_ROWS or spread < 1e-9:
         scored = later.withColumn("prediction", F.lit(0.0))
     else:
-        scored = LinearRegression(solver="normal", regParam=0.01).fit(training).transform(later)
+        # Unlike `LinearRegression`, this does not read the rows a second time for a summary.
+        scored = GeneralizedLinearRegression(family="gaussian", regParam=0.01).fit(training).transform(later)
     return scored.select(*DAILY.key, "trading_volume", F.expr("exp(level + prediction) AS predicted_volume"))
 
 

@@ -30,6 +30,8 @@ _SIZES_NOTE = "_rows_per_date.json"
 _DRAFT_NOTE = "_latest_draft.json"
 # Up to this size, opening a date's file takes longer than filling it.
 _SMALL_DATE_ROWS = 20_000
+# Copies of a row compress to almost nothing, so a file's size alone would not bound the work of reading it.
+_BOUNDED_FILES = {"maxRecordsPerFile": 4_000_000}
 
 
 class _Draft(TypedDict):
@@ -134,7 +136,7 @@ class DatedTable:
             placed = placed.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
         else:
             placed = placed.hint("rebalance", PARTITION)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_BOUNDED_FILES)
         writer.partitionBy(PARTITION).parquet(self.folder.path)
 
     def _write_draft(
@@ -146,7 +148,7 @@ class DatedTable:
     ) -> _Draft:
         folder, rows = self.folder.new_working_folder("_drafts"), change(self._read_dates(dates))
         tagged = rows if ACTION in rows.columns else rows.withColumn(ACTION, F.lit(UPDATED))
-        conform(tagged, self._draft_schema).write.parquet(self.folder.path_of(folder))
+        conform(tagged, self._draft_schema).write.options(**_BOUNDED_FILES).parquet(self.folder.path_of(folder))
 
         written = self._read_draft(folder)
         tally, _ = side_by_side(

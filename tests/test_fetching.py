@@ -220,6 +220,12 @@ def test_history_and_intraday_bars_from_the_command_line(store, fetching):
     assert store.bar_table(INTRADAY).read().count() == 16
 
 
+def test_a_run_in_which_every_request_failed_ends_with_an_error(fetching, config):
+    Path(config).write_text('{"stocks": ["LOST", "DENIED"]}')
+    with pytest.raises(SystemExit, match="no bar was loaded"):
+        cli.main(["daily", *fetching, "--run-date", "2024-01-20"])
+
+
 def test_fetching_needs_the_access_key(fetching, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE)
     with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):
