@@ -53,11 +53,6 @@ def epoch_micros(time: Column) -> Column:
     return micros_between(F.expr(_EPOCH), time)
 
 
-def as_instant(time: Column) -> Column:
-    """A zone-less UTC time as a zoned timestamp, which watermarks require."""
-    return F.timestamp_micros(epoch_micros(time))
-
-
 def on_dates(time: Column, first_date: date, last_date: date) -> Column:
     """Whether a time falls on the dates from `first_date` to `last_date`, in a form that scans can push down."""
     start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_date, last_date + timedelta(1)))

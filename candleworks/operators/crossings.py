@@ -1,4 +1,4 @@
-"""Trades at which a symbol's price falls to its floor, judged in feed order."""
+"""Trades at which a symbol's price falls to its floor, taken in feed order."""
 
 import math
 
@@ -16,7 +16,7 @@ LAST_TRADES = struct_of(exchange_symbol=STRING, last_id=LONG, was_low=BOOLEAN)
 _LEAST_BLOCKS = 8
 
 
-def judge_trades(trades: DataFrame, rules: DataFrame, last_trades: DataFrame) -> DataFrame:
+def mark_low_trades(trades: DataFrame, rules: DataFrame, last_trades: DataFrame) -> DataFrame:
     """The usable trades that come after their symbol's row in `last_trades`, marked as `low` or not.
 
     Most symbols stay on one side of their floor. They cannot cross it and are left out before anything is sorted.
@@ -42,14 +42,14 @@ def balanced_block_width(trades: DataFrame) -> int:
     return 2 * (quartiles[1] - quartiles[0]) // max(math.isqrt(n_trades), _LEAST_BLOCKS) + 1 if n_trades else 1
 
 
-def floor_crossings(judged: DataFrame, ids_per_block: int) -> DataFrame:
+def floor_crossings(marked: DataFrame, ids_per_block: int) -> DataFrame:
     """The low trades whose predecessor was not low. The result is the same for every `ids_per_block`.
 
     One symbol may hold much of the feed, so trades are ordered only within blocks of consecutive ids. Just the two
     ends of each block are then ordered per symbol, to give each block's first trade its predecessor.
     """
     in_block = Window.partitionBy(SYMBOL, F.expr(f"event_id div {ids_per_block}")).orderBy("event_id")
-    ordered = judged.withColumns({"before": F.lag("low").over(in_block), "after": F.lead("low").over(in_block)})
+    ordered = marked.withColumns({"before": F.lag("low").over(in_block), "after": F.lead("low").over(in_block)})
     inside = ordered.where("low AND NOT before")
 
     previous_end = F.lag("low").over(Window.partitionBy(SYMBOL).orderBy("event_id"))

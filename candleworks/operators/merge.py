@@ -21,6 +21,7 @@ from candleworks.schemas import ACTION, DAILY, INSERTED, KEPT, MEASURES, SET_ASI
 ROLE = "merge_role"
 CORRECTION, CANDIDATE, DISPUTED = "correction", "candidate", "disputed"
 
+# Whether a group's rows are equal in every measure. Unlike counting distinct rows, this needs no shuffle of its own.
 _AGREED = " AND ".join(f"min({m}) <=> max({m}) AND count({m}) IN (0, count(1))" for m in MEASURES)
 
 

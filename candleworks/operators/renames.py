@@ -51,7 +51,7 @@ def _spanning_links(holdings: DataFrame, min_dates: int) -> DataFrame:
         found.append(links)
         if n_bars == min_dates or (unsettled := checkpointed(_unsettled(spokes, links))).isEmpty():
             break
-        members = checkpointed(_split_by_a_later_bar(unsettled, holdings))
+        members = checkpointed(_split_by_a_later_bar(unsettled))
     return reduce(DataFrame.union, found)
 
 
@@ -79,12 +79,16 @@ def _unsettled(spokes: DataFrame, links: DataFrame) -> DataFrame:
     return join_summary(marked, buckets.where("open"), ["bucket"], "left_semi")
 
 
-def _split_by_a_later_bar(members: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The members of each finer bucket that has a stray. Those without one are connected through the hub already."""
+def _split_by_a_later_bar(unsettled: DataFrame) -> DataFrame:
+    """The members of each finer bucket that has a stray. Those without one are connected through the hub already.
+
+    Two holders that meet in any settled bucket need no further look, so only unsettled buckets supply the later bar.
+    """
+    members = unsettled.selectExpr("*", "slice(bucket, 1, size(bucket) - 1) AS stem", "element_at(bucket, -1) AS bar")
     split = (
-        fan_out(members, "holder")
-        .join(holdings, "holder")
-        .where("bar.event_date > element_at(bucket, -1).event_date")
-        .selectExpr("array_append(bucket, bar) AS bucket", "holder", "weight", "stray")
+        fan_out(members, "holder", "stem")
+        .join(members.selectExpr("holder", "stem", "bar AS later_bar"), ["holder", "stem"])
+        .where("later_bar.event_date > bar.event_date")
+        .selectExpr("array_append(bucket, later_bar) AS bucket", "holder", "weight", "stray")
     )
     return join_summary(split, split.where("stray").select("bucket").distinct(), ["bucket"], "left_semi").drop("stray")

@@ -1,3 +1,3 @@
 WITH bars AS (FROM staged_bars)
 SELECT rule_pos, event_date, exchange_symbol, close_price, status
-FROM {{judged_bars}} WHERE close_price <= min_price OR close_price >= max_price
+FROM {{bars_with_rules}} WHERE close_price <= min_price OR close_price >= max_price

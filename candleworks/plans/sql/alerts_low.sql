@@ -1,2 +1,3 @@
 WITH bars AS (FROM daily_bars)
-SELECT rule_pos, event_date, exchange_symbol, close_price, status FROM {{judged_bars}} WHERE close_price <= min_price
+SELECT rule_pos, event_date, exchange_symbol, close_price, status
+FROM {{bars_with_rules}} WHERE close_price <= min_price

@@ -3,4 +3,4 @@ WITH bars AS (
     WHERE delivery.run_date = DATE '2024-01-20' AND exchange_symbol IN (SELECT ticker FROM watchlist)
 )
 SELECT row_number() OVER (ORDER BY rule_pos, delivery) AS alert_no, event_date, exchange_symbol, close_price, status
-FROM {{judged_bars}} WHERE close_price <= min_price
+FROM {{bars_with_rules}} WHERE close_price <= min_price

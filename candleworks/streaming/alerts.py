@@ -10,7 +10,7 @@ from candleworks.operators.crossings import (
     advance_last_trades,
     balanced_block_width,
     floor_crossings,
-    judge_trades,
+    mark_low_trades,
 )
 from candleworks.operators.normalize import normalize
 from candleworks.runtime import cached, side_by_side
@@ -55,14 +55,14 @@ def start_floor_crossings(
 ) -> StreamingQuery:
     """Alert when a price falls to its floor, and not again until it has recovered. Trades arrive in `event_id` order.
 
-    Per-key state would send all trades of a busy symbol through one task. Instead each batch is judged in parallel and
+    Per-key state would send all trades of a busy symbol through one task. Instead a batch is worked off in parallel and
     leaves one row per symbol for the next.
     """
     memory = store.results("last_trades", LAST_TRADES)
 
     def raise_crossings(batch: DataFrame, run: Run) -> None:
-        with cached(judge_trades(batch, rules, memory.read_previous(run))) as judged:
-            crossing_outbox(store).write(run, floor_crossings(judged, balanced_block_width(judged)))
+        with cached(mark_low_trades(batch, rules, memory.read_previous(run))) as marked:
+            crossing_outbox(store).write(run, floor_crossings(marked, balanced_block_width(marked)))
 
     def handle(batch: DataFrame, run: Run) -> None:
         side_by_side(

@@ -63,19 +63,19 @@ def start_minute_bars(
     def handle(batch: DataFrame, run: Run) -> None:
         too_late = F.col("reported_ts") - F.col("ts") > F.lit(max_delay)
         lateness = F.when(too_late, "too_late").when(is_final_after(run.previous), "out_of_order")
-        judged = (
+        checked = (
             ledger.admit(run, batch.distinct())
             .withColumn("event_datetime", period_start(F.col("ts"), "minute"))
             .withColumn("reason", F.when(is_usable_trade(), lateness).otherwise("unusable"))
         )
-        arrivals = one_bar_per_trade(judged.where("reason IS NULL")).select(_MINUTE_BARS.names)
+        arrivals = one_bar_per_trade(checked.where("reason IS NULL")).select(_MINUTE_BARS.names)
         still_open = table.read_previous(run).where("NOT final").drop("final")
         bars = combine_bars(still_open.unionByName(arrivals), INTRADAY.key).withColumn("final", is_final_after(run))
         only_while_open = {name: F.when(~F.col("final"), F.col(name)) for name in OPEN_BAR_FIELDS.names}
         side_by_side(
             store.spark,
             lambda: table.write(run, bars.withColumns(only_while_open)),
-            lambda: set_aside_trades(store).write(run, judged.where("reason IS NOT NULL")),
+            lambda: set_aside_trades(store).write(run, checked.where("reason IS NOT NULL")),
         )
 
     return start_batches(store, "minute-bars", trades.select(TRADES.names), handle, every)

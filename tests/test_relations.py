@@ -90,6 +90,14 @@ def test_renamed_symbols_when_many_hold_the_same_bars(spark, n_closes, n_rows):
     assert rows_of(symbol_groups(bars(spark, *rows))) == expected
 
 
+def test_a_link_is_found_although_every_one_or_two_of_its_bars_have_a_busier_holder(spark):
+    rows = [bar(symbol, number, 1.0) for symbol in ("OLD", "NEW") for number in (1, 2, 3)]
+    for n, shared in enumerate(combinations((1, 2, 3), 2)):
+        rows += [bar(f"BUSY{n}", number, 1.0) for number in shared]
+        rows += [bar(f"BUSY{n}", number, 2.0 + n) for number in range(10, 15)] * 2
+    assert rows_of(symbol_groups(bars(spark, *rows))) == Counter([("NEW", "NEW", 2), ("OLD", "NEW", 2)])
+
+
 def test_components_of_a_long_chain_a_star_and_a_triangle(spark):
     chain = random.Random(0).sample(range(200), 200)
     star, triangle = [(399, leaf) for leaf in range(300, 399)], [(501, 500), (501, 502), (502, 500), (500, 501)]

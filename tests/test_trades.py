@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 import pytest
 
-from candleworks.operators.crossings import LAST_TRADES, balanced_block_width, floor_crossings, judge_trades
+from candleworks.operators.crossings import LAST_TRADES, balanced_block_width, floor_crossings, mark_low_trades
 from candleworks.operators.rollups import roll_up
 from candleworks.operators.trades import bars_at_timespans, bars_from_trades
 from candleworks.plans import feed
@@ -71,8 +71,8 @@ def test_crossings_do_not_depend_on_the_blocks(spark, ids_per_block):
         expected += [(event_id,)] * (price <= 5 and not was_low.get(symbol))
         was_low[symbol] = price <= 5
 
-    judged = judge_trades(trades(spark, *rows), rules(spark, A=(5, 9), B=(5, 9)), frame(spark, LAST_TRADES, []))
-    assert rows_of(floor_crossings(judged, ids_per_block), "event_id") == Counter(expected)
+    marked = mark_low_trades(trades(spark, *rows), rules(spark, A=(5, 9), B=(5, 9)), frame(spark, LAST_TRADES, []))
+    assert rows_of(floor_crossings(marked, ids_per_block), "event_id") == Counter(expected)
 
 
 def test_blocks_stay_small_when_ids_are_sparse_and_some_lie_far_out(spark):
