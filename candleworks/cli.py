@@ -15,10 +15,11 @@ from candleworks.functions.times import TIMESPANS, is_sub_day
 from candleworks.jobs.backfill import backfill, catch_up
 from candleworks.jobs.fetching import fetch_daily, fetch_history, fetch_intraday
 from candleworks.jobs.ingest import ingest_new_files, ingest_summary
+from candleworks.jobs.load import load_into, seed_warehouse
 from candleworks.jobs.maintenance import compact_bars
 from candleworks.jobs.refresh import RETRIES, RETRY_PAUSE_SECONDS
 from candleworks.jobs.staging import response_quarantine
-from candleworks.plans.catalog import ready_made_queries
+from candleworks.plans.catalog import Query, ready_made_queries
 from candleworks.runtime import keep_trying
 from candleworks.schemas import DAILY, INTRADAY, Grain
 from candleworks.sinks.database import Database
@@ -37,6 +38,34 @@ ACCESS_KEY_VARIABLE = "CANDLEWORKS_ACCESS_KEY"
 WAREHOUSE_VARIABLES = {"user": "CANDLEWORKS_WAREHOUSE_USER", "password": "CANDLEWORKS_WAREHOUSE_PASSWORD"}
 
 _GRAINS = {grain.name: grain for grain in (DAILY, INTRADAY)}
+_DATE = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_FETCH_OPTIONS = {
+    "--provider-url": {"required": True, "help": f"base URL; the access key is read from {ACCESS_KEY_VARIABLE}"},
+    "--workers": {"type": int, "default": FetchPolicy.workers, "help": "tasks that call the provider"},
+    "--calls-per-second": {"type": float, "help": "call budget of all workers together"},
+    "--timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "seconds to wait for an answer"},
+    "--pause": {"type": float, "default": FetchPolicy.pause_seconds, "help": "seconds that a worker rests after a 429"},
+    "--request-retries": {"type": int, "default": FetchPolicy.max_retries, "help": "repeats of a request after a 429"},
+    "--retries": {"type": int, "default": RETRIES, "help": "further attempts at a failed run"},
+    "--retry-pause": {"type": float, "default": RETRY_PAUSE_SECONDS, "help": "seconds between those attempts"},
+}
+_WAREHOUSE_OPTIONS = {
+    "--warehouse-url": {"help": "use the database at this JDBC URL instead of the store's bar table"},
+    "--warehouse-table": {"help": "by default daily_bars or intraday_bars"},
+}
+_SHARED_OPTIONS = {
+    "--store": {"required": True, "help": "root folder of all outputs, reachable by every executor"},
+    "--config": {"required": True, "help": "JSON file with the stocks and their thresholds"},
+    "--landing": {"help": "folder of landed responses; by default that of the store's daily runs"},
+    "--bars": {"required": True, "help": "Parquet file or folder with the ten columns"},
+    "--grain": {"choices": _GRAINS, "default": DAILY.name},
+    "--run-id": {"required": True, "help": "a new name for this run, or that of one to finish"},
+    "--run-date": _DATE,
+    "--first-run": _DATE,
+    "--last-run": _DATE,
+    **_FETCH_OPTIONS,
+    **_WAREHOUSE_OPTIONS,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -69,6 +98,21 @@ def _history(options: Namespace) -> None:
     _run(store, options, lambda: fetch_history(store, provider, watchlist, *runs, **choices))
 
 
+def _seed(options: Namespace) -> None:
+    """Start a new bar table from an existing history."""
+    store, grain = _store(options), _GRAINS[options.grain]
+    history, warehouse = store.spark.read.parquet(options.bars), _warehouse(options, grain)
+    seeded = seed_warehouse(store, warehouse, history) if warehouse else store.bar_table(grain).seed(history)
+    print("The history has been imported." if seeded else "The table is not new and has been left alone.")
+
+
+def _load(options: Namespace) -> None:
+    """Merge a batch of bars into a bar table."""
+    store, grain = _store(options), _GRAINS[options.grain]
+    load_into(store, Run(options.run_id), store.spark.read.parquet(options.bars), grain, _warehouse(options, grain))
+    _status(options)
+
+
 def _backfill(options: Namespace) -> None:
     """Load the landed responses of a range of daily runs in one merge."""
     store = _store(options)
@@ -109,7 +153,9 @@ def _status(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
-    result = ready_made_queries()[options.name](_session(), options.tables)
+    query = ready_made_queries()[options.name]
+    arguments = dict(_query_argument(query, text) for text in options.set)
+    result = query(_session(), options.tables, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -132,6 +178,14 @@ def _run(store: Store, options: Namespace, job: Callable[[], Run]) -> None:
         raise SystemExit("requests failed and no bar was loaded; once the cause is gone, run again with a new --label")
 
 
+def _query_argument(query: Query, text: str) -> tuple[str, Any]:
+    name, _, value = text.partition("=")
+    optional = dict(list(inspect.signature(query).parameters.items())[2:])
+    if name not in optional:
+        raise SystemExit(f"{query.__name__} has no argument {name!r}; it has: {', '.join(optional) or 'none'}")
+    return name, {date: date.fromisoformat, int: int}.get(optional[name].annotation, str)(value)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or SparkSession.builder.appName("candleworks").getOrCreate()
 
@@ -152,66 +206,52 @@ def _provider(options: Namespace) -> Provider:
 
 
 def _destination(options: Namespace, grain: Grain) -> dict[str, Any]:
-    return {"label": options.label, "warehouse": _warehouse(options, grain) if options.warehouse_url else None}
+    return {"label": options.label, "warehouse": _warehouse(options, grain)}
 
 
-def _warehouse(options: Namespace, grain: Grain) -> WarehouseTable:
+def _warehouse(options: Namespace, grain: Grain) -> WarehouseTable | None:
+    if not options.warehouse_url:
+        return None
     login = {key: os.environ[variable] for key, variable in WAREHOUSE_VARIABLES.items() if variable in os.environ}
     database = Database(_session(), options.warehouse_url, login)
     return WarehouseTable(database, options.warehouse_table or f"{grain.name}_bars", grain)
 
 
 def _parser() -> ArgumentParser:
-    store, config, landing, run_date, run_range, fetching = (ArgumentParser(add_help=False) for _ in range(6))
-    store.add_argument("--store", required=True, help="root folder of all outputs, reachable by every executor")
-    config.add_argument("--config", required=True, help="JSON file with the stocks and their thresholds")
-    landing.add_argument("--landing", help="folder of landed responses; by default that of the store's daily runs")
-    for parent, flag in [(run_date, "--run-date"), (run_range, "--first-run"), (run_range, "--last-run")]:
-        parent.add_argument(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    _add_fetch_options(fetching)
-
     parser = ArgumentParser(prog="candleworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Callable[[Namespace], None], *parents: ArgumentParser) -> ArgumentParser:
-        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__, parents=parents)
+    def add(name: str, command: Callable[[Namespace], None], *flags: str) -> ArgumentParser:
+        added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
+        for flag in flags:
+            added.add_argument(flag, **_SHARED_OPTIONS[flag])
         return added
 
-    daily = add("daily", _daily, store, config, run_date, fetching)
+    runs, fetching = ("--first-run", "--last-run"), ("--store", "--config", *_FETCH_OPTIONS, *_WAREHOUSE_OPTIONS)
+    daily = add("daily", _daily, "--run-date", *fetching)
     daily.add_argument("--mode", choices=END_LAG_DAYS, default="scheduled", help="'manual' leaves out the run date")
     daily.add_argument("--timespan", choices=list(filterfalse(is_sub_day, TIMESPANS)), default="day")
-    intraday = add("intraday", _intraday, store, config, run_date, fetching)
+    intraday = add("intraday", _intraday, "--run-date", *fetching)
     intraday.add_argument("--timespan", choices=list(filter(is_sub_day, TIMESPANS)), default="minute")
-    history = add("history", _history, store, config, run_range, fetching)
+    history = add("history", _history, *runs, *fetching)
     for fetcher, label in [(daily, DAILY_LABEL), (intraday, "intraday"), (history, "history")]:
         fetcher.add_argument("--label", default=label, help="names the run; a new label fetches the same dates anew")
-    add("backfill", _backfill, store, landing, run_range)
-    add("catch-up", _catch_up, store, landing, run_range)
-    add("ingest", _ingest, store, landing)
-    follow = add("follow", _follow, store, config, landing)
+
+    add("seed", _seed, "--store", "--bars", "--grain", *_WAREHOUSE_OPTIONS)
+    add("load", _load, "--store", "--bars", "--grain", "--run-id", *_WAREHOUSE_OPTIONS)
+    add("backfill", _backfill, "--store", "--landing", *runs)
+    add("catch-up", _catch_up, "--store", "--landing", *runs)
+    add("ingest", _ingest, "--store", "--landing")
+    follow = add("follow", _follow, "--store", "--config", "--landing")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
-    compact = add("compact", _compact, store)
-    compact.add_argument("--run-id", required=True, help="a new name for this compaction, or that of one to finish")
-    compact.add_argument("--grain", choices=_GRAINS, default=DAILY.name)
-    add("status", _status, store)
+    add("compact", _compact, "--store", "--grain", "--run-id")
+    add("status", _status, "--store")
+
     query = add("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="such as run_date=2024-01-19")
     query.add_argument("--save", help="write the result to this new Parquet folder instead of showing its first rows")
     add("queries", _queries)
     return parser
-
-
-def _add_fetch_options(parser: ArgumentParser) -> None:
-    add = parser.add_argument
-    add("--provider-url", required=True, help=f"the provider's base URL; the key is read from {ACCESS_KEY_VARIABLE}")
-    add("--workers", type=int, default=FetchPolicy.workers, help="tasks that call the provider")
-    add("--calls-per-second", type=float, help="call budget of all workers together")
-    add("--timeout", type=float, default=TIMEOUT_SECONDS, help="seconds to wait for an answer")
-    add("--pause", type=float, default=FetchPolicy.pause_seconds, help="seconds that a worker rests after a 429")
-    add("--request-retries", type=int, default=FetchPolicy.max_retries, help="repeats of a request after a 429")
-    add("--retries", type=int, default=RETRIES, help="further attempts at a failed run")
-    add("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, help="seconds between those attempts")
-    add("--warehouse-url", help="load into the database at this JDBC URL instead of the store's bar table")
-    add("--warehouse-table", help="by default daily_bars or intraday_bars")

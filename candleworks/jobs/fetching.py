@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import is_sub_day
-from candleworks.jobs.load import load_batch, load_warehouse
+from candleworks.jobs.load import load_into
 from candleworks.jobs.refresh import refresh
 from candleworks.jobs.staging import stage_responses
 from candleworks.operators.numbering import ROW_BITS
@@ -117,8 +117,5 @@ def _fetch_and_load(
 ) -> Run:
     run = Run.on(run_date, label)
     batch = stage_responses(store, run, fetch_run(requests, provider, store.landing(label), run_date), grain)
-    if warehouse:
-        load_warehouse(store, run, batch, warehouse)
-    else:
-        load_batch(store, run, batch, grain)
+    load_into(store, run, batch, grain, warehouse)
     return run

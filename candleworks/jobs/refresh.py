@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from candleworks.jobs.load import load_batch, load_warehouse
+from candleworks.jobs.load import load_into
 from candleworks.jobs.staging import stage_responses, staged_batches
 from candleworks.operators.alerts import ALERT_COLUMNS, price_alerts
 from candleworks.operators.messages import ALERT_MESSAGES, alert_messages
@@ -23,6 +23,13 @@ def alert_outbox(store: Store) -> RunOutput:
     return store.outbox("alert_messages", ALERT_MESSAGES)
 
 
+def outgoing_messages(store: Store) -> DataFrame:
+    """All alert and status messages, each with a lasting `message_id` by which a mailer can send it once."""
+    alerts = alert_outbox(store).read().selectExpr("concat_ws('/', run_id, 'alerts', part_no)", "subject", "body")
+    statuses = store.run_log.read().selectExpr("concat_ws('/', run_id, step, logged_at)", "subject", "body")
+    return alerts.union(statuses).toDF("message_id", "subject", "body")
+
+
 def refresh(
     store: Store, run: Run, responses: DataFrame, rules: DataFrame, warehouse: WarehouseTable | None = None
 ) -> None:
@@ -39,7 +46,7 @@ def finish_refresh(store: Store, run: Run, rules: DataFrame, warehouse: Warehous
     batch = staged_batches(store).read_run(run)
     side_by_side(
         store.spark,
-        lambda: load_warehouse(store, run, batch, warehouse) if warehouse else load_batch(store, run, batch),
+        lambda: load_into(store, run, batch, warehouse=warehouse),
         lambda: raise_alerts(store, run, batch, rules),
     )
 

@@ -1,7 +1,6 @@
-"""Requests, the calls to the provider and the command line. The provider, its address and the key are made up."""
+"""Requests and the calls to the provider. The provider, its address and the key are made up."""
 
 import io
-import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -11,22 +10,15 @@ from types import SimpleNamespace
 import pytest
 import requests
 
-from candleworks import cli
 from candleworks.jobs.fetching import fetch_daily, fetch_intraday, fetch_run, fetched_outcomes
-from candleworks.jobs.ingest import ingested_bars
-from candleworks.jobs.refresh import alert_outbox
-from candleworks.schemas import INTRADAY, WATCHLIST
-from candleworks.sinks.database import embedded_database
-from candleworks.sinks.warehouse import WarehouseTable
-from candleworks.sources.fetch import FetchPolicy, Provider, Transport, Worker, fetch
+from candleworks.schemas import WATCHLIST
+from candleworks.sources.fetch import FetchPolicy, Provider, Worker, fetch
 from candleworks.sources.http import HttpTransport
-from candleworks.sources.landing import land_responses
 from candleworks.sources.request_plans import lookback_range, plan_backfill, plan_requests
-from candleworks.streaming.bar_loads import live_daily_bars
-from tests.building import LATER, day, frame, response, responses, rules
+from tests.building import LATER, day, frame, rules
 from tests.comparing import rows_of
+from tests.made_up_provider import KEY, made_up_provider
 
-KEY = "made up/key"
 REQUEST = {"ticker": "A", "path": "/bars"}
 
 
@@ -41,20 +33,6 @@ class FakeClock:
         self.now += seconds
 
 
-def made_up_provider() -> Transport:
-    """Gives a bar that closes at 5 for each date asked for. Some tickers make it fail."""
-
-    def answer(request, access_key):
-        if request["ticker"] == "LOST":
-            raise TimeoutError(f"no answer from {request['path']}?apiKey={access_key}")
-        first, last = ((request[end] - date(1970, 1, 1)).days for end in ("from_date", "to_date"))
-        body = json.dumps({"results": [{"t": n * 86_400_000, "c": 5} for n in range(first, last + 1)]})
-        failures = {"BUSY": (429, None), "DENIED": (403, f"unknown key {access_key}"), "BROKEN": (200, "<html>")}
-        return failures.get(request["ticker"], (200, body))
-
-    return answer
-
-
 @pytest.mark.parametrize(
     ("run_date", "mode", "expected"),
     [
@@ -177,78 +155,3 @@ def test_the_http_transport_works_on_the_executors(spark):
     (answer,) = fetch(plan_requests(frame(spark, WATCHLIST, [(1, "É?")]), day(20)), provider).collect()
 
     assert answer.body.endswith("/v2/aggs/ticker/%C3%89%3F/range/1/day/2024-01-12/2024-01-20?apiKey=***")
-
-
-@pytest.fixture
-def config(tmp_path) -> str:
-    path = tmp_path / "config.json"
-    path.write_text('{"stocks": ["A", "B", "LOST"], "thresholds": {"A": {"min": 5, "max": 9}, "B": {"min": 4}}}')
-    return str(path)
-
-
-@pytest.fixture
-def fetching(store, config, monkeypatch) -> list[str]:
-    monkeypatch.setenv(cli.ACCESS_KEY_VARIABLE, KEY)
-    monkeypatch.setattr(cli, "HttpTransport", lambda url, timeout: made_up_provider())
-    return ["--store", store.root, "--config", config, "--provider-url", "https://provider.example", "--retries", "0"]
-
-
-def test_daily_runs_from_the_command_line_overlap_and_alert(store, fetching, capsys):
-    cli.main(["daily", *fetching, "--run-date", "2024-01-20", "--mode", "manual", "--label", "by-hand"])
-    cli.main(["daily", *fetching, "--run-date", "2024-01-20"])
-
-    assert rows_of(store.run_log.read(), "run_id", "n_updated", "n_inserted") == Counter(
-        [("by-hand-2024-01-20", 0, 16), ("daily-2024-01-20", 16, 2)]
-    )
-    assert rows_of(alert_outbox(store).read(), "n_alerts") == Counter([(8,), (9,)])
-    assert "success" in capsys.readouterr().out
-
-
-def test_a_daily_run_can_load_a_warehouse_instead(spark, store, fetching, monkeypatch):
-    with embedded_database(spark) as database:
-        monkeypatch.setattr(cli, "Database", lambda spark, url, login: database)
-        cli.main(["daily", *fetching, "--run-date", "2024-01-20", "--warehouse-url", "jdbc:made-up:bars"])
-        assert rows_of(WarehouseTable(database).read(), "exchange_symbol") == {("A",): 9, ("B",): 9}
-    assert store.bar_table().dates() == []
-    assert alert_outbox(store).read().count() == 1
-
-
-def test_history_and_intraday_bars_from_the_command_line(store, fetching):
-    cli.main(["history", *fetching, "--first-run", "2024-01-01", "--last-run", "2024-01-20"])
-    cli.main(["intraday", *fetching, "--run-date", "2024-01-20", "--timespan", "hour"])
-    assert rows_of(store.bar_table().read(), "event_date") == {(day(n),): 2 for n in range(-7, 21)}
-    assert store.bar_table(INTRADAY).read().count() == 16
-
-
-def test_a_run_in_which_every_request_failed_ends_with_an_error(fetching, config):
-    Path(config).write_text('{"stocks": ["LOST", "DENIED"]}')
-    with pytest.raises(SystemExit, match="no bar was loaded"):
-        cli.main(["daily", *fetching, "--run-date", "2024-01-20"])
-
-
-def test_fetching_needs_the_access_key(fetching, monkeypatch):
-    monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE)
-    with pytest.raises(SystemExit, match=cli.ACCESS_KEY_VARIABLE):
-        cli.main(["daily", *fetching, "--run-date", "2024-01-20"])
-
-
-def test_the_commands_for_landed_responses(spark, store, config):
-    landed = responses(spark, response(1, "A", 1, (1, 4.0), (1, 4.0)), response(2, "A", 2, (2, 6.0)))
-    land_responses(landed, store.landing("daily"))
-
-    cli.main(["backfill", "--store", store.root, "--first-run", "2024-01-01", "--last-run", "2024-01-01"])
-    cli.main(["catch-up", "--store", store.root, "--first-run", "2024-01-02", "--last-run", "2024-01-02"])
-    assert store.bar_table().read().count() == 3
-    cli.main(["compact", "--store", store.root, "--run-id", "tidy"])
-    assert store.bar_table().read().count() == 2
-    cli.main(["ingest", "--store", store.root])
-    assert ingested_bars(store).read().count() == 3
-    cli.main(["follow", "--store", store.root, "--config", config])
-    assert live_daily_bars(store).read().count() == 2
-
-
-def test_a_ready_made_query_can_be_listed_and_saved(spark, odd_tables, tmp_path, capsys):
-    cli.main(["queries"])
-    assert "alerts_low: Every stored close" in capsys.readouterr().out
-    cli.main(["query", "alerts_low", "--tables", odd_tables, "--save", str(tmp_path / "alerts")])
-    assert spark.read.parquet(str(tmp_path / "alerts")).count() > 0

@@ -9,7 +9,7 @@ from candleworks.jobs import maintenance
 from candleworks.jobs.backfill import backfill, catch_up
 from candleworks.jobs.ingest import classify_responses, ingest_new_files, ingest_summary, ingested_bars
 from candleworks.jobs.load import ambiguous_quarantine, load_batch, load_payloads, staged_payload_bars
-from candleworks.jobs.refresh import alert_outbox, refresh, retry_refresh
+from candleworks.jobs.refresh import alert_outbox, outgoing_messages, refresh, retry_refresh
 from candleworks.jobs.staging import response_quarantine, responses_of_run
 from candleworks.schemas import DAILY, INTRADAY, PAYLOADS, RESPONSES, WATCHLIST, SchemaMismatchError
 from candleworks.sinks.dated_table import DatedTable
@@ -93,6 +93,12 @@ def test_a_failed_load_is_logged_lets_the_alerts_through_and_can_be_retried(spar
     assert rows_of(seeded.bar_table().read(), *BRIEFLY) == Counter(REFRESHED)
     assert rows_of(seeded.run_log.read(), "status") == Counter([("unexpected_error",), ("success",)])
     assert alerted_closes(seeded) == [[1, 3, 2]]
+    subjects = dict(outgoing_messages(seeded).drop("body").collect())
+    assert sorted(subjects.values()) == [
+        "ALERTA PICOS DE VALORES",
+        "Error inesperado en el Proceso ETL",
+        "Estado del Proceso ETL: Exito",
+    ]
 
 
 def test_retrying_gives_up_after_five_attempts(spark, seeded, floors, monkeypatch):
