@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.logic import filled
-from candleworks.operators.quality import one_row_per_key, with_faults, without_faulty
+from candleworks.operators.quality import one_row_per_key, unsound_keys, with_faults, without_faulty
 from candleworks.schemas import ACTION, DAILY, KEPT, SET_ASIDE, STRING, Grain, struct_of
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
@@ -35,8 +35,8 @@ def validate_bars(store: Store, run: Run, bars: DataFrame, grain: Grain = DAILY)
 def compact_bars(store: Store, run: Run, grain: Grain = DAILY) -> None:
     """Rewrite the bar table to one row per key and move rows without a complete key to `keyless_bars`.
 
-    Loads never deduplicate, so both kinds of row pile up. A compaction that is stopped midway is finished by the next
-    call, or by the next load.
+    Loads never deduplicate, so both kinds of row pile up. Only the dates that have any are rewritten. A compaction that
+    is stopped midway is finished by the next call, or by the next load.
     """
 
     def compact(stored: DataFrame) -> DataFrame:
@@ -44,5 +44,5 @@ def compact_bars(store: Store, run: Run, grain: Grain = DAILY) -> None:
         return one_row_per_key(stored, grain).withColumn(ACTION, F.lit(KEPT)).unionByName(keyless)
 
     table = store.bar_table(grain)
-    table.recover()
-    table.rewrite(run.id, table.dates(), compact, set_aside=lambda rows: keyless_bars(store, grain).replace(run, rows))
+    dates = table.dates_of(unsound_keys(table.read(), grain))
+    table.rewrite(run.id, dates, compact, set_aside=lambda rows: keyless_bars(store, grain).replace(run, rows))

@@ -36,6 +36,11 @@ def without_faulty(bars: DataFrame, faulty: DataFrame, grain: Grain = DAILY) ->
     return join_summary(bars.where(filled(*grain.key)), faulty.select(*grain.key).distinct(), grain.key, "left_anti")
 
 
+def unsound_keys(bars: DataFrame, grain: Grain = DAILY) -> DataFrame:
+    """The keys that are repeated or incomplete."""
+    return bars.groupBy(*grain.key).count().where((F.col("count") > 1) | ~filled(*grain.key)).drop("count")
+
+
 def one_row_per_key(bars: DataFrame, grain: Grain = DAILY) -> DataFrame:
     """Each complete key once, with its earliest stamp and the measures of its row with the greatest volume.
 

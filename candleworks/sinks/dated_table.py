@@ -74,8 +74,9 @@ class DatedTable:
         self.spark.catalog.recoverPartitions(name)
 
     def seed(self, rows: DataFrame) -> bool:
-        """Give a new table its first rows, bound by name. Returns False, and writes nothing, if it is not new."""
-        if self.folder.has(_SIZES_NOTE) or (self.dates() and not self.folder.has(_SEEDING_NOTE)):
+        """Give a new table its first rows, or start an interrupted seeding over. Otherwise returns False."""
+        in_use = self.dates() or any(map(self.folder.has, (_SIZES_NOTE, _DRAFT_NOTE)))
+        if in_use and not self._is_half_seeded():
             return False
         rows = conform(rows, self.schema)
         sizes = self._sizes_of(rows)
@@ -113,6 +114,8 @@ class DatedTable:
 
         Returns the number of rows per action, where those of other dates count as 'kept'. So does a repeated call.
         """
+        if self._is_half_seeded():
+            raise RuntimeError(f"{self.folder.path} holds only part of its history; seed it again first")
         self.recover()
         if self._counts_of(change_id) is None:
             draft = self._write_draft(change_id, set(dates), change, set_aside)
@@ -179,6 +182,9 @@ class DatedTable:
         self.folder.write_note(_SIZES_NOTE, draft["sizes"])
         self.folder.write_note(_done_note(draft["change_id"]), draft["counts"])
 
+    def _is_half_seeded(self) -> bool:
+        return self.folder.has(_SEEDING_NOTE) and not self.folder.has(_SIZES_NOTE)
+
     def _counts_of(self, change_id: str) -> Counter[str] | None:
         counts = self.folder.read_note(_done_note(change_id))
         return None if counts is None else Counter(counts)

@@ -217,6 +217,7 @@ def test_compaction_survives_a_stop_and_is_idempotent(spark, store, monkeypatch)
     keyless = [bar(None, 1, 1.0), bar("A", None, 1.0)]
     copies = [bar("A", 1, 1.0, EARLIER), bar("A", 1, 2.0, LATER, trading_volume=101), bar("A", 1, 3.0, None)]
     store.bar_table().seed(bars(spark, *keyless, *copies, bar("B", 2, 1.0)))
+    (sound_file,) = Path(store.bar_table().folder.path).glob("event_date=2024-01-02/*.parquet")
     repaired = Counter([bar("A", 1, 2.0, EARLIER, trading_volume=101), bar("B", 2, 1.0)])
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="machine lost"):
@@ -228,6 +229,7 @@ def test_compaction_survives_a_stop_and_is_idempotent(spark, store, monkeypatch)
         maintenance.compact_bars(store, Run(name))
         assert rows_of(store.bar_table().read()) == repaired
     assert rows_of(maintenance.keyless_bars(store).read(), *DAILY.columns) == Counter(keyless)
+    assert sound_file.exists()
 
 
 @pytest.mark.parametrize("name", ["", "../up", "Daily", "a'b", "x" * 65])
