@@ -19,7 +19,8 @@ from candleworks.sinks.store import Store
 def backfill(store: Store, responses: DataFrame, first_run: date, last_run: date) -> None:
     """Leave the bar table as loading these runs one by one would, but with one merge and one entry in the run log.
 
-    Runs overlap by eight days, so this writes each date once instead of nine times.
+    Runs overlap by eight days, so this writes each date once instead of nine times. Rows that disagree within a run
+    are passed over as in any load, but are found in the staged batch rather than in a quarantine.
     """
     _check_range(first_run, last_run)
     run = Run.on(last_run, f"backfill-{first_run}")
