@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candleworks.llm.rows import whole_text
 from candleworks.llm.scratch import written
+from candleworks.llm.text import sha256
 
 Digest = Callable[[Column], Column]
 
@@ -21,11 +22,6 @@ SALTS = 256
 _LANES = 64
 
 
-def sha256(text: Column) -> Column:
-    """The 32 bytes of the text's SHA-256."""
-    return F.unhex(F.sha2(text, 256))
-
-
 def exact_duplicates(docs: DataFrame, salts: int = SALTS, digest: Digest = sha256) -> DataFrame:
     """Each row's `doc_id`, `keep_id` (the largest id with the identical text), `group_size`, `kept` and `digest`.
 
@@ -77,5 +73,6 @@ def _combine(rows: DataFrame, salts: int, **merges: Callable[[str], Column]) ->
     if salts < 1:
         raise ValueError("salts must be at least 1")
     merged = [merge(name).alias(name) for name, merge in merges.items()]
-    salt_winners = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "salt", "text").agg(*merged)
+    salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+    salt_winners = salted.groupBy("digest", "salt", "text").agg(*merged)
     return salt_winners.repartition("digest").groupBy("digest", "text").agg(*merged)

@@ -4,12 +4,23 @@ The folder holds `documents` (doc_id, text, lang, source), `labels` (doc_id, qua
 text) as `<name>.parquet`. Results carry digests in place of texts, so that runs are cheap to store and to compare.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from candleworks.llm.decontamination import benchmark_matches, contamination
 from candleworks.llm.exact_dedup import exact_duplicates
 from candleworks.llm.jaccard_join import similar_documents
 from candleworks.llm.language_model import backoff_scores
+from candleworks.llm.line_dedup import remove_repeated_lines
+from candleworks.llm.mixing import plan_mix
+from candleworks.llm.personal_data import personal_spans, spans_per_document
+from candleworks.llm.quality import fit_quality, quality_scores
+from candleworks.llm.span_kinds import KINDS
+from candleworks.llm.toxicity import DEFAULT_THRESHOLD, judge_toxicity
+
+# The documents whose labels each classifier never sees, so that its accuracy can be measured on them.
+_HELD_OUT_OF_TOXICITY = "crc32(string(doc_id)) % 4 <=> 2"
+_HELD_OUT_OF_QUALITY = "crc32(string(doc_id)) % 3 <=> 1"
 
 
 def read_corpus_table(spark: SparkSession, tables: str, name: str = "documents") -> DataFrame:
@@ -17,6 +28,12 @@ def read_corpus_table(spark: SparkSession, tables: str, name: str = "documents")
     return spark.read.parquet(f"{tables}/{name}.parquet")
 
 
+def toxicity_labels(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity labels that may be learned from."""
+    labels = read_corpus_table(spark, tables, "labels")
+    return labels.where(~F.expr(_HELD_OUT_OF_TOXICITY)).selectExpr("doc_id", "toxic AS label")
+
+
 def lm_scoring(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's trigram stupid-backoff score under the counts of all other documents."""
     scores = backoff_scores(read_corpus_table(spark, tables))
@@ -32,3 +49,66 @@ def exact_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's group of identical texts, of which the largest id stays."""
     groups = exact_duplicates(read_corpus_table(spark, tables))
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the lines of 40 characters or more that five documents share."""
+    cleaned = remove_repeated_lines(read_corpus_table(spark, tables))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that the base patterns alone find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    docs = read_corpus_table(spark, tables)
+    base_kinds = [kind.name for kind in KINDS if kind.base]
+    counts = [f"bigint(size(filter(spans, s -> s.base AND s.kind = '{kind}'))) AS n_{kind}" for kind in base_kinds]
+    return spans_per_document(docs, personal_spans(docs)).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(listed(F.filter("spans", lambda span: span.base)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's toxicity score, `predicted` at the default threshold and `rejected` at its language's own."""
+    return judge_toxicity(read_corpus_table(spark, tables), toxicity_labels(spark, tables)).select(
+        "doc_id",
+        F.expr(_HELD_OUT_OF_TOXICITY).alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
+def quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's quality score, and whether it is more likely good than not."""
+    docs = read_corpus_table(spark, tables)
+    labels = read_corpus_table(spark, tables, "labels").where(~F.expr(_HELD_OUT_OF_QUALITY))
+    scores = quality_scores(docs, fit_quality(docs, labels.selectExpr("doc_id", "quality AS label")))
+    return scores.selectExpr("doc_id", f"{_HELD_OUT_OF_QUALITY} AS held_out", "score", "int(score >= 0.5) AS predicted")
+
+
+def decontamination(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each document quotes ten words of a benchmark item, which items, and how many it nearly quotes."""
+    docs = read_corpus_table(spark, tables)
+    return contamination(docs, benchmark_matches(docs, read_corpus_table(spark, tables, "benchmark"))).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "contaminated",
+        "bigint(size(near_items)) AS n_near_items",
+    )
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """The words taken of each document when sources weigh 1, 2, 3, 1, ... and nothing repeats over three times."""
+    plan = plan_mix(read_corpus_table(spark, tables))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")

@@ -22,3 +22,8 @@ def stripped(text: Column | str) -> Column:
 def word_count(text: Column | str) -> Column:
     """How many runs of characters other than white space the text has."""
     return F.regexp_count(text, F.lit(f"[^{SPACES}]+")).cast("long")
+
+
+def sha256(text: Column) -> Column:
+    """The 32 bytes of the SHA-256 of the text's UTF-8."""
+    return F.unhex(F.sha2(text, 256))
