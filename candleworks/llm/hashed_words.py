@@ -1,6 +1,6 @@
 """Words of many texts at once as NumPy arrays of 64-bit hashes, for use inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import ascii_lowercase, ascii_uppercase, whitespace
 from typing import NamedTuple
 
@@ -91,14 +91,14 @@ def span_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     return np.add.reduceat(scrambled(scrambled(content) + remaining), bounds_of(pieces)[:-1])
 
 
-def hashed_words(texts: pa.Array, separators: str = whitespace) -> Words:
+def hashed_words(texts: pa.Array, separators: str = whitespace, hash_spans: Callable = span_hashes) -> Words:
     """The words between separators, with A-Z lower-cased, of texts that are not null."""
     hashes, sizes = [], []
     for run in slices(texts):
         data, bounds = joined_bytes(run)
         data = folded(data, separators)
         starts, ends = word_spans(data)
-        hashes.append(span_hashes(data, starts, ends))
+        hashes.append(hash_spans(data, starts, ends))
         sizes.append(np.diff(np.searchsorted(starts, bounds)))
     return Words(np.concatenate(hashes), np.concatenate(sizes))
 

@@ -4,8 +4,9 @@ A word's embedding is the sum of two hashed rows, so that no single collision ma
 of several widths slide over the whole text, each keeps its largest response, and a logistic layer reads those.
 
 Max pooling sends a gradient to one window per filter, which is a slow way to find the few telling words of a long text.
-So one coordinate of an embedding starts from counts: how much more often than usual the word's documents are positive.
-In training, a text is left out of the counts of its own words, and the filters learn how far such evidence carries.
+So two coordinates of an embedding start from counts: how much more often than usual the documents with that word, and
+those with its stem, are positive. In training, a text is left out of the counts of its own words, so the filters learn
+how far such evidence carries on new texts.
 """
 
 from string import punctuation, whitespace
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from candleworks.llm.hashed_words import Words, bounds_of, hashed_words, scrambled, slices
+from candleworks.llm.hashed_words import Words, bounds_of, hashed_words, scrambled, slices, span_hashes
 from candleworks.llm.training import Adam, Weights, minibatches, sigmoid
 
 WIDTHS = (1, 2, 3)
@@ -22,23 +23,29 @@ FILTERS_PER_WIDTH = 8
 DIMENSIONS = 8
 EMBEDDING_ROWS = 1 << 18
 COUNT_ROWS = 1 << 21
+STEM_BYTES = 5
 
 _WIDEST = max(WIDTHS)
 _BATCH = 32
 _CHUNK_WORDS = 1 << 15
-_EMBEDDING_RATE = 0.02
+_EMBEDDING_RATE = 0.05
 
 # A word's documents are mixed with so many of average label before their share of positives is taken.
 _PRIOR_DOCUMENTS = 4
 
 
 def words_of(texts: pa.Array) -> Words:
-    """The lower-cased words between white space and punctuation, of any script."""
+    """The lower-cased words between white space and punctuation, each with two hashes: its own and its stem's."""
+
+    def word_and_stem(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        stems = ~span_hashes(data, starts, np.minimum(ends, starts + STEM_BYTES))
+        return np.stack([span_hashes(data, starts, ends), stems], axis=1)
+
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]", " ")
-    return hashed_words(plain, whitespace + punctuation)
+    return hashed_words(plain, whitespace + punctuation, word_and_stem)
 
 
-def fit(texts: pa.Array, labels: np.ndarray, steps: int = 800, seed: int = 0) -> Weights:
+def fit(texts: pa.Array, labels: np.ndarray, steps: int = 500, seed: int = 0) -> Weights:
     """Weights learned from texts and their labels from 0 to 1. Without any, every text scores close to 0."""
     chance = np.random.default_rng(seed)
     examples, labels = _without_near_copies(texts, labels)
@@ -62,7 +69,7 @@ def predict(weights: Weights, texts: pa.Array) -> np.ndarray:
     for start in range(0, len(owners), _CHUNK_WORDS):
         present, firsts = np.unique(owners[start : start + _CHUNK_WORDS], return_index=True)
         chunk = slots[start : start + _CHUNK_WORDS + _WIDEST - 1]
-        responses = weights["filters"] @ _windows(chunk, _embed(weights, words.hashes[chunk[chunk >= 0]])).T
+        responses = weights["filters"] @ _windows(chunk, _embed(weights, words.hashes.take(chunk[chunk >= 0], 0))).T
         pooled[present] = np.maximum(pooled[present], np.maximum.reduceat(responses, firsts, axis=1).T)
     return _head(weights, pooled)[1]
 
@@ -85,7 +92,7 @@ def gradients(weights: Weights, words: Words, labels: np.ndarray) -> tuple[Weigh
     }
     seen = slots[winners[..., None] + np.arange(_WIDEST)].ravel()
     by_slot = (by_pooled[..., None] * weights["filters"]).reshape(-1, DIMENSIONS)
-    return dense, words.hashes[seen[seen >= 0]], by_slot[seen >= 0]
+    return dense, words.hashes[seen[seen >= 0], 0], by_slot[seen >= 0]
 
 
 def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -97,7 +104,7 @@ def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.n
     examples, fresh, known = [], [], set()
     for run in slices(texts):
         words = words_of(run)
-        bounds, triples = bounds_of(words.sizes), scrambled(words.ngrams(3))
+        bounds, triples = bounds_of(words.sizes), scrambled(Words(words.hashes[:, 0], words.sizes).ngrams(3))
         for start, end in zip(bounds, bounds[1:]):
             sketch = {(triple, labels[len(fresh)] > 0.5) for triple in np.sort(triples[start:end])[:16].tolist()}
             fresh.append(2 * len(sketch & known) < max(len(sketch), 1))
@@ -140,9 +147,10 @@ def _embed(weights: Weights, hashes: np.ndarray, own_labels: np.ndarray | None =
     positive, negative = np.minimum(*(weights["counts"].take(rows, 0) for rows in _two_rows(hashes, COUNT_ROWS))).T
     if own_labels is not None:
         positive, negative = positive - own_labels, negative - (1 - own_labels)
-    vectors = np.add(*(weights["embeddings"].take(rows, 0) for rows in _two_rows(hashes, EMBEDDING_ROWS)))
     documents = positive + negative
-    vectors[:, 0] += _PRIOR_DOCUMENTS * (positive - weights["base_rate"] * documents) / (documents + _PRIOR_DOCUMENTS)
+    evidence = _PRIOR_DOCUMENTS * (positive - weights["base_rate"] * documents) / (documents + _PRIOR_DOCUMENTS)
+    vectors = np.add(*(weights["embeddings"].take(rows, 0) for rows in _two_rows(hashes[:, 0], EMBEDDING_ROWS)))
+    vectors[:, :2] += evidence.T
     return vectors
 
 

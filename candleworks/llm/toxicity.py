@@ -11,7 +11,7 @@ from candleworks.llm.training import SampleBound, Weights, label_per_document, l
 DEFAULT_THRESHOLD = 0.3
 
 # One label in so many is kept out of the fit, so that thresholds are set on texts that the model has not seen.
-_CALIBRATION_ONE_IN = 6
+_CALIBRATION_ONE_IN = 10
 
 # Thresholds are multiples of 1 / _STEPS. Moving one by 0.1 from the default has to save at least one mistake.
 _STEPS = 100
