@@ -30,11 +30,12 @@ class LabelModel:
     reliabilities: tuple[float, ...]
     weights: tuple[float, ...]
 
-    def probability(self, votes: Column, features: Column) -> Column:
-        """The final classifier: the chance of a positive label, given a row's votes and features."""
-        coefficients = [*(math.log(right / (1 - right)) for right in self.reliabilities), *self.weights]
-        terms = F.zip_with(F.concat(votes, features), F.lit(coefficients), lambda value, weight: value * weight)
-        return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
+    def probability(self, votes: Column, features: Column | None = None) -> Column:
+        """The final classifier: the chance of a positive label, given a row's votes and, if known, its features."""
+        log_odds = _weighted_sum(votes, [math.log(right / (1 - right)) for right in self.reliabilities])
+        if features is not None:
+            log_odds += _weighted_sum(features, list(self.weights))
+        return 1 / (1 + F.exp(-log_odds))
 
 
 def fit_label_model(rows: DataFrame, n_labelers: int, n_features: int, iterations: int = 50) -> LabelModel:
@@ -63,5 +64,10 @@ def fit_label_model(rows: DataFrame, n_labelers: int, n_features: int, iteration
     return LabelModel(tuple(reliabilities.tolist()), tuple(weights.tolist()))
 
 
+def _weighted_sum(values: Column, weights: list[float]) -> Column:
+    terms = F.zip_with(values, F.lit(weights), lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-log_odds[:, None]))

@@ -20,8 +20,8 @@ def personal_spans(docs: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: fl
     """One row per span of personal data: `ROW_KEY`, `kind_no`, `kind`, `start`, `end`, `base` and `probability`.
 
     Offsets count code points, the end exclusive. Base spans, the leftmost matches of a base kind that pass its check,
-    always stay. Another candidate is added if some labeler votes for it, its probability reaches `threshold`, and it
-    overlaps neither a base span nor an earlier accepted candidate. A null or empty text has no spans, repeated rows
+    always stay. Another candidate is added if its probability reaches `threshold`, also on the votes alone, and if
+    it overlaps neither a base span nor an earlier accepted candidate. A null or empty text has no spans, repeated rows
     count once, and other columns are ignored.
     """
     votes, features = _votes(kinds), _features(kinds)
@@ -39,7 +39,7 @@ def personal_spans(docs: DataFrame, kinds: Sequence[Kind] = KINDS, threshold: fl
     model = fit_label_model(voted, len(votes), len(features))
     probability = model.probability(F.col("votes"), F.col("features"))
     scored = voted.fillna({"base": False}).withColumn("probability", probability)
-    accepted = scored.where(F.col("base") | F.array_contains("votes", 1) & (F.col("probability") >= threshold))
+    accepted = scored.where(F.col("base") | (F.least("probability", model.probability(F.col("votes"))) >= threshold))
     name = F.lit([kind.name for kind in kinds])[F.col("kind_no")].alias("kind")
     return _without_overlaps(accepted).select(*ROW_KEY, "kind_no", name, "start", "end", "base", "probability")
 
