@@ -1,8 +1,8 @@
 """Scores that tell how unusual a staged bar is for its symbol, before it is loaded.
 
-A bar is compared with its symbol's baseline as of the day before: its recent close, volume and range. The history
-teaches how far each symbol usually strays from that baseline, and which total score is rare. Baselines and spreads are
-medians, because the history has bad prints of its own.
+A bar is compared with its symbol's baseline as of the day before: its recent close, volume and range, and where
+open and weighted price lie relative to the close. The history teaches how far each symbol usually strays from that
+baseline, and which total score is rare. Baselines and spreads are medians, because the history has bad prints too.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +13,10 @@ from candleworks.functions.numbers import is_positive
 from candleworks.operators.joins import join_summary
 from candleworks.operators.series import by_date
 from candleworks.runtime import checkpointed
-from candleworks.schemas import DAILY, SYMBOL
+from candleworks.schemas import DAILY, PRICES, SYMBOL
 
 # For each aspect of a bar, the number of recent entries whose median is its baseline.
-_BASELINE_ENTRIES = {"price": 3, "volume": 9, "range": 9}
+_BASELINE_ENTRIES = {"price": 3, "volume": 9, "range": 9, "open": 9, "weighted": 9}
 _ASPECTS = tuple(_BASELINE_ENTRIES)
 # The median absolute deviation of a normal distribution, in standard deviations.
 _MEDIAN_DEVIATION = 0.6745
@@ -28,9 +28,9 @@ _LEAST_SPREAD = 1e-4
 def score_bars(history: DataFrame, batch: DataFrame, usual_share: float = 0.995) -> DataFrame:
     """Every batch row with a z-score per aspect, their combined `score`, and a `verdict`.
 
-    The verdict is 'impossible' for a non-positive price, a negative volume or a high below the low; 'unscored' without
-    a baseline or a value to compare; 'unusual' above the score that `usual_share` of the history stays under; else
-    'normal'.
+    The verdict is 'impossible' if any of the five prices is infinite or not above 0, the volume is negative or the high
+    is below the low; 'unusual' above the score that `usual_share` of the history stays under; 'unscored' without a
+    close or a baseline for it; else 'normal'.
     """
     entries = checkpointed(_entries_with_baselines(history))
     past = _with_deviations(entries.where(filled("baseline")))
@@ -38,11 +38,11 @@ def score_bars(history: DataFrame, batch: DataFrame, usual_share: float = 0.995)
     cutoff = _scored(past, spreads).agg(F.percentile_approx("score", usual_share)).first()[0]
 
     compared = join_summary(batch.withColumns(_aspects()), _baselines_for(batch, entries), DAILY.key, "left")
-    impossible = "least(close_price, lowest_price) <= 0 OR trading_volume < 0 OR highest_price < lowest_price"
+    bad_price = any_of(~F.isnan(price) & ~is_positive(F.col(price)) & filled(price) for price in PRICES)
     verdict = (
-        F.when(F.expr(impossible), "impossible")
-        .when(F.isnull("score"), "unscored")
+        F.when(bad_price | F.expr("trading_volume < 0 OR highest_price < lowest_price"), "impossible")
         .when(F.col("score") > F.lit(cutoff), "unusual")
+        .when(F.isnull("price_z"), "unscored")
         .otherwise("normal")
     )
     return _scored(_with_deviations(compared), spreads).select(
@@ -51,10 +51,14 @@ def score_bars(history: DataFrame, batch: DataFrame, usual_share: float = 0.995)
 
 
 def _aspects() -> dict[str, Column]:
-    close, high, low = (
-        F.when(is_positive(F.col(price)), F.ln(price)) for price in ("close_price", "highest_price", "lowest_price")
-    )
-    return {"price": close, "volume": F.log1p("trading_volume"), "range": F.when(high >= low, F.sqrt(high - low))}
+    weighted, opening, close, high, low = (F.when(is_positive(F.col(price)), F.ln(price)) for price in PRICES)
+    return {
+        "price": close,
+        "volume": F.log1p("trading_volume"),
+        "range": F.when(high >= low, F.sqrt(high - low)),
+        "open": opening - close,
+        "weighted": weighted - close,
+    }
 
 
 def _entries_with_baselines(history: DataFrame) -> DataFrame:

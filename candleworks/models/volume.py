@@ -12,14 +12,14 @@ from candleworks.runtime import checkpointed
 from candleworks.schemas import DAILY
 
 _WEEK = 5
-_LEAST_TRAINING_ROWS = 100
 
 
 def forecast_volumes(bars: DataFrame, learn_until: date) -> DataFrame:
     """Predict each volume after `learn_until` that has a week of earlier entries, from those entries and its weekday.
 
-    One ridge regression for all symbols explains how far a log volume lies from its symbol's mean so far. With too
-    little history to learn from, the forecast is that mean.
+    One ridge regression for all symbols explains how far a log volume lies from its symbol's mean so far. Where that
+    distance never varies, or there is no row to learn from, nothing can be fitted: the forecast then keeps to it, and
+    `fitted` is false.
     """
     examples = checkpointed(_examples(daily_series(bars, "trading_volume")))
     weekdays = {
@@ -32,13 +32,14 @@ def forecast_volumes(bars: DataFrame, learn_until: date) -> DataFrame:
     training = features.where(F.col("event_date") <= learn_until)
     later = features.where(F.col("event_date") > learn_until)
 
-    n_rows, spread = training.agg(F.count("*"), F.stddev("label")).first()
-    if n_rows < _LEAST_TRAINING_ROWS or spread < 1e-9:
-        scored = later.withColumn("prediction", F.lit(0.0))
-    else:
+    usual, fitted = training.agg(F.expr("nvl(avg(label), 0)"), F.expr("nvl(stddev_pop(label), 0) > 1e-9")).first()
+    if fitted:
         # Unlike `LinearRegression`, this does not read the rows a second time for a summary.
         scored = GeneralizedLinearRegression(family="gaussian", regParam=0.01).fit(training).transform(later)
-    return scored.select(*DAILY.key, "trading_volume", F.expr("exp(level + prediction) AS predicted_volume"))
+    else:
+        scored = later.withColumn("prediction", F.lit(usual))
+    forecast = F.expr("exp(level + prediction) AS predicted_volume")
+    return scored.select(*DAILY.key, "trading_volume", forecast, F.lit(fitted).alias("fitted"))
 
 
 def _examples(volumes: DataFrame) -> DataFrame:
