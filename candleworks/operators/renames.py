@@ -22,6 +22,7 @@ from candleworks.schemas import DAILY, SYMBOL
 
 _PRICES = ("open_price", "close_price", "highest_price", "lowest_price")
 _BAR = ("event_date", "trading_volume", *_PRICES)
+_BARS_PER_BLOCK = 64
 
 
 def symbol_groups(bars: DataFrame, min_dates: int = 3) -> DataFrame:
@@ -83,11 +84,15 @@ def _split_by_a_later_bar(unsettled: DataFrame) -> DataFrame:
     """The members of each finer bucket that has a stray. Those without one are connected through the hub already.
 
     Two holders that meet in any settled bucket need no further look, so only unsettled buckets supply the later bar.
+    A holder's bars are cut into blocks by date, so that one with a long history is shared among many tasks.
     """
     members = unsettled.selectExpr("*", "slice(bucket, 1, size(bucket) - 1) AS stem", "element_at(bucket, -1) AS bar")
+    last_block, key = f"weight div {_BARS_PER_BLOCK}", ["holder", "stem", "block"]
+    blocks = members.withColumn("block", F.expr(f"pmod(xxhash64(bar.event_date), {last_block} + 1)"))
+    later = members.selectExpr("holder", "stem", "bar AS later_bar", f"explode(sequence(0, {last_block})) AS block")
     split = (
-        fan_out(members, "holder", "stem")
-        .join(members.selectExpr("holder", "stem", "bar AS later_bar"), ["holder", "stem"])
+        fan_out(blocks, *key)
+        .join(later, key)
         .where("later_bar.event_date > bar.event_date")
         .selectExpr("array_append(bucket, later_bar) AS bucket", "holder", "weight", "stray")
     )

@@ -1,10 +1,11 @@
 """Bars built from single trades.
 
-Redeliveries are removed and bars summed by ordinary aggregations, which combine rows before each shuffle, so a symbol
-that dominates the feed costs no more than its share of the scan.
+Trades are shuffled once, by symbol and period, and the task that gets them both removes redeliveries and sums the bars.
+A crowded period would overload that task. Those are found by a count beforehand, and their trades are spread by
+ordinary aggregations, which combine rows before each shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,16 @@ from pyspark.sql import types as T
 
 from candleworks.functions.logic import filled
 from candleworks.functions.numbers import is_positive
-from candleworks.functions.times import epoch_micros, period_start, periods_holding
+from candleworks.functions.times import TIMESPANS, epoch_micros, period_start, periods_holding
 from candleworks.operators.normalize import grain_for
-from candleworks.schemas import DOUBLE, MEASURES, SYMBOL, struct_of
+from candleworks.schemas import ACTION, CHANGED, DOUBLE, INSERTED, KEPT, MEASURES, SYMBOL, UPDATED, struct_of
 
 TRADE_COLUMNS = ("event_id", SYMBOL, "ts", "price", "qty")
 
+# A symbol's period with more rows than this is crowded. It is named by one of so many hashes, which bounds the list.
+CROWDED_ROWS = 1_000_000
+_PERIOD_HASHES = 1 << 14
+
 _TRADE_ORDER = T.DecimalType(38, 0)
 # What `combine_bars` needs beside the measures in order to add more trades to a bar.
 OPEN_BAR_FIELDS = struct_of(turnover=DOUBLE, first_trade=_TRADE_ORDER, last_trade=_TRADE_ORDER)
@@ -64,11 +69,17 @@ def combine_bars(bars: DataFrame, by: Sequence[str | Column], *extras: Column) -
     return bars.groupBy(*by).agg(*map(F.expr, aggregates), *extras)
 
 
-def bars_from_trades(trades: DataFrame, timespan: str = "day") -> DataFrame:
+def add_to_bars(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`combine_bars` of stored and new bars, each with its `action` and whether a stored bar has `changed`."""
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    action = F.when(F.bool_and("is_new"), INSERTED).when(F.bool_or("is_new"), UPDATED).otherwise(KEPT)
+    return combine_bars(both, key, action.alias(ACTION)).withColumn(CHANGED, F.col(ACTION) == UPDATED)
+
+
+def bars_from_trades(trades: DataFrame, timespan: str = "day", crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """One bar per symbol and period with usable trades, keyed by the start of the period."""
-    grain = grain_for(timespan)
-    period = period_start(F.col("ts"), timespan).alias(grain.time_column)
-    return combine_bars(one_bar_per_trade(usable_trades(trades)), [SYMBOL, period]).select(*grain.key, *MEASURES)
+    bars = _summed_up(trades, timespan, lambda singles: combine_bars(singles, [SYMBOL, "period"]), crowded_rows)
+    return bars.select(SYMBOL, F.col("period").alias(grain_for(timespan).time_column), *MEASURES)
 
 
 def closes_from_trades(trades: DataFrame) -> DataFrame:
@@ -83,27 +94,51 @@ def bars_at_timespans(trades: DataFrame, timespans: Sequence[str]) -> DataFrame:
     if len(grains) != 1:
         raise ValueError("the timespans must be all shorter than a day, or all a day or longer")
     (grain,) = grains
-    periods = one_bar_per_trade(usable_trades(trades)).select(
-        "*", periods_holding(F.col("ts"), timespans, grain.time_column)
-    )
-    return combine_bars(periods, ["timespan", *grain.key]).select("timespan", *grain.key, *MEASURES)
+
+    def summarise(singles: DataFrame) -> DataFrame:
+        labelled = singles.select("*", periods_holding(F.col("ts"), timespans, grain.time_column))
+        return combine_bars(labelled, ["period", "timespan", *grain.key])
+
+    bars = _summed_up(trades, max(timespans, key=TIMESPANS.index), summarise)
+    if "week" in timespans:
+        # Of all timespans only weeks reach across the ends of longer ones.
+        bars = combine_bars(bars, ["timespan", *grain.key])
+    return bars.select("timespan", *grain.key, *MEASURES)
 
 
 def restate_late_bars(trades: DataFrame) -> DataFrame:
     """The daily bars that have trades reported after their date ended, beside their volume and close without those."""
-    bars = one_bar_per_trade(usable_trades(trades, keep=["reported_ts"])).selectExpr(
-        "*", "CAST(ts AS DATE) AS event_date", "CAST(reported_ts AS DATE) > CAST(ts AS DATE) AS late"
-    )
-    restated = combine_bars(
-        bars,
-        [SYMBOL, "event_date"],
-        F.count_if("late").alias("n_late"),
-        F.expr("sum(qty) FILTER (WHERE NOT late) AS old_volume"),
-        F.expr("max_by(price, last_trade) FILTER (WHERE NOT late) AS old_close"),
-    )
+
+    def summarise(singles: DataFrame) -> DataFrame:
+        return combine_bars(
+            singles.withColumn("late", F.expr("CAST(reported_ts AS DATE) > period")),
+            [SYMBOL, F.col("period").alias("event_date")],
+            F.count_if("late").alias("n_late"),
+            F.expr("sum(qty) FILTER (WHERE NOT late) AS old_volume"),
+            F.expr("max_by(price, last_trade) FILTER (WHERE NOT late) AS old_close"),
+        )
+
+    restated = _summed_up(trades, "day", summarise, keep=["reported_ts"])
     return restated.where("n_late > 0").select(SYMBOL, "event_date", "n_late", "old_volume", "old_close", *MEASURES)
 
 
+def _summed_up(
+    trades: DataFrame,
+    timespan: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    crowded_rows: int = CROWDED_ROWS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """`summarise` over `one_bar_per_trade` of the distinct usable trades. It must group by symbol and `period`."""
+    period = period_start(F.col("ts"), timespan).alias("period")
+    usable = trades.where(is_usable_trade()).select(*TRADE_COLUMNS, *keep, period)
+    name = F.pmod(F.xxhash64(SYMBOL, "period"), F.lit(_PERIOD_HASHES))
+    crowded = usable.groupBy(SYMBOL, "period").count().where(F.col("count") > crowded_rows).select(name).distinct()
+    is_crowded = name.isin([row[0] for row in crowded.collect()])
+    together, spread = usable.where(~is_crowded).repartition(SYMBOL, "period"), usable.where(is_crowded)
+    return summarise(one_bar_per_trade(together.distinct())).union(summarise(one_bar_per_trade(spread.distinct())))
+
+
 def _trade_order() -> Column:
     """One number that orders trades by `ts` and then by `event_id`.
 

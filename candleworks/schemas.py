@@ -23,6 +23,8 @@ STAMP = "aud_ins_dttm"
 ACTION = "action"
 UPDATED, INSERTED, KEPT = ACTIONS = ("updated", "inserted", "kept")
 SET_ASIDE = "set_aside"
+# Whether a stored row differs after a merge. Most updates only confirm what is stored.
+CHANGED = "changed"
 
 MEASURE_FIELDS = struct_of(
     trading_volume=LONG,

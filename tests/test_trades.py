@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter
 from datetime import date, datetime
 
@@ -119,3 +120,19 @@ def test_symbol_counts_are_within_five_percent(spark, request, folder):
     for last, *estimates in found:
         exact = [len({symbol for day, symbol in seen if 0 <= (last - day).days <= reach}) for reach in (0, 8)]
         assert estimates == pytest.approx(exact, rel=0.05)
+
+
+def test_a_crowded_period_is_spread_over_tasks_and_gives_the_same_bar(spark, capsys):
+    feed_rows = trades(spark, *(trade(n // 2, "HOT", n // 2, 1.0 + n // 2) for n in range(40)), trade(99, "B", 0, 1.0))
+    usual, crowded = bars_from_trades(feed_rows), bars_from_trades(feed_rows, crowded_rows=10)
+    usual.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    crowded.explain()
+    assert re.search(r"hashpartitioning\([^)]*event_id", capsys.readouterr().out)
+    assert rows_of(crowded) == rows_of(usual)
+
+
+def test_a_week_is_one_bar_even_if_it_reaches_into_the_next_month(spark):
+    across = trades(spark, trade(1, "A", 23 * 1440, 1.0), trade(2, "A", 24 * 1440, 2.0))
+    built = rows_of(bars_at_timespans(across, ["week", "month"]), "timespan", "open_price", "close_price")
+    assert built == Counter([("week", 1, 2), ("month", 1, 1), ("month", 2, 2)])
