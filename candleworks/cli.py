@@ -13,19 +13,23 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.times import TIMESPANS, is_sub_day
 from candleworks.jobs.backfill import backfill, catch_up
-from candleworks.jobs.fetching import fetch_daily, fetch_history, fetch_intraday
+from candleworks.jobs.fetching import fetch_daily, fetch_history, fetch_intraday, fetch_range
 from candleworks.jobs.ingest import ingest_new_files, ingest_summary
 from candleworks.jobs.load import load_into, seed_warehouse
+from candleworks.jobs.mail import outgoing_messages
 from candleworks.jobs.maintenance import compact_bars
+from candleworks.jobs.mirror import mirror_warehouse
 from candleworks.jobs.refresh import RETRIES, RETRY_PAUSE_SECONDS
+from candleworks.jobs.repair import repair_bars
 from candleworks.jobs.staging import response_quarantine
+from candleworks.operators.normalize import grain_for
 from candleworks.plans.catalog import Query, ready_made_queries
 from candleworks.runtime import keep_trying
 from candleworks.schemas import DAILY, INTRADAY, Grain
-from candleworks.sinks.database import Database
+from candleworks.sinks.database import MAX_CONNECTIONS, Database
 from candleworks.sinks.runs import DAILY_LABEL, Run
 from candleworks.sinks.store import Store
-from candleworks.sinks.warehouse import WarehouseTable
+from candleworks.sinks.warehouse import DIALECTS, WarehouseTable
 from candleworks.sources.configs import read_config
 from candleworks.sources.fetch import FetchPolicy, Provider
 from candleworks.sources.http import TIMEOUT_SECONDS, HttpTransport
@@ -46,12 +50,16 @@ _FETCH_OPTIONS = {
     "--timeout": {"type": float, "default": TIMEOUT_SECONDS, "help": "seconds to wait for an answer"},
     "--pause": {"type": float, "default": FetchPolicy.pause_seconds, "help": "seconds that a worker rests after a 429"},
     "--request-retries": {"type": int, "default": FetchPolicy.max_retries, "help": "repeats of a request after a 429"},
+    "--chunk": {"type": int, "default": FetchPolicy.requests_per_chunk, "help": "requests between two landings"},
     "--retries": {"type": int, "default": RETRIES, "help": "further attempts at a failed run"},
     "--retry-pause": {"type": float, "default": RETRY_PAUSE_SECONDS, "help": "seconds between those attempts"},
 }
 _WAREHOUSE_OPTIONS = {
     "--warehouse-url": {"help": "use the database at this JDBC URL instead of the store's bar table"},
-    "--warehouse-table": {"help": "by default daily_bars or intraday_bars"},
+    "--warehouse-table": {"help": "TABLE or SCHEMA.TABLE; by default daily_bars or intraday_bars"},
+    "--dialect": {"choices": DIALECTS, "default": "merge", "help": "how the database updates from another table"},
+    "--no-index": {"action": "store_true", "help": "create a missing table without an index"},
+    "--max-connections": {"type": int, "default": MAX_CONNECTIONS, "help": "tasks that connect at a time"},
 }
 _SHARED_OPTIONS = {
     "--store": {"required": True, "help": "root folder of all outputs, reachable by every executor"},
@@ -63,6 +71,8 @@ _SHARED_OPTIONS = {
     "--run-date": _DATE,
     "--first-run": _DATE,
     "--last-run": _DATE,
+    "--from-date": _DATE,
+    "--to-date": _DATE,
     **_FETCH_OPTIONS,
     **_WAREHOUSE_OPTIONS,
 }
@@ -98,6 +108,22 @@ def _history(options: Namespace) -> None:
     _run(store, options, lambda: fetch_history(store, provider, watchlist, *runs, **choices))
 
 
+def _range(options: Namespace) -> None:
+    """Fetch and load the bars of any timespan and range of dates."""
+    store, provider, dates = _store(options), _provider(options), (options.from_date, options.to_date)
+    watchlist, _ = read_config(store.spark, options.config)
+    choices = _destination(options, grain_for(options.timespan))
+    _run(store, options, lambda: fetch_range(store, provider, watchlist, options.timespan, *dates, **choices))
+
+
+def _repair(options: Namespace) -> None:
+    """Fetch and load the weekdays missing from the stored history, and what a daily run failed to get."""
+    store, provider, dates = _store(options), _provider(options), (options.run_date, options.run_date)
+    watchlist, _ = read_config(store.spark, options.config)
+    landed, choices = read_landed(store.spark, _landing(store, options), options.run_date), _destination(options, DAILY)
+    _run(store, options, lambda: repair_bars(store, provider, watchlist, landed, *dates, **choices))
+
+
 def _seed(options: Namespace) -> None:
     """Start a new bar table from an existing history."""
     store, grain = _store(options), _GRAINS[options.grain]
@@ -146,6 +172,18 @@ def _compact(options: Namespace) -> None:
     compact_bars(_store(options), Run(options.run_id), _GRAINS[options.grain])
 
 
+def _mirror(options: Namespace) -> None:
+    """Bring the Parquet copy of a warehouse table up to date."""
+    if not (warehouse := _warehouse(options, _GRAINS[options.grain])):
+        raise SystemExit("name the warehouse with --warehouse-url")
+    mirror_warehouse(_store(options), Run(options.run_id), warehouse).where("n_added + n_removed > 0").show()
+
+
+def _messages(options: Namespace) -> None:
+    """List the messages that are ready for a mailer."""
+    outgoing_messages(_store(options)).orderBy(F.desc("message_id")).show(truncate=False)
+
+
 def _status(options: Namespace) -> None:
     """Show the latest entries of the run log."""
     _store(options).run_log.read().drop("subject", "body").orderBy(F.desc("logged_at")).show(truncate=60)
@@ -201,7 +239,8 @@ def _landing(store: Store, options: Namespace) -> str:
 def _provider(options: Namespace) -> Provider:
     if ACCESS_KEY_VARIABLE not in os.environ:
         raise SystemExit(f"set {ACCESS_KEY_VARIABLE} to the provider's access key")
-    policy = FetchPolicy(options.workers, options.calls_per_second, options.pause, options.request_retries)
+    limits = (options.workers, options.calls_per_second, options.pause, options.request_retries, options.chunk)
+    policy = FetchPolicy(*limits)
     return Provider(HttpTransport(options.provider_url, options.timeout), os.environ[ACCESS_KEY_VARIABLE], policy)
 
 
@@ -213,8 +252,9 @@ def _warehouse(options: Namespace, grain: Grain) -> WarehouseTable | None:
     if not options.warehouse_url:
         return None
     login = {key: os.environ[variable] for key, variable in WAREHOUSE_VARIABLES.items() if variable in os.environ}
-    database = Database(_session(), options.warehouse_url, login)
-    return WarehouseTable(database, options.warehouse_table or f"{grain.name}_bars", grain)
+    database = Database(_session(), options.warehouse_url, login, options.max_connections)
+    name = options.warehouse_table or f"{grain.name}_bars"
+    return WarehouseTable(database, name, grain, indexed=not options.no_index, dialect=options.dialect)
 
 
 def _parser() -> ArgumentParser:
@@ -235,7 +275,11 @@ def _parser() -> ArgumentParser:
     intraday = add("intraday", _intraday, "--run-date", *fetching)
     intraday.add_argument("--timespan", choices=list(filter(is_sub_day, TIMESPANS)), default="minute")
     history = add("history", _history, *runs, *fetching)
-    for fetcher, label in [(daily, DAILY_LABEL), (intraday, "intraday"), (history, "history")]:
+    any_range = add("range", _range, "--from-date", "--to-date", *fetching)
+    any_range.add_argument("--timespan", choices=TIMESPANS, required=True)
+    repair = add("repair", _repair, "--run-date", "--landing", *fetching)
+    labels = {DAILY_LABEL: daily, "intraday": intraday, "history": history, "range": any_range, "repair": repair}
+    for label, fetcher in labels.items():
         fetcher.add_argument("--label", default=label, help="names the run; a new label fetches the same dates anew")
 
     add("seed", _seed, "--store", "--bars", "--grain", *_WAREHOUSE_OPTIONS)
@@ -246,6 +290,8 @@ def _parser() -> ArgumentParser:
     follow = add("follow", _follow, "--store", "--config", "--landing")
     follow.add_argument("--every", help="keep running at this interval, such as '1 minute'; else stop when caught up")
     add("compact", _compact, "--store", "--grain", "--run-id")
+    add("mirror", _mirror, "--store", "--grain", "--run-id", *_WAREHOUSE_OPTIONS)
+    add("messages", _messages, "--store")
     add("status", _status, "--store")
 
     query = add("query", _query)

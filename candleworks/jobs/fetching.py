@@ -1,9 +1,11 @@
-"""Runs that start at the provider: their responses are landed once and then loaded.
+"""Runs that start at the provider: their responses are landed chunk by chunk and then loaded.
 
-A run is named by its `label` and date. Calling it again finishes what is left and fetches nothing twice; to fetch a
-date anew, give another label. A table does not record the size of its bars, so keep to one timespan per table.
+A run is named by its `label` and dates. Calling it again finishes what is left and sends no landed request again; to
+fetch the same dates anew, give another label. A table does not record the size of its bars, so keep to one timespan per
+table.
 """
 
+import math
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
@@ -13,45 +15,62 @@ from candleworks.functions.times import is_sub_day
 from candleworks.jobs.load import load_into
 from candleworks.jobs.refresh import refresh
 from candleworks.jobs.staging import stage_responses
+from candleworks.operators.normalize import grain_for
 from candleworks.operators.numbering import ROW_BITS
-from candleworks.schemas import DAILY, INTRADAY, Grain
+from candleworks.runtime import cached
+from candleworks.schemas import DAILY, Grain
 from candleworks.sinks.files import Folder
 from candleworks.sinks.runs import DAILY_LABEL, Run
 from candleworks.sinks.store import Store
 from candleworks.sinks.warehouse import WarehouseTable
-from candleworks.sources.fetch import MAX_WORKERS, Provider, fetch
+from candleworks.sources.fetch import Provider, fetch
 from candleworks.sources.landing import LANDED_RESPONSES, landing_writer, read_landed
-from candleworks.sources.request_plans import plan_backfill, plan_requests
+from candleworks.sources.request_plans import lookback_range, plan_backfill, plan_range, plan_requests
 from candleworks.sources.responses import decode_responses
 
-# A response id starts with the run's day number. The lower bits hold the worker's number and its count of responses.
-_RESPONSE_ID_BITS = (MAX_WORKERS - 1).bit_length() + ROW_BITS
+# A response id starts with the run's day number, goes on with the number of its chunk and ends with its place in that.
+_DAY_SHIFT, _CHUNK_SHIFT = 44, 26
 
 
 def fetch_run(
     requests: DataFrame, provider: Provider, landing: str, run_date: date, run_ts: datetime | None = None
 ) -> DataFrame:
-    """Send a run's requests and land all responses, failures too, unless that is done. Returns them as read back.
+    """Send those of a run's requests that have not been answered, and return all its responses as landed.
 
-    `run_ts` is the run's clock in UTC, without a zone; by default the current time.
+    Failures are landed too. `run_ts` is the run's clock in UTC, without a zone; by default the time of its first
+    attempt. A chunk's files appear in the landing folder only when they are whole, and hold all pages of a request.
     """
-    spark, run_ts = requests.sparkSession, run_ts or datetime.now(UTC).replace(tzinfo=None)
-    first_id = F.shiftleft(F.unix_date(F.lit(run_date)).cast("bigint"), _RESPONSE_ID_BITS)
-    responses = fetch(requests, provider).withColumns(
-        {
-            "response_id": first_id + F.monotonically_increasing_id(),
-            "run_ts": F.lit(run_ts.isoformat()).cast("timestamp_ntz"),
-        }
-    )
-    landed_columns = [name for name in LANDED_RESPONSES.names if name in responses.columns and name != "run_date"]
-    Folder(spark, landing).write_once(f"run_date={run_date}", landing_writer(responses.select(landed_columns)))
+    spark, folder, name = requests.sparkSession, Folder(requests.sparkSession, landing), f"run_date={run_date}"
+    first_id = (run_date - date(1970, 1, 1)).days << _DAY_SHIFT
+    if folder.has(name):
+        landed = read_landed(spark, landing, run_date)
+        requests = requests.join(landed, [c for c in ("list_pos", "path") if c in requests.columns], "left_anti")
+        last_id, earlier_ts = landed.agg(F.max("response_id"), F.max("run_ts")).first()
+        if last_id is not None:
+            first_id, run_ts = (last_id >> _CHUNK_SHIFT) + 1 << _CHUNK_SHIFT, earlier_ts
+    folder.make(name)
+
+    clock = F.lit((run_ts or datetime.now(UTC).replace(tzinfo=None)).isoformat()).cast("timestamp_ntz")
+    place = F.monotonically_increasing_id() % 2**ROW_BITS * provider.policy.workers + F.spark_partition_id()
+    with cached(requests, fill=False):
+        n_chunks = math.ceil(requests.count() / provider.policy.requests_per_chunk)
+        for number in range(n_chunks):
+            numbered = requests.withColumn("chunk_no", F.pmod(F.xxhash64("path"), F.lit(n_chunks)))
+            responses = fetch(numbered.where(F.col("chunk_no") == number), provider).withColumns(
+                {"response_id": place + first_id + (number << _CHUNK_SHIFT), "run_ts": clock}
+            )
+            columns = [c for c in LANDED_RESPONSES.names if c in responses.columns and c != "run_date"]
+            draft = folder.new_working_folder("_chunks")
+            landing_writer(responses.select(columns)).save(folder.path_of(draft))
+            folder.publish_files(draft, name)
+            folder.discard(draft)
     return read_landed(spark, landing, run_date)
 
 
-def fetched_outcomes(landed: DataFrame) -> DataFrame:
-    """How each request of a `fetch_run` fared."""
-    n_bars = F.array_size("bars").cast("bigint").alias("n_bars")
-    return decode_responses(landed).select("list_pos", "ticker", "http_status", "outcome", n_bars)
+def fetched_outcomes(landed: DataFrame, by: tuple[str, ...] = ("list_pos", "ticker")) -> DataFrame:
+    """How each request of a `fetch_run` fared. Its last page decides, so an answer without its rest is never 'ok'."""
+    last = (F.max_by(name, "page_no").alias(name) for name in ("http_status", "outcome"))
+    return decode_responses(landed).groupBy(*by).agg(*last, F.sum(F.array_size("bars")).alias("n_bars"))
 
 
 def fetch_daily(
@@ -87,8 +106,8 @@ def fetch_intraday(
     """Fetch the bars of the days before `run_date` and load them on symbol and time."""
     if not is_sub_day(timespan):
         raise ValueError(f"an intraday run needs a timespan shorter than a day, not {timespan!r}")
-    requests = plan_requests(watchlist, run_date, "manual", timespan)
-    return _fetch_and_load(store, provider, requests, run_date, label, INTRADAY, warehouse)
+    requests = plan_range(watchlist, *lookback_range(run_date, "manual"), timespan)
+    return fetch_and_load(store, provider, requests, run_date, label, grain_for(timespan), warehouse)
 
 
 def fetch_history(
@@ -103,19 +122,39 @@ def fetch_history(
 ) -> Run:
     """Fetch and load what a range of daily runs would have, asking for each symbol and date only once."""
     requests = plan_backfill(watchlist, first_run, last_run)
-    return _fetch_and_load(store, provider, requests, last_run, f"{label}-{first_run}", DAILY, warehouse)
+    return fetch_and_load(store, provider, requests, last_run, f"{label}-{first_run}", DAILY, warehouse)
 
 
-def _fetch_and_load(
+def fetch_range(
+    store: Store,
+    provider: Provider,
+    watchlist: DataFrame,
+    timespan: str,
+    first_date: date,
+    last_date: date,
+    *,
+    label: str = "range",
+    warehouse: WarehouseTable | None = None,
+    run_ts: datetime | None = None,
+) -> Run:
+    """Fetch the bars of any timespan for any dates, both inclusive, and merge them into the table of their grain."""
+    requests, name = plan_range(watchlist, first_date, last_date, timespan), f"{label}-{timespan}-{first_date}"
+    return fetch_and_load(store, provider, requests, last_date, name, grain_for(timespan), warehouse, run_ts)
+
+
+def fetch_and_load(
     store: Store,
     provider: Provider,
     requests: DataFrame,
     run_date: date,
     label: str,
-    grain: Grain,
-    warehouse: WarehouseTable | None,
+    grain: Grain = DAILY,
+    warehouse: WarehouseTable | None = None,
+    run_ts: datetime | None = None,
 ) -> Run:
+    """Send any table of requests and merge the bars that come back. A bar that is fetched twice counts once."""
     run = Run.on(run_date, label)
-    batch = stage_responses(store, run, fetch_run(requests, provider, store.landing(label), run_date), grain)
-    load_into(store, run, batch, grain, warehouse)
+    with store.run_log.failures_of(run, "fetch"):
+        landed = fetch_run(requests, provider, store.landing(label), run_date, run_ts)
+    load_into(store, run, stage_responses(store, run, landed, grain).select(grain.columns).distinct(), grain, warehouse)
     return run

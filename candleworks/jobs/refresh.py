@@ -1,44 +1,43 @@
 """The daily run: stage its responses, then load the bars and raise the alerts side by side."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from candleworks.jobs.load import load_into
+from candleworks.jobs.mail import post_alerts
 from candleworks.jobs.staging import stage_responses, staged_batches
-from candleworks.operators.alerts import ALERT_COLUMNS, price_alerts
-from candleworks.operators.messages import ALERT_MESSAGES, alert_messages
-from candleworks.operators.numbering import number_rows
-from candleworks.runtime import keep_trying, side_by_side
-from candleworks.sinks.runs import Run, RunOutput
+from candleworks.operators.alerts import price_alerts
+from candleworks.runtime import keep_trying, meanwhile, side_by_side
+from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.sinks.warehouse import WarehouseTable
 
 RETRIES = 5
 RETRY_PAUSE_SECONDS = 5 * 60
 
-_ALERT_ORDER = ("rule_pos", "response_id", "bar_pos")
-
-
-def alert_outbox(store: Store) -> RunOutput:
-    """The daily runs' alert messages."""
-    return store.outbox("alert_messages", ALERT_MESSAGES)
-
-
-def outgoing_messages(store: Store) -> DataFrame:
-    """All alert and status messages, each with a lasting `message_id` by which a mailer can send it once."""
-    alerts = alert_outbox(store).read().selectExpr("concat_ws('/', run_id, 'alerts', part_no)", "subject", "body")
-    statuses = store.run_log.read().selectExpr("concat_ws('/', run_id, step, logged_at)", "subject", "body")
-    return alerts.union(statuses).toDF("message_id", "subject", "body")
-
 
 def refresh(
-    store: Store, run: Run, responses: DataFrame, rules: DataFrame, warehouse: WarehouseTable | None = None
+    store: Store,
+    run: Run,
+    responses: DataFrame,
+    rules: DataFrame,
+    warehouse: WarehouseTable | None = None,
+    set_up: Callable[[], object] = lambda: None,
 ) -> None:
     """Take one run from its raw responses to merged bars, alert message and load status.
 
-    The bars go to the `warehouse` table if one is given, else to the store's bar table.
+    The bars go to the `warehouse` table if one is given, else to the store's bar table. `set_up` prepares that table
+    while the responses are staged. It is part of the load: its failure is logged and does not hold back the alerts.
     """
-    stage_responses(store, run, responses)
-    finish_refresh(store, run, rules, warehouse)
+
+    def load() -> None:
+        with store.run_log.failures_of(run, "set-up"):
+            set_up()
+        load_into(store, run, staged.result(), warehouse=warehouse)
+
+    with meanwhile(store.spark, lambda: stage_responses(store, run, responses)) as staged:
+        side_by_side(store.spark, load, lambda: raise_alerts(store, run, staged.result(), rules))
 
 
 def finish_refresh(store: Store, run: Run, rules: DataFrame, warehouse: WarehouseTable | None = None) -> None:
@@ -65,8 +64,5 @@ def retry_refresh(
 
 def raise_alerts(store: Store, run: Run, batch: DataFrame, rules: DataFrame) -> None:
     """Put a staged batch's floor alerts in the outbox, once, in rule order and then as the provider sent them."""
-    outbox = alert_outbox(store)
-    if not outbox.has(run):
-        with store.run_log.failures_of(run, "alerts"):
-            alerts = price_alerts(batch, rules).select(*ALERT_COLUMNS, *_ALERT_ORDER)
-            outbox.write(run, alert_messages(number_rows(alerts, _ALERT_ORDER, "alert_no")))
+    with store.run_log.failures_of(run, "alerts"):
+        post_alerts(store, run, price_alerts(batch, rules))

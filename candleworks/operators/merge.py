@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.logic import filled, labels_that_apply
 from candleworks.operators.joins import join_summary, off_dates_of, on_dates_of
-from candleworks.schemas import ACTION, DAILY, INSERTED, KEPT, MEASURES, SET_ASIDE, STAMP, SYMBOL, UPDATED, Grain
+from candleworks.schemas import ACTION, CHANGED, DAILY, INSERTED, KEPT, MEASURES, SET_ASIDE, STAMP, UPDATED, Grain
 
 # What a staged row is good for in a merge that a database carries out.
 ROLE = "merge_role"
@@ -32,7 +32,7 @@ def proposals(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def upsert(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
-    """All rows after the merge, each with the `action` that produced it.
+    """All rows after the merge, each with the `action` that produced it and whether that `changed` a stored row.
 
     Batch rows that disagree about a stored key are included as 'set_aside'. The fate of each batch key is decided once,
     and a single join then applies it to the rows of both sides.
@@ -71,16 +71,25 @@ def upsert_newest(stored: DataFrame, batch: DataFrame, grain: Grain, order: Sequ
     """One row per key with the measures of its newest delivery by the `order` columns and its earliest stamp.
 
     Both sides carry the `order` columns, so the result does not depend on how deliveries were cut into batches, in
-    which order those came, or whether one came twice.
+    which order those came, or whether one came twice. Stored keys are unique already, so only the batch is reduced.
     """
-    both = _both_sides(stored, batch, [*grain.columns, *order])
-    merged = both.groupBy(*grain.key).agg(
-        F.min(STAMP).alias(STAMP),
-        F.bool_or("stored").alias("was_stored"),
-        F.expr(f"max(struct({', '.join([*order, 'stored', *MEASURES])})) AS newest"),
+    newest = batch.groupBy(*grain.key).agg(
+        F.min(STAMP).alias("first_stamp"), F.max(F.struct(*order, *MEASURES)).alias("newest")
+    )
+    is_new = F.isnull("stored")
+    is_newer = F.struct(*(f"newest.{name}" for name in order)) > F.struct(*order)
+    wins = is_new | filled("newest") & is_newer
+    return (
+        stored.withColumn("stored", F.lit(True))
+        .join(newest, grain.key, "full")
+        .select(
+            F.least(STAMP, "first_stamp").alias(STAMP),
+            *grain.key,
+            *(F.when(wins, F.col("newest")[name]).otherwise(F.col(name)).alias(name) for name in (*MEASURES, *order)),
+            F.when(is_new, INSERTED).when(wins, UPDATED).otherwise(KEPT).alias(ACTION),
+            (~is_new & (wins | ~F.least(STAMP, "first_stamp").eqNullSafe(F.col(STAMP)))).alias(CHANGED),
+        )
     )
-    action = f"CASE WHEN newest.stored THEN '{KEPT}' WHEN was_stored THEN '{UPDATED}' ELSE '{INSERTED}' END"
-    return merged.selectExpr(STAMP, *grain.key, *(f"newest.{c}" for c in (*MEASURES, *order)), f"{action} AS {ACTION}")
 
 
 def with_merge_roles(batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
@@ -102,7 +111,7 @@ def update_matched(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Every stored row after merging a daily batch, with `action` 'updated' or 'kept'."""
     rows = join_summary(on_dates_of(stored, batch), proposals(batch, DAILY.key), DAILY.key, "left")
     touched = _take_agreed(rows.withColumn(ACTION, F.when(F.col("agreed"), UPDATED).otherwise(KEPT)), DAILY)
-    return touched.union(off_dates_of(stored, batch).select(*DAILY.columns, F.lit(KEPT)))
+    return touched.drop(CHANGED).union(off_dates_of(stored, batch).select(*DAILY.columns, F.lit(KEPT)))
 
 
 def insert_unmatched(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -190,4 +199,6 @@ def _unmatched(stored: DataFrame, batch: DataFrame, grain: Grain) -> DataFrame:
 
 def _take_agreed(rows: DataFrame, grain: Grain) -> DataFrame:
     measures = (f"if(agreed, new_{m}, {m}) AS {m}" for m in MEASURES)
-    return rows.selectExpr(STAMP, SYMBOL, grain.time_column, *measures, ACTION)
+    same = " AND ".join(f"{m} <=> new_{m}" for m in MEASURES)
+    changed = f"{ACTION} = '{UPDATED}' AND NOT ({same}) AS {CHANGED}"
+    return rows.selectExpr(STAMP, *grain.key, *measures, ACTION, changed)

@@ -1,11 +1,13 @@
 """Alerts rendered as HTML messages. Sending them is left to whoever reads the outbox."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from candleworks.operators.alerts import ALERTS, alert_status, at_floor
+from candleworks.operators.alerts import alert_status, at_floor
 from candleworks.operators.joins import join_summary
+from candleworks.operators.numbering import number_rows
 from candleworks.runtime import checkpointed, fan_out
 from candleworks.schemas import LONG, STRING, SYMBOL, struct_of
 
@@ -14,30 +16,40 @@ ALERT_SUBJECT = "ALERTA PICOS DE VALORES"
 ALERT_INTRO = "<p>La siguiente tabla contiene los instrumentos con picos en sus precios:</p>"
 ALERT_HEADINGS = ("Event_Date", "Exchange_Symbol", "Close_Price", "Status")
 
-ALERTS_PER_MESSAGE = 1000
-
-NUMBERED_ALERT = struct_of(struct_of(alert_no=LONG), ALERTS)
-ALERT_MESSAGES = struct_of(part_no=LONG, subject=STRING, body=STRING, n_alerts=LONG, alerts=T.ArrayType(NUMBERED_ALERT))
+MESSAGE_ROWS = struct_of(alert_no=LONG, subject=STRING, html=STRING, n_alerts=LONG)
 DIGESTS = struct_of(config_id=LONG, subject=STRING, body=STRING, n_alerts=LONG)
 
+_OPENING = f"{ALERT_INTRO}<table><tr>{''.join(f'<th>{heading}</th>' for heading in ALERT_HEADINGS)}</tr>"
+_CLOSING = "</table>"
 _HTML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 _CELLS_FORMAT = "<td>%s</td><td>%s</td><td>%.4f</td>"
 
 
-def alert_messages(numbered_alerts: DataFrame, alerts_per_message: int = ALERTS_PER_MESSAGE) -> DataFrame:
-    """One run's message, as HTML and as a list of alerts in `alert_no` order. No alerts, no message.
+def alert_html() -> Column:
+    """An alert as a row of its message's table."""
+    return _table_row(_cells(F.col("event_date"), F.col(SYMBOL), F.col("close_price")), F.col("status")).alias("html")
+
+
+def message_rows(alerts: DataFrame, order: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
+    """One message of the alerts, or one for each value of the columns `per`, as `MESSAGE_ROWS`. No alerts, no message.
 
-    A long message continues in further parts, so that every alert is sent and no task has to hold them all.
+    A message is never one value, so it may be of any length: its body is the `html` of its rows in `alert_no` order.
+    The alerts, which bring their `html` and keep their other columns, count from 1 in the given `order`. They stand
+    between a header row and a closing row, and only those two have `n_alerts`.
     """
-    parts = numbered_alerts.groupBy(F.expr(f"(alert_no - 1) div {alerts_per_message} + 1").alias("part_no")).agg(
-        F.sort_array(F.collect_list(F.struct(*NUMBERED_ALERT.names))).alias("alerts"),
-        F.count("*").alias("n_alerts"),
-    )
+    placed = number_rows(alerts, [*per, *order], "alert_no")
+    totals = placed.groupBy(*per).agg(F.count("*").alias("n_alerts"), (F.min("alert_no") - 1).alias("earlier"))
+    ends = F.stack(F.lit(2), F.expr("0L"), F.lit(_OPENING), F.col("n_alerts") + 1, F.lit(_CLOSING))
+    frames = totals.where("n_alerts > 0").select(*per, "n_alerts", ends.alias("alert_no", "html"))
+    if per:
+        placed = join_summary(placed, totals.drop("n_alerts"), per).withColumn("alert_no", F.expr("alert_no - earlier"))
+    rows = placed.drop("earlier").unionByName(frames, allowMissingColumns=True)
+    return rows.withColumn("subject", F.lit(ALERT_SUBJECT))
 
-    def table_row(alert: Column) -> Column:
-        return _table_row(_cells(alert["event_date"], alert[SYMBOL], alert["close_price"]), alert["status"])
 
-    return _with_text(parts, F.transform("alerts", table_row)).select(ALERT_MESSAGES.names)
+def alerts_of(messages: DataFrame) -> DataFrame:
+    """Those of the `message_rows` that are alerts."""
+    return messages.where("n_alerts IS NULL").drop("n_alerts")
 
 
 def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64) -> DataFrame:
@@ -68,7 +80,8 @@ def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64)
     digests = sections.groupBy("config_id").agg(
         F.sort_array(F.collect_list("section")).alias("sections"), F.sum("n_alerts").alias("n_alerts")
     )
-    return _with_text(digests, F.col("sections.text")).select(DIGESTS.names)
+    body = F.concat(F.lit(_OPENING), F.array_join("sections.text", ""), F.lit(_CLOSING))
+    return digests.withColumns({"subject": F.lit(ALERT_SUBJECT), "body": body}).select(DIGESTS.names)
 
 
 def _alerting_closes(bars: DataFrame, salted_rules: DataFrame) -> DataFrame:
@@ -89,12 +102,6 @@ def _alerting_closes(bars: DataFrame, salted_rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_text(messages: DataFrame, table_rows: Column) -> DataFrame:
-    head = f"{ALERT_INTRO}<table><tr>{''.join(f'<th>{heading}</th>' for heading in ALERT_HEADINGS)}</tr>"
-    body = F.concat(F.lit(head), F.array_join(table_rows, ""), F.lit("</table>"))
-    return messages.withColumns({"subject": F.lit(ALERT_SUBJECT), "body": body})
-
-
 def _cells(day: Column, symbol: Column, close: Column) -> Column:
     for character, entity in _HTML_ESCAPES.items():
         symbol = F.replace(symbol, F.lit(character), F.lit(entity))

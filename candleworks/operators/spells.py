@@ -29,6 +29,14 @@ def spell_pieces(distinct_trades: DataFrame, gap: timedelta = SPELL_GAP) -> Data
     )
 
 
+def spells_met(spells: DataFrame, pieces: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
+    """The spells that `join_pieces` would join with one of the pieces."""
+    symbol, start, end = map(F.col, ("piece_symbol", "piece_start", "piece_end"))
+    near = (F.col(SYMBOL) == symbol) & (F.col("first_ts") <= end + gap) & (F.col("last_ts") >= start - gap)
+    renamed = pieces.select(SYMBOL, "first_ts", "last_ts").toDF("piece_symbol", "piece_start", "piece_end")
+    return spells.join(renamed, near, "left_semi")
+
+
 def join_pieces(pieces: DataFrame, gap: timedelta = SPELL_GAP) -> DataFrame:
     """Join pieces or earlier spells that overlap or lie at most `gap` apart."""
     in_order = Window.partitionBy(SYMBOL).orderBy("first_ts", "last_ts")

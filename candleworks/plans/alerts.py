@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions.times import on_dates
-from candleworks.jobs.refresh import alert_outbox, raise_alerts
+from candleworks.jobs.mail import alert_outbox, digest_outbox
+from candleworks.jobs.refresh import raise_alerts
 from candleworks.jobs.staging import responses_of_run, stage_responses
 from candleworks.operators.alerts import ALERT_COLUMNS, price_alerts
-from candleworks.operators.messages import DIGESTS, config_digests
+from candleworks.operators.messages import alerts_of, config_digests
 from candleworks.operators.normalize import RESPONSE_ORDER, normalize
 from candleworks.operators.revisions import alert_histories
 from candleworks.operators.rule_history import backtest_floors, floor_episodes, rule_hit_rates
 from candleworks.operators.series import close_series
 from candleworks.operators.trades import closes_from_trades
 from candleworks.plans.dates import LATEST_RUN
+from candleworks.plans.outputs import store_and_run
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.sources.configs import rules_from_configs, watchlists_from_configs
@@ -31,7 +33,7 @@ def daily_alert_run(
     store, run = Store(spark, output), Run.on(run_date)
     responses = responses_of_run(read_responses(spark, tables), run_date, read_table(spark, tables, "watchlist"))
     raise_alerts(store, run, stage_responses(store, run, responses), _rules(spark, tables))
-    return alert_outbox(store).read_run(run).select(F.inline("alerts"))
+    return alerts_of(alert_outbox(store).read_run(run)).select("alert_no", *ALERT_COLUMNS)
 
 
 def alerts_low(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,9 +64,10 @@ def config_watchlists(spark: SparkSession, tables: str) -> DataFrame:
     return watchlists_from_configs(read_configs(spark, tables))
 
 
-def alert_digest(spark: SparkSession, tables: str, run_id: str = "digest", output: str | None = None) -> DataFrame:
+def alert_digest(spark: SparkSession, tables: str, run_id: str | None = None, output: str | None = None) -> DataFrame:
     """Check the staged batch against every user's configuration and put one HTML message per user in the outbox."""
-    outbox, run = Store(spark, output).outbox("digests", DIGESTS), Run(run_id)
+    store, run = store_and_run(spark, output, run_id)
+    outbox = digest_outbox(store)
     outbox.write(run, config_digests(read_table(spark, tables, "staged_bars"), config_rules(spark, tables)))
     return outbox.read_run(run)
 

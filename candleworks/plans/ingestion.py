@@ -9,11 +9,11 @@ from candleworks.jobs.ingest import classify_responses, ingest_new_files, ingest
 from candleworks.operators.coverage import missing_weekdays, unanswered_requests
 from candleworks.operators.normalize import normalize
 from candleworks.plans.dates import FIRST_DELIVERY_END, FIRST_RUN, LAST_LOADED_RUN, LATEST_RUN
+from candleworks.plans.outputs import store_and_run
 from candleworks.schemas import INTRADAY
 from candleworks.sinks.files import Folder
-from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
-from candleworks.sources.landing import land_responses
+from candleworks.sources.landing import land_responses, read_landed
 from candleworks.sources.request_plans import plan_backfill, plan_requests
 from candleworks.sources.responses import decode_responses
 from candleworks.sources.tables import read_responses, read_table
@@ -45,10 +45,10 @@ def retry_request_plan(spark: SparkSession, tables: str, run_date: date = LATEST
 
 
 def response_outcomes(
-    spark: SparkSession, tables: str, run_id: str = "classify", output: str | None = None
+    spark: SparkSession, tables: str, run_id: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Each response's outcome and number of bars. Rejected responses are quarantined."""
-    return classify_responses(Store(spark, output), Run(run_id), read_responses(spark, tables))
+    return classify_responses(*store_and_run(spark, output, run_id), read_responses(spark, tables))
 
 
 def normalize_daily(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,8 +67,9 @@ def ingest_landed_files(
     """Land the response archive as files in two deliveries, ingest after each, and summarise per run what was taken."""
     store = Store(spark, output)
     landing, run_date = store.landing("archive"), F.col("run_date")
-    is_landed = run_date.cast("string").isin(Folder(spark, landing).partitions("run_date"))
-    responses = read_table(spark, tables, "bar_responses").where(~is_landed)
+    responses = read_table(spark, tables, "bar_responses")
+    if Folder(spark, landing).exists():
+        responses = responses.join(read_landed(spark, landing), "response_id", "left_anti")
     for delivery in (run_date <= first_call_until, run_date > first_call_until):
         land_responses(responses.where(delivery), landing)
         ingest_new_files(store, landing)

@@ -8,25 +8,27 @@ from pyspark.sql import functions as F
 from candleworks.functions.times import on_dates
 from candleworks.jobs.backfill import backfill, catch_up
 from candleworks.jobs.load import load_batch, load_payloads, load_warehouse, seed_warehouse
-from candleworks.jobs.refresh import finish_refresh
-from candleworks.jobs.staging import responses_of_run, stage_responses
+from candleworks.jobs.mirror import mirror_warehouse
+from candleworks.jobs.refresh import refresh
+from candleworks.jobs.staging import responses_of_run
 from candleworks.operators import merge
 from candleworks.plans.dates import FIRST_RUN, LAST_LOADED_RUN, LATEST_RUN
-from candleworks.runtime import checkpointed, side_by_side
+from candleworks.plans.outputs import store_and_run
+from candleworks.runtime import checkpointed
 from candleworks.schemas import ACTION, DAILY, INTRADAY, STAMP, SYMBOL, Grain
 from candleworks.sinks.database import Database, embedded_database
 from candleworks.sinks.run_log import SUCCESS
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.sinks.warehouse import WarehouseTable
-from candleworks.sources.tables import read_responses, read_table
+from candleworks.sources.tables import read_for_loading, read_responses, read_table
 
 _HISTORY_TABLES = {DAILY: "daily_bars", INTRADAY: "minute_bars"}
 
 
 def import_history(store: Store, tables: str, grain: Grain = DAILY) -> Store:
     """Start the store's bar table as a copy of the history among the input tables, if it is new. Returns the store."""
-    store.bar_table(grain).seed(read_table(store.spark, tables, _HISTORY_TABLES[grain]))
+    store.bar_table(grain).seed(read_for_loading(store.spark, tables, _HISTORY_TABLES[grain]))
     return store
 
 
@@ -55,8 +57,8 @@ def daily_refresh(
     """The scheduled daily run for the watch list, with alerts and load status. Returns the merged bar table."""
     store, run = Store(spark, output), Run.on(run_date)
     responses = responses_of_run(read_responses(spark, tables), run_date, read_table(spark, tables, "watchlist"))
-    side_by_side(spark, lambda: import_history(store, tables), lambda: stage_responses(store, run, responses))
-    finish_refresh(store, run, read_table(spark, tables, "price_rules"))
+    rules = read_table(spark, tables, "price_rules")
+    refresh(store, run, responses, rules, set_up=lambda: import_history(store, tables))
     return store.bar_table().read()
 
 
@@ -65,15 +67,20 @@ def intraday_load(
 ) -> DataFrame:
     """Upsert the minute payloads fetched on one day. Returns the merged table of minute bars."""
     store = import_history(Store(spark, output), tables, INTRADAY)
-    payloads = read_table(spark, tables, "minute_payloads").where(on_dates(F.col("run_ts"), run_date, run_date))
+    payloads = read_for_loading(spark, tables, "minute_payloads").where(on_dates(F.col("run_ts"), run_date, run_date))
     load_payloads(store, Run.on(run_date, "intraday"), payloads)
     return store.bar_table(INTRADAY).read()
 
 
-def upsert_bar_table(spark: SparkSession, tables: str, run_id: str = "reload", output: str | None = None) -> DataFrame:
+def upsert_bar_table(
+    spark: SparkSession, tables: str, run_id: str | None = None, output: str | None = None
+) -> DataFrame:
     """Merge the staged batch into the file-based bar table, once per `run_id`. Returns the merged table."""
-    store = import_history(Store(spark, output), tables)
-    load_batch(store, Run(run_id), read_table(spark, tables, "staged_bars"))
+    store, run = store_and_run(spark, output, run_id)
+    with store.run_log.failures_of(run, "set-up"):
+        import_history(store, tables)
+        batch = read_for_loading(spark, tables, "staged_bars")
+    load_batch(store, run, batch)
     return store.bar_table().read()
 
 
@@ -81,22 +88,49 @@ def warehouse_load(
     spark: SparkSession,
     tables: str,
     database: Database | None = None,
-    run_id: str = "warehouse-reload",
+    run_id: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Merge the staged batch into the bar table of a SQL database, in one transaction. Returns the merged table.
 
     Without a `database`, an embedded one stands in, which works in a local session only.
     """
+    store, run = store_and_run(spark, output, run_id, lasting=database is not None)
     if database is None:
         with embedded_database(spark) as embedded:
-            return checkpointed(warehouse_load(spark, tables, embedded, run_id, output))
-    store, target = Store(spark, output), WarehouseTable(database)
-    seed_warehouse(store, target, read_table(spark, tables, "daily_bars"))
-    load_warehouse(store, Run(run_id), read_table(spark, tables, "staged_bars"), target)
+            return checkpointed(warehouse_load(spark, tables, embedded, run.id, store.root))
+    target = WarehouseTable(database)
+    seed_warehouse(store, target, read_for_loading(spark, tables, "daily_bars"))
+    load_warehouse(store, run, read_for_loading(spark, tables, "staged_bars"), target)
     return target.read()
 
 
+def warehouse_mirror(
+    spark: SparkSession,
+    tables: str,
+    database: Database | None = None,
+    table: str = "market.bars",
+    staging_table: str = "market.bars_staging",
+    dialect: str = "merge",
+    run_id: str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Copy a warehouse table to files before and after a load. Returns per date how the second copy differs.
+
+    The table gets no index. Without a `database`, an embedded one stands in, which works in a local session only.
+    """
+    store, run = store_and_run(spark, output, run_id, lasting=database is not None)
+    if database is None:
+        with embedded_database(spark) as embedded:
+            names = (table, staging_table, dialect)
+            return warehouse_mirror(spark, tables, embedded, *names, run.id, store.root)
+    target = WarehouseTable(database, table, indexed=False, dialect=dialect, staging=staging_table)
+    seed_warehouse(store, target, read_for_loading(spark, tables, "daily_bars"))
+    mirror_warehouse(store, Run(f"{run.id}-before"), target)
+    load_warehouse(store, run, read_for_loading(spark, tables, "staged_bars"), target)
+    return mirror_warehouse(store, Run(f"{run.id}-after"), target).where("n_rows > 0")
+
+
 def catchup_backfill(
     spark: SparkSession,
     tables: str,

@@ -5,6 +5,8 @@ A replay takes several batches, and the job is stopped and resumed from its chec
 
 from pyspark.sql import DataFrame, SparkSession
 
+from candleworks.jobs.mail import run_message_outbox
+from candleworks.operators.messages import alerts_of
 from candleworks.schemas import DAILY, INTRADAY
 from candleworks.sinks.store import Store
 from candleworks.sources.tables import read_responses, read_table
@@ -38,6 +40,13 @@ def stream_first_alerts(spark: SparkSession, tables: str, output: str | None = N
     return alerts.first_alert_outbox(store).read().drop("run_id")
 
 
+def stream_alert_messages(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One HTML alert message per run, extended by late responses. Returns the messages, one row per alert."""
+    store, rules = Store(spark, output), read_table(spark, tables, "price_rules")
+    _replay_responses(store, tables, lambda responses: alerts.start_run_messages(store, responses, rules))
+    return alerts_of(run_message_outbox(store).read()).select("run_date", "alert_no", "subject", "html")
+
+
 def stream_fetch_health(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Live counts per run of good, rate-limited, refused and broken responses. Returns the final counts."""
     store = Store(spark, output)
@@ -61,7 +70,7 @@ def stream_minute_bars(spark: SparkSession, tables: str, output: str | None = No
     """Live minute bars from the trade feed, without redeliveries and trades reported too late. Returns the table."""
     store = Store(spark, output)
     _replay_reported_trades(store, tables, lambda trades: trade_feed.start_minute_bars(store, trades))
-    return trade_feed.live_minute_bars(store).drop("final")
+    return trade_feed.live_minute_bars(store)
 
 
 def stream_trading_spells(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -64,12 +64,15 @@ def fan_out(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` for the actions inside the block. Lost blocks are recomputed from their lineage."""
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
+    """Keep `rows` for the actions inside the block. Lost blocks are recomputed from their lineage.
+
+    Concurrent actions on an unfilled cache would each compute it, so `fill` it unless the first action runs alone.
+    """
     rows.persist()
     try:
-        # Concurrent actions on an unfilled cache would each compute it, on different executors.
-        rows.count()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()
@@ -104,6 +107,13 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], Any]) -> Iterator[Future]:
+    """Run an action while the block does; whoever needs its result waits for it."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(step))
+
+
 def keep_trying(step: Callable[[], Any], attempts: int, pause_seconds: float) -> Any:
     """Call `step` until it succeeds, at most `attempts` times and with a pause in between. Raises the last failure."""
     if attempts < 1:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.runtime import is_local
 
+MAX_CONNECTIONS = 8
+
 _BATCH_ROWS = "10000"
 
 
@@ -32,7 +34,9 @@ class Transaction:
 
     def first_row(self, query: str) -> list[str | None] | None:
         """The first row of a query, as text; None without rows."""
-        rows = self._connection.createStatement().executeQuery(query)
+        statement = self._connection.createStatement()
+        statement.setMaxRows(1)
+        rows = statement.executeQuery(query)
         try:
             return [rows.getString(n + 1) for n in range(rows.getMetaData().getColumnCount())] if rows.next() else None
         finally:
@@ -43,10 +47,10 @@ class Transaction:
         return int(self.first_row(f"SELECT COUNT(*) FROM {table}")[0])
 
     def has_table(self, name: str) -> bool:
-        """Whether the connection's schema has a table of this unquoted name."""
+        """Whether a table of this unquoted name exists, in the connection's schema unless it names another."""
         catalog = self._connection.getMetaData()
-        stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
-        tables = catalog.getTables(None, self._connection.getSchema(), stored_name, None)
+        schema, _, stored_name = (name.upper() if catalog.storesUpperCaseIdentifiers() else name).rpartition(".")
+        tables = catalog.getTables(None, schema or self._connection.getSchema(), stored_name, None)
         try:
             return any(tables.getString("TABLE_NAME") == stored_name for _ in iter(tables.next, False))
         finally:
@@ -60,7 +64,11 @@ class Database:
     """
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None, max_connections: int = 8
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        max_connections: int = MAX_CONNECTIONS,
     ) -> None:
         self.spark = spark
         self._url = url

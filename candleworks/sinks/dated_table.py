@@ -1,23 +1,34 @@
 """A plain Parquet table, partitioned by date, whose dates can be rewritten safely.
 
-Parquet has no UPDATE, so a change reads the dates that it touches and replaces them by dynamic partition overwrite. Its
-cost follows those dates, not the length of the history. The overwrite is not atomic across dates, so the new rows are
-first written to a draft and noted. Until an interrupted overwrite has been finished, which the next change does, `read`
-takes those dates from the draft.
+Parquet has no UPDATE, so a change reads the dates that it may touch, and writes a draft of what really differs. A date
+on which a stored row changes is replaced by dynamic partition overwrite. A date that only gains rows gets the draft's
+files moved in, and any other keeps its files. Publishing is not atomic across dates, so the draft is noted first. Until
+an interrupted change has been finished, which the next change does, `read` takes what is missing from the draft.
 
 A table takes one writer at a time. Any Parquet reader can read it.
 """
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from typing import Self, TypedDict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.runtime import no_rows, side_by_side
-from candleworks.schemas import ACTION, DATE, KEPT, SET_ASIDE, STRING, UPDATED, SchemaMismatchError, conform, struct_of
+from candleworks.runtime import cached, no_rows, side_by_side
+from candleworks.schemas import (
+    ACTION,
+    CHANGED,
+    DATE,
+    INSERTED,
+    KEPT,
+    SET_ASIDE,
+    UPDATED,
+    SchemaMismatchError,
+    conform,
+    struct_of,
+)
 from candleworks.sinks.files import Folder
 
 PARTITION = "event_date"
@@ -28,18 +39,17 @@ _SCHEMA_NOTE = "_schema.json"
 _SEEDING_NOTE = "_seeding.json"
 _SIZES_NOTE = "_rows_per_date.json"
 _DRAFT_NOTE = "_latest_draft.json"
-# Up to this size, opening a date's file takes longer than filling it.
-_SMALL_DATE_ROWS = 20_000
 # Copies of a row compress to almost nothing, so a file's size alone would not bound the work of reading it.
 _BOUNDED_FILES = {"maxRecordsPerFile": 4_000_000}
 
 
 class _Draft(TypedDict):
-    """A change whose new rows have been written: the dates they replace, and their numbers by date and by action."""
+    """A written change: the dates that it replaces or extends, and the table's rows by date and by action after it."""
 
     change_id: str
     folder: str
-    dates: list[str]
+    replaced: list[str]
+    extended: list[str]
     sizes: dict[str, int]
     counts: dict[str, int]
 
@@ -53,7 +63,6 @@ class DatedTable:
         self.folder = Folder(spark, path)
         self._time_column = time_column
         self._stored_schema = schema if PARTITION in schema.names else struct_of(schema, event_date=DATE)
-        self._draft_schema = struct_of(schema, **{ACTION: STRING})
 
     def create(self) -> Self:
         """Set the table up if it is missing. An existing one is left alone but must have the same schema."""
@@ -81,7 +90,7 @@ class DatedTable:
         rows = conform(rows, self.schema)
         sizes = self._sizes_of(rows)
         self.folder.write_note(_SEEDING_NOTE, True)
-        self.overwrite_dates(rows, sizes)
+        self.overwrite_dates(self._gathered(rows), sorted(sizes))
         self.folder.write_note(_SIZES_NOTE, sizes)
         return True
 
@@ -90,12 +99,22 @@ class DatedTable:
         draft = self._unfinished_draft()
         if draft is None:
             return self._scan([self.folder.path])
-        return self._read_dates(set(self.dates()) - set(draft["dates"])).union(self._new_rows(draft))
+        drafted = self._read_draft(draft).select(self.schema.names)
+        return self.read_dates(set(self.dates()) - set(draft["replaced"])).union(drafted)
+
+    def read_dates(self, dates: Iterable[str]) -> DataFrame:
+        """The published rows of these dates. The files of other dates are not even listed."""
+        paths = self._paths_of(dates)
+        return self._scan(paths) if paths else no_rows(self.spark, self.schema)
 
     def dates(self) -> list[str]:
         """The dates that have a partition."""
         return self.folder.partitions(PARTITION)
 
+    def date_of_row(self) -> Column:
+        """The date that a row is stored under, in the form of `dates`."""
+        return F.coalesce(F.col(self._time_column).cast("date").cast("string"), F.lit(UNDATED))
+
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The dates that these rows would be stored under. The calendar bounds their number."""
         return sorted(self._sizes_of(rows))
@@ -110,37 +129,35 @@ class DatedTable:
         """Replace the rows of `dates` by `change(those rows)`, exactly once per `change_id`.
 
         The change may tag its rows with an `action`. Those tagged 'set_aside' are handed to `set_aside` instead of
-        being stored, and nothing is overwritten before that has succeeded.
+        being stored, and nothing is overwritten before that has succeeded. A change that returns every stored row may
+        mark those that it has `changed`; then only their dates are replaced.
 
         Returns the number of rows per action, where those of other dates count as 'kept'. So does a repeated call.
         """
         if self._is_half_seeded():
             raise RuntimeError(f"{self.folder.path} holds only part of its history; seed it again first")
         self.recover()
-        if self._counts_of(change_id) is None:
+        if not self.has_applied(change_id):
             draft = self._write_draft(change_id, set(dates), change, set_aside)
             self.folder.write_note(_DRAFT_NOTE, draft)
             self._publish(draft)
             self.folder.discard(draft["folder"])
         return self._counts_of(change_id)
 
+    def has_applied(self, change_id: str) -> bool:
+        """Whether this change has been published in full."""
+        return self._counts_of(change_id) is not None
+
     def recover(self) -> None:
         """Finish the latest change if it was interrupted while its dates were being overwritten."""
         if draft := self._unfinished_draft():
             self._publish(draft)
 
-    def overwrite_dates(self, rows: DataFrame, sizes: Mapping[str, int]) -> None:
-        """Replace the partitions that these rows fall into, given their number per date.
-
-        Rebalancing shares a crowded date among many tasks, but would leave many small dates to a single one.
-        """
-        placed = rows.withColumn(PARTITION, F.col(self._time_column).cast("date"))
-        if max(sizes.values(), default=0) <= _SMALL_DATE_ROWS:
-            placed = placed.repartition(self.spark.sparkContext.defaultParallelism, PARTITION)
-        else:
-            placed = placed.hint("rebalance", PARTITION)
-        writer = placed.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_BOUNDED_FILES)
-        writer.partitionBy(PARTITION).parquet(self.folder.path)
+    def overwrite_dates(self, rows: DataFrame, dates: Sequence[str]) -> None:
+        """Replace the partitions of `dates` by these rows, which have their `event_date` and are gathered by it."""
+        if dates:
+            writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **_BOUNDED_FILES)
+            writer.partitionBy(PARTITION).parquet(self.folder.path)
 
     def _write_draft(
         self,
@@ -149,39 +166,61 @@ class DatedTable:
         change: Callable[[DataFrame], DataFrame],
         set_aside: Callable[[DataFrame], None],
     ) -> _Draft:
-        folder, rows = self.folder.new_working_folder("_drafts"), change(self._read_dates(dates))
-        tagged = rows if ACTION in rows.columns else rows.withColumn(ACTION, F.lit(UPDATED))
-        conform(tagged, self._draft_schema).write.options(**_BOUNDED_FILES).parquet(self.folder.path_of(folder))
-
-        written = self._read_draft(folder)
-        tally, _ = side_by_side(
-            self.spark,
-            written.groupBy(self._date(), ACTION).count().collect,
-            lambda: set_aside(written.where(F.col(ACTION) == SET_ASIDE)),
-        )
-        sizes, counts = Counter(), Counter()
-        for day, action, n_rows in tally:
-            counts[action] += n_rows
-            if action != SET_ASIDE:
-                sizes[day] += n_rows
-        if not sizes.keys() <= dates:
-            raise ValueError(f"the change would overwrite dates that it has not read: {sorted(sizes.keys() - dates)}")
+        folder, rows = self.folder.new_working_folder("_drafts"), change(self.read_dates(dates))
+        conform(rows, self.schema)
+        defaults = {ACTION: F.lit(UPDATED), CHANGED: F.lit(True)}
+        tagged = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+        with cached(tagged, fill=False):
+            sizes, counts, extended = Counter(), Counter(), set()
+            replaced = set() if CHANGED in rows.columns else set(dates)
+            for day, action, changed, n_rows in tagged.groupBy(self.date_of_row(), ACTION, CHANGED).count().collect():
+                counts[action] += n_rows
+                if action != SET_ASIDE:
+                    sizes[day] += n_rows
+                if action == INSERTED:
+                    extended.add(day)
+                elif changed:
+                    replaced.add(day)
+            if strays := sizes.keys() - dates:
+                raise ValueError(f"the change would overwrite dates that it has not read: {sorted(strays)}")
+
+            on_replaced_date = self.date_of_row().isin(sorted(replaced))
+            needed = (F.col(ACTION) == INSERTED) | (F.col(ACTION) != SET_ASIDE) & on_replaced_date
+            writer = self._gathered(tagged.where(needed)).write.options(**_BOUNDED_FILES).partitionBy(PARTITION)
+            side_by_side(
+                self.spark,
+                lambda: writer.parquet(self.folder.path_of(folder)),
+                lambda: set_aside(tagged.where(F.col(ACTION) == SET_ASIDE)),
+            )
 
         # Sizes are handed on from change to change, so that the untouched dates need not be counted again.
-        earlier_sizes = self.folder.read_note(_SIZES_NOTE) or self._sizes_of(self._read_dates(self.dates()))
+        earlier_sizes = self.folder.read_note(_SIZES_NOTE) or self._sizes_of(self.read_dates(self.dates()))
         untouched = {day: n_rows for day, n_rows in earlier_sizes.items() if day not in dates}
         counts[KEPT] += sum(untouched.values())
-        return _Draft(change_id=change_id, folder=folder, dates=sorted(dates), sizes=untouched | sizes, counts=counts)
+        return _Draft(
+            change_id=change_id,
+            folder=folder,
+            replaced=sorted(replaced),
+            extended=sorted(extended - replaced),
+            sizes=untouched | sizes,
+            counts=counts,
+        )
 
     def _publish(self, draft: _Draft) -> None:
-        new_sizes = {day: draft["sizes"][day] for day in draft["dates"] if day in draft["sizes"]}
-        self.overwrite_dates(self._new_rows(draft), new_sizes)
+        for day in draft["extended"]:
+            self.folder.publish_files(f"{draft['folder']}/{PARTITION}={day}", f"{PARTITION}={day}")
+        self.overwrite_dates(self._read_draft(draft), [day for day in draft["replaced"] if day in draft["sizes"]])
         # A dynamic overwrite passes over the dates that are left without rows.
-        for path in self._paths_of(draft["dates"] - new_sizes.keys()):
+        for path in self._paths_of(draft["replaced"] - draft["sizes"].keys()):
             no_rows(self.spark, self.schema).drop(PARTITION).write.mode("overwrite").parquet(path)
         self.folder.write_note(_SIZES_NOTE, draft["sizes"])
         self.folder.write_note(_done_note(draft["change_id"]), draft["counts"])
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows with their `event_date`, a small date in one task and a crowded one shared among many."""
+        placed = rows.select(self.schema.names).withColumn(PARTITION, F.col(self._time_column).cast("date"))
+        return placed.hint("rebalance", PARTITION)
+
     def _is_half_seeded(self) -> bool:
         return self.folder.has(_SEEDING_NOTE) and not self.folder.has(_SIZES_NOTE)
 
@@ -191,18 +230,11 @@ class DatedTable:
 
     def _unfinished_draft(self) -> _Draft | None:
         draft = self.folder.read_note(_DRAFT_NOTE)
-        return draft if draft and self._counts_of(draft["change_id"]) is None else None
-
-    def _read_draft(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._draft_schema).parquet(self.folder.path_of(folder))
-
-    def _new_rows(self, draft: _Draft) -> DataFrame:
-        return self._read_draft(draft["folder"]).where(F.col(ACTION) != SET_ASIDE).drop(ACTION)
+        return draft if draft and not self.has_applied(draft["change_id"]) else None
 
-    def _read_dates(self, dates: Iterable[str]) -> DataFrame:
-        """The files of other dates are not even listed."""
-        paths = self._paths_of(dates)
-        return self._scan(paths) if paths else no_rows(self.spark, self.schema)
+    def _read_draft(self, draft: _Draft) -> DataFrame:
+        """The drafted rows whose files have not been moved into the table."""
+        return self.spark.read.schema(self._stored_schema).parquet(self.folder.path_of(draft["folder"]))
 
     def _paths_of(self, dates: Iterable[str]) -> list[str]:
         names = (f"{PARTITION}={day}" for day in dates)
@@ -212,11 +244,8 @@ class DatedTable:
         reader = self.spark.read.schema(self._stored_schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(self.schema.names)
 
-    def _date(self) -> Column:
-        return F.coalesce(F.col(self._time_column).cast("date").cast("string"), F.lit(UNDATED))
-
     def _sizes_of(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self._date()).count().collect())
+        return dict(rows.groupBy(self.date_of_row()).count().collect())
 
 
 def _done_note(change_id: str) -> str:

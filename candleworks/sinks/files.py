@@ -28,11 +28,13 @@ class Folder:
         """Whether the folder itself exists."""
         return self.has("")
 
+    def make(self, name: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._fs.mkdirs(self._entry(name))
+
     def partitions(self, column: str) -> list[str]:
         """The values of the folder's `<column>=<value>` entries, sorted."""
-        listing = self._fs.listStatus(self._entry("")) if self.exists() else []
-        names = (status.getPath().getName() for status in listing)
-        return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+        return sorted(name.removeprefix(f"{column}=") for name in self._names_in("") if name.startswith(f"{column}="))
 
     def write_note(self, name: str, note: Any) -> None:
         """Store a small JSON value."""
@@ -74,11 +76,23 @@ class Folder:
         self._working_folders.add(name)
         return name
 
+    def publish_files(self, written: str, destination: str) -> None:
+        """Move the data files of one entry into another, each at once. Calling it again moves what is left."""
+        self.make(destination)
+        for name in self._names_in(written):
+            if name.startswith("part-"):
+                if not self._fs.rename(self._entry(f"{written}/{name}"), self._entry(f"{destination}/{name}")):
+                    raise OSError(f"could not move {name} to {self.path_of(destination)}")
+
     def discard(self, name: str) -> None:
         """Remove a folder that this object's `new_working_folder` named. Any other is refused."""
         if name not in self._working_folders:
             raise ValueError(f"{name} is not a working folder of this run")
         self._fs.delete(self._entry(name), True)
 
+    def _names_in(self, name: str) -> list[str]:
+        listing = self._fs.listStatus(self._entry(name)) if self.has(name) else []
+        return [status.getPath().getName() for status in listing]
+
     def _entry(self, name: str) -> Any:
         return self._hadoop_path(self.path_of(name))

@@ -41,6 +41,10 @@ class Store:
         """Alerts and messages waiting to be delivered."""
         return RunOutput(self.spark, f"{self.root}/outbox/{name}", schema)
 
+    def dated_outbox(self, name: str, schema: T.StructType, time_column: str) -> DatedTable:
+        """Messages, one per date, that are kept current until they are delivered."""
+        return DatedTable(self.spark, f"{self.root}/outbox/{name}", schema, time_column).create()
+
     def results(self, name: str, schema: T.StructType) -> RunOutput:
         """Any other rows that runs append."""
         return RunOutput(self.spark, f"{self.root}/results/{name}", schema)
@@ -49,6 +53,10 @@ class Store:
         """A folder for raw input files."""
         return f"{self.root}/landing/{name}"
 
+    def memory(self, name: str) -> str:
+        """A folder for what a stream has to remember from batch to batch."""
+        return f"{self.root}/memory/{name}"
+
     def progress(self, stream_name: str) -> str:
         """The checkpoint location of a stream."""
         return f"{self.root}/progress/{stream_name}"

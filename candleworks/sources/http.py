@@ -27,9 +27,8 @@ class HttpTransport:
         # Tickers may hold characters such as '/' and '&', which a stored path shows as they are.
         ticker = quote(request["ticker"], safe=":")
         path = request["path"].replace(_path_up_to(request["ticker"]), _path_up_to(ticker), 1)
-        response = self._session.get(
-            self._base_url + path, params={ACCESS_KEY_PARAMETER: access_key}, timeout=self._timeout_seconds
-        )
+        url = self._base_url + request.get("next_path", path)
+        response = self._session.get(url, params={ACCESS_KEY_PARAMETER: access_key}, timeout=self._timeout_seconds)
         return response.status_code, response.content.decode("utf-8-sig", errors="replace")
 
 

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.schemas import DATE, LONG, RESPONSES, STRING, struct_of
+from candleworks.schemas import DATE, INT, LONG, RESPONSES, STRING, struct_of
 
-LANDED_RESPONSES = struct_of(RESPONSES, list_pos=LONG, path=STRING)
+LANDED_RESPONSES = struct_of(RESPONSES, list_pos=LONG, path=STRING, page_no=INT)
 
 # Spark puts partition columns last. A stream that starts on an empty folder fails later unless its schema does too.
 _LINES = struct_of((field for field in LANDED_RESPONSES if field.name != "run_date"), broken_line=STRING, run_date=DATE)

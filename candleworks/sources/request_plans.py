@@ -13,6 +13,9 @@ LOOKBACK_DAYS = 8
 END_LAG_DAYS = {"scheduled": 0, "manual": 1}
 # The provider's aggregates endpoint: ticker, timespan, first date, last date.
 PATH_FORMAT = "/v2/aggs/ticker/%s/range/1/%s/%s/%s"
+# Ranges of short bars are cut so that one failed request loses little. Longer bars are asked for at once, as a cut
+# inside a week or a month would give two partial bars.
+DAYS_PER_REQUEST = {"second": 1, "minute": 7, "hour": 90, "day": 3650}
 
 
 def lookback_range(
@@ -64,15 +67,23 @@ def plan_backfill(
     days_per_request: int = LOOKBACK_DAYS + 1,
 ) -> DataFrame:
     """Requests that cover what the runs from `first_run` to `last_run` would ask for, each ticker and date once."""
-    if first_run > last_run or days_per_request < 1:
-        raise ValueError("a backfill needs first_run <= last_run and at least one day per request")
-    first_date, _ = lookback_range(first_run)
-    n_ranges = (last_run - first_date).days // days_per_request + 1
-    from_date = F.date_add(F.lit(first_date), (F.col("range_no") - 1) * days_per_request)
+    if first_run > last_run:
+        raise ValueError(f"the first run, {first_run}, is after the last, {last_run}")
+    return plan_range(watchlist, lookback_range(first_run)[0], last_run, timespan, days_per_request)
+
+
+def plan_range(
+    watchlist: DataFrame, first_date: date, last_date: date, timespan: str, days_per_request: int | None = None
+) -> DataFrame:
+    """Requests for the dates from `first_date` to `last_date`, both inclusive, each ticker and date once."""
+    n_days = (last_date - first_date).days + 1
+    step = DAYS_PER_REQUEST.get(timespan, n_days) if days_per_request is None else days_per_request
+    if min(n_days, step) < 1:
+        raise ValueError("a range needs at least one date, and so does each request")
     return (
         watched_tickers(watchlist)
-        .withColumn("range_no", F.explode(F.sequence(F.lit(1), F.lit(n_ranges))))
-        .withColumn("from_date", from_date)
-        .withColumn("to_date", F.least(F.date_add("from_date", days_per_request - 1), F.lit(last_run)))
+        .withColumn("range_no", F.explode(F.sequence(F.lit(1), F.lit((n_days - 1) // step + 1))))
+        .withColumn("from_date", F.date_add(F.lit(first_date), (F.col("range_no") - 1) * step))
+        .withColumn("to_date", F.least(F.date_add("from_date", step - 1), F.lit(last_date)))
         .select("*", request_path(timespan))
     )

@@ -23,6 +23,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def read_for_loading(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with the columns that its files really have, for a load to check.
+
+    Under a declared schema a missing column would read as nulls, and those would overwrite stored values.
+    """
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of raw responses, ready for decoding on all cores."""
     return spread(read_table(spark, folder, "bar_responses"), "response_id")

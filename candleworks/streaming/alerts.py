@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from candleworks.jobs.mail import ALERT_ORDER, post_alerts, run_message_outbox
 from candleworks.operators.alerts import DELIVERED_ALERTS, first_alerts, price_alerts
 from candleworks.operators.crossings import (
     CROSSINGS,
@@ -12,14 +13,15 @@ from candleworks.operators.crossings import (
     floor_crossings,
     mark_low_trades,
 )
-from candleworks.operators.normalize import normalize
+from candleworks.operators.messages import alert_html, alerts_of, message_rows
+from candleworks.operators.normalize import RESPONSE_ORDER, normalize
 from candleworks.runtime import cached, side_by_side
-from candleworks.schemas import DAILY
+from candleworks.schemas import DATE, STRING, struct_of
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.sources.responses import decode_responses
 from candleworks.streaming.batches import on_cached_batch, start_batches
-from candleworks.streaming.ledger import Ledger
+from candleworks.streaming.seen_keys import SeenKeys
 
 
 def first_alert_outbox(store: Store) -> RunOutput:
@@ -37,19 +39,42 @@ def start_first_alerts(
 ) -> StreamingQuery:
     """Alert on each symbol and date once, for responses that arrive in `response_id` order.
 
-    The outbox is its own memory: a batch's alerts are checked against the earlier ones for the same dates.
+    The new alerts of each micro-batch also become one message.
     """
-    ledger = Ledger(first_alert_outbox(store), DAILY.key, "event_date")
+    outbox = first_alert_outbox(store)
+    alerted = SeenKeys(store, "alerted_bars", struct_of(exchange_symbol=STRING, event_date=DATE), "event_date")
 
     @on_cached_batch
     def handle(alerts: DataFrame, run: Run) -> None:
-        ledger.admit(run, first_alerts(alerts))
+        outbox.write(run, alerted.admit(run, first_alerts(alerts)))
+        post_alerts(store, run, outbox.read_run(run), order=["response_id", "event_date"])
 
     bars = normalize(decode_responses(responses), keep=["response_id", "bar_pos"]).where("event_date IS NOT NULL")
     all_alerts = price_alerts(bars, rules).select(*DELIVERED_ALERTS.names, "bar_pos")
     return start_batches(store, "first-alerts", all_alerts, handle, every)
 
 
+def start_run_messages(
+    store: Store, responses: DataFrame, rules: DataFrame, every: str | None = None
+) -> StreamingQuery:
+    """Keep one alert message per run date current, in whatever order responses land.
+
+    A late response's alerts take their place by rule, so only the messages of a batch's run dates are numbered anew.
+    """
+    outbox = run_message_outbox(store)
+
+    @on_cached_batch
+    def handle(alerts: DataFrame, run: Run) -> None:
+        def extend(stored: DataFrame) -> DataFrame:
+            return message_rows(alerts_of(stored).select(alerts.columns).union(alerts), ALERT_ORDER, per=["run_date"])
+
+        outbox.rewrite(run.id, outbox.dates_of(alerts), extend)
+
+    bars = normalize(decode_responses(responses), keep=RESPONSE_ORDER)
+    all_alerts = price_alerts(bars, rules).select("run_date", *ALERT_ORDER, alert_html())
+    return start_batches(store, "run-messages", all_alerts, handle, every)
+
+
 def start_floor_crossings(
     store: Store, trades: DataFrame, rules: DataFrame, every: str | None = None
 ) -> StreamingQuery:

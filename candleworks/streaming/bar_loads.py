@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from candleworks.functions.logic import filled
+from candleworks.jobs.mail import post_alerts
 from candleworks.jobs.maintenance import keyless_bars
 from candleworks.jobs.staging import delivered_schema, response_quarantine
-from candleworks.operators.alerts import DELIVERED_ALERTS, price_alerts
+from candleworks.operators.alerts import price_alerts
 from candleworks.operators.merge import upsert_newest
 from candleworks.operators.normalize import PAYLOAD_ORDER, RESPONSE_ORDER, normalize
 from candleworks.runtime import side_by_side
 from candleworks.schemas import DAILY, INT, INTRADAY, LONG, TIME, Grain, struct_of
 from candleworks.sinks.dated_table import DatedTable
-from candleworks.sinks.runs import Run, RunOutput
+from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.sources.responses import decode_responses, rejected_responses, without_good_bodies
 from candleworks.streaming.batches import on_cached_batch, start_batches
@@ -36,13 +37,8 @@ def live_intraday_bars(store: Store) -> DatedTable:
     return store.table("live_intraday_bars", schema, INTRADAY.time_column)
 
 
-def live_alerts(store: Store) -> RunOutput:
-    """One alert for each delivered bar at or below its floor."""
-    return store.outbox("live_alerts", DELIVERED_ALERTS)
-
-
 def start_refresh(store: Store, responses: DataFrame, rules: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge the daily bars of arriving responses and raise their alerts. Each batch gets one entry in the run log."""
+    """Merge the daily bars of arriving responses. Each batch gets one entry in the run log and one alert message."""
 
     @on_cached_batch
     def handle(decoded: DataFrame, run: Run) -> None:
@@ -50,7 +46,7 @@ def start_refresh(store: Store, responses: DataFrame, rules: DataFrame, every: s
         side_by_side(
             store.spark,
             lambda: _merge(store, run, bars, live_daily_bars(store), DAILY, RESPONSE_ORDER),
-            lambda: live_alerts(store).write(run, price_alerts(bars.where(filled(*DAILY.key)), rules)),
+            lambda: post_alerts(store, run, price_alerts(bars.where(filled(*DAILY.key)), rules)),
             lambda: keyless_bars(store).write(run, bars.where(~filled(*DAILY.key))),
             lambda: response_quarantine(store).write(run, rejected_responses(decoded)),
         )

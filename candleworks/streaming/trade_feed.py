@@ -1,44 +1,38 @@
-"""Minute bars and trading spells kept current from a trade feed that arrives in `reported_ts` order.
+"""Minute bars and trading spells kept current from a trade feed.
 
-Progress is measured on the reporting clock rather than by the trades' own times, which may be days old or wrongly in
-the future. Each batch is summed up before it meets earlier results, so no task has to take all of a busy symbol.
+There is no watermark: a trade that arrives out of order restates the bar or spell that it belongs to. Each batch is
+summed up before it meets earlier results, so no task has to take all of a busy symbol.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from candleworks.functions.times import CLOCK_TIMESPANS, period_start
-from candleworks.operators.spells import SPELL_GAP, SPELLS, join_pieces, spell_pieces
-from candleworks.operators.trades import OPEN_BAR_FIELDS, combine_bars, is_usable_trade, one_bar_per_trade
-from candleworks.runtime import side_by_side
-from candleworks.schemas import BOOLEAN, INTRADAY, MEASURE_FIELDS, MEASURES, STRING, TIME, TRADES, struct_of
+from candleworks.functions.times import period_start
+from candleworks.operators.spells import SPELL_GAP, SPELLS, join_pieces, spell_pieces, spells_met
+from candleworks.operators.trades import OPEN_BAR_FIELDS, add_to_bars, combine_bars, is_usable_trade, one_bar_per_trade
+from candleworks.runtime import cached, side_by_side
+from candleworks.schemas import INT, INTRADAY, LONG, MEASURE_FIELDS, MEASURES, STRING, TIME, TRADES, struct_of
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run, RunOutput
 from candleworks.sinks.store import Store
 from candleworks.streaming.batches import start_batches
-from candleworks.streaming.ledger import Ledger
+from candleworks.streaming.seen_keys import SeenKeys
 
 MAX_REPORT_DELAY = timedelta(minutes=10)
-# How far a trade may lag behind the feed's order and still find its minute open.
-FEED_DISORDER = timedelta(minutes=10)
 
 _MINUTE_BARS = struct_of(struct_of(exchange_symbol=STRING, event_datetime=TIME), MEASURE_FIELDS, OPEN_BAR_FIELDS)
 
 
 def live_minute_bars(store: Store) -> DataFrame:
-    """The bars that `start_minute_bars` has written: all that are `final`, and the latest state of the others."""
-    table = _minute_bar_table(store)
-    latest = table.latest_run()
-    run_id, latest_id = F.col("run_id"), latest.id if latest else ""
-    current = table.read().where((run_id == latest_id) | (F.col("final") & (run_id < latest_id)))
-    return current.select(*INTRADAY.key, *MEASURES, "final")
+    """The bars that `start_minute_bars` has written."""
+    return _minute_bar_table(store).read().select(*INTRADAY.key, *MEASURES)
 
 
 def set_aside_trades(store: Store) -> RunOutput:
-    """The trades left out of the minute bars, with the `reason` 'unusable', 'too_late' or 'out_of_order'."""
+    """The trades left out of the minute bars, with the `reason` 'unusable' or 'too_late'."""
     return store.quarantine("trades", struct_of(TRADES, reason=STRING))
 
 
@@ -50,33 +44,23 @@ def trading_spells(store: Store) -> DatedTable:
 def start_minute_bars(
     store: Store, trades: DataFrame, max_delay: timedelta = MAX_REPORT_DELAY, every: str | None = None
 ) -> StreamingQuery:
-    """Build minute bars from the usable trades that were reported within `max_delay`.
+    """Build minute bars from all usable trades that were reported within `max_delay`, whenever they arrive."""
+    table, seen = _minute_bar_table(store), _seen_trades(store, "minute_bar_trades")
+    too_late = F.col("reported_ts") - F.col("ts") > F.lit(max_delay)
+    reason = F.when(is_usable_trade(), F.when(too_late, "too_late")).otherwise("unusable")
 
-    A bar is final once no such trade can come any more. It is written once; only the open bars pass to the next batch.
-    """
-    table, ledger = _minute_bar_table(store), _trade_ledger(store, "minute_bar_trades")
-
-    def is_final_after(run: Run | None) -> Column:
-        final_from = F.col("event_datetime") + F.lit(CLOCK_TIMESPANS["minute"] + max_delay + FEED_DISORDER)
-        return final_from <= F.lit(ledger.clock(run)).cast(TIME)
+    def restate(run: Run, counted: DataFrame) -> None:
+        in_minutes = one_bar_per_trade(counted.withColumn("event_datetime", period_start(F.col("ts"), "minute")))
+        new = combine_bars(in_minutes, INTRADAY.key)
+        table.rewrite(run.id, table.dates_of(in_minutes), lambda stored: add_to_bars(stored, new, INTRADAY.key))
 
     def handle(batch: DataFrame, run: Run) -> None:
-        too_late = F.col("reported_ts") - F.col("ts") > F.lit(max_delay)
-        lateness = F.when(too_late, "too_late").when(is_final_after(run.previous), "out_of_order")
-        checked = (
-            ledger.admit(run, batch.distinct())
-            .withColumn("event_datetime", period_start(F.col("ts"), "minute"))
-            .withColumn("reason", F.when(is_usable_trade(), lateness).otherwise("unusable"))
-        )
-        arrivals = one_bar_per_trade(checked.where("reason IS NULL")).select(_MINUTE_BARS.names)
-        still_open = table.read_previous(run).where("NOT final").drop("final")
-        bars = combine_bars(still_open.unionByName(arrivals), INTRADAY.key).withColumn("final", is_final_after(run))
-        only_while_open = {name: F.when(~F.col("final"), F.col(name)) for name in OPEN_BAR_FIELDS.names}
-        side_by_side(
-            store.spark,
-            lambda: table.write(run, bars.withColumns(only_while_open)),
-            lambda: set_aside_trades(store).write(run, checked.where("reason IS NOT NULL")),
-        )
+        with cached(seen.admit(run, batch.distinct()).withColumn("reason", reason)) as checked:
+            side_by_side(
+                store.spark,
+                lambda: restate(run, checked.where("reason IS NULL")),
+                lambda: set_aside_trades(store).write(run, checked.where("reason IS NOT NULL")),
+            )
 
     return start_batches(store, "minute-bars", trades.select(TRADES.names), handle, every)
 
@@ -84,26 +68,33 @@ def start_minute_bars(
 def start_trading_spells(
     store: Store, trades: DataFrame, gap: timedelta = SPELL_GAP, every: str | None = None
 ) -> StreamingQuery:
-    """Cut each symbol's usable trades into spells. A late trade may extend a stored spell or join two."""
-    table, ledger = trading_spells(store), _trade_ledger(store, "spell_trades")
+    """Cut each symbol's usable trades into spells. A late trade may extend a stored spell or join two.
+
+    Only the dates of the new pieces and of the spells that they meet are rewritten. The longest spell so far says how
+    many days later such a spell can end, so no other dates are even read.
+    """
+    table, seen = trading_spells(store), _seen_trades(store, "spell_trades")
+    longest = RunOutput(store.spark, store.memory("longest_spell"), struct_of(days=INT))
+    margin = 2 * gap.days + 2
 
     def handle(batch: DataFrame, run: Run) -> None:
-        new = ledger.admit(run, batch.distinct())
-        reach = F.min(F.col("ts") - F.lit(gap)).cast("date").cast("string")
-        reach_by_date = dict(new.groupBy(F.col("ts").cast("date").cast("string")).agg(reach).collect())
-        if reach_by_date:
-            # A spell that ended more than a gap before the batch's earliest trade cannot change.
-            earliest = min(reach_by_date.values())
-            dates = {*reach_by_date, *(day for day in table.dates() if day >= earliest)}
-            table.rewrite(run.id, dates, lambda stored: join_pieces(stored.unionByName(spell_pieces(new, gap)), gap))
+        table.recover()
+        (days,) = longest.read_previous(run).first() or (0,)
+        with cached(spell_pieces(seen.admit(run, batch.distinct()), gap), fill=False) as pieces:
+            reach = f"explode(sequence(day - {margin}, day + {margin + days})) AS last_ts"
+            nearby = table.dates_of(pieces.selectExpr("date(last_ts) AS day").distinct().selectExpr(reach))
+            dates = table.dates_of(spells_met(table.read_dates(nearby), pieces, gap).unionByName(pieces))
+            table.rewrite(run.id, dates, lambda stored: join_pieces(stored.unionByName(pieces), gap))
+        span = F.expr(f"greatest({days}, max(datediff(last_ts, first_ts))) AS days")
+        longest.write(run, table.read_dates(dates).agg(span))
 
     return start_batches(store, "trading-spells", trades.select(TRADES.names).where(is_usable_trade()), handle, every)
 
 
-def _minute_bar_table(store: Store) -> RunOutput:
-    return store.results("minute_bars", struct_of(_MINUTE_BARS, final=BOOLEAN))
+def _minute_bar_table(store: Store) -> DatedTable:
+    return store.table("live_minute_bars", _MINUTE_BARS, INTRADAY.time_column)
 
 
-def _trade_ledger(store: Store, name: str) -> Ledger:
+def _seen_trades(store: Store, name: str) -> SeenKeys:
     """A redelivered row is an exact copy, so it has its original's reporting time."""
-    return Ledger(store.staging(name, TRADES), ["event_id"], "reported_ts")
+    return SeenKeys(store, name, struct_of(event_id=LONG, reported_ts=TIME), "reported_ts")

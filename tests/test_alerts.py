@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candleworks.operators.alerts import ABOVE_LIMIT, BELOW_LIMIT, price_alerts
-from candleworks.operators.messages import NUMBERED_ALERT, alert_messages, config_digests
+from candleworks.operators.messages import config_digests, message_rows
 from candleworks.operators.numbering import number_rows
 from candleworks.runtime import settings
 from candleworks.schemas import LONG, WATCH_CONFIGS, struct_of
@@ -78,15 +78,19 @@ def test_a_digest_is_ordered_by_rule_date_and_close_and_escapes_its_symbols(spar
     assert list(rows_of(digests)) == [(0, "ALERTA PICOS DE VALORES", f"{HEAD}{table_rows}</table>", 5)]
 
 
-def test_a_long_message_continues_in_further_parts(spark):
-    alerts = frame(spark, NUMBERED_ALERT, [(n, day(1), f"S{n}", 1.0, BELOW_LIMIT) for n in (5, 3, 1, 2, 4)])
-    parts = sorted(alert_messages(alerts, alerts_per_message=2).collect())
-    assert [[alert.alert_no for alert in part.alerts] for part in parts] == [[1, 2], [3, 4], [5]]
-    assert parts[1].body.startswith(HEAD) and parts[1].body.index("S3") < parts[1].body.index("S4")
+def test_a_long_message_is_one_message_that_no_task_holds_whole(spark):
+    alerts = spark.range(2500).selectExpr("-id AS place", "concat('<tr>', id, '</tr>') AS html")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        message = message_rows(alerts, ["place"]).withColumn("task", F.spark_partition_id()).collect()
+    message.sort(key=lambda row: row.alert_no)
+    assert [row.alert_no for row in message] == list(range(2502)) and message[0].n_alerts == 2500
+    table_rows = "".join(f"<tr>{number}</tr>" for number in reversed(range(2500)))
+    assert "".join(row.html for row in message) == f"{HEAD}{table_rows}</table>"
+    assert max(Counter(row.task for row in message).values()) < 1000
 
 
 def test_no_alerts_give_no_message(spark):
-    assert alert_messages(frame(spark, NUMBERED_ALERT, [])).isEmpty()
+    assert message_rows(spark.range(0).selectExpr("id", "'' AS html"), ["id"]).isEmpty()
 
 
 def test_rows_are_numbered_consecutively_across_partitions(spark):

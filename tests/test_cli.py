@@ -7,11 +7,13 @@ import pytest
 
 from candleworks import cli
 from candleworks.jobs.ingest import ingested_bars
-from candleworks.jobs.refresh import alert_outbox
+from candleworks.jobs.mail import outgoing_messages
+from candleworks.jobs.mirror import mirrored_bars
+from candleworks.jobs.repair import repair_log
 from candleworks.schemas import INTRADAY
 from candleworks.sinks.database import embedded_database
 from candleworks.sinks.warehouse import WarehouseTable
-from candleworks.sources.landing import land_responses
+from candleworks.sources.landing import land_responses, read_landed
 from candleworks.streaming.bar_loads import live_daily_bars
 from tests.building import LATER, bar, bars, day, response, responses
 from tests.comparing import rows_of
@@ -39,17 +41,17 @@ def test_daily_runs_from_the_command_line_overlap_and_alert(store, fetching, cap
     assert rows_of(store.run_log.read(), "run_id", "n_updated", "n_inserted") == Counter(
         [("by-hand-2024-01-20", 0, 16), ("daily-2024-01-20", 16, 2)]
     )
-    assert rows_of(alert_outbox(store).read(), "n_alerts") == Counter([(8,), (9,)])
+    assert rows_of(outgoing_messages(store).where("n_alerts > 0"), "n_alerts") == Counter([(8,), (9,)])
     assert "success" in capsys.readouterr().out
 
 
 def test_a_daily_run_can_load_a_warehouse_instead(spark, store, fetching, monkeypatch):
     with embedded_database(spark) as database:
-        monkeypatch.setattr(cli, "Database", lambda spark, url, login: database)
+        monkeypatch.setattr(cli, "Database", lambda spark, url, login, connections: database)
         cli.main(["daily", *fetching, "--run-date", "2024-01-20", "--warehouse-url", "jdbc:made-up:bars"])
         assert rows_of(WarehouseTable(database).read(), "exchange_symbol") == {("A",): 9, ("B",): 9}
     assert store.bar_table().dates() == []
-    assert alert_outbox(store).read().count() == 1
+    assert outgoing_messages(store).where("n_alerts > 0").count() == 1
 
 
 def test_history_and_intraday_bars_from_the_command_line(store, fetching):
@@ -112,3 +114,39 @@ def test_a_history_is_imported_once_and_a_batch_merged_into_it(spark, store, tmp
 
     assert rows_of(store.bar_table().read()) == Counter([bar("A", 1, 1.0), bar("A", 2, 3.0)])
     assert "left alone" in capsys.readouterr().out
+
+
+def test_any_range_can_be_fetched_and_a_long_one_is_cut(store, fetching):
+    cli.main(["range", *fetching, "--timespan", "minute", "--from-date", "2024-01-01", "--to-date", "2024-01-15"])
+    assert store.bar_table(INTRADAY).read().count() == 2 * 15
+    assert rows_of(read_landed(store.spark, store.landing("range-minute-2024-01-01")), "ticker")[("A",)] == 3
+
+
+def test_a_repair_fills_gaps_retries_failures_and_logs_each_request(spark, store, fetching):
+    store.bar_table().seed(bars(spark, bar("A", 4, 1.0), bar("A", 9, 1.0), bar("B", 8, 1.0)))
+    land_responses(responses(spark, response(1, "A", 9), response(2, "B", 9, status=429)), store.landing("daily"))
+    for _ in range(2):
+        cli.main(["repair", *fetching, "--run-date", "2024-01-09"])
+
+    fetched = [("A", day(number), 5) for number in (5, 6, 7, 8)] + [("B", day(number), 5) for number in range(1, 10)]
+    stored = rows_of(store.bar_table().read(), "exchange_symbol", "event_date", "close_price")
+    assert stored == Counter([("A", day(4), 1), ("A", day(9), 1), *fetched])
+    answered = [("A", "gap", "ok", 4), ("B", "gap", "ok", 1), ("B", "retry", "ok", 9)]
+    logged = rows_of(repair_log(store).read(), "ticker", "reason", "outcome", "n_bars")
+    assert logged == Counter([*answered, ("LOST", "retry", "request_error", None)])
+
+
+def test_a_qualified_table_without_an_index_is_loaded_and_mirrored(spark, store, tmp_path, monkeypatch, capsys):
+    batch = str(tmp_path / "batch")
+    bars(spark, bar("A", 1, 1.0)).write.parquet(batch)
+    target = ["--store", store.root, "--warehouse-url", "jdbc:made-up:bars", "--warehouse-table", "market.bars"]
+    with embedded_database(spark) as database:
+        monkeypatch.setattr(cli, "Database", lambda spark, url, login, connections: database)
+        for run_id in ("first", "second"):
+            cli.main(["load", *target, "--no-index", "--bars", batch, "--run-id", run_id])
+        cli.main(["mirror", *target, "--run-id", "copy"])
+        with database.transaction() as transaction:
+            assert not transaction.first_row("SELECT 1 FROM sys.sysconglomerates WHERE conglomeratename = 'BARS_KEY'")
+        assert rows_of(mirrored_bars(store, WarehouseTable(database, "market.bars")).read()) == {bar("A", 1, 1.0): 1}
+    cli.main(["messages", "--store", store.root])
+    assert "second/load" in capsys.readouterr().out

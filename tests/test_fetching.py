@@ -1,6 +1,8 @@
 """Requests and the calls to the provider. The provider, its address and the key are made up."""
 
 import io
+import json
+import time
 from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -155,3 +157,77 @@ def test_the_http_transport_works_on_the_executors(spark):
     (answer,) = fetch(plan_requests(frame(spark, WATCHLIST, [(1, "É?")]), day(20)), provider).collect()
 
     assert answer.body.endswith("/v2/aggs/ticker/%C3%89%3F/range/1/day/2024-01-12/2024-01-20?apiKey=***")
+
+
+def test_real_tasks_keep_one_budget_across_chunks_and_a_slow_answer_times_out(spark, store):
+    class ClockAdapter(requests.adapters.BaseAdapter):
+        """Answers with the time of the call, without opening a connection."""
+
+        def send(self, request, timeout, **options):
+            if "SLOW" in request.url:
+                raise requests.Timeout(f"gave up after {timeout} s")
+            answer = requests.Response()
+            answer.status_code, answer.raw = 200, io.BytesIO(str(time.time()).encode())
+            return answer
+
+    session = requests.Session()
+    session.mount("https://", ClockAdapter())
+    policy = FetchPolicy(workers=4, calls_per_second=10, requests_per_chunk=20)
+    provider = Provider(HttpTransport("https://provider.example", 0.25, session), KEY, policy)
+    watchlist = frame(spark, WATCHLIST, enumerate(["SLOW", *map(str, range(30))]))
+
+    landed = fetch_run(plan_requests(watchlist, day(20)), provider, store.landing("daily"), day(20)).collect()
+
+    calls = sorted(float(row.body) for row in landed if row.body)
+    assert len(calls) == 30 and all(later - earlier > 1 for earlier, later in zip(calls, calls[14:]))
+    assert [row.error_text for row in landed if not row.body] == ["Timeout: gave up after 0.25 s"]
+
+
+def test_a_crash_repeats_at_most_one_chunk_and_keeps_the_runs_clock(spark, store, tmp_path):
+    calls = tmp_path / "calls"
+
+    def dying_at_call_90(request, access_key):
+        with calls.open("a") as log:
+            print(request["ticker"], file=log)
+        if len(calls.read_text().split()) == 90:
+            raise SystemExit("machine lost")
+        return 200, "{}"
+
+    planned = plan_requests(frame(spark, WATCHLIST, enumerate(map(str, range(105)))), day(20))
+    provider = Provider(dying_at_call_90, KEY, FetchPolicy(workers=1, requests_per_chunk=20))
+    with pytest.raises(Exception, match="machine lost"):
+        fetch_run(planned, provider, store.landing("daily"), day(20), LATER)
+    landed = fetch_run(planned, provider, store.landing("daily"), day(20))
+
+    assert rows_of(landed, "run_ts") == {(LATER,): 105}
+    assert len(rows_of(landed, "ticker")) == len(rows_of(landed, "response_id")) == 105
+    assert 105 < len(calls.read_text().split()) <= 105 + 20
+
+
+def test_an_answer_that_is_cut_off_is_continued_or_counts_as_failed(spark, store):
+    def in_pages(request, access_key):
+        page = int(request.get("next_path", "1")[-1])
+        if (request["ticker"], page) == ("BROKEN", 2):
+            return 500, None
+        following = 2 if request["ticker"] == "ENDLESS" else page + 1
+        next_url = f"https://elsewhere.example/more?page={following}" if following <= 3 else None
+        return 200, json.dumps({"results": [{"t": page}], "next_url": next_url})
+
+    planned = plan_requests(frame(spark, WATCHLIST, enumerate(["A", "BROKEN", "ENDLESS"])), day(20))
+    landed = fetch_run(planned, Provider(in_pages, KEY, FetchPolicy(workers=2)), store.landing("daily"), day(20))
+    assert rows_of(fetched_outcomes(landed), "ticker", "outcome", "n_bars") == Counter(
+        [("A", "ok", 3), ("BROKEN", "http_error", 1), ("ENDLESS", "request_error", 2)]
+    )
+
+
+def test_the_rest_of_an_answer_is_asked_from_the_configured_host_only():
+    urls = []
+
+    def get(url, **options):
+        urls.append(url)
+        body = {"next_url": "https://elsewhere.example/more?cursor=7"} if len(urls) == 1 else {}
+        return SimpleNamespace(status_code=200, content=json.dumps(body).encode())
+
+    provider = Provider(HttpTransport("https://provider.example", 7, SimpleNamespace(get=get)), KEY)
+    assert len(list(Worker(0, provider).pages(REQUEST))) == 2
+    assert urls == ["https://provider.example/bars", "https://provider.example/more?cursor=7"]

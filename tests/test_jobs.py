@@ -1,6 +1,7 @@
 """What the batch jobs write besides their table, and what they do after a failure."""
 
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,10 @@ from candleworks.jobs import maintenance
 from candleworks.jobs.backfill import backfill, catch_up
 from candleworks.jobs.ingest import classify_responses, ingest_new_files, ingest_summary, ingested_bars
 from candleworks.jobs.load import ambiguous_quarantine, load_batch, load_payloads, staged_payload_bars
-from candleworks.jobs.refresh import alert_outbox, outgoing_messages, refresh, retry_refresh
+from candleworks.jobs.mail import alert_outbox, outgoing_messages
+from candleworks.jobs.refresh import refresh, retry_refresh
 from candleworks.jobs.staging import response_quarantine, responses_of_run
+from candleworks.operators.messages import alerts_of
 from candleworks.schemas import DAILY, INTRADAY, PAYLOADS, RESPONSES, WATCHLIST, SchemaMismatchError
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run
@@ -50,7 +53,7 @@ def floors(spark):
 def fail_table_writes(patch) -> list:
     attempts = []
 
-    def fail(table, rows, sizes):
+    def fail(table, rows, dates):
         attempts.append(table)
         raise OSError("machine lost")
 
@@ -59,7 +62,8 @@ def fail_table_writes(patch) -> list:
 
 
 def alerted_closes(store: Store) -> list[list[float]]:
-    return [[alert.close_price for alert in message.alerts] for message in alert_outbox(store).read().collect()]
+    alerts = alerts_of(alert_outbox(store).read()).orderBy("run_id", "alert_no").collect()
+    return [[alert.close_price for alert in message] for _, message in groupby(alerts, lambda alert: alert.run_id)]
 
 
 def test_a_refresh_loads_alerts_quarantines_and_logs_once(spark, seeded, floors):
@@ -93,7 +97,7 @@ def test_a_failed_load_is_logged_lets_the_alerts_through_and_can_be_retried(spar
     assert rows_of(seeded.bar_table().read(), *BRIEFLY) == Counter(REFRESHED)
     assert rows_of(seeded.run_log.read(), "status") == Counter([("unexpected_error",), ("success",)])
     assert alerted_closes(seeded) == [[1, 3, 2]]
-    subjects = dict(outgoing_messages(seeded).drop("body").collect())
+    subjects = dict(outgoing_messages(seeded).drop("n_alerts").collect())
     assert sorted(subjects.values()) == [
         "ALERTA PICOS DE VALORES",
         "Error inesperado en el Proceso ETL",

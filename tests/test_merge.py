@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from candleworks.operators import merge
 from candleworks.schemas import DAILY, DATE, LONG, struct_of
@@ -41,7 +42,13 @@ def test_each_kind_of_row_meets_its_fate(spark):
         "inserted": new,
         "set_aside": disputed,
     }
-    assert rows_of(merged) == Counter((*row, action) for action, rows in expected.items() for row in rows)
+    fates = ((*row, action, action == "updated") for action, rows in expected.items() for row in rows)
+    assert rows_of(merged) == Counter(fates)
+
+
+def test_an_update_that_confirms_a_row_does_not_change_it(spark):
+    merged = merge.upsert(bars(spark, bar("A", 1, None)), bars(spark, bar("A", 1, None, LATER)))
+    assert list(rows_of(merged)) == [(*bar("A", 1, None), "updated", False)]
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -50,7 +57,7 @@ def test_the_merge_equals_its_restatement_and_its_parts(spark, seed):
     stored_rows, batch_rows = random_bars(draw, EARLIER), random_bars(draw, LATER)
     stored, batch = bars(spark, *stored_rows), bars(spark, *batch_rows)
 
-    merged = rows_of(merge.upsert(stored, batch))
+    merged = rows_of(merge.upsert(stored, batch).drop("changed"))
 
     table = Counter(row[:-1] for row in merged.elements() if row[-1] != "set_aside")
     assert table == Counter(merged_row_by_row(stored_rows, batch_rows))
@@ -66,7 +73,7 @@ def test_merging_a_batch_with_complete_keys_twice_equals_merging_it_once(spark):
     batch = bars(spark, *(row for row in random_bars(draw, LATER) if None not in row[1:3]))
     once = merge.upsert(bars(spark, *random_bars(draw, EARLIER)), batch).where("action != 'set_aside'")
     twice = merge.upsert(once, batch).where("action != 'set_aside'")
-    assert rows_of(twice.drop("action")) == rows_of(once.drop("action"))
+    assert rows_of(twice, *DAILY.columns) == rows_of(once, *DAILY.columns)
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -79,7 +86,7 @@ def test_many_runs_in_one_pass_equal_one_merge_after_another(spark, seed):
 
     for rows in runs.values():
         stored = merged_row_by_row(stored, rows)
-    assert rows_of(merged.drop("action")) == Counter(stored)
+    assert rows_of(merged, *DAILY.columns) == Counter(stored)
 
 
 def test_the_newest_delivery_wins_whichever_came_first(spark):
@@ -88,4 +95,13 @@ def test_the_newest_delivery_wins_whichever_came_first(spark):
     newer = frame(spark, schema, [(*bar("AAA", 1, None, LATER), 2)])
     for stored, batch, action in [(older, newer, "updated"), (newer, older, "kept")]:
         merged = merge.upsert_newest(stored, batch, DAILY, ["delivery"])
-        assert list(rows_of(merged).elements()) == [(*bar("AAA", 1, None, EARLIER), 2, action)]
+        assert list(rows_of(merged).elements()) == [(*bar("AAA", 1, None, EARLIER), 2, action, True)]
+    assert rows_of(merge.upsert_newest(older, older, DAILY, ["delivery"]), "action", "changed") == {("kept", False): 1}
+
+
+def test_only_the_batch_is_reduced_to_its_newest_deliveries(spark, capsys):
+    rows = bars(spark, bar("A", 1, 1.0)).selectExpr("*", "1 AS delivery")
+    stored = spark.range(2).select(*(F.lit(value).alias(name) for name, value in rows.first().asDict().items()))
+    merge.upsert_newest(stored, rows, DAILY, ["delivery"]).explain()
+    above_stored_rows = capsys.readouterr().out.partition("Range")[0]
+    assert "Join" in above_stored_rows and "Aggregate" not in above_stored_rows

@@ -22,7 +22,8 @@ def stored_rows(output: Path) -> dict[Path, int]:
 def test_a_second_call_returns_the_same_and_writes_no_further_rows(spark, odd_tables, tmp_path):
     def call_twice(query) -> None:
         output = tmp_path / query.__name__
-        destination = {"output": str(output)} | ({"database": database} if takes(query, "database") else {})
+        offered = {"output": str(output), "database": database, "run_id": "twice"}
+        destination = {name: value for name, value in offered.items() if takes(query, name)}
         result, files = query(spark, odd_tables, **destination).toArrow(), stored_rows(output)
         assert_same_table(query(spark, odd_tables, **destination).toArrow(), result)
         assert stored_rows(output) == files != {}, query.__name__

@@ -1,6 +1,7 @@
 """Streams give the same outputs across batch boundaries, restarts and replayed batches."""
 
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -8,16 +9,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from candleworks.jobs.mail import alert_outbox, message_bodies, outgoing_messages
 from candleworks.jobs.maintenance import keyless_bars
 from candleworks.jobs.staging import response_quarantine
+from candleworks.operators.messages import ALERT_INTRO, alerts_of
 from candleworks.schemas import INTRADAY, MEASURES, PAYLOADS, TRADES
 from candleworks.sinks.dated_table import DatedTable
 from candleworks.sinks.runs import Run
 from candleworks.sinks.store import Store
 from candleworks.sources.landing import land_responses, stream_landed
 from candleworks.streaming import alerts, bar_loads, fetch_health, trade_feed
-from candleworks.streaming.ledger import Ledger
 from candleworks.streaming.replay import StartJob, replay
+from candleworks.streaming.seen_keys import SeenKeys
 from tests.building import EARLIER, LATER, at, day, frame, response, responses, rules, run_clock, trade, trades
 from tests.comparing import rows_of
 
@@ -54,14 +57,14 @@ def test_a_late_old_run_neither_overwrites_nor_alerts_twice(spark, store):
     assert rows_of(bar_loads.live_daily_bars(store).read(), "aud_ins_dttm", "event_date", "close_price") == Counter(
         [(run_clock(10), day(9), 7), (run_clock(10), day(8), 8)]
     )
-    assert rows_of(bar_loads.live_alerts(store).read(), "close_price") == {(4,): 1}
+    assert rows_of(alerts_of(alert_outbox(store).read()), "close_price") == {(4,): 1}
     assert rows_of(keyless_bars(store).read(), "close_price") == {(1,): 1}
     assert rows_of(response_quarantine(store).read(), "ticker") == {("B",): 1}
     assert rows_of(store.run_log.read(), "status", "n_updated", "n_inserted") == {("success", 0, 1): 2}
 
 
 def test_a_stream_that_died_while_writing_resumes(spark, store, monkeypatch):
-    def fail(table, rows, sizes):
+    def fail(table, rows, dates):
         raise OSError("machine lost")
 
     feed = Feed(store, lambda stream: bar_loads.start_intraday_load(store, stream))
@@ -82,6 +85,20 @@ def test_a_breach_alerts_once_with_its_first_low_bar(spark, store):
     feed.repeat_last_batch()
     raised = rows_of(alerts.first_alert_outbox(store).read(), "event_date", "close_price", "response_id")
     assert raised == Counter([(day(9), 4, 1), (day(8), 5, 2)])
+    assert rows_of(outgoing_messages(store), "n_alerts") == {(1,): 2}
+
+
+def test_a_late_response_extends_the_one_message_of_its_run(spark, store):
+    feed = Feed(store, lambda stream: alerts.start_run_messages(store, stream, rules(spark, B=(5, 9), A=(5, 9))))
+    feed.deliver(responses(spark, response(1, "A", 10, (9, 2.0), (None, 1.0)), response(2, "A", 11, (9, 4.0))))
+    feed.deliver(responses(spark, response(3, "B", 10, (9, 3.0)), response(4, "B", 12, (9, 6.0))))
+    feed.repeat_last_batch()
+
+    listed = rows_of(outgoing_messages(store), "message_id", "n_alerts")
+    assert listed == Counter([("run/2024-01-10/alerts", 3), ("run/2024-01-11/alerts", 1)])
+    body = "".join(html for name, _, html in sorted(message_bodies(store).collect()) if "01-10" in name)
+    assert body.startswith(ALERT_INTRO) and body.endswith("</tr></table>")
+    assert re.findall(r"(\d)\.0000", body) == ["3", "2", "1"]
 
 
 def test_a_crossing_stays_silent_across_batches_until_the_price_recovers(spark, store):
@@ -134,15 +151,14 @@ def test_a_minute_bar_grows_across_batches_without_redelivered_or_late_trades(sp
     assert set_aside == Counter([(6, "unusable"), (8, "too_late")])
 
 
-def test_a_final_minute_bar_is_written_once_and_never_changes(spark, store):
+def test_a_punctual_trade_reaches_its_bar_however_far_the_feed_has_gone(spark, store):
     feed = Feed(store, lambda stream: trade_feed.start_minute_bars(store, stream))
-    feed.deliver(trades(spark, trade(1, "A", 0, 1.0), trade(2, "A", 1, 2.0), trade(3, "A", 21, 3.0)))
-    feed.deliver(trades(spark, trade(4, "A", 0, 4.0), trade(5, "A", 1, 5.0), trade(6, "A", 22, 6.0)))
+    feed.deliver(trades(spark, trade(1, "A", 0, 1.0), trade(2, "A", 1, 2.0), trade(3, "A", 1e6, 3.0)))
+    feed.deliver(trades(spark, trade(4, "A", 0, 4.0), trade(6, "A", 22, 6.0)))
 
-    assert rows_of(trade_feed.live_minute_bars(store), "event_datetime", "close_price", "final") == Counter(
-        [(at(0), 1, True), (at(1), 5, True), (at(21), 3, False), (at(22), 6, False)]
-    )
-    assert rows_of(trade_feed.set_aside_trades(store).read(), "event_id", "reason") == {(4, "out_of_order"): 1}
+    stored = rows_of(trade_feed.live_minute_bars(store), "event_datetime", "close_price", "number_of_transactions")
+    assert stored == Counter([(at(0), 4, 2), (at(1), 2, 1), (at(22), 6, 1), (at(1e6), 3, 1)])
+    assert trade_feed.set_aside_trades(store).read().isEmpty()
 
 
 def test_a_trade_reported_days_late_joins_two_spells_across_midnight(spark, store):
@@ -156,21 +172,30 @@ def test_a_trade_reported_days_late_joins_two_spells_across_midnight(spark, stor
     )
 
 
-def test_a_ledger_knows_old_rows_but_reads_only_the_batches_that_overlap(spark, store, monkeypatch):
-    output, read = store.staging("trades", TRADES), []
-    read_runs, ledger = output.read_runs, Ledger(output, ["event_id"], "reported_ts")
-    monkeypatch.setattr(output, "read_runs", lambda runs: read.extend(runs) or read_runs(runs))
+def test_a_very_old_trade_rewrites_only_the_date_of_the_spell_that_it_meets(spark, store):
+    feed, a_day = Feed(store, lambda stream: trade_feed.start_trading_spells(store, stream)), 24 * 60
+    five_days_long = [trade(n, "A", 30 * n, 1.0) for n in range(5 * 48 + 1)]
+    feed.deliver(trades(spark, *five_days_long, *(trade(1000 + n, "B", n * a_day, 1.0) for n in range(1, 12))))
+    files = set(Path(store.root).glob("tables/trading_spells/*/*.parquet"))
+    feed.deliver(trades(spark, trade(2000, "A", 1, 1.0, reported=12 * a_day)))
 
-    def admit(batch_no: int, *ids: int) -> tuple[list[int], set[int]]:
-        read.clear()
-        new = ledger.admit(Run.of_batch("feed", batch_no), trades(spark, *(trade(n, "A", n, 1.0) for n in ids)))
-        return sorted(row.event_id for row in new.collect()), {run.batch_no for run in read} - {batch_no}
+    assert {path.parent.name for path in files if not path.exists()} == {"event_date=2024-01-13"}
+    assert rows_of(trade_feed.trading_spells(store).read(), "n_trades") == {(242,): 1, (1,): 11}
 
-    assert admit(0, 1, 3) == ([1, 3], set())
-    assert admit(1, 3, 9) == ([9], {0})
-    assert admit(2) == ([], set())
-    assert admit(3, 1, 2) == ([2], {0})
-    assert admit(4, 9, 10) == ([10], {1})
+
+def test_after_ten_batches_one_with_a_row_of_1970_reads_only_its_own_dates(spark, store):
+    seen = SeenKeys(store, "trades", TRADES, "reported_ts")
+
+    def admit(batch_no: int, *days: int) -> DataFrame:
+        return seen.admit(Run.of_batch("feed", batch_no), trades(spark, *(trade(n, "A", n * 1440, 1.0) for n in days)))
+
+    for number in range(10):
+        admit(number, number)
+    for _ in range(2):
+        new = admit(10, -19_700, 9, 10)
+        assert rows_of(new, "event_id") == Counter([(-19_700,), (10,)])
+    read = {Path(file).parents[1].name.removeprefix("key_date=") for file in new.inputFiles()}
+    assert read == {"1970-01-31", "2024-01-17", "2024-01-18"}
 
 
 def test_a_replay_takes_several_batches_and_can_be_repeated(spark, store):
