@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candleworks.functions.logic import once
 from candleworks.llm.label_model import fit_label_model
-from candleworks.llm.rows import ROW_KEY, join_null_safe, keyed_texts, row_key
+from candleworks.llm.rows import ROW_KEY, join_null_safe, keyed_texts, row_key, with_findings
 from candleworks.llm.scratch import written
 from candleworks.llm.span_kinds import COUNTER_CUES, KINDS, Kind
 
@@ -52,6 +53,28 @@ def spans_per_document(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return rows.selectExpr("doc_id", "nvl(spans, array()) AS spans")
 
 
+def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose `personal_spans` are replaced by their kind, such as `[EMAIL]`.
+
+    Spans that overlap become one, named after the first. A text without spans, null or not, stays as it is.
+    """
+    earlier = Window.partitionBy(*ROW_KEY).orderBy("start", "kind_no").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = spans.withColumn("gap", F.coalesce(F.max("end").over(earlier), F.lit(0))).groupBy(*ROW_KEY)
+    marks = F.expr("sort_array(collect_list(struct(gap, start, kind)) FILTER (WHERE start >= gap)) AS marks")
+    marked, text = with_findings(docs, gaps.agg(marks, F.max("end").alias("rest")), "left"), F.col("document.text")
+
+    def up_to_the_last_span(characters: Column) -> Column:
+        def gap_and_mark(mark: Column) -> Column:
+            gap = F.array_join(F.slice(characters, mark.gap + 1, mark.start - mark.gap), "")
+            return F.format_string("%s[%s]", gap, F.upper(mark.kind))
+
+        return F.array_join(F.transform("marks", gap_and_mark), "")
+
+    masked = F.concat(once(F.split(text, ""), up_to_the_last_span), F.substr(text, F.col("rest") + 1))
+    document = F.col("document").withField("text", F.when(F.isnull("marks"), text).otherwise(masked))
+    return marked.select(document.alias("document")).select("document.*")
+
+
 def _candidates(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """Each match of each kind's pattern: its `value`, `start` and `end`, and the text just `before` and `after` it.
 
@@ -92,7 +115,10 @@ def _per_kind(kinds: Sequence[Kind], test: Callable[[Kind], Column | None]) -> C
 
 
 def _votes(kinds: Sequence[Kind]) -> list[Column]:
-    """Two regex labelers, two gazetteers and three context labelers. Each says 1, -1 or, to abstain, 0."""
+    """Three regex labelers, two gazetteers and three context labelers.
+
+    Each votes for one side only or abstains, because a test that is good at refusing need not be good at admitting.
+    """
     value, before, after = F.col("value"), F.col("before"), F.col("after")
 
     def listed(gazetteer: str | None) -> Column | None:
@@ -108,7 +134,8 @@ def _votes(kinds: Sequence[Kind]) -> list[Column]:
     placeholder = value.rlike(r"(?i)x{4}|^(\w++)(?:\W\1)++$")
     inside_a_word = before.rlike(r"[\p{L}\p{N}_/]\z") | after.rlike(r"[\p{L}\p{N}_]")
     return [
-        F.coalesce(2 * well_formed.cast("int") - 1, F.lit(0)),
+        vote(well_formed, 1),
+        vote(~well_formed, -1),
         vote(placeholder, -1),
         vote(_per_kind(kinds, lambda kind: listed(kind.known)), 1),
         vote(_per_kind(kinds, lambda kind: listed(kind.harmless)), -1),

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from candleworks.llm.label_model import fit_label_model
-from candleworks.llm.personal_data import personal_spans, spans_per_document
+from candleworks.llm.personal_data import personal_spans, redact, spans_per_document
 from tests.llm.corpora import ODD_ROWS, documents, table
 
 
@@ -85,6 +85,14 @@ def test_very_long_runs_are_scanned_to_their_end(spark):
         assert [(span.kind, span.start) for span in spans] == [("email", len(runs[number]) + 2)]
 
 
+def test_redaction_masks_every_span_and_nothing_else(spark):
+    masked = {"😀 a@b.c, +4111111111111111 or 1.2.3.4@x.y!": "😀 [EMAIL], +[CARD] or [EMAIL]!", "": "", None: None}
+    docs = documents(spark, [(None, text) for text in masked] * 2)
+    redacted = redact(docs, personal_spans(docs))
+    assert redacted.dtypes == docs.dtypes
+    assert Counter(row.text for row in redacted.collect()) == Counter(2 * list(masked.values()))
+
+
 def test_an_empty_table_has_no_spans(spark):
     assert spans_by_row(spark, []) == []
 
