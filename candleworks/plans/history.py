@@ -9,6 +9,7 @@ from candleworks.operators.moves import betas, biggest_moves, clipped_returns
 from candleworks.operators.series import close_series, daily_returns, fill_calendar
 from candleworks.operators.trends import deepest_drawdowns, exponential_averages, rolling_bands, trailing_floor_hits
 from candleworks.plans.dates import COMPARE_FROM, COMPARE_TO
+from candleworks.runtime import checkpointed
 from candleworks.sources.tables import read_table
 
 
@@ -34,7 +35,7 @@ def max_drawdown(spark: SparkSession, tables: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, tables: str) -> DataFrame:
     """How strongly each symbol follows the market's median return."""
-    return betas(daily_returns(_closes(spark, tables)))
+    return betas(checkpointed(daily_returns(_closes(spark, tables))))
 
 
 def smoothed_closes(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,11 +5,11 @@ text is one JSON object. Its stocks are the strings in the list `stocks`. Its ru
 order; a repeated key has its first position and its last value. A limit that is no JSON number is null.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candleworks.functions import json_values
-from candleworks.functions.logic import computed_here
+from candleworks.functions.logic import computed_here, once
 from candleworks.functions.numbers import at_or_below
 from candleworks.schemas import PRICE_RULES, SYMBOL, WATCHLIST
 
@@ -30,42 +30,12 @@ def watchlists_from_configs(configs: DataFrame) -> DataFrame:
     return entries.selectExpr("config_id", "position + 1L AS list_pos", "ticker")
 
 
-def config_symbols(configs: DataFrame) -> DataFrame:
-    """One row per configuration and symbol that it names: `n_listed` times as a stock, and its rule if it has one.
-
-    `text_pos` orders a configuration's rules and is null without a rule. A configuration that names nothing keeps one
-    row with a null symbol, so that `readable` can be reported for it.
-    """
-    stocks = F.transform(
-        json_values.elements(F.col("section.stocks")),
-        lambda stock: F.struct(stock.alias("key"), F.lit(None).alias("value"), F.lit(False).alias("is_rule")),
-    )
-    rules = F.transform(
-        json_values.members(F.col("section.thresholds")), lambda rule: rule.withField("is_rule", F.lit(True))
-    )
-    mentions = (
-        _sections(configs)
-        .select("config_id", "readable", F.posexplode_outer(F.concat(rules, stocks)).alias("text_pos", "mention"))
-        .withColumn("limits", json_values.fields(F.col("mention.value"), ["min", "max"]))
-    )
-
-    rule_pos = F.when(F.col("mention.is_rule"), F.col("text_pos"))
-    return mentions.groupBy("config_id", "readable", json_values.as_string(F.col("mention.key")).alias(SYMBOL)).agg(
-        F.count_if(~F.col("mention.is_rule")).alias("n_listed"),
-        F.min(rule_pos).alias("text_pos"),
-        F.max_by(json_values.as_double(F.col("limits.min")), rule_pos).alias("min_price"),
-        F.max_by(json_values.as_double(F.col("limits.max")), rule_pos).alias("max_price"),
-    )
-
-
 def rules_from_configs(configs: DataFrame) -> DataFrame:
     """Each configuration's rules, numbered from 1 by `rule_pos`. `watched` tells whether the symbol is a stock too."""
-    rules = config_symbols(configs).where(F.col("text_pos").isNotNull())
-    # One window holds the rules of one input row, so it is no larger than that row was.
-    rule_pos = F.expr("row_number() OVER (PARTITION BY config_id ORDER BY text_pos)").cast("bigint")
-    return rules.select(
-        "config_id", rule_pos.alias("rule_pos"), SYMBOL, "min_price", "max_price", F.expr("n_listed > 0 AS watched")
-    )
+    in_text_order = F.sort_array(F.filter(_symbols(), lambda symbol: symbol["text_pos"].isNotNull()))
+    rules = _sections(configs).select("config_id", F.posexplode(in_text_order).alias("position", "rule"))
+    limits = (f"rule.{name}" for name in (SYMBOL, "min_price", "max_price"))
+    return rules.selectExpr("config_id", "position + 1L AS rule_pos", *limits, "rule.n_listed > 0 AS watched")
 
 
 def audit_configs(configs: DataFrame) -> DataFrame:
@@ -82,7 +52,51 @@ def audit_configs(configs: DataFrame) -> DataFrame:
         "swapped_limits": at_or_below(ceiling, floor),
     }
     findings = F.array_compact(F.array(*(F.when(applies, finding) for finding, applies in checks.items())))
-    return config_symbols(configs).select("config_id", F.explode(findings).alias("finding"), SYMBOL)
+    # A configuration that names nothing keeps one row, so that it can be reported as unreadable.
+    symbols = _sections(configs).select("config_id", "readable", F.inline_outer(_symbols()))
+    return symbols.select("config_id", F.explode(findings).alias("finding"), SYMBOL)
+
+
+def _symbols() -> Column:
+    """One struct per symbol that a configuration names: its rule's `text_pos` and limits, and `n_listed` as a stock.
+
+    Sorting the mentions puts those of a symbol next to each other, so they are grouped within the row, unshuffled.
+    """
+
+    def rule(member: Column, position: Column) -> Column:
+        return F.struct(json_values.as_string(member["key"]), position, member["value"])
+
+    def stock(element: Column) -> Column:
+        return F.struct(json_values.as_string(element), F.lit(None), F.lit(None))
+
+    def summary(mentions: Column) -> Column:
+        last, positions = F.element_at(mentions, -1), F.array_compact(mentions["text_pos"])
+        return once(
+            json_values.fields(last["limits"], ["min", "max"]),
+            lambda limits: F.struct(
+                F.get(positions, 0).alias("text_pos"),
+                last["symbol"].alias(SYMBOL),
+                (F.size(mentions) - F.size(positions)).alias("n_listed"),
+                *(json_values.as_double(limits[name]).alias(f"{name}_price") for name in ("min", "max")),
+            ),
+        )
+
+    def grouped(mentions: Column) -> Column:
+        def start(mention: Column, place: Column) -> Column:
+            return F.when(~mention["symbol"].eqNullSafe(F.get(mentions, place - 1)["symbol"]), place)
+
+        def runs(starts: Column) -> Column:
+            def run(first: Column, number: Column) -> Column:
+                return F.slice(mentions, first + 1, F.coalesce(F.get(starts, number + 1), F.size(mentions)) - first)
+
+            return F.transform(F.transform(starts, run), summary)
+
+        return once(F.array_compact(F.transform(mentions, start)), runs)
+
+    rules = F.transform(json_values.members(F.col("section.thresholds")), rule)
+    stocks = F.transform(json_values.elements(F.col("section.stocks")), stock)
+    mention_list = "array<struct<symbol: string, text_pos: int, limits: string>>"
+    return once(F.sort_array(F.concat(rules.cast(mention_list), stocks.cast(mention_list))), grouped)
 
 
 def _sections(configs: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from candleworks.operators.joins import join_summary
 from candleworks.plans.catalog import ready_made_queries
 from candleworks.runtime import settings
+from candleworks.sources import tables
 
-# The queries that are one lazy plan, without a write or a checkpoint on the way.
+# The queries that are one lazy plan, or end in one.
 LAZY_QUERIES = """
     request_plan backfill_request_plan gap_refetch_plan normalize_daily normalize_intraday union_bar_tables
     update_matched_bars insert_unmatched_bars merge_conflicts load_summary merge_change_feed
@@ -25,7 +26,10 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
-def plan_of(spark, sample_tables, capsys):
+def plan_of(spark, sample_tables, capsys, monkeypatch):
+    """The plan of a query as large inputs would get it, which are not spread over the cores first."""
+    monkeypatch.setattr(tables, "spread", lambda scan, unique_column: scan)
+
     def explain(name: str) -> str:
         with settings(spark, NO_BROADCASTS | {"spark.sql.maxMetadataStringLength": "2000"}):
             ready_made_queries()[name](spark, sample_tables).explain()
@@ -60,6 +64,11 @@ def test_responses_are_decoded_by_one_operator_only(plan_of, name):
     assert sum("from_json" in line for line in plan_of(name).splitlines()) == 1
 
 
+@pytest.mark.parametrize("name", ["config_rules", "config_audit", "normalize_daily"])
+def test_work_within_one_input_row_needs_no_shuffle(plan_of, name):
+    assert "Exchange" not in plan_of(name)
+
+
 def test_top_movers_are_cut_to_ten_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_movers"))
 

@@ -1,6 +1,7 @@
 """Finding stock splits in made-up price histories, and restating bars and limits for them."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 
@@ -41,3 +42,21 @@ def test_undoing_the_adjustment_gives_every_stored_row_back(spark, request, fold
     tables = request.getfixturevalue(folder)
     restored = split_adjusted_history(spark, tables).selectExpr(*DAILY.key, "close_price * split_factor AS close_price")
     assert_same_table(restored.toArrow(), read_table(spark, tables, "daily_bars").select(restored.columns).toArrow())
+
+
+def test_the_detected_splits_are_the_large_ones_that_were_announced(spark, large_tables):
+    notices = spark.read.parquet(f"{large_tables}/split_notices.parquet").orderBy("notice_id").collect()
+    standing = {(notice.exchange_symbol, notice.ex_date): notice for notice in notices}.values()
+    stored = read_table(spark, large_tables, "daily_bars")
+    traded = rows_of(stored, *DAILY.key)
+
+    def is_visible(notice) -> bool:
+        if notice.withdrawn or not notice.ex_date or min(notice.old_shares or 0, notice.new_shares or 0) <= 0:
+            return False
+        around = ((notice.exchange_symbol, notice.ex_date + timedelta(days)) for days in (-7, 7))
+        return not 2 / 3 < notice.new_shares / notice.old_shares < 1.5 and all(key in traded for key in around)
+
+    announced = {(each.exchange_symbol, each.new_shares / each.old_shares) for each in filter(is_visible, standing)}
+    detected = set(rows_of(detect_splits(stored), "exchange_symbol", "ratio"))
+    assert len(announced & detected) >= 0.9 * len(announced) > 10
+    assert len(detected) <= 1.5 * len(announced)
