@@ -89,7 +89,9 @@ def fetch_daily(
     if is_sub_day(timespan):
         raise ValueError(f"bars of timespan {timespan!r} would collide on their date; use an intraday run")
     run, requests = Run.on(run_date, label), plan_requests(watchlist, run_date, run_mode, timespan)
-    refresh(store, run, fetch_run(requests, provider, store.landing(label), run_date), rules, warehouse)
+    with store.run_log.failures_of(run, "fetch"):
+        landed = fetch_run(requests, provider, store.landing(label), run_date)
+    refresh(store, run, landed, rules, warehouse)
     return run
 
 

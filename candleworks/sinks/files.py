@@ -78,11 +78,14 @@ class Folder:
 
     def publish_files(self, written: str, destination: str) -> None:
         """Move the data files of one entry into another, each at once. Calling it again moves what is left."""
-        self.make(destination)
-        for name in self._names_in(written):
-            if name.startswith("part-"):
-                if not self._fs.rename(self._entry(f"{written}/{name}"), self._entry(f"{destination}/{name}")):
-                    raise OSError(f"could not move {name} to {self.path_of(destination)}")
+        if self.has(destination):
+            files = (name for name in self._names_in(written) if name.startswith("part-"))
+            moves = [(f"{written}/{name}", f"{destination}/{name}") for name in files]
+        else:
+            moves = [(written, destination)]
+        for source, target in moves:
+            if not self._fs.rename(self._entry(source), self._entry(target)):
+                raise OSError(f"could not move {self.path_of(source)} to {self.path_of(target)}")
 
     def discard(self, name: str) -> None:
         """Remove a folder that this object's `new_working_folder` named. Any other is refused."""
