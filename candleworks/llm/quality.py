@@ -8,26 +8,29 @@ from candleworks.llm import attention
 from candleworks.llm.hashed_words import slices
 from candleworks.llm.passages import Bags, passage_bags
 from candleworks.llm.rows import row_key
-from candleworks.llm.training import SampleBound, Weights, labelled_sample, text_score
+from candleworks.llm.training import Model, SampleBound, Weights, fit_model, labelled_sample, text_score
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0) -> Weights:
-    """The model's weights, from a bounded sample of the documents that `labels` (doc_id, label) covers.
+def fit_quality(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0) -> Model:
+    """The model, fitted on a bounded sample of the documents that `labels` (doc_id, label) covers.
 
     Null labels are ignored and repeated ones averaged. With no label at all, the model scores every text 0.5.
     """
-    texts, targets = labelled_sample(docs, labels, bound, seed)
-    features, sizes = zip(*map(passage_bags, slices(texts)))
-    return attention.fit(Bags(np.concatenate(features), np.concatenate(sizes)), targets, seed=seed)
 
+    def fit(texts: pa.Array, targets: np.ndarray) -> Weights:
+        bags = Bags(*map(np.concatenate, zip(*map(passage_bags, slices(texts)))))
+        return attention.fit(bags, targets, seed=seed)
 
-def quality_scores(docs: DataFrame, weights: Weights) -> DataFrame:
+    return fit_model(labelled_sample(docs, labels, bound, seed), fit)
+
+
+def quality_scores(docs: DataFrame, model: Model) -> DataFrame:
     """Each row's `ROW_KEY` and `score` from 0 to 1, which depends on nothing but its whole text.
 
     A null or empty text is one empty passage, and equal texts score alike. Ids are only carried along, other columns
     are ignored, and an empty table gives an empty result.
     """
-    return docs.select(*row_key(), text_score(docs.sparkSession, _predict, weights).alias("score"))
+    return docs.select(*row_key(), text_score(docs.sparkSession, _predict, model).alias("score"))
 
 
 def _predict(weights: Weights, texts: pa.Array) -> np.ndarray:

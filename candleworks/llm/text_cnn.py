@@ -9,6 +9,7 @@ those with its stem, are positive. In training, a text is left out of the counts
 how far such evidence carries on new texts.
 """
 
+from itertools import chain
 from string import punctuation, whitespace
 
 import numpy as np
@@ -48,12 +49,11 @@ def words_of(texts: pa.Array) -> Words:
 def fit(texts: pa.Array, labels: np.ndarray, steps: int = 500, seed: int = 0) -> Weights:
     """Weights learned from texts and their labels from 0 to 1. Without any, every text scores close to 0."""
     chance = np.random.default_rng(seed)
-    examples, labels = _without_near_copies(texts, labels)
-    weights = _initial_weights(examples, labels, chance)
+    examples, counts = _count_examples(texts, labels)
+    weights = _initial_weights(counts, labels[examples], chance)
     optimiser = Adam(weights, rate=0.03, decay=0.01, steps=steps)
-    for batch in minibatches(len(examples), _BATCH, steps, chance):
-        words = Words(np.concatenate([examples[i] for i in batch]), np.array([len(examples[i]) for i in batch]))
-        dense, hashes, by_word = gradients(weights, words, labels[batch])
+    for batch in map(examples.take, minibatches(len(examples), _BATCH, steps, chance)):
+        dense, hashes, by_word = gradients(weights, words_of(texts.take(batch)), labels[batch].astype(np.float32))
         optimiser.descend(dense)
         for rows in _two_rows(hashes, EMBEDDING_ROWS):
             np.subtract.at(weights["embeddings"], rows, _EMBEDDING_RATE * by_word)
@@ -95,29 +95,25 @@ def gradients(weights: Weights, words: Words, labels: np.ndarray) -> tuple[Weigh
     return dense, words.hashes[seen[seen >= 0], 0], by_slot[seen >= 0]
 
 
-def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word hashes and labels of the texts that share less than half of their sketch with earlier ones.
+def _count_examples(texts: pa.Array, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the texts to learn from, and how many positive and negative ones hold each hashed word.
 
-    Each rare word of a much-copied text would otherwise look like proof of its label. A sketch is the 16 smallest
-    hashes of a text's word triples.
+    Each rare word of a much-copied text would look like proof of its label. So a text is passed over if earlier ones
+    with its label have half of its sketch, the 16 smallest hashes of its word triples.
     """
-    examples, fresh, known = [], [], set()
-    for run in slices(texts):
-        words = words_of(run)
-        bounds, triples = bounds_of(words.sizes), scrambled(Words(words.hashes[:, 0], words.sizes).ngrams(3))
-        for start, end in zip(bounds, bounds[1:]):
-            sketch = {(triple, labels[len(fresh)] > 0.5) for triple in np.sort(triples[start:end])[:16].tolist()}
-            fresh.append(2 * len(sketch & known) < max(len(sketch), 1))
-            known |= sketch
-            if fresh[-1]:
-                examples.append(words.hashes[start:end])
-    return examples, labels[np.array(fresh, bool)].astype(np.float32)
-
-
-def _initial_weights(examples: list[np.ndarray], labels: np.ndarray, chance: np.random.Generator) -> Weights:
-    counts = np.zeros((COUNT_ROWS, 2), np.float32)
-    for hashes, label in zip(examples, labels):
-        counts[np.concatenate(_two_rows(hashes, COUNT_ROWS))] += (label, 1 - label)
+    examples, counts, sketched = [], np.zeros((COUNT_ROWS, 2), np.float32), (set(), set())
+    one_by_one = (np.split(words.hashes, bounds_of(words.sizes)[1:])[:-1] for words in map(words_of, slices(texts)))
+    for number, (hashes, label) in enumerate(zip(chain.from_iterable(one_by_one), labels)):
+        triples = scrambled(Words(hashes[:, 0], [len(hashes)]).ngrams(3))
+        sketch, known = set(np.sort(triples)[:16].tolist()), sketched[round(label)]
+        if 2 * len(sketch & known) < max(len(sketch), 1):
+            examples.append(number)
+            counts[np.concatenate(_two_rows(hashes, COUNT_ROWS))] += (label, 1 - label)
+        known.update(sketch)
+    return np.array(examples, np.int64), counts
+
+
+def _initial_weights(counts: np.ndarray, labels: np.ndarray, chance: np.random.Generator) -> Weights:
     rate = (labels.sum() + 0.01) / (len(labels) + 1)
     filters = chance.normal(0, 0.1, _reach().shape)
     filters[:, ::DIMENSIONS] = chance.uniform(0.5, 1.5, (len(filters), _WIDEST))

@@ -1,12 +1,14 @@
 """Toxicity scores from a convolutional classifier, with a rejection threshold calibrated for each language."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candleworks.llm import text_cnn
 from candleworks.llm.rows import join_null_safe, row_key, without_rows
 from candleworks.llm.scratch import written
-from candleworks.llm.training import SampleBound, Weights, label_per_document, labelled_sample, text_score
+from candleworks.llm.training import Model, SampleBound, fit_model, label_per_document, labelled_sample, text_score
 
 DEFAULT_THRESHOLD = 0.3
 
@@ -18,14 +20,14 @@ _STEPS = 100
 _MISTAKES_PER_UNIT = 10
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0) -> Weights:
-    """The classifier's weights, from a bounded sample of the documents that `labels` (doc_id, label) covers."""
-    return text_cnn.fit(*labelled_sample(docs, labels, bound, seed), seed=seed)
+def fit_toxicity(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), seed: int = 0) -> Model:
+    """The classifier, fitted on a bounded sample of the documents that `labels` (doc_id, label) covers."""
+    return fit_model(labelled_sample(docs, labels, bound, seed), partial(text_cnn.fit, seed=seed))
 
 
-def toxicity_scores(docs: DataFrame, weights: Weights) -> DataFrame:
+def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
     """Each row's `ROW_KEY`, `lang` and `score` from 0 to 1, which depends on nothing but its whole text."""
-    score = text_score(docs.sparkSession, text_cnn.predict, weights)
+    score = text_score(docs.sparkSession, text_cnn.predict, model)
     return docs.select(*row_key(), F.col("lang").cast("string"), score.alias("score"))
 
 

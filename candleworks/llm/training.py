@@ -1,5 +1,6 @@
-"""What the text classifiers share: a bounded sample of labelled texts, an optimiser, and scoring on executors."""
+"""What the text classifiers share: fitting on a bounded sample of labelled texts, and scoring all texts."""
 
+import io
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -12,6 +13,10 @@ from candleworks.llm.hashed_words import slices
 from candleworks.llm.rows import keyed_texts, whole_text
 
 Weights = dict[str, np.ndarray]
+# Fitted weights as a compressed NumPy archive, which is how they travel and can be saved.
+Model = bytes
+
+_NO_EXAMPLES = pa.record_batch({"text": pa.array([], pa.string()), "label": pa.array([], pa.float64())})
 
 
 @dataclass(frozen=True)
@@ -25,8 +30,8 @@ class SampleBound:
     bytes: int = 48 << 20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int) -> tuple[pa.Array, np.ndarray]:
-    """Different whole texts, drawn by seed within the bound, and the mean `label` (0 or 1) given to each.
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed: int) -> DataFrame:
+    """Different whole texts, drawn by seed within the bound: `text_hash`, `text` and its mean `label` (0 or 1).
 
     Labels are matched by `doc_id`; those with a null id or value are ignored.
     """
@@ -36,9 +41,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, seed
     draw = F.xxhash64("text_hash", F.lit(seed))
     drawn = labelled.groupBy("text_hash", "bytes").agg(F.avg("label").alias("label")).orderBy(draw).limit(bound.rows)
     chosen = drawn.withColumn("bytes", F.sum("bytes").over(Window.orderBy(draw))).where(F.col("bytes") <= bound.bytes)
-    sample = texts.join(F.broadcast(chosen), "text_hash").select("text_hash", "text", "label").distinct().toArrow()
-    sample = sample.sort_by("text_hash")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return texts.join(F.broadcast(chosen), "text_hash").select("text_hash", "text", "label").distinct()
+
+
+def fit_model(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Weights]) -> Model:
+    """Call `fit` with the texts and labels of a `labelled_sample`, in a task and in an order that a retry repeats."""
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, labels = pa.concat_batches(list(batches) or [_NO_EXAMPLES]).columns
+        np.savez_compressed(archive := io.BytesIO(), **fit(texts, labels.to_numpy()))
+        yield pa.record_batch({"model": [archive.getvalue()]})
+
+    in_order = sample.repartition(1).sortWithinPartitions("text_hash").select("text", "label")
+    fitted = in_order.mapInArrow(fit_all, "model binary").collect()
+    # An empty sample may start no task at all.
+    return bytes(fitted[0].model) if fitted else next(fit_all(iter([])))["model"][0].as_py()
 
 
 def label_per_document(labels: DataFrame) -> DataFrame:
@@ -47,13 +64,15 @@ def label_per_document(labels: DataFrame) -> DataFrame:
     return known.groupBy("doc_id").agg(F.avg("label").alias("label"))
 
 
-def text_score(spark: SparkSession, predict: Callable[[Weights, pa.Array], np.ndarray], weights: Weights) -> Column:
-    """The model's score of each document's whole text. The weights, of a size fixed by the model, are broadcast."""
-    shared = spark.sparkContext.broadcast(weights)
+def text_score(spark: SparkSession, predict: Callable[[Weights, pa.Array], np.ndarray], model: Model) -> Column:
+    """The model's score of each document's whole text. The model, whose layers have fixed sizes, is broadcast."""
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([predict(shared.value, run) for run in slices(texts)]), pa.float64())
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weights = dict(np.load(io.BytesIO(shared.value)))
+        for texts in batches:
+            yield pa.array(np.concatenate([predict(weights, run) for run in slices(texts)]), pa.float64())
 
     return F.round(score(whole_text()), 5)
 

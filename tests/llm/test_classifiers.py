@@ -114,8 +114,8 @@ def test_thresholds_follow_each_language_unless_it_has_few_labels(spark):
 @pytest.mark.parametrize(("bound", "size"), [(SampleBound(rows=7), 7), (SampleBound(bytes=205), 20)])
 def test_the_sample_keeps_its_bound_however_the_rows_are_partitioned(spark, bound, size):
     rows, labels = [(n, f"text {n % 50:5}") for n in range(99)], table(spark, LABELS, [(n, 1) for n in range(99)])
-    one, other = (labelled_sample(documents(spark, rows, parts), labels, bound, seed=0)[0] for parts in (1, 5))
-    assert one == other and len(one) == len(one.unique()) == size
+    one, other = (rows_of(labelled_sample(documents(spark, rows, parts), labels, bound, seed=0)) for parts in (1, 5))
+    assert one == other and len(one) == one.total() == size
 
 
 @pytest.mark.parametrize(
