@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.llm.line_index import LineIndex
-from candleworks.llm.rows import ROW_KEY, join_null_safe, keyed_texts
+from candleworks.llm.rows import ROW_KEY, beside_texts, join_null_safe, keyed_texts
 from candleworks.llm.scratch import working_tables, written
 from candleworks.llm.text import ascii_lower, sha256, stripped
 
@@ -42,7 +42,7 @@ def remove_repeated_lines(
         index = index or LineIndex.empty(docs.sparkSession, min_docs).insert(lines)
         lost = lines.join(write(index.repeated_among(lines)), "key").where("NOT doc_id <=> keeper")
         losses = written(lost.groupBy(*ROW_KEY).agg(F.collect_set("line_no").alias("dropped")))
-    rows = join_null_safe(keyed_texts(docs), losses, ROW_KEY, "left")
+    rows = join_null_safe(keyed_texts(docs), beside_texts(losses), ROW_KEY, "left")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
     return rows.selectExpr("doc_id", r"split(text, '\n') AS lines", "nvl(dropped, array()) AS dropped").selectExpr(
         "doc_id",

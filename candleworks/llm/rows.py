@@ -31,9 +31,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Findings as the hashed side of a shuffled join with the texts that they are about.
+
+    They grow with the corpus and compress so well that a file's size says little, so they are never broadcast. Being
+    far smaller than the texts of the same partition, they fit in memory, and the texts need not be sorted.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
     """Join findings by `ROW_KEY` to the documents, each packed in the struct `document` so that no name can clash."""
-    return join_null_safe(docs.select(*row_key(), F.struct("*").alias("document")), findings, ROW_KEY, how)
+    packed = docs.select(*row_key(), F.struct("*").alias("document"))
+    return join_null_safe(packed, beside_texts(findings), ROW_KEY, how)
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
