@@ -80,10 +80,10 @@ def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Session settings that last for the block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Session settings that last for the block. Those that an overlapping block has set are left to it to restore."""
+    before = {key: old for key, new in values.items() if (old := spark.conf.get(key, None)) != new}
+    for key in before:
+        spark.conf.set(key, values[key])
     try:
         yield
     finally:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candleworks.runtime import cached, no_rows, side_by_side
+from candleworks.runtime import cached, no_rows, settings, side_by_side
 from candleworks.schemas import (
     ACTION,
     CHANGED,
@@ -41,6 +41,8 @@ _SIZES_NOTE = "_rows_per_date.json"
 _DRAFT_NOTE = "_latest_draft.json"
 # Copies of a row compress to almost nothing, so a file's size alone would not bound the work of reading it.
 _BOUNDED_FILES = {"maxRecordsPerFile": 4_000_000}
+# Opening a date's file takes as long however few rows it gets, so writing tasks are not merged just for being small.
+_ALL_CORES_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 class _Draft(TypedDict):
@@ -90,7 +92,8 @@ class DatedTable:
         rows = conform(rows, self.schema)
         sizes = self._sizes_of(rows)
         self.folder.write_note(_SEEDING_NOTE, True)
-        self.overwrite_dates(self._gathered(rows), sorted(sizes))
+        with settings(self.spark, _ALL_CORES_WRITE):
+            self.overwrite_dates(self._gathered(rows), sorted(sizes))
         self.folder.write_note(_SIZES_NOTE, sizes)
         return True
 
@@ -171,27 +174,21 @@ class DatedTable:
         defaults = {ACTION: F.lit(UPDATED), CHANGED: F.lit(True)}
         tagged = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         with cached(tagged, fill=False):
-            sizes, counts, extended = Counter(), Counter(), set()
-            replaced = set() if CHANGED in rows.columns else set(dates)
-            for day, action, changed, n_rows in tagged.groupBy(self.date_of_row(), ACTION, CHANGED).count().collect():
-                counts[action] += n_rows
-                if action != SET_ASIDE:
-                    sizes[day] += n_rows
-                if action == INSERTED:
-                    extended.add(day)
-                elif changed:
-                    replaced.add(day)
+            sizes, counts, replaced, extended = self._tally(tagged)
+            if CHANGED not in rows.columns:
+                replaced = dates
             if strays := sizes.keys() - dates:
                 raise ValueError(f"the change would overwrite dates that it has not read: {sorted(strays)}")
 
             on_replaced_date = self.date_of_row().isin(sorted(replaced))
             needed = (F.col(ACTION) == INSERTED) | (F.col(ACTION) != SET_ASIDE) & on_replaced_date
             writer = self._gathered(tagged.where(needed)).write.options(**_BOUNDED_FILES).partitionBy(PARTITION)
-            side_by_side(
-                self.spark,
-                lambda: writer.parquet(self.folder.path_of(folder)),
-                lambda: set_aside(tagged.where(F.col(ACTION) == SET_ASIDE)),
-            )
+            with settings(rows.sparkSession, _ALL_CORES_WRITE):
+                side_by_side(
+                    self.spark,
+                    lambda: writer.parquet(self.folder.path_of(folder)),
+                    lambda: set_aside(tagged.where(F.col(ACTION) == SET_ASIDE)),
+                )
 
         # Sizes are handed on from change to change, so that the untouched dates need not be counted again.
         earlier_sizes = self.folder.read_note(_SIZES_NOTE) or self._sizes_of(self.read_dates(self.dates()))
@@ -206,6 +203,19 @@ class DatedTable:
             counts=counts,
         )
 
+    def _tally(self, tagged: DataFrame) -> tuple[Counter[str], Counter[str], set[str], set[str]]:
+        """A change's rows per date and per action, the dates on which stored rows change, and those that gain rows."""
+        sizes, counts, changing, gaining = Counter(), Counter(), set(), set()
+        for day, action, changed, n_rows in tagged.groupBy(self.date_of_row(), ACTION, CHANGED).count().collect():
+            counts[action] += n_rows
+            if action != SET_ASIDE:
+                sizes[day] += n_rows
+            if action == INSERTED:
+                gaining.add(day)
+            elif changed:
+                changing.add(day)
+        return sizes, counts, changing, gaining
+
     def _publish(self, draft: _Draft) -> None:
         for day in draft["extended"]:
             self.folder.publish_files(f"{draft['folder']}/{PARTITION}={day}", f"{PARTITION}={day}")

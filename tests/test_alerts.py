@@ -13,7 +13,7 @@ from candleworks.operators.numbering import number_rows
 from candleworks.runtime import settings
 from candleworks.schemas import LONG, WATCH_CONFIGS, struct_of
 from candleworks.sources.configs import rules_from_configs
-from tests.building import bar, bars, day, frame, rules
+from tests.building import bar, bars, frame, rules
 from tests.comparing import rows_of
 
 HEAD = (
