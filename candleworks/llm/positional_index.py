@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.rows import ROW_KEY, join_null_safe, keyed_texts, whole_text
-from candleworks.llm.scratch import Writer, working_tables, written
+from candleworks.llm.rows import ROW_KEY, beside_texts, join_null_safe, keyed_texts, whole_text
+from candleworks.llm.scratch import working_tables, written
 from candleworks.llm.text import ascii_lower
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one, because
+# Java looks those up in a table but tries ranges in turn, which takes three times as long.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Phrases with up to so many words in all are looked up by broadcast: at most one row of a few longs per word.
 MAX_BROADCAST_WORDS = 1_000_000
@@ -52,7 +53,7 @@ def find_phrases(
     with working_tables(docs.sparkSession) as write:
         probes = write(_rarest_terms(index, phrases, lists, small))
         candidates = write(_intersect(index, probes, slop, lists, small))
-        texts = _words_of_holders(docs, candidates, write)
+        texts = write(_words_of_holders(docs, candidates))
         return written(_confirm(candidates.join(phrases, "phrase_id"), texts, slop))
 
 
@@ -85,10 +86,11 @@ def _intersect(index: DataFrame, probes: DataFrame, slop: int, lists: int, small
     return candidates.select("phrase_id", "doc_id", starts).distinct()
 
 
-def _words_of_holders(docs: DataFrame, candidates: DataFrame, write: Writer) -> DataFrame:
-    """The words of the documents that hold a candidate, stored so that each is split once and not once per place."""
-    holders = join_null_safe(keyed_texts(docs), write(candidates.select("doc_id").distinct()), ["doc_id"], "left_semi")
-    return write(holders.distinct().select(*ROW_KEY, words_of("text").alias("words")))
+def _words_of_holders(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The words of the documents that hold a candidate. Store them, so that each is split once and not per place."""
+    ids = beside_texts(candidates.select("doc_id"))
+    holders = join_null_safe(keyed_texts(docs), ids, ["doc_id"], "left_semi")
+    return holders.distinct().select(*ROW_KEY, words_of("text").alias("words"))
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, slop: int) -> DataFrame:
