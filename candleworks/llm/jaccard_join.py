@@ -4,11 +4,10 @@
 2. Documents with the same shingles become one set, which is indexed by the signatures of `prefixes`.
 3. Sets that share a signature are candidates, but near copies share hundreds and must not be listed pair by pair. So
    each set goes to the home of its most popular signature, and only homes that share a signature are paired.
-4. Homes are cut into packs of bounded size. A task verifies two packs against each other with one matrix product and
-   returns a row per linked set: its number of links, and one edge that keeps it connected.
+4. `set_links` verifies the sets of paired homes, and the links that it keeps are joined into components.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -21,14 +20,13 @@ from candleworks.llm import count_tables, prefixes
 from candleworks.llm.hashed_words import bounds_of, flat_values, hashed_words, list_array, scrambled
 from candleworks.llm.rows import ROW_KEY, without_rows
 from candleworks.llm.scratch import Writer, working_tables, written
+from candleworks.llm.set_links import verified_links
 from candleworks.operators.components import connected_components
 from candleworks.operators.joins import join_summary
 
 # Shingles in more documents than the first number are indexed in pairs, in more than the second in triples.
 CLASS_LIMITS = (16, 1024)
 
-_PACK_TOKENS = 1 << 17
-_MATRIX_COLUMNS = 4096
 _PROFILES = "doc_id long, text_hash long, n_shingles long, digest binary, tokens array<long>, widths array<tinyint>"
 
 
@@ -61,9 +59,8 @@ def similar_documents(
             profiles = write(count_tables.map_blocks(blocks, frequencies, profile, _PROFILES))
         sets = write(_distinct_sets(profiles))
         index = write(_signature_index(sets, percent, widest=len(class_limits) + 1))
-        tiles = _candidate_tiles(sets, index, pack_sets, write)
-        links = write(tiles.mapInArrow(partial(_verify, percent=percent), "set_id long, leader long, n_links long"))
-        return written(_per_document(profiles, sets, links))
+        links = write(verified_links(sets, *_homes_and_meetings(index, write), percent, pack_sets, write))
+        return written(_per_document(profiles, sets, links, write))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -138,79 +135,24 @@ def _signature_index(sets: DataFrame, percent: int, widest: int) -> DataFrame:
     return sets.select("set_id", F.explode(signatures("n_shingles", "tokens", "widths")).alias("signature"))
 
 
-def _candidate_tiles(sets: DataFrame, index: DataFrame, pack_sets: int, write: Writer) -> DataFrame:
-    """Packs `one` and `other` (null: itself), such that sets with a common signature meet in exactly one row."""
+def _homes_and_meetings(index: DataFrame, write: Writer) -> tuple[DataFrame, DataFrame]:
+    """The `home` of each set that shares a signature, and each `home` and later `other_home` that share one."""
     buckets = index.groupBy("signature").agg(F.count("*").alias("holders"), F.min("set_id").alias("first_holder"))
     shared = write(join_summary(index, buckets.where("holders > 1"), ["signature"]))
     homes = write(shared.groupBy("set_id").agg(F.expr("min_by(first_holder, (-holders, first_holder)) AS home")))
     visits = shared.join(homes, "set_id").select("signature", "home").distinct()
-    meetings = visits.join(visits.withColumnRenamed("home", "other_home"), "signature").where("home <= other_home")
-
-    residents = sets.join(homes, "set_id")
-    packs_needed = F.ceil(F.greatest(F.count("*") / pack_sets, F.sum("n_shingles") / _PACK_TOKENS))
-    packs = write(
-        join_summary(residents, residents.groupBy("home").agg(packs_needed.alias("packs")), ["home"])
-        .groupBy("home", F.pmod(F.xxhash64("set_id"), "packs").alias("pack"))
-        .agg(F.collect_list(F.struct("set_id", "n_shingles", "copies", "tokens")).alias("members"))
-    )
-    # Tiles are laid out by name first, so that a large home's packs are joined by their own keys, in many tasks.
-    others = packs.toDF("other_home", "other_pack", "other_members")
-    layout = (
-        meetings.select("home", "other_home")
-        .distinct()
-        .join(packs.select("home", "pack"), "home")
-        .join(others.select("other_home", "other_pack"), "other_home")
-        .where("home < other_home OR pack < other_pack")
-    )
-    crossed = layout.join(packs, ["home", "pack"]).join(others, ["other_home", "other_pack"])
-    alone = packs.where("size(members) > 1").selectExpr("members AS one", "NULL AS other")
-    return alone.union(crossed.select("members", "other_members"))
-
-
-def _verify(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_verify_tile(one.values, other.values, percent) for one, other in zip(batch["one"], batch["other"])]
-        yield pa.record_batch(list(np.concatenate(found, axis=1)), names=["set_id", "leader", "n_links"])
-
-
-def _verify_tile(one: pa.StructArray, other: pa.StructArray | None, percent: int) -> np.ndarray:
-    """Three rows: the linked sets, the smallest set that each reaches in this tile, and the documents it links to."""
-    members = one if other is None else pa.concat_arrays([one, other])
-    set_ids, sizes, copies = (members.field(name).to_numpy() for name in ("set_id", "n_shingles", "copies"))
-    common = np.zeros((len(members), len(members)), np.int64)
-    if other is None:
-        common += np.triu(_overlaps(one.field("tokens"), one.field("tokens")), 1)
-    else:
-        common[: len(one), len(one) :] = _overlaps(one.field("tokens"), other.field("tokens"))
-    common = common + common.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
-
-    leaders, before = set_ids, None
-    while not np.array_equal(leaders, before):
-        leaders, before = np.where(linked, leaders, leaders[:, None]).min(axis=1), leaders
-    return np.stack([set_ids, leaders, linked @ copies])[:, linked.any(axis=1)]
-
-
-def _overlaps(one: pa.ListArray, other: pa.ListArray) -> np.ndarray:
-    """How many tokens each set of `one` shares with each set of `other`."""
-    left, right = flat_values(one), flat_values(other)
-    vocabulary, columns = np.unique(np.concatenate([left, right]), return_inverse=True)
-    sizes = np.concatenate([pc.list_value_length(one), pc.list_value_length(other)])
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    overlaps = np.zeros((len(one), len(other)), np.int64)
-    for start in range(0, len(vocabulary), _MATRIX_COLUMNS):
-        inside = (columns >= start) & (columns < start + _MATRIX_COLUMNS)
-        holds = np.zeros((len(sizes), min(_MATRIX_COLUMNS, len(vocabulary) - start)), np.float32)
-        holds[rows[inside], columns[inside] - start] = 1
-        overlaps += (holds[: len(one)] @ holds[len(one) :].T).astype(np.int64)
-    return overlaps
-
-
-def _per_document(profiles: DataFrame, sets: DataFrame, links: DataFrame) -> DataFrame:
-    roots = connected_components(links.where("set_id != leader").select("set_id", "leader").distinct())
+    meetings = visits.join(visits.withColumnRenamed("home", "other_home"), "signature").where("home < other_home")
+    return homes, meetings.select("home", "other_home").distinct()
+
+
+def _per_document(profiles: DataFrame, sets: DataFrame, links: DataFrame, write: Writer) -> DataFrame:
+    totals = write(links.groupBy("set_id").agg(F.min("leader").alias("first"), F.sum("n_links").alias("n_links")))
+    # A set needs an edge to one of its leaders only. The others are tied to that one, by edges that many sets share.
+    edges = links.join(totals, "set_id").selectExpr("if(leader = first, set_id, leader) AS node", "first")
+    roots = connected_components(write(edges.where("node != first").distinct()))
     placed = (
         sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .join(links.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id", "left")
+        .join(totals, "set_id", "left")
         .selectExpr("digest", "first_id", "nvl(root, set_id) AS root", "nvl(n_links, 0) + copies - 1 AS n_links")
     )
     named = join_summary(placed, placed.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from candleworks.llm import set_links
 from candleworks.llm.jaccard_join import drop_near_duplicates, similar_documents
 from candleworks.llm.prefixes import signatures
 from tests.comparing import rows_of
@@ -70,6 +71,19 @@ def test_exactly_three_quarters_links_and_the_smallest_id_stays(spark):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == Counter(rows[1:])
 
 
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
+    made, tiles, page = [], set_links._tiles, " ".join(f"word{number}" for number in range(200))
+
+    def counted_tiles(packs, meetings):
+        made.append(tiles(packs, meetings).count())
+        return tiles(packs, meetings)
+
+    monkeypatch.setattr(set_links, "_tiles", counted_tiles)
+    rows = [(n, page.replace(f" word{n % 190 + 1} ", f" visitor{n} ")) for n in range(3000)]
+    assert rows_of(similar_documents(documents(spark, rows)), "component_id", "n_links") == {(0, 2999): 3000}
+    assert made == [0]
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similar_documents(documents(spark, [])).isEmpty()
 
