@@ -74,21 +74,16 @@ def upsert_newest(stored: DataFrame, batch: DataFrame, grain: Grain, order: Sequ
     which order those came, or whether one came twice. Stored keys are unique already, so only the batch is reduced.
     """
     newest = batch.groupBy(*grain.key).agg(
-        F.min(STAMP).alias("first_stamp"), F.max(F.struct(*order, *MEASURES)).alias("newest")
+        F.min(STAMP).alias("first_stamp"), F.expr(f"max(struct({', '.join([*order, *MEASURES])})) AS newest")
     )
-    is_new = F.isnull("stored")
-    is_newer = F.struct(*(f"newest.{name}" for name in order)) > F.struct(*order)
-    wins = is_new | filled("newest") & is_newer
-    return (
-        stored.withColumn("stored", F.lit(True))
-        .join(newest, grain.key, "full")
-        .select(
-            F.least(STAMP, "first_stamp").alias(STAMP),
-            *grain.key,
-            *(F.when(wins, F.col("newest")[name]).otherwise(F.col(name)).alias(name) for name in (*MEASURES, *order)),
-            F.when(is_new, INSERTED).when(wins, UPDATED).otherwise(KEPT).alias(ACTION),
-            (~is_new & (wins | ~F.least(STAMP, "first_stamp").eqNullSafe(F.col(STAMP)))).alias(CHANGED),
-        )
+    is_newer = f"struct({', '.join(f'newest.{name}' for name in order)}) > struct({', '.join(order)})"
+    both = stored.selectExpr("*", "true AS stored").join(newest, grain.key, "full")
+    return both.selectExpr("*", f"stored IS NULL OR {is_newer} AS wins").selectExpr(
+        f"least({STAMP}, first_stamp) AS {STAMP}",
+        *grain.key,
+        *(f"if(wins, newest.{name}, {name}) AS {name}" for name in (*MEASURES, *order)),
+        f"CASE WHEN stored IS NULL THEN '{INSERTED}' WHEN wins THEN '{UPDATED}' ELSE '{KEPT}' END AS {ACTION}",
+        f"stored IS NOT NULL AND (wins OR NOT least({STAMP}, first_stamp) <=> {STAMP}) AS {CHANGED}",
     )
 
 

@@ -99,7 +99,8 @@ def bars_at_timespans(trades: DataFrame, timespans: Sequence[str]) -> DataFrame:
         labelled = singles.select("*", periods_holding(F.col("ts"), timespans, grain.time_column))
         return combine_bars(labelled, ["period", "timespan", *grain.key])
 
-    bars = _summed_up(trades, max(timespans, key=TIMESPANS.index), summarise)
+    # A date is far cheaper to compute than the start of an hour, which can then wait until after the shuffle.
+    bars = _summed_up(trades, max("day", *timespans, key=TIMESPANS.index), summarise)
     if "week" in timespans:
         # Of all timespans only weeks reach across the ends of longer ones.
         bars = combine_bars(bars, ["timespan", *grain.key])
