@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candleworks.llm.positional_index import WORD, find_phrases, postings, words_of
 from candleworks.llm.rows import ROW_KEY, join_null_safe, row_key, whole_text, without_rows
-from candleworks.llm.scratch import working_tables, written
+from candleworks.llm.scratch import smaller_splits, working_tables, written
 
 
 def benchmark_matches(
@@ -23,7 +23,11 @@ def benchmark_matches(
     with working_tables(docs.sparkSession) as write:
         windows = write(_windows(benchmark, window_words))
         phrases = write(windows.select("phrase").distinct().withColumn("phrase_id", F.monotonically_increasing_id()))
-        found = find_phrases(write(postings(docs)) if index is None else index, docs, phrases, slop)
+        if index is None:
+            # Sorting a shard's postings takes about twenty times the memory of its compressed texts.
+            with smaller_splits(docs.sparkSession, times=4):
+                index = write(postings(docs))
+        found = find_phrases(index, docs, phrases, slop)
         items = windows.join(phrases, "phrase").select("phrase_id", "item_id", F.size("phrase").alias("length"))
         return written(found.join(items, "phrase_id").select(*ROW_KEY, "item_id", "start", "length", "exact"))
 

@@ -1,7 +1,7 @@
 """Intermediate tables in the shared folder, which cut lineage and outlive any executor."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +40,9 @@ def working_tables(spark: SparkSession) -> Iterator[Writer]:
         yield lambda rows: written(rows, shared.path_of(f"{name}/{next(numbers)}"))
     finally:
         shared.discard(name)
+
+
+def smaller_splits(spark: SparkSession, times: int) -> AbstractContextManager[None]:
+    """Inside the block, each task reads so many times less of a file, for steps that hold far more than they read."""
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return settings(spark, {"spark.sql.files.maxPartitionBytes": str(max(1, usual // times))})
