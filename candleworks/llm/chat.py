@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.logic import computed_here, once
 from candleworks.llm.hashed_words import bounds_of, flat_values, list_array
+from candleworks.llm.scratch import working_tables
 from candleworks.llm.text import stripped
 from candleworks.llm.turn_model import MARKERS, N_STATES, OPENINGS, ROLES, SHAPES, TurnModel, viterbi
 
@@ -31,16 +32,10 @@ _MARKER = (
 def fit_turn_model(transcripts: DataFrame, iterations: int = 2) -> TurnModel:
     """Adapt the prior to all rows of `transcript` without labels: decode them, count the decoded lines, and repeat."""
     model = TurnModel.prior()
-    described = _described(transcripts.select("transcript")).select("features")
-    for _ in range(iterations):
-        lines = described.select("features", _states(model).alias("states")).selectExpr(
-            f"inline(transform(states, (state, i) -> (nvl(get(states, i - 1), {N_STATES}), state, features[i])))"
-        )
-        model = TurnModel.prior()
-        for previous, state, features, count in lines.groupBy(*lines.columns).count().collect():
-            model.transitions[previous, state] += count
-            for table, observed in zip(model.emissions, features):
-                table[state, observed] += count
+    with working_tables(transcripts.sparkSession) as write:
+        described = write(_described(transcripts.select("transcript")).select("features"))
+        for _ in range(iterations):
+            model = _prior_plus_counts(described.withColumn("states", _states(model)))
     return model
 
 
@@ -71,6 +66,17 @@ def rendered(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
+def _prior_plus_counts(decoded: DataFrame) -> TurnModel:
+    """Only one count per combination of two states and three features is collected."""
+    line = f"(nvl(get(states, i - 1), {N_STATES}), state, features[i])"
+    lines, model = decoded.selectExpr(f"inline(transform(states, (state, i) -> {line}))"), TurnModel.prior()
+    for previous, state, features, count in lines.groupBy(*lines.columns).count().collect():
+        model.transitions[previous, state] += count
+        for table, observed in zip(model.emissions, features):
+            table[state, observed] += count
+    return model
+
+
 def _described(transcripts: DataFrame) -> DataFrame:
     """Each `row` with its transcript emptied, the transcript's `lines`, and their three `features`."""
     text = stripped(F.coalesce(F.col("transcript").cast("string"), F.lit("")))
