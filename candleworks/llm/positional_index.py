@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.rows import ROW_KEY, beside_texts, join_null_safe, keyed_texts, whole_text
+from candleworks.llm.rows import ROW_KEY, beside_texts, keyed_texts
 from candleworks.llm.scratch import working_tables, written
 from candleworks.llm.text import ascii_lower
 
@@ -21,13 +21,13 @@ def words_of(text: Column | str) -> Column:
 
 
 def postings(docs: DataFrame) -> DataFrame:
-    """One row per word of the corpus: its hash as `term`, `doc_id` and `position`. Store it to search it many times.
+    """One row per word of the corpus: its hash as `term`, `document` and `position`. Store it to search it often.
 
     Each input partition becomes a shard with its own posting lists. So building shuffles nothing, and the list of a
     frequent term is spread over all shards.
     """
-    words = docs.select(F.col("doc_id").cast("long"), F.posexplode(words_of(whole_text())).alias("position", "word"))
-    return words.select(F.xxhash64("word").alias("term"), "doc_id", "position").sortWithinPartitions("term")
+    words = _named_texts(docs).select("document", F.posexplode(words_of("text")).alias("position", "word"))
+    return words.select(F.xxhash64("word").alias("term"), "document", "position").sortWithinPartitions("term")
 
 
 def find_phrases(
@@ -57,6 +57,11 @@ def find_phrases(
         return written(_confirm(candidates.join(phrases, "phrase_id"), texts, slop))
 
 
+def _named_texts(docs: DataFrame) -> DataFrame:
+    """Texts with a hash of `ROW_KEY` as `document`. By id alone, rows with a null or shared id would all meet."""
+    return keyed_texts(docs).withColumn("document", F.xxhash64(*ROW_KEY))
+
+
 def _hinted(rows: DataFrame, small: bool) -> DataFrame:
     return F.broadcast(rows) if small else rows
 
@@ -71,31 +76,30 @@ def _rarest_terms(index: DataFrame, phrases: DataFrame, lists: int, small: bool)
 
 
 def _intersect(index: DataFrame, probes: DataFrame, slop: int, lists: int, small: bool) -> DataFrame:
-    """Each `phrase_id`, `doc_id` and `start` at which the lists of the phrase's rarest terms allow a match."""
+    """Each `phrase_id`, `document` and `start` at which the lists of the phrase's rarest terms allow a match."""
     anchors = index.join(_hinted(probes.withColumn("term", F.expr("rarest[0].term")), small), "term")
-    candidates = anchors.selectExpr("phrase_id", "rarest", "doc_id", "position - rarest[0].offset AS anchor")
+    candidates = anchors.selectExpr("phrase_id", "rarest", "document", "position - rarest[0].offset AS anchor")
     for rank in range(1, lists):
         probe = F.expr(f"rarest[least({rank}, size(rarest) - 1)]")
         listed = index.join(_hinted(probes.select(probe.term.alias("term")).distinct(), small), "term", "left_semi")
         place = F.col("anchor") + probe.offset
         positions = F.explode(F.sequence(place - slop, place + slop)).alias("position")
         wanted = candidates.select("*", probe.term.alias("term"), positions)
-        found = join_null_safe(wanted, listed, ["doc_id", "term", "position"], "left_semi")
+        found = wanted.join(listed, ["document", "term", "position"], "left_semi")
         candidates = found.drop("term", "position").distinct()
     starts = F.explode(F.sequence(F.col("anchor") - slop, "anchor")).alias("start")
-    return candidates.select("phrase_id", "doc_id", starts).distinct()
+    return candidates.select("phrase_id", "document", starts).distinct()
 
 
 def _words_of_holders(docs: DataFrame, candidates: DataFrame) -> DataFrame:
     """The words of the documents that hold a candidate. Store them, so that each is split once and not per place."""
-    ids = beside_texts(candidates.select("doc_id"))
-    holders = join_null_safe(keyed_texts(docs), ids, ["doc_id"], "left_semi")
-    return holders.distinct().select(*ROW_KEY, words_of("text").alias("words"))
+    holders = _named_texts(docs).join(beside_texts(candidates.select("document")), "document", "left_semi")
+    return holders.distinct().select("document", *ROW_KEY, words_of("text").alias("words"))
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, slop: int) -> DataFrame:
     fitting = f"filter(sequence(0, {slop}), delay -> get(words, start + i + delay) = word)"
     delays = F.expr(f"transform(phrase, (word, i) -> nvl(array_min({fitting}), {slop + 1}))")
-    placed = join_null_safe(candidates, texts, ["doc_id"]).withColumn("delays", delays)
+    placed = candidates.join(texts, "document").withColumn("delays", delays)
     matches = placed.where(f"array_max(delays) <= {slop} AND array_min(delays) = 0")
     return matches.selectExpr(*ROW_KEY, "phrase_id", "start", "array_max(delays) = 0 AS exact")
