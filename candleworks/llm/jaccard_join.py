@@ -34,6 +34,7 @@ def similar_documents(
     docs: DataFrame,
     shingle_words: int = 5,
     percent: int = 75,
+    count_links: bool = True,
     class_limits: Sequence[int] = CLASS_LIMITS,
     pack_sets: int = 256,
     block_bytes: int = count_tables.BLOCK_BYTES,
@@ -45,6 +46,7 @@ def similar_documents(
     a null or blank one has none and links to nothing. Copies and repeated rows link to each other. A null id names a
     component only if it has no other. Other columns are ignored, and an empty table gives an empty result.
 
+    Without `count_links` there is no `n_links`, and the same components take fewer comparisons in large, loose groups.
     The last three parameters change the cost and never the result.
     """
     if shingle_words < 1 or not 0 < percent <= 100:
@@ -59,8 +61,9 @@ def similar_documents(
             profiles = write(count_tables.map_blocks(blocks, frequencies, profile, _PROFILES))
         sets = write(_distinct_sets(profiles))
         index = write(_signature_index(sets, percent, widest=len(class_limits) + 1))
-        links = write(verified_links(sets, *_homes_and_meetings(index, write), percent, pack_sets, write))
-        return written(_per_document(profiles, sets, links, write))
+        links = write(verified_links(sets, *_homes_and_meetings(index, write), percent, count_links, pack_sets, write))
+        found = _per_document(profiles, sets, links, write)
+        return written(found if count_links else found.drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
@@ -68,7 +71,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 
     Rows without words all stay, and so do all rows of a component that share its smallest id.
     """
-    return without_rows(docs, similar_documents(docs, shingle_words, percent).where("NOT doc_id <=> component_id"))
+    components = similar_documents(docs, shingle_words, percent, count_links=False)
+    return without_rows(docs, components.where("NOT doc_id <=> component_id"))
 
 
 def _shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

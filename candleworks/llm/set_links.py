@@ -2,6 +2,7 @@
 
 Sets live in homes, each named after one set, its pivot. Jaccard distance is a metric, so the sets within half the
 allowed distance of the pivot all link to each other. Such a core is only counted, however many near copies it has.
+Where only components matter, the core is twice as wide: all sets that link to the pivot are connected through it.
 
 For the remaining candidates, homes are cut into packs of bounded size. A task compares two packs with one matrix
 product and returns a row per linked set: its number of links, and one edge that keeps it connected.
@@ -26,16 +27,26 @@ _SET = ("set_id", "n_shingles", "copies", "tokens")
 
 
 def verified_links(
-    sets: DataFrame, homes: DataFrame, meetings: DataFrame, percent: int, pack_sets: int, write: Writer
+    sets: DataFrame,
+    homes: DataFrame,
+    meetings: DataFrame,
+    percent: int,
+    count_links: bool,
+    pack_sets: int,
+    write: Writer,
 ) -> DataFrame:
     """The links within each home and between the homes that meet, as rows of `set_id`, `leader` and `n_links`.
 
     A set has `n_shingles`, lists those that others have too as `tokens`, and stands for `copies` documents. The edges
-    from sets to leaders connect what the links connect, and a set's `n_links` add up to the documents it links to.
+    from sets to leaders connect what the links connect. Only with `count_links` do a set's `n_links` add up to the
+    documents that it links to.
     """
-    pivots = sets.selectExpr("set_id AS home", "tokens AS pivot")
+    pivots = sets.selectExpr("set_id AS home", "tokens AS pivot", "n_shingles AS pivot_shingles")
     common = F.size(F.array_intersect("tokens", "pivot")).cast("long")
-    in_core = 200 * common >= (100 + percent) * (F.col("n_shingles") + F.size("pivot") - common)
+    if count_links:
+        in_core = 200 * common >= (100 + percent) * (F.col("n_shingles") + F.size("pivot") - common)
+    else:
+        in_core = 100 * common >= percent * (F.col("n_shingles") + F.col("pivot_shingles") - common)
     residents = write(sets.join(homes, "set_id").join(pivots, "home").select("home", in_core.alias("core"), *_SET))
     quarters = residents.groupBy("home", "core").agg(
         F.ceil(F.greatest(F.count("*") / pack_sets, F.sum("n_shingles") / _PACK_TOKENS)).alias("n_packs"),

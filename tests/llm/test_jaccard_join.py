@@ -64,6 +64,11 @@ def test_components_and_links_equal_those_of_all_pairs(spark, n, percent, tuning
     assert rows_of(found.drop("text_hash")) == all_pairs(ROWS, n, percent)
 
 
+def test_components_are_the_same_when_links_are_not_counted(spark):
+    found = similar_documents(documents(spark, ROWS), count_links=False, pack_sets=7)
+    assert rows_of(found.drop("text_hash")) == Counter(row[:3] for row in all_pairs(ROWS, 5, 75).elements())
+
+
 def test_exactly_three_quarters_links_and_the_smallest_id_stays(spark):
     rows = [(2, "a b c d e f g"), (1, "a b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v"), (5, ""), (6, None)]
     docs = documents(spark, [*rows, (None, "P Q R S T U")])
@@ -71,17 +76,30 @@ def test_exactly_three_quarters_links_and_the_smallest_id_stays(spark):
     assert kept.dtypes == docs.dtypes and rows_of(kept, "doc_id", "text") == Counter(rows[1:])
 
 
-def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_members(spark, monkeypatch):
-    made, tiles, page = [], set_links._tiles, " ".join(f"word{number}" for number in range(200))
+@pytest.fixture
+def tiles_made(monkeypatch) -> list[int]:
+    made, tiles = [], set_links._tiles
 
     def counted_tiles(packs, meetings):
         made.append(tiles(packs, meetings).count())
         return tiles(packs, meetings)
 
     monkeypatch.setattr(set_links, "_tiles", counted_tiles)
+    return made
+
+
+def test_a_tight_group_of_near_copies_is_counted_without_comparing_its_members(spark, tiles_made):
+    page = " ".join(f"word{number}" for number in range(200))
     rows = [(n, page.replace(f" word{n % 190 + 1} ", f" visitor{n} ")) for n in range(3000)]
     assert rows_of(similar_documents(documents(spark, rows)), "component_id", "n_links") == {(0, 2999): 3000}
-    assert made == [0]
+    assert tiles_made == [0]
+
+
+def test_a_group_just_above_the_threshold_is_dropped_without_comparing_its_members(spark, tiles_made):
+    page = " ".join(f"word{number}" for number in range(80))
+    rows = [(n, page.replace(f" word{n % 70 + 5} ", f" visitor{n} ")) for n in range(3000)]
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id") == {(0,): 1}
+    assert tiles_made == [0]
 
 
 def test_an_empty_table_has_no_components(spark):
