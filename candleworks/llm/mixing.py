@@ -67,10 +67,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     with working_tables(docs.sparkSession) as write:
         row = F.monotonically_increasing_id().alias("row")
         sized = write(docs.select(*row_key(), source, word_count(whole_text()).alias("size"), row))
-        totals = write(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_rows")))
+        totals = write(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = write(_with_targets(number_rows(totals, [F.asc_nulls_last("source")], "source_no"), recipe))
-        shard = F.pmod(F.xxhash64(F.lit(recipe.seed), *ROW_KEY), F.ceil(F.col("n_rows") / recipe.shard_rows))
-        sharded = write(join_null_safe(sized, sources, ["source"]).withColumn("shard", shard))
+        sharded = write(join_null_safe(_with_shards(sized, recipe), sources, ["source"]))
         shards = write(sharded.groupBy("source_no", "shard").agg(F.sum("size").alias("shard_size")))
 
         block_words, house = _block_size_and_count(sources, recipe)
@@ -98,6 +97,12 @@ def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     return copies.select(copy.withField("n_words", n_words).alias("copy")).select("copy.*")
 
 
+def _with_shards(rows: DataFrame, recipe: Recipe) -> DataFrame:
+    """Cut each source, in a seeded order, into runs of `shard_rows`. A hash would put all repeats of a row in one."""
+    order = ["source", F.xxhash64(F.lit(recipe.seed), *ROW_KEY), *ROW_KEY, "row"]
+    return number_rows(rows, order, "row").withColumn("shard", F.expr(f"row div {recipe.shard_rows}"))
+
+
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add `target` and whether it is `capped`, raising the words per unit of weight until no more sources overflow."""
     sources = sources.withColumns({"weight": recipe.weight(), "cap": F.col("source_size") * recipe.max_repeats})

@@ -7,6 +7,7 @@ from itertools import cycle
 
 import pytest
 
+from candleworks.llm import mixing
 from candleworks.llm.apportionment import sainte_lague
 from candleworks.llm.mixing import Recipe, mix_documents, plan_mix
 from tests.comparing import rows_of
@@ -98,3 +99,15 @@ def test_a_corpus_without_words_gives_nothing(spark, rows):
 def test_an_impossible_recipe_is_refused(choice):
     with pytest.raises(ValueError):
         Recipe(**choice)
+
+
+def test_repeats_of_one_row_are_spread_over_shards(spark, monkeypatch):
+    sizes, draw_blocks = [], mixing._draw_blocks
+
+    def measured_draw(rows, block_words, recipe):
+        sizes.extend(shard["count"] for shard in rows.groupBy("source_no", "shard").count().collect())
+        return draw_blocks(rows, block_words, recipe)
+
+    monkeypatch.setattr(mixing, "_draw_blocks", measured_draw)
+    plan = plan_mix(documents(spark, [(None, "the same row", None, "web")] * 600), Recipe(shard_rows=50))
+    assert [row.taken for row in plan.collect()] == [3] * 600 and max(sizes) <= 50
