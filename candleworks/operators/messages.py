@@ -52,12 +52,12 @@ def alerts_of(messages: DataFrame) -> DataFrame:
     return messages.where("n_alerts IS NULL").drop("n_alerts")
 
 
-def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64) -> DataFrame:
+def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64, block_closes: int = 1024) -> DataFrame:
     """One message per configuration with floor alerts, listed by rule position, date (missing last) and close.
 
     A popular symbol has many rules and may have many bars, so the two are not joined row by row. Each rule picks its
-    section of the message from one list per symbol, and the rules of a symbol are salted over `n_salts` tasks. No list
-    is longer than the message of the rule with the highest floor.
+    sections of the message from the symbol's lists of at most `block_closes` closes, and the rules of a symbol are
+    salted over `n_salts` tasks. Neither number changes the result.
     """
     salt = F.pmod(F.xxhash64("config_id"), F.lit(n_salts))
     rules = checkpointed(config_rules.where("watched AND NOT isnan(min_price)").withColumn("salt", salt))
@@ -66,14 +66,15 @@ def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64)
     def table_rows(bar: Column) -> Column:
         return F.repeat(_table_row(bar["cells"], alert_status(bar["close_price"])), bar["copies"].cast("int"))
 
+    text = F.array_join(F.transform("alerts", table_rows), "").alias("text")
     sections = (
         fan_out(rules, SYMBOL, "salt")
-        .join(_alerting_closes(bars, rules), [SYMBOL, "salt"])
+        .join(_alerting_closes(bars, rules, block_closes), [SYMBOL, "salt"])
         .where("lowest_close <= min_price")
         .withColumn("alerts", alerts)
         .select(
             "config_id",
-            F.struct("rule_pos", F.array_join(F.transform("alerts", table_rows), "").alias("text")).alias("section"),
+            F.struct("rule_pos", "block", text).alias("section"),
             F.expr("aggregate(alerts, 0L, (n, bar) -> n + bar.copies) AS n_alerts"),
         )
     )
@@ -84,22 +85,22 @@ def config_digests(bars: DataFrame, config_rules: DataFrame, n_salts: int = 64)
     return digests.withColumns({"subject": F.lit(ALERT_SUBJECT), "body": body}).select(DIGESTS.names)
 
 
-def _alerting_closes(bars: DataFrame, salted_rules: DataFrame) -> DataFrame:
-    """Per symbol and salt in use, the ordered list of distinct closes that reach any floor, each rendered once."""
+def _alerting_closes(bars: DataFrame, salted_rules: DataFrame, block_closes: int) -> DataFrame:
+    """Per symbol and salt in use, the distinct closes that reach any floor, each rendered once, in ordered blocks."""
     demand = salted_rules.groupBy(SYMBOL).agg(
         F.max("min_price").alias("min_price"), F.collect_set("salt").alias("salts")
     )
     closes = bars.groupBy(SYMBOL, "event_date", "close_price").agg(F.count("*").alias("copies"))
+    alerting = join_summary(closes, demand, [SYMBOL]).where(at_floor())
+    in_order = alerting.orderBy(SYMBOL, F.asc_nulls_last("event_date"), "close_price")
+    placed = checkpointed(in_order.withColumn("place", F.monotonically_increasing_id()))
     cells = _cells(F.col("event_date"), F.col(SYMBOL), F.col("close_price")).alias("cells")
-    entry = F.struct(F.isnull("event_date"), "event_date", "close_price", "copies", cells)
-    return (
-        join_summary(closes, demand.drop("salts"), [SYMBOL])
-        .where(at_floor())
-        .groupBy(SYMBOL)
-        .agg(F.sort_array(F.collect_list(entry)).alias("closes"), F.min("close_price").alias("lowest_close"))
-        .join(demand.drop("min_price"), SYMBOL)
-        .select(SYMBOL, F.explode("salts").alias("salt"), "closes", "lowest_close")
+    blocks = placed.groupBy(SYMBOL, F.expr(f"place div {block_closes} AS block")).agg(
+        F.sort_array(F.collect_list(F.struct("place", "close_price", "copies", cells))).alias("closes"),
+        F.min("close_price").alias("lowest_close"),
+        F.first("salts").alias("salts"),
     )
+    return blocks.withColumn("salt", F.explode("salts")).drop("salts")
 
 
 def _cells(day: Column, symbol: Column, close: Column) -> Column:

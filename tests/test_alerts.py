@@ -57,7 +57,8 @@ def test_an_unknown_mode_is_refused(spark):
         price_alerts(bars(spark), rules(spark), "high")
 
 
-def test_a_digest_is_ordered_by_rule_date_and_close_and_escapes_its_symbols(spark):
+@pytest.mark.parametrize("block_closes", [1, 2, 1024])
+def test_a_digest_is_ordered_by_rule_date_and_close_and_escapes_its_symbols(spark, block_closes):
     texts = [
         '{"stocks": ["A", "<&>"], "thresholds": {"<&>": {"min": 5, "max": 4}, "A": {"min": 2}, "B": {"min": 9}}}',
         '{"stocks": ["A"], "thresholds": {"A": {"min": 0.5}}}',
@@ -65,7 +66,8 @@ def test_a_digest_is_ordered_by_rule_date_and_close_and_escapes_its_symbols(spar
     batch = [bar("A", None, 1.0), bar("A", 2, 2.0), bar("A", 2, 1.23456), bar("A", 2, 2.0), bar("A", 1, 2.5)]
     batch += [bar("<&>", 3, 4.5), bar("B", 1, 1.0)]
 
-    digests = config_digests(bars(spark, *batch), rules_from_configs(frame(spark, WATCH_CONFIGS, enumerate(texts))))
+    configured = rules_from_configs(frame(spark, WATCH_CONFIGS, enumerate(texts)))
+    digests = config_digests(bars(spark, *batch), configured, block_closes=block_closes)
 
     cells = [
         ("2024-01-03", "&lt;&amp;&gt;", "4.5000", ABOVE_LIMIT),
