@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.logic import once
 from candleworks.llm.apportionment import sainte_lague
-from candleworks.llm.rows import ROW_KEY, join_null_safe, row_key, whole_text
+from candleworks.llm.rows import ROW_KEY, beside_texts, join_null_safe, row_key, whole_text
 from candleworks.llm.scratch import working_tables, written
 from candleworks.llm.text import SPACES, word_count
 from candleworks.operators.joins import join_summary
 from candleworks.operators.numbering import number_rows
+from candleworks.runtime import fan_out
 
 # Blocks shrink until the average source gets so many, which keeps the rounding of its quota negligible.
 _LEAST_BLOCKS_PER_SOURCE = 500
 
+# The text of a row whose repeats fill several shards is sent to at most so many tasks, which write out its copies.
+_LANES = 256
+
+# What tells the rows of a mix apart. `variant` stands for all the columns that the plan does not look at.
+_IDENTITY = (*ROW_KEY, "source", "variant")
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -63,10 +70,42 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     Repeated rows count separately, ids only seed the order, and other columns are ignored. The same rows and recipe
     give the same plan however they are partitioned, and an empty table gives an empty plan.
     """
-    source = F.col("source").cast("string").alias("source")
+    return _sharded_plan(docs, recipe, variant=F.lit(0)).drop("variant", "shard")
+
+
+def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
+    """The mixed corpus: all columns of a document once per copy, with `copy_no` and the `n_words` of that copy.
+
+    The last copy may be partial; its text is then the drawn excerpts in order. Documents of which nothing is taken
+    are absent. Rows that share an id and a text keep their own other columns, but input columns named like the two
+    new ones are replaced.
+    """
+    variant = F.xxhash64(F.struct("*").dropFields("text").cast("string"))
+    plan = _sharded_plan(docs, recipe, variant).where("taken > 0").withColumn("key", F.struct(*_IDENTITY))
+    # Keys that differ even in which fields may be null are cast by the join, which then shuffles all texts again.
+    key = F.struct(*_identity(variant)).cast(plan.schema["key"].dataType)
+    distinct = docs.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
+    planned = _with_documents(plan.select("key", "shard", "size", "taken", "excerpts"), distinct)
+    copies = planned.withColumn("copy_no", F.expr("explode(sequence(1, ceil(taken / size)))"))
+
+    n_words = F.expr("least(size, taken - (copy_no - 1) * size)")
+    words = F.regexp_extract_all("document.text", F.lit(f"[^{SPACES}]+[{SPACES}]*"), 0)
+    cut = once(words, lambda all_words: F.transform("excerpts", lambda e: F.slice(all_words, e.start + 1, e.length)))
+    text = F.when(n_words == F.col("size"), F.col("document.text")).otherwise(F.array_join(F.flatten(cut), ""))
+    copy = F.col("document").withField("text", text).withField("copy_no", F.col("copy_no"))
+    return copies.select(copy.withField("n_words", n_words).alias("copy")).select("copy.*")
+
+
+def _identity(variant: Column) -> list[Column]:
+    """The columns of `_IDENTITY`, computed from a table of documents."""
+    return [*row_key(), F.col("source").cast("string").alias("source"), variant.alias("variant")]
+
+
+def _sharded_plan(docs: DataFrame, recipe: Recipe, variant: Column) -> DataFrame:
+    """`plan_mix` with each row's `shard` and `variant`, which only orders rows that are otherwise the same."""
     with working_tables(docs.sparkSession) as write:
         row = F.monotonically_increasing_id().alias("row")
-        sized = write(docs.select(*row_key(), source, word_count(whole_text()).alias("size"), row))
+        sized = write(docs.select(*_identity(variant), word_count(whole_text()).alias("size"), row))
         totals = write(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         sources = write(_with_targets(number_rows(totals, [F.asc_nulls_last("source")], "source_no"), recipe))
         sharded = write(join_null_safe(_with_shards(sized, recipe), sources, ["source"]))
@@ -78,28 +117,22 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
         return written(_draw_blocks(placed, block_words, recipe))
 
 
-def mix_documents(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The mixed corpus: all columns of a document once per copy, with `copy_no` and the `n_words` of that copy.
+def _with_documents(plan: DataFrame, documents: DataFrame) -> DataFrame:
+    """Join the plan to the one `document` of each `key`, so that no task writes out all repeats of a row.
 
-    The last copy may be partial; its text is then the drawn excerpts in order. Documents of which nothing is taken
-    are absent. Input columns named like the two new ones are replaced.
+    A key's rows in its first shard meet the document where it is. It travels on only if repeats fill further shards.
     """
-    key = F.struct(*row_key(), F.col("source").cast("string").alias("source")).alias("key")
-    distinct = docs.select(key, F.struct("*").alias("document")).dropDuplicates(["key"])
-    plan = plan_mix(docs, recipe).where("taken > 0").withColumn("key", F.struct(*ROW_KEY, "source"))
-    copies = distinct.join(plan, "key").withColumn("copy_no", F.expr("explode(sequence(1, ceil(taken / size)))"))
-
-    n_words = F.expr("least(size, taken - (copy_no - 1) * size)")
-    words = F.regexp_extract_all("document.text", F.lit(f"[^{SPACES}]+[{SPACES}]*"), 0)
-    cut = once(words, lambda all_words: F.transform("excerpts", lambda e: F.slice(all_words, e.start + 1, e.length)))
-    text = F.when(n_words == F.col("size"), F.col("document.text")).otherwise(F.array_join(F.flatten(cut), ""))
-    copy = F.col("document").withField("text", text).withField("copy_no", F.col("copy_no"))
-    return copies.select(copy.withField("n_words", n_words).alias("copy")).select("copy.*")
+    firsts = plan.groupBy("key").agg(F.min("shard").alias("first_shard"))
+    placed = written(join_summary(plan, firsts, ["key"]).withColumn("lane", F.col("shard") % _LANES))
+    at_home, overflow = placed.where("shard = first_shard"), placed.where("shard > first_shard")
+    sent_on = fan_out(documents.join(beside_texts(overflow.select("key", "lane").distinct()), "key"), "key", "lane")
+    elsewhere = sent_on.join(beside_texts(overflow), ["key", "lane"])
+    return documents.join(beside_texts(at_home), "key").unionByName(elsewhere)
 
 
 def _with_shards(rows: DataFrame, recipe: Recipe) -> DataFrame:
     """Cut each source, in a seeded order, into runs of `shard_rows`. A hash would put all repeats of a row in one."""
-    order = ["source", F.xxhash64(F.lit(recipe.seed), *ROW_KEY), *ROW_KEY, "row"]
+    order = ["source", F.xxhash64(F.lit(recipe.seed), *ROW_KEY), *ROW_KEY, "variant", "row"]
     return number_rows(rows, order, "row").withColumn("shard", F.expr(f"row div {recipe.shard_rows}"))
 
 
@@ -159,8 +192,8 @@ def _draw_blocks(rows: DataFrame, block_words: int, recipe: Recipe) -> DataFrame
     drawn_before = before("words", F.xxhash64(seed, "source_no", "shard", "block"), "block", "offset", "row")
     still_wanted = F.col("wanted") % F.col("shard_size") - drawn_before
     drawn = pieces.withColumn("length", F.greatest(F.least(still_wanted, "words"), F.lit(0)))
-    described = [*ROW_KEY, "source", "size", "source_size", "target"]
-    plan = drawn.groupBy("source_no", "shard", "row", *described).agg(
+    described = [*_IDENTITY, "shard", "size", "source_size", "target"]
+    plan = drawn.groupBy("source_no", "row", *described).agg(
         F.expr("sum(wanted div shard_size * words + length) AS taken"),
         F.expr("sort_array(collect_list(struct(start, length)) FILTER (WHERE length > 0)) AS excerpts"),
     )

@@ -6,6 +6,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from candleworks.llm import mixing
 from candleworks.llm.apportionment import sainte_lague
@@ -111,3 +112,15 @@ def test_repeats_of_one_row_are_spread_over_shards(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_draw_blocks", measured_draw)
     plan = plan_mix(documents(spark, [(None, "the same row", None, "web")] * 600), Recipe(shard_rows=50))
     assert [row.taken for row in plan.collect()] == [3] * 600 and max(sizes) <= 50
+
+
+def test_repeats_of_one_row_get_their_text_in_many_tasks(spark):
+    docs = documents(spark, [(None, "the same row", None, "web")] * 900)
+    mix = mix_documents(docs, Recipe(shard_rows=10)).select(F.spark_partition_id(), "text")
+    words_by_task = Counter(task for task, text in mix.collect() for _ in words(text))
+    assert words_by_task.total() == 2700 and max(words_by_task.values()) < 900
+
+
+def test_rows_that_differ_only_in_another_column_each_keep_their_own(spark):
+    rows = [(1, "one id and one text", lang, "web") for lang in ("de", "en", "en", "fr", None)]
+    assert rows_of(mix_documents(documents(spark, rows)), "doc_id", "text", "lang", "source") == Counter(rows)
