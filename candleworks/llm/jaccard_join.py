@@ -1,7 +1,8 @@
 """A self-join of documents on the Jaccard similarity of their word shingles that loses no link.
 
 1. Shingles are counted over the corpus. A document whose prefix holds only shingles of its own has no partner.
-2. Documents with the same shingles become one set, which is indexed by the signatures of `prefixes`.
+2. A shingle of one document alone adds to no overlap. So documents of one size that agree in all other shingles, such
+   as copies or the fillings of a form, become one set, which is indexed by the signatures of `prefixes`.
 3. Sets that share a signature are candidates, but near copies share hundreds and must not be listed pair by pair. So
    each set goes to the home of its most popular signature, and only homes that share a signature are paired.
 4. `set_links` verifies the sets of paired homes, and the links that it keeps are joined into components.
@@ -59,7 +60,7 @@ def similar_documents(
             frequencies = write_briefly(count_tables.own_counts(exploded))
             profile = partial(_profiles, n=shingle_words, percent=percent, class_limits=sorted(class_limits))
             profiles = write(count_tables.map_blocks(blocks, frequencies, profile, _PROFILES))
-        sets = write(_distinct_sets(profiles))
+        sets = write(_distinct_sets(profiles, percent))
         index = write(_signature_index(sets, percent, widest=len(class_limits) + 1))
         links = write(verified_links(sets, *_homes_and_meetings(index, write), percent, count_links, pack_sets, write))
         found = _per_document(profiles, sets, links, write)
@@ -105,7 +106,7 @@ def _profiles(documents: pa.Table, joined: pa.Table, n: int, percent: int, class
         {
             **{name: documents[name] for name in ROW_KEY},
             "n_shingles": sizes,
-            "digest": pc.if_else(hopeful, _set_digests(tokens, sizes), None),
+            "digest": pc.if_else(hopeful, _set_digests(tokens * (frequencies > 1), sizes), None),
             "tokens": list_array(tokens[listed], shared * hopeful),
             "widths": list_array(widths.astype(np.int8), shared * hopeful),
         }
@@ -120,11 +121,13 @@ def _set_digests(tokens: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array([pair.tobytes() for pair in sums], pa.binary())
 
 
-def _distinct_sets(profiles: DataFrame) -> DataFrame:
+def _distinct_sets(profiles: DataFrame, percent: int) -> DataFrame:
+    """One row per digest. Its `copies` overlap in just its tokens, so each has `inner_links` to all others or none."""
     sets = profiles.where("digest IS NOT NULL").groupBy("digest")
     alike = [F.first(name).alias(name) for name in ("n_shingles", "tokens", "widths")]
     summary = sets.agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), *alike)
-    return summary.withColumn("set_id", F.monotonically_increasing_id())
+    inner_links = F.expr(f"if(100L * size(tokens) >= {percent} * (2 * n_shingles - size(tokens)), copies - 1, 0)")
+    return summary.withColumns({"inner_links": inner_links, "set_id": F.monotonically_increasing_id()})
 
 
 def _signature_index(sets: DataFrame, percent: int, widest: int) -> DataFrame:
@@ -157,8 +160,10 @@ def _per_document(profiles: DataFrame, sets: DataFrame, links: DataFrame, write:
     placed = (
         sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(totals, "set_id", "left")
-        .selectExpr("digest", "first_id", "nvl(root, set_id) AS root", "nvl(n_links, 0) + copies - 1 AS n_links")
+        .selectExpr("digest", "first_id", "nvl(root, set_id) AS root", "nvl(n_links, 0) + inner_links AS n_links")
     )
     named = join_summary(placed, placed.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
-    in_sets = profiles.join(named, "digest").select(*ROW_KEY, "n_shingles", "component_id", "n_links")
+    # The documents of a set have the same partners, so any one link connects them all.
+    component = "if(n_links > 0, component_id, doc_id) AS component_id"
+    in_sets = profiles.join(named, "digest").selectExpr(*ROW_KEY, "n_shingles", component, "n_links")
     return in_sets.union(profiles.where("digest IS NULL").select(*ROW_KEY, "n_shingles", "doc_id", F.lit(0)))

@@ -102,6 +102,28 @@ def test_a_group_just_above_the_threshold_is_dropped_without_comparing_its_membe
     assert tiles_made == [0]
 
 
+def form_letters(count: int, own_words: range) -> list[tuple]:
+    """One form of 60 shingles, followed by words of each letter's own. Two link if those are at most 20 together."""
+    form = [f"form{number}" for number in range(64)]
+    own = ([f"own{n}.{i}" for i in range(own_words[n % len(own_words)])] for n in range(count))
+    return [(n, " ".join(form + ending)) for n, ending in enumerate(own)]
+
+
+@pytest.mark.parametrize(("own_words", "count_links"), [(range(7, 17), True), (range(15, 8, -1), False)])
+def test_form_letters_link_by_how_much_they_add_to_the_form(spark, own_words, count_links):
+    rows = form_letters(60, own_words)
+    rows += [rows[0], (None, rows.pop()[1])]
+    found = similar_documents(documents(spark, rows), count_links=count_links).drop("text_hash")
+    assert rows_of(found) == Counter(row[: len(found.columns)] for row in all_pairs(rows, 5, 75).elements())
+
+
+def test_form_letters_around_the_threshold_are_compared_once_per_length(spark, tiles_made):
+    found = similar_documents(documents(spark, form_letters(4000, range(9, 13))))
+    alone = {(n, 0): 1 for n in range(3, 4000, 4)}
+    assert rows_of(found, "component_id", "n_links") == {(0, 2999): 1000, (0, 1999): 1000, (0, 1000): 1000} | alone
+    assert tiles_made[0] <= 2
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similar_documents(documents(spark, [])).isEmpty()
 
