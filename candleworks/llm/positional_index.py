@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.logic import once
 from candleworks.llm.rows import ROW_KEY, beside_texts, keyed_texts
 from candleworks.llm.scratch import working_tables, written
 from candleworks.llm.text import ascii_lower
+from candleworks.operators.joins import join_summary
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII. The separators are listed one by one, because
 # Java looks those up in a table but tries ranges in turn, which takes three times as long.
@@ -14,6 +16,9 @@ WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 # Phrases with up to so many words in all are looked up by broadcast: at most one row of a few longs per word.
 MAX_BROADCAST_WORDS = 1_000_000
 
+# A candidate is checked against the passage of so many words in which it starts, however long its document is.
+_PASSAGE_WORDS = 64
+
 
 def words_of(text: Column | str) -> Column:
     """The text's words, with A-Z lower-cased."""
@@ -49,12 +54,14 @@ def find_phrases(
     """
     if slop < 0 or lists < 1:
         raise ValueError("slop must not be negative, and lists must be at least 1")
-    small = (phrases.agg(F.sum(F.size("phrase"))).first()[0] or 0) <= max_broadcast_words
+    all_words, longest = phrases.selectExpr("nvl(sum(size(phrase)), 0)", "nvl(max(size(phrase)), 0)").first()
+    small = all_words <= max_broadcast_words
+    passage = F.expr(f"int(greatest(start, 0) div {_PASSAGE_WORDS} * {_PASSAGE_WORDS})")
     with working_tables(docs.sparkSession) as write:
         probes = write(_rarest_terms(index, phrases, lists, small))
-        candidates = write(_intersect(index, probes, slop, lists, small))
-        texts = write(_words_of_holders(docs, candidates))
-        return written(_confirm(candidates.join(phrases, "phrase_id"), texts, slop))
+        candidates = write(_intersect(index, probes, slop, lists, small).withColumn("passage", passage))
+        passages = write(_passages_of(docs, candidates, longest + slop)).dropDuplicates(["document", "passage"])
+        return written(_confirm(candidates.join(phrases, "phrase_id"), passages, slop))
 
 
 def _named_texts(docs: DataFrame) -> DataFrame:
@@ -91,15 +98,23 @@ def _intersect(index: DataFrame, probes: DataFrame, slop: int, lists: int, small
     return candidates.select("phrase_id", "document", starts).distinct()
 
 
-def _words_of_holders(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The words of the documents that hold a candidate. Store them, so that each is split once and not per place."""
-    holders = _named_texts(docs).join(beside_texts(candidates.select("document")), "document", "left_semi")
-    return holders.distinct().select("document", *ROW_KEY, words_of("text").alias("words"))
+def _passages_of(docs: DataFrame, candidates: DataFrame, overhang: int) -> DataFrame:
+    """The `words` of each `passage` with a candidate, and `overhang` more. A passage is named by its first position."""
+
+    def cut(words: Column) -> Column:
+        def passage(first: Column) -> Column:
+            return F.struct(first.alias("passage"), F.slice(words, first + 1, _PASSAGE_WORDS + overhang).alias("words"))
+
+        return F.transform("passages", passage)
+
+    wanted = candidates.groupBy("document").agg(F.collect_set("passage").alias("passages"))
+    holders = join_summary(_named_texts(docs), beside_texts(wanted), ["document"])
+    return holders.select("document", *ROW_KEY, F.inline(once(words_of("text"), cut)))
 
 
-def _confirm(candidates: DataFrame, texts: DataFrame, slop: int) -> DataFrame:
-    fitting = f"filter(sequence(0, {slop}), delay -> get(words, start + i + delay) = word)"
+def _confirm(candidates: DataFrame, passages: DataFrame, slop: int) -> DataFrame:
+    fitting = f"filter(sequence(0, {slop}), delay -> get(words, start - passage + i + delay) = word)"
     delays = F.expr(f"transform(phrase, (word, i) -> nvl(array_min({fitting}), {slop + 1}))")
-    placed = candidates.join(texts, "document").withColumn("delays", delays)
+    placed = candidates.join(passages, ["document", "passage"]).withColumn("delays", delays)
     matches = placed.where(f"array_max(delays) <= {slop} AND array_min(delays) = 0")
     return matches.selectExpr(*ROW_KEY, "phrase_id", "start", "array_max(delays) = 0 AS exact")
