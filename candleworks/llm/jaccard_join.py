@@ -4,8 +4,8 @@
 2. A shingle of one document alone adds to no overlap. So documents of one size that agree in all other shingles, such
    as copies or the fillings of a form, become one set, which is indexed by the signatures of `prefixes`.
 3. Sets that share a signature are candidates, but near copies share hundreds and must not be listed pair by pair. So
-   each set goes to the home of its most popular signature, and only homes that share a signature are paired.
-4. `set_links` verifies the sets of paired homes, and the links that it keeps are joined into components.
+   each set lives in the home of its most popular signature, and visits the larger homes that hold one of its others.
+4. `set_links` verifies the residents and guests of each home, and the links that it keeps are joined into components.
 """
 
 from collections.abc import Sequence
@@ -62,7 +62,7 @@ def similar_documents(
             profiles = write(count_tables.map_blocks(blocks, frequencies, profile, _PROFILES))
         sets = write(_distinct_sets(profiles, percent))
         index = write(_signature_index(sets, percent, widest=len(class_limits) + 1))
-        links = write(verified_links(sets, *_homes_and_meetings(index, write), percent, count_links, pack_sets, write))
+        links = write(verified_links(sets, *_homes_and_visits(index, write), percent, count_links, pack_sets, write))
         found = _per_document(profiles, sets, links, write)
         return written(found if count_links else found.drop("n_links"))
 
@@ -142,14 +142,19 @@ def _signature_index(sets: DataFrame, percent: int, widest: int) -> DataFrame:
     return sets.select("set_id", F.explode(signatures("n_shingles", "tokens", "widths")).alias("signature"))
 
 
-def _homes_and_meetings(index: DataFrame, write: Writer) -> tuple[DataFrame, DataFrame]:
-    """The `home` of each set that shares a signature, and each `home` and later `other_home` that share one."""
+def _homes_and_visits(index: DataFrame, write: Writer) -> tuple[DataFrame, DataFrame]:
+    """The `home` of each set that shares a signature, and every larger `home` with whose residents it shares one.
+
+    Homes of equal size rank by name, so of two candidates in different homes exactly one visits the other.
+    """
     buckets = index.groupBy("signature").agg(F.count("*").alias("holders"), F.min("set_id").alias("first_holder"))
     shared = write(join_summary(index, buckets.where("holders > 1"), ["signature"]))
     homes = write(shared.groupBy("set_id").agg(F.expr("min_by(first_holder, (-holders, first_holder)) AS home")))
-    visits = shared.join(homes, "set_id").select("signature", "home").distinct()
-    meetings = visits.join(visits.withColumnRenamed("home", "other_home"), "signature").where("home < other_home")
-    return homes, meetings.select("home", "other_home").distinct()
+    sizes = homes.groupBy("home").agg(F.count("*").alias("size"))
+    held = shared.join(join_summary(homes, sizes, ["home"]), "set_id")
+    hosts = held.selectExpr("signature", "home AS host", "size AS host_size").distinct()
+    visits = held.join(hosts, "signature").where("size < host_size OR size = host_size AND home < host")
+    return homes, visits.selectExpr("set_id", "host AS home").distinct()
 
 
 def _per_document(profiles: DataFrame, sets: DataFrame, links: DataFrame, write: Writer) -> DataFrame:

@@ -4,8 +4,9 @@ Sets live in homes, each named after one set, its pivot. Jaccard distance is a m
 allowed distance of the pivot all link to each other. Such a core is only counted, however many near copies it has.
 Where only components matter, the core is twice as wide: all sets that link to the pivot are connected through it.
 
-For the remaining candidates, homes are cut into packs of bounded size. A task compares two packs with one matrix
-product and returns a row per linked set: its number of links, and one edge that keeps it connected.
+For the remaining candidates, a home's residents are cut into packs of bounded size. So are its guests, wherever they
+come from: a large group attracts many strays, and must not be read again for each. A task compares two packs with one
+matrix product and returns a row per linked set: its number of links, and one edge that keeps it connected.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from candleworks.llm.hashed_words import flat_values
 from candleworks.llm.scratch import Writer
 from candleworks.operators.joins import join_summary
+from candleworks.runtime import fan_out
 
 _PACK_TOKENS = 1 << 17
 _MATRIX_COLUMNS = 4096
@@ -29,13 +31,13 @@ _SET = ("set_id", "n_shingles", "copies", "tokens")
 def verified_links(
     sets: DataFrame,
     homes: DataFrame,
-    meetings: DataFrame,
+    visits: DataFrame,
     percent: int,
     count_links: bool,
     pack_sets: int,
     write: Writer,
 ) -> DataFrame:
-    """The links within each home and between the homes that meet, as rows of `set_id`, `leader` and `n_links`.
+    """The links of residents to each other and to those that visit them, as rows of `set_id`, `leader` and `n_links`.
 
     A set has `n_shingles`, lists those that others have too as `tokens`, and stands for `copies` documents. The edges
     from sets to leaders connect what the links connect. Only with `count_links` do a set's `n_links` add up to the
@@ -48,33 +50,40 @@ def verified_links(
     else:
         in_core = 100 * common >= percent * (F.col("n_shingles") + F.col("pivot_shingles") - common)
     residents = write(sets.join(homes, "set_id").join(pivots, "home").select("home", in_core.alias("core"), *_SET))
+    n_packs = F.ceil(F.greatest(F.count("*") / pack_sets, F.sum("n_shingles") / _PACK_TOKENS)).alias("n_packs")
+    pack, members = F.pmod(F.xxhash64("set_id"), "n_packs"), F.collect_list(F.struct(*_SET)).alias("members")
     quarters = residents.groupBy("home", "core").agg(
-        F.ceil(F.greatest(F.count("*") / pack_sets, F.sum("n_shingles") / _PACK_TOKENS)).alias("n_packs"),
-        F.min("set_id").alias("leader"),
-        F.sum("copies").alias("documents"),
+        n_packs, F.min("set_id").alias("leader"), F.sum("copies").alias("documents")
     )
     placed = join_summary(residents, write(quarters), ["home", "core"])
-    pack = 2 * F.pmod(F.xxhash64("set_id"), "n_packs") + F.col("core").cast("int")
-    packs = placed.groupBy("home", "core", pack.alias("pack")).agg(F.collect_list(F.struct(*_SET)).alias("members"))
+    packs = placed.groupBy("home", "core", (2 * pack + F.col("core").cast("int")).alias("pack")).agg(members)
+
+    guests = write(residents.select(*_SET).join(visits, "set_id"))
+    seated = join_summary(guests, guests.groupBy("home").agg(n_packs), ["home"])
+    guest_packs = seated.groupBy("home", (-1 - pack).alias("pack")).agg(members)
 
     in_cores = placed.where("core").selectExpr("set_id", "leader", "documents - copies AS n_links")
-    return in_cores.union(_tiles(write(packs), meetings).mapInArrow(partial(_verify, percent=percent), in_cores.schema))
+    tiles = _tiles(write(packs), write(guest_packs))
+    return in_cores.union(tiles.mapInArrow(partial(_verify, percent=percent), in_cores.schema))
 
 
-def _tiles(packs: DataFrame, meetings: DataFrame) -> DataFrame:
+def _tiles(packs: DataFrame, guest_packs: DataFrame) -> DataFrame:
     """Packs `one` and `other` (null: itself), such that two candidates outside a core meet in exactly one row.
 
-    Tiles are laid out by name first, so that a large home's packs are joined by their own keys, in many tasks.
+    Each pack meets the later packs of its home's residents; those of guests have negative numbers, so they meet all.
+    Tiles are laid out by name first, so that a large home's packs are joined by their own keys. The names weigh
+    nothing beside the work that they stand for, so they are dealt out to the tasks whatever their size.
     """
-    others = packs.toDF(*(f"other_{name}" for name in packs.columns))
+    firsts = packs.unionByName(guest_packs.withColumn("core", F.lit(False)))
+    others = packs.withColumnsRenamed({name: f"other_{name}" for name in ("core", "pack", "members")})
     layout = (
-        meetings.union(packs.where("NOT core").select("home").distinct().select("home", "home"))
-        .join(packs.drop("members"), "home")
-        .join(others.drop("other_members"), "other_home")
-        .where("home < other_home OR pack < other_pack AND NOT (core AND other_core)")
+        firsts.drop("members")
+        .join(others.drop("other_members"), "home")
+        .where("pack < other_pack AND NOT (core AND other_core)")
         .drop("core", "other_core")
     )
-    crossed = layout.join(packs, ["home", "pack"]).join(others, ["other_home", "other_pack"])
+    halves = fan_out(layout, "home", "pack").join(firsts, ["home", "pack"])
+    crossed = fan_out(halves, "home", "other_pack").join(others, ["home", "other_pack"])
     alone = packs.where("NOT core AND size(members) > 1").selectExpr("members AS one", "NULL AS other")
     return alone.union(crossed.select("members", "other_members"))
 

@@ -124,6 +124,34 @@ def test_form_letters_around_the_threshold_are_compared_once_per_length(spark, t
     assert tiles_made[0] <= 2
 
 
+def group_with_strays(count: int) -> list[tuple]:
+    """Near copies of a page, each with a remark of its own that an unrelated text and its copy quote."""
+    page, texts = [f"word{number}" for number in range(100)], []
+    for n in range(count):
+        remark = [f"remark{n}.{i}" for i in range(14)]
+        texts += [page + remark, *[remark + [f"stray{n}"]] * 2]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_a_large_group_is_not_read_again_for_each_stray_that_touches_it(spark, tiles_made):
+    rows = group_with_strays(100)
+    assert rows_of(similar_documents(documents(spark, rows)).drop("text_hash")) == all_pairs(rows, 5, 75)
+    assert tiles_made[0] <= 4
+
+
+def test_the_tiles_of_one_group_are_shared_among_tasks(spark, monkeypatch):
+    per_task, tiles = [], set_links._tiles
+
+    def watched_tiles(*packs):
+        per_task.extend(tiles(*packs).rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+        return tiles(*packs)
+
+    monkeypatch.setattr(set_links, "_tiles", watched_tiles)
+    rows = group_with_strays(100)
+    assert rows_of(similar_documents(documents(spark, rows), pack_sets=4).drop("text_hash")) == all_pairs(rows, 5, 75)
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_an_empty_table_has_no_components(spark):
     assert similar_documents(documents(spark, [])).isEmpty()
 
