@@ -1,8 +1,8 @@
 """Bars built from single trades.
 
 Trades are shuffled once, by symbol and period, and the task that gets them both removes redeliveries and sums the bars.
-A crowded period would overload that task. Those are found by a count beforehand, and their trades are spread by
-ordinary aggregations, which combine rows before each shuffle.
+It holds them all in memory, so a count beforehand sets the number of tasks. That count also finds the crowded periods,
+which would overload any task. Their trades are spread by ordinary aggregations, which combine rows before each shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,6 +23,8 @@ TRADE_COLUMNS = ("event_id", SYMBOL, "ts", "price", "qty")
 # A symbol's period with more rows than this is crowded. It is named by one of so many hashes, which bounds the list.
 CROWDED_ROWS = 1_000_000
 _PERIOD_HASHES = 1 << 14
+# A trade that makes a bar of its own takes over twenty times its shuffled size, by which Spark would size the tasks.
+_TASK_ROWS = 250_000
 
 _TRADE_ORDER = T.DecimalType(38, 0)
 # What `combine_bars` needs beside the measures in order to add more trades to a bar.
@@ -134,9 +136,11 @@ def _summed_up(
     period = period_start(F.col("ts"), timespan).alias("period")
     usable = trades.where(is_usable_trade()).select(*TRADE_COLUMNS, *keep, period)
     name = F.pmod(F.xxhash64(SYMBOL, "period"), F.lit(_PERIOD_HASHES))
-    crowded = usable.groupBy(SYMBOL, "period").count().where(F.col("count") > crowded_rows).select(name).distinct()
-    is_crowded = name.isin([row[0] for row in crowded.collect()])
-    together, spread = usable.where(~is_crowded).repartition(SYMBOL, "period"), usable.where(is_crowded)
+    periods = usable.groupBy(SYMBOL, "period").count()
+    rows_by_name = dict(periods.groupBy(F.when(F.col("count") > crowded_rows, name)).agg(F.sum("count")).collect())
+    n_tasks = max(rows_by_name.pop(None, 0) // _TASK_ROWS + 1, trades.sparkSession.sparkContext.defaultParallelism)
+    is_crowded = name.isin(list(rows_by_name))
+    together, spread = usable.where(~is_crowded).repartition(n_tasks, SYMBOL, "period"), usable.where(is_crowded)
     return summarise(one_bar_per_trade(together.distinct())).union(summarise(one_bar_per_trade(spread.distinct())))
 
 

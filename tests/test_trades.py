@@ -7,11 +7,13 @@ from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from candleworks.operators.crossings import LAST_TRADES, balanced_block_width, floor_crossings, mark_low_trades
 from candleworks.operators.rollups import roll_up
 from candleworks.operators.trades import bars_at_timespans, bars_from_trades
 from candleworks.plans import feed
+from candleworks.runtime import settings
 from candleworks.schemas import DAILY, MEASURES
 from tests.building import at, bars, frame, rules, trade, trades
 from tests.comparing import rows_of, sql_rows
@@ -132,6 +134,22 @@ def test_a_crowded_period_is_spread_over_tasks_and_gives_the_same_bar(spark, cap
     assert rows_of(crowded) == rows_of(usual)
 
 
+def test_more_trades_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    many = spark.range(1_200_000).selectExpr(
+        "id AS event_id",
+        "string(id % 5000) AS exchange_symbol",
+        "TIMESTAMP_NTZ '2024-01-08 15:00:00' + id % 10 * INTERVAL 1 MINUTE AS ts",
+        "1D AS price",
+        "1L AS qty",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        minutes = bars_at_timespans(many, ["minute", "hour"]).where("timespan = 'minute'")
+        per_task = minutes.groupBy(F.spark_partition_id()).agg(F.sum("number_of_transactions")).collect()
+    sizes = [size for _, size in per_task]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 300_000
+
+
 def test_a_week_is_one_bar_even_if_it_reaches_into_the_next_month(spark):
     across = trades(spark, trade(1, "A", 23 * 1440, 1.0), trade(2, "A", 24 * 1440, 2.0))
     built = rows_of(bars_at_timespans(across, ["week", "month"]), "timespan", "open_price", "close_price")
