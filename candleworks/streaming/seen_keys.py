@@ -24,11 +24,17 @@ class SeenKeys:
         self._spark = store.spark
         self._folder = Folder(store.spark, store.memory(name))
         self._key = key
-        self._date = F.col(time_column).cast("date").alias("key_date")
+        self._time, self._time_type = F.col(time_column), key[time_column].dataType
+        self._date = self._time.cast("date").alias("key_date")
 
     def admit(self, run: Run, rows: DataFrame) -> DataFrame:
-        """Remember the keys of a micro-batch and return its rows with new keys. A replay returns the same rows."""
-        dates = (f"key_date={day}" for (day,) in rows.select(self._date.cast("string")).distinct().collect())
+        """Remember the keys of a micro-batch and return its rows with new keys. A replay returns the same rows.
+
+        Only earlier keys from the batch's first time to its last can match. Without any, `rows` itself is returned.
+        """
+        ends = (end(self._time).cast("string") for end in (F.min, F.max))
+        days, *span = rows.agg(F.collect_set(self._date).cast("array<string>"), *ends).first()
+        dates = (f"key_date={day}" for day in days)
         paths = [self._folder.path_of(name) for name in dates if self._folder.has(name)]
         keys = rows.select(*self._key.names, self._date, F.lit(run.batch_no).alias("batch_no"))
         writer = keys.hint("rebalance", "key_date").write.option("partitionOverwriteMode", "dynamic")
@@ -37,4 +43,5 @@ class SeenKeys:
             return rows
         reader = self._spark.read.schema(struct_of(self._key, key_date=DATE, batch_no=LONG))
         earlier = reader.option("basePath", self._folder.path).parquet(*paths).where(F.col("batch_no") < run.batch_no)
-        return rows.join(earlier, self._key.names, "left_anti")
+        in_span = earlier.where(self._time.between(*(F.lit(end).cast(self._time_type) for end in span)))
+        return rows if in_span.isEmpty() else rows.join(in_span, self._key.names, "left_anti")

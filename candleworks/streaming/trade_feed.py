@@ -4,6 +4,8 @@ There is no watermark: a trade that arrives out of order restates the bar or spe
 summed up before it meets earlier results, so no task has to take all of a busy symbol.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -55,7 +57,8 @@ def start_minute_bars(
         table.rewrite(run.id, table.dates_of(in_minutes), lambda stored: add_to_bars(stored, new, INTRADAY.key))
 
     def handle(batch: DataFrame, run: Run) -> None:
-        with cached(seen.admit(run, batch.distinct()).withColumn("reason", reason)) as checked:
+        with _new_trades(seen, run, batch) as new:
+            checked = new.withColumn("reason", reason)
             side_by_side(
                 store.spark,
                 lambda: restate(run, checked.where("reason IS NULL")),
@@ -95,6 +98,19 @@ def _minute_bar_table(store: Store) -> DatedTable:
     return store.table("live_minute_bars", _MINUTE_BARS, INTRADAY.time_column)
 
 
+@contextmanager
+def _new_trades(seen: SeenKeys, run: Run, batch: DataFrame) -> Iterator[DataFrame]:
+    """The distinct trades that no earlier batch brought. The batch is read once, and one copy is kept for the block."""
+    with cached(batch.distinct(), fill=False) as arrived:
+        new = seen.admit(run, arrived)
+        if new is arrived:
+            yield new
+        else:
+            with cached(new):
+                arrived.unpersist()
+                yield new
+
+
 def _seen_trades(store: Store, name: str) -> SeenKeys:
     """A redelivered row is an exact copy, so it has its original's reporting time."""
     return SeenKeys(store, name, struct_of(event_id=LONG, reported_ts=TIME), "reported_ts")

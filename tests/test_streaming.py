@@ -30,6 +30,7 @@ class Feed:
 
     def __init__(self, store: Store, start: StartJob) -> None:
         self.store, self.start, self.folder = store, start, store.landing("feed")
+        self.rows_read = 0
 
     def deliver(self, rows: DataFrame) -> None:
         rows.coalesce(1).write.mode("append").parquet(self.folder)
@@ -37,7 +38,9 @@ class Feed:
 
     def resume(self) -> None:
         schema = self.store.spark.read.parquet(self.folder).schema
-        self.start(self.store.spark.readStream.schema(schema).parquet(self.folder)).awaitTermination()
+        query = self.start(self.store.spark.readStream.schema(schema).parquet(self.folder))
+        query.awaitTermination()
+        self.rows_read += sum(progress.numInputRows for progress in query.recentProgress)
 
     def repeat_last_batch(self) -> None:
         """As after a crash between a batch's writes and its commit."""
@@ -161,6 +164,30 @@ def test_a_punctual_trade_reaches_its_bar_however_far_the_feed_has_gone(spark, s
     assert trade_feed.set_aside_trades(store).read().isEmpty()
 
 
+def test_minute_bars_read_each_delivered_row_once(spark, store):
+    feed, first = Feed(store, lambda stream: trade_feed.start_minute_bars(store, stream)), trade(1, "A", 0, 1.0)
+    feed.deliver(trades(spark, first, first, trade(2, "A", 0.1, 0.0)))
+    feed.deliver(trades(spark, trade(3, "A", 0.2, 2.0)))
+    feed.deliver(trades(spark, first, trade(4, "A", 0.3, 3.0)))
+    assert rows_of(trade_feed.live_minute_bars(store), "number_of_transactions") == {(3,): 1}
+    assert feed.rows_read == 6
+
+
+def deliver_odd_trades(feed: Feed) -> None:
+    """Rows made up for the tests: nulls, copies and different trades under one id, twice, around an empty batch."""
+    no_id, never_reported = trade(None, "A", 0.1, 1.0, 10), (2, "A", at(0.2), 1.0, 100, None)
+    unusable = [trade(3, None, 0, 1.0), (4, "A", None, 1.0, 1, at(0)), (None,) * 6]
+    odd = [trade(1, "A", 0, 1.0), trade(1, "A", 0, 1.0, 2), no_id, never_reported, *unusable]
+    for rows in (odd * 2, [], [*odd, trade(1, "A", 0, 1.0, 4), trade(1, "A", 0, 1.0, 1000, reported=1)]):
+        feed.deliver(trades(feed.store.spark, *rows))
+
+
+def test_minute_bars_know_a_redelivery_only_by_a_whole_id_and_reporting_time(spark, store):
+    deliver_odd_trades(Feed(store, lambda stream: trade_feed.start_minute_bars(store, stream)))
+    assert rows_of(trade_feed.live_minute_bars(store), "number_of_transactions", "trading_volume") == {(7, 1223): 1}
+    assert rows_of(trade_feed.set_aside_trades(store).read(), "event_id") == {(3,): 1, (4,): 1, (None,): 2}
+
+
 def test_a_trade_reported_days_late_joins_two_spells_across_midnight(spark, store):
     feed, midnight = Feed(store, lambda stream: trade_feed.start_trading_spells(store, stream)), 9 * 60
     feed.deliver(trades(spark, *(trade(n, "A", midnight + after, 1.0) for n, after in enumerate([-40, 20, 50.001]))))
@@ -198,6 +225,19 @@ def test_after_ten_batches_one_with_a_row_of_1970_reads_only_its_own_dates(spark
     assert read == {"1970-01-31", "2024-01-17", "2024-01-18"}
 
 
+def test_a_batch_is_joined_to_earlier_keys_only_if_some_lie_within_its_times(spark, store):
+    seen = SeenKeys(store, "trades", TRADES, "reported_ts")
+
+    def admit(batch_no: int, *micros: int) -> DataFrame:
+        return seen.admit(Run.of_batch("feed", batch_no), trades(spark, *(trade(n, "A", n / 6e7, 1.0) for n in micros)))
+
+    admit(0, 1, 5)
+    between = admit(1, 2, 3)
+    assert rows_of(between, "event_id") == Counter([(2,), (3,)]) and not between.inputFiles()
+    assert rows_of(admit(2, 5, 6), "event_id") == {(6,): 1}
+    assert rows_of(admit(3, 0, 1), "event_id") == {(0,): 1}
+
+
 def test_a_replay_takes_several_batches_and_can_be_repeated(spark, store):
     archive = responses(spark, *(response(n, "A", 10) for n in range(9)))
     for _ in range(2):
