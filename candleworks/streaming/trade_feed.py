@@ -83,9 +83,14 @@ def start_trading_spells(
     def handle(batch: DataFrame, run: Run) -> None:
         table.recover()
         (days,) = longest.read_previous(run).first() or (0,)
-        with cached(spell_pieces(seen.admit(run, batch.distinct()), gap), fill=False) as pieces:
+        with (
+            cached(batch.distinct(), fill=False) as arrived,
+            cached(spell_pieces(seen.admit(run, arrived), gap), fill=False) as pieces,
+        ):
             reach = f"explode(sequence(day - {margin}, day + {margin + days})) AS last_ts"
             nearby = table.dates_of(pieces.selectExpr("date(last_ts) AS day").distinct().selectExpr(reach))
+            # That has filled the cache of pieces, so the single trades are no longer needed.
+            arrived.unpersist()
             dates = table.dates_of(spells_met(table.read_dates(nearby), pieces, gap).unionByName(pieces))
             table.rewrite(run.id, dates, lambda stored: join_pieces(stored.unionByName(pieces), gap))
         span = F.expr(f"greatest({days}, max(datediff(last_ts, first_ts))) AS days")

@@ -210,6 +210,20 @@ def test_a_very_old_trade_rewrites_only_the_date_of_the_spell_that_it_meets(spar
     assert rows_of(trade_feed.trading_spells(store).read(), "n_trades") == {(242,): 1, (1,): 11}
 
 
+def test_spells_read_each_delivered_row_once(spark, store):
+    feed, first = Feed(store, lambda stream: trade_feed.start_trading_spells(store, stream)), trade(1, "A", 0, 1.0)
+    feed.deliver(trades(spark, first, first, trade(2, "A", 1, 1.0)))
+    feed.deliver(trades(spark, trade(3, "A", 60, 1.0)))
+    feed.deliver(trades(spark, first, trade(4, "A", 30, 1.0, reported=61)))
+    assert rows_of(trade_feed.trading_spells(store).read()) == {("A", at(0), at(60), 4, 4): 1}
+    assert feed.rows_read == 6
+
+
+def test_spells_know_a_redelivery_only_by_a_whole_id_and_reporting_time(spark, store):
+    deliver_odd_trades(Feed(store, lambda stream: trade_feed.start_trading_spells(store, stream)))
+    assert rows_of(trade_feed.trading_spells(store).read()) == {("A", at(0), at(0.2), 7, 1223): 1}
+
+
 def test_after_ten_batches_one_with_a_row_of_1970_reads_only_its_own_dates(spark, store):
     seen = SeenKeys(store, "trades", TRADES, "reported_ts")
 
