Merge only the dates with a stored match in repair_missing_bars

Symptom: repair_missing_bars read every stored row of a date twice, then shuffled and cached it, even if the date only gained one bar.
Evidence: To load 2,664 fetched bars, two scans read 876,429 stored rows each. The query read 6,333,601 rows and shuffled 193 MB, and a task's memory peaked at 76 MB on the stored keys.
Fix: A repair finds the matching keys first, in one scan of the key columns, and merges only their dates. On the other dates it adds the new rows without reading the stored ones again. Other loads keep their plans.
Effect: at 1 GB of input CPU 1253 -> 1121 s, shuffle 2.77 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.55 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 269 -> 201 MB; at 6 GB of input CPU 6266 -> 5219 s, shuffle 65.70 -> 61.48 GB, spill 0.06 -> 0.06 GB, read 26.27 -> 11.90 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 1814 -> 1814 MB; with hot keys, at 1 GB of input CPU 1346 -> 1116 s, shuffle 2.77 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.55 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -153,10 +153,12 @@ def fetch_and_load(
     grain: Grain = DAILY,
     warehouse: WarehouseTable | None = None,
     run_ts: datetime | None = None,
+    mostly_new: bool = False,
 ) -> Run:
     """Send any table of requests and merge the bars that come back. A bar that is fetched twice counts once."""
     run = Run.on(run_date, label)
     with store.run_log.failures_of(run, "fetch"):
         landed = fetch_run(requests, provider, store.landing(label), run_date, run_ts)
-    load_into(store, run, stage_responses(store, run, landed, grain).select(grain.columns).distinct(), grain, warehouse)
+    batch = stage_responses(store, run, landed, grain).select(grain.columns).distinct()
+    load_into(store, run, batch, grain, warehouse, mostly_new)
     return run

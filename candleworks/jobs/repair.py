@@ -45,7 +45,8 @@ def repair_bars(
     plans.write(run, gaps.selectExpr(*_REQUEST.names, "'gap' AS reason").union(retries.selectExpr("*", "'retry'")))
 
     planned = plans.read_run(run)
-    fetch_and_load(store, provider, planned.drop("reason").distinct(), run_date, label, DAILY, warehouse, run_ts)
+    requests = planned.drop("reason").distinct()
+    fetch_and_load(store, provider, requests, run_date, label, DAILY, warehouse, run_ts, mostly_new=True)
     outcomes = fetched_outcomes(read_landed(store.spark, store.landing(label), run_date), by=("path",))
     repair_log(store).write(run, planned.join(outcomes, "path"))
     return run

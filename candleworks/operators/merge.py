@@ -31,13 +31,19 @@ def proposals(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return batch.where(filled(*key)).groupBy(*key).agg(F.expr(f"{_AGREED} AS agreed"), *new_measures)
 
 
-def upsert(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
+def matched_keys(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY) -> DataFrame:
+    """The keys that are both stored and in the batch, each once."""
+    return _keys(join_summary(stored, _keys(batch, grain), grain.key, "left_semi"), grain)
+
+
+def upsert(stored: DataFrame, batch: DataFrame, grain: Grain = DAILY, matched: DataFrame | None = None) -> DataFrame:
     """All rows after the merge, each with the `action` that produced it and whether that `changed` a stored row.
 
     Batch rows that disagree about a stored key are included as 'set_aside'. The fate of each batch key is decided once,
-    and a single join then applies it to the rows of both sides.
+    and a single join then applies it to the rows of both sides. A caller that has the `matched_keys` already saves a
+    pass over the stored rows by handing them in.
     """
-    stored_keys = _keys(stored, grain).withColumn("matched", F.lit(True))
+    stored_keys = (_keys(stored, grain) if matched is None else matched).withColumn("matched", F.lit(True))
     decisions = proposals(batch, grain.key).join(stored_keys, grain.key, "left")
     # Batch rows that agree about a stored key get no action: they live on in the rows that they update.
     action = (

@@ -128,12 +128,14 @@ class DatedTable:
         dates: Iterable[str],
         change: Callable[[DataFrame], DataFrame],
         set_aside: Callable[[DataFrame], None] = lambda rows: None,
+        insert_dates: Iterable[str] = (),
     ) -> Counter[str]:
         """Replace the rows of `dates` by `change(those rows)`, exactly once per `change_id`.
 
         The change may tag its rows with an `action`. Those tagged 'set_aside' are handed to `set_aside` instead of
         being stored, and nothing is overwritten before that has succeeded. A change that returns every stored row may
-        mark those that it has `changed`; then only their dates are replaced.
+        mark those that it has `changed`; then only their dates are replaced. Rows tagged 'inserted' may also fall on
+        `insert_dates`, whose stored rows are not read for that.
 
         Returns the number of rows per action, where those of other dates count as 'kept'. So does a repeated call.
         """
@@ -141,7 +143,7 @@ class DatedTable:
             raise RuntimeError(f"{self.folder.path} holds only part of its history; seed it again first")
         self.recover()
         if not self.has_applied(change_id):
-            draft = self._write_draft(change_id, set(dates), change, set_aside)
+            draft = self._write_draft(change_id, set(dates), change, set_aside, set(insert_dates))
             self.folder.write_note(_DRAFT_NOTE, draft)
             self._publish(draft)
             self.folder.discard(draft["folder"])
@@ -168,16 +170,16 @@ class DatedTable:
         dates: set[str],
         change: Callable[[DataFrame], DataFrame],
         set_aside: Callable[[DataFrame], None],
+        insert_dates: set[str],
     ) -> _Draft:
         folder, rows = self.folder.new_working_folder("_drafts"), change(self.read_dates(dates))
         conform(rows, self.schema)
         defaults = {ACTION: F.lit(UPDATED), CHANGED: F.lit(True)}
         tagged = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
         with cached(tagged, fill=False):
-            sizes, counts, replaced, extended = self._tally(tagged)
-            if CHANGED not in rows.columns:
-                replaced = dates
-            if strays := sizes.keys() - dates:
+            sizes, counts, changing, extended = self._tally(tagged)
+            replaced = changing if CHANGED in rows.columns else dates
+            if strays := sizes.keys() - dates - (insert_dates - changing):
                 raise ValueError(f"the change would overwrite dates that it has not read: {sorted(strays)}")
 
             on_replaced_date = self.date_of_row().isin(sorted(replaced))
@@ -199,7 +201,7 @@ class DatedTable:
             folder=folder,
             replaced=sorted(replaced),
             extended=sorted(extended - replaced),
-            sizes=untouched | sizes,
+            sizes=Counter(untouched) + sizes,
             counts=counts,
         )
 
